@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -15,10 +16,12 @@ _SESSION_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "parcelspark", **settings: str) -> SparkSession:
+def build_session(
+    app_name: str = "parcelspark", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and the like come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**_SESSION_SETTINGS, **settings}).getOrCreate()
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
