@@ -1,3 +1 @@
 """Building and land-registry analytics on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -1,5 +1,7 @@
 """Reading the JSON answers of a geocoding service."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,26 +21,33 @@ def is_error(http_status: Column) -> Column:
 
 def extract_forward(body: Column) -> Column:
     """The position and address of the first place, or null if it has no usable position."""
-    first = F.get(_places(body, _LOCATED_PLACE), 0)
-    lat, lon = first["position"]["lat"], first["position"]["lon"]
-    answer = F.struct(lat.alias("lat"), lon.alias("lon"), *_address(first))
-    return F.when(lat.isNotNull() & lon.isNotNull(), answer)
+
+    def first_if_located(places: Column) -> Column:
+        first = F.get(places, 0)
+        lat, lon = first["position"]["lat"], first["position"]["lon"]
+        answer = F.struct(lat.alias("lat"), lon.alias("lon"), *_address(first))
+        return F.when(lat.isNotNull() & lon.isNotNull(), answer)
+
+    return _choose(body, _LOCATED_PLACE, first_if_located)
 
 
 def extract_reverse(body: Column) -> Column:
     """The first postal address among the places, else the first place; null if there is none."""
-    places = _places(body, _PLACE)
-    chosen = F.get(places, F.greatest(F.array_position(places["type"], ADDRESS_TYPE), F.lit(1)) - 1)
-    usable = (F.size(places) > 0) & F.forall(places, lambda place: place.isNotNull())
-    return F.when(usable, F.struct(*_address(chosen)))
+
+    def address_or_first(places: Column) -> Column:
+        number = F.greatest(F.array_position(places["type"], ADDRESS_TYPE), F.lit(1))
+        usable = (F.size(places) > 0) & F.forall(places, lambda place: place.isNotNull())
+        return F.when(usable, F.struct(*_address(F.get(places, number - 1))))
+
+    return _choose(body, _PLACE, address_or_first)
 
 
 def _address(place: Column) -> list[Column]:
     return [place[member].alias(column) for member, column in _MEMBERS.items()]
 
 
-def _places(body: Column, members: str) -> Column:
-    """The ``items`` of a body that is exactly one complete JSON object, else null.
+def _choose(body: Column, members: str, choice: Callable[[Column], Column]) -> Column:
+    """Choose from the ``items`` of a body that is exactly one complete JSON object; else null.
 
     ``from_json`` ignores whatever follows the first value. The body is therefore put in a list
     before an end mark, which the parser only reaches after a clean body.
@@ -48,4 +57,9 @@ def _places(body: Column, members: str) -> Column:
         f"array<struct<items: array<struct<{members}>>, end_mark: boolean>>",
         _STRICT_JSON,
     )
-    return F.when(F.get(parsed, 1)["end_mark"], F.get(parsed, 0)["items"])
+
+    def if_complete(values: Column) -> Column:
+        return F.when(F.get(values, 1)["end_mark"], choice(F.get(values, 0)["items"]))
+
+    # As the argument of a lambda the body is parsed once, not once for every use.
+    return F.transform(F.array(parsed), if_complete)[0]

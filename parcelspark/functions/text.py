@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,8 +34,7 @@ def trim_white_space(text: Column | str) -> Column:
 
 def blank_to_null(text: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Trim the text and turn the given placeholders into null."""
-    trimmed = trim_white_space(text)
-    return F.when(~trimmed.isin(*tokens), trimmed)
+    return reduce(F.nullif, map(F.lit, tokens), trim_white_space(text))
 
 
 def strip_last_suffix(text: Column) -> Column:

@@ -1,7 +1,8 @@
 """Filling the gaps in coordinates and addresses of the building table."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,14 @@ def backfill_positions(run: Run) -> DataFrame:
     return _backfill_from_log(run, BY_ADDRESS)
 
 
-def backfill_addresses(run: Run) -> DataFrame:
-    """Fill missing streets from logged reverse-geocoder answers."""
-    return _backfill_from_log(run, BY_POSITION)
+def backfill_addresses(run: Run, on_null: str = "clear") -> DataFrame:
+    """Fill missing streets from logged reverse-geocoder answers.
+
+    An answer replaces the whole address, so a miss erases the stored town and postcode unless
+    ``on_null`` is ``keep``.
+    """
+    apply = partial(geocoding.apply_reverse, on_null=on_null)
+    return _backfill_from_log(run, replace(BY_POSITION, apply=apply))
 
 
 def locate_from_gazetteer(run: Run) -> DataFrame:

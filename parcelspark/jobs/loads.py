@@ -80,6 +80,12 @@ def csv_batch(run: Run) -> Sized:
     return valid_batch(run, "csv_records", screened, deliveries.CSV_ORDER)
 
 
+def workbook_batch(run: Run, sheet: str = deliveries.BUILDING_SHEET) -> Sized:
+    """The ``valid_batch`` of all readable workbooks."""
+    screened = deliveries.screen(stage_workbooks(run, sheet))
+    return valid_batch(run, "workbook_rows", screened, deliveries.WORKBOOK_ORDER)
+
+
 def reloaded(run: Run, buildings: DataFrame, batch: Sized) -> DataFrame:
     """The buildings with whole rows replaced by a batch, which resets all derived columns."""
     stamps = [stamp(run.time).alias(name) for name in STAMPS]

@@ -40,8 +40,8 @@ def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     repeats the parsing for every use. Columns that come out of a generator are never copied.
     """
     kept = [name for name in df.columns if name not in columns]
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return df.select(*kept, F.inline(F.array(values)))
+    generator = f"inline(array(struct({', '.join(map(quote_name, columns))})))"
+    return df.withColumns(dict(columns)).selectExpr(*map(quote_name, kept), generator)
 
 
 def quote_name(name: str) -> str:

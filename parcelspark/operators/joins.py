@@ -60,7 +60,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Sized:
     return materialize(counts.where(F.col("left_rows") > HOT_KEY_ROWS.get(rows.sparkSession)))
 
 
-def heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Sized:
+def heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], pair_cost: int = 1) -> Sized:
     """The join keys with too many rows or pairs for one task.
 
     Gives their ``left_rows``, ``right_rows`` and ``load``, the number of tasks they would fill.
@@ -74,7 +74,7 @@ def heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Sized:
         F.count_if(~F.col("is_left")).cast("double").alias("right_rows"),
     )
     load = F.greatest(
-        F.col("left_rows") * F.col("right_rows") / HOT_KEY_PAIRS.get(spark),
+        F.col("left_rows") * F.col("right_rows") * (pair_cost / HOT_KEY_PAIRS.get(spark)),
         F.greatest("left_rows", "right_rows") / HOT_KEY_ROWS.get(spark),
     )
     return materialize(counts.withColumn("load", load).where("load > 1"))
@@ -116,7 +116,7 @@ def _tiled_join(
         with_parts = df.select("*", _key_hash(keys)).join(tiling.for_join, _KEY_HASH, "left")
         placed = with_parts.select(
             *df.columns,
-            F.pmod(F.xxhash64(*df.columns), F.coalesce(own, F.lit(1))).cast("int").alias(own),
+            F.coalesce(F.pmod(F.xxhash64(*df.columns), own).cast("int"), F.lit(0)).alias(own),
             F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)).alias(other),
         )
         # Tiles are light in bytes but heavy in work, so Spark must not merge their partitions.

@@ -29,7 +29,5 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 
 def take_batch(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows overall, numbered from 1 in ``position``."""
-    return df.orderBy(*order).limit(n).withColumn(
-        "position", F.row_number().over(Window.orderBy(*order))
-    )
+    """The first ``n`` rows overall."""
+    return df.orderBy(*order).limit(n)

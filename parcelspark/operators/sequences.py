@@ -6,29 +6,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelspark.operators.joins import lookup_join, split_by_keys
-from parcelspark.operators.sizing import Sized
+from parcelspark.operators.joins import lookup_join
+from parcelspark.operators.sizing import checkpoint
 
 _SEGMENT = "_segment"
 _SEGMENT_SECONDS = 600
 
 
-def in_sequence(
-    df: DataFrame, keys: Sequence[str], time: str, value: str, hot: Sized
-) -> DataFrame:
+def in_sequence(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Add each row's ``position`` from 1, the ``previous`` row's value and the ``next_time``.
 
-    Times must be unique within a key. The keys in ``hot``, a result of ``joins.hot_keys``, are
-    processed in short time segments that are then stitched together.
+    Times must be unique within a key. All rows of a key pass through one task.
     """
-    if hot.rows == 0:
-        return _within(df, keys, time, value)
-    long_runs, short_runs = split_by_keys(df, keys, hot)
-    stitched = _across_segments(long_runs, keys, time, value)
-    return _within(short_runs, keys, time, value).unionByName(stitched)
-
-
-def _within(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     order = Window.partitionBy(*keys).orderBy(time)
     return df.select(
         "*",
@@ -38,9 +27,11 @@ def _within(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFr
     )
 
 
-def _across_segments(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def in_long_sequence(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """``in_sequence`` for hot keys: short time segments are ordered apart, then stitched."""
     segment_keys = [*keys, _SEGMENT]
-    segmented = df.withColumn(_SEGMENT, F.floor(F.unix_seconds(time) / _SEGMENT_SECONDS))
+    segment = F.floor(F.unix_seconds(time) / _SEGMENT_SECONDS)
+    segmented = checkpoint(df.withColumn(_SEGMENT, segment))
     summaries = segmented.groupBy(*segment_keys).agg(
         F.count("*").alias("_rows"),
         F.min(time).alias("_first_time"),
@@ -55,7 +46,7 @@ def _across_segments(df: DataFrame, keys: Sequence[str], time: str, value: str)
     )
     previous = F.when(F.col("position") == 1, F.col("_value_before")).otherwise(F.col("previous"))
     return (
-        _within(segmented, segment_keys, time, value)
+        in_sequence(segmented, segment_keys, time, value)
         .join(borders, segment_keys)
         .select(
             *df.columns,

@@ -21,32 +21,41 @@ def trigram_join(
 
     Gives ``left_text``, ``right_text`` and their Jaccard ``similarity``. With trigrams ordered
     from rare to common, similar texts must share one of their first few, so only those are joined
-    (prefix and position filtering: Xiao, Wang, Lin and Yu, 2008).
+    (prefix and position filtering: Xiao, Wang, Lin and Yu, 2008). Each trigram also sets one bit
+    of a signature, and texts differ in at least as many trigrams as their signatures do in bits.
     """
     sides = left.select(*on, "text", F.lit(True).alias("is_left")).union(
         right.select(*on, "text", F.lit(False))
     )
-    texts = sides.repartition(parallelism(left.sparkSession), *sides.columns).distinct()
+    texts = checkpoint(sides.distinct()).repartition(parallelism(left.sparkSession), *sides.columns)
     grams = texts.withColumn("grams", trigrams(F.col("text"))).select(
         *sides.columns, F.size("grams").alias("size"), F.explode_outer("grams").alias("gram")
     )
-    frequencies = sides.select(F.explode(trigrams(F.col("text"))).alias("gram")).groupBy("gram")
+    frequencies = grams.groupBy("gram").count()
     rarest_first = Window.partitionBy(*sides.columns).orderBy("count", "gram")
+    whole_text = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bit = F.expr("shiftleft(1L, hash(gram) & 63)")
     # "rest" counts this trigram and the commoner ones: the most that a match here can share.
     leading = checkpoint(
-        lookup_join(grams, frequencies.count(), ["gram"], "inner")
-        .withColumn("rest", F.col("size") - F.row_number().over(rarest_first) + 1)
+        lookup_join(grams, frequencies, ["gram"], "inner")
+        .select(
+            "*",
+            (F.col("size") - F.row_number().over(rarest_first) + 1).alias("rest"),
+            F.bit_or(bit).over(whole_text).alias("signature"),
+        )
         .where(F.col("rest") >= threshold * F.col("size") - _ROUNDING_SLACK)
     )
 
     def side(name: str, condition: str) -> DataFrame:
-        own = [f"{column} AS {name}_{column}" for column in ("text", "size", "rest")]
+        own = [f"{column} AS {name}_{column}" for column in ("text", "size", "rest", "signature")]
         return leading.where(condition).selectExpr(*on, "gram", *own)
 
-    needed = (F.col("left_size") + F.col("right_size")) * (threshold / (1 + threshold))
+    sizes = F.col("left_size") + F.col("right_size")
+    differences = F.expr("bit_count(left_signature ^ right_signature)")
+    most_shared = F.least("left_rest", "right_rest", (sizes - differences) / 2)
     candidates = (
         pair_join(side("left", "is_left"), side("right", "NOT is_left"), [*on, "gram"])
-        .where(F.least("left_rest", "right_rest") >= needed - _ROUNDING_SLACK)
+        .where(most_shared >= sizes * threshold / (1 + threshold) - _ROUNDING_SLACK)
         .select(*on, "left_text", "right_text")
         .distinct()
     )

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelspark.operators.columns import union_sources
 from parcelspark.operators.joins import heavy_keys, lookup_join, pair_join, split_by_keys
 from parcelspark.operators.sizing import Sized, checkpoint, materialize
 from parcelspark.operators.spatial.metric import BOX_EDGES, TARGET_POINT, ScaleAt, bounding_box
@@ -43,61 +42,69 @@ class Boxes:
         return visits.withColumns({NEAREST: nearest, FARTHEST: farthest})
 
 
-def join_cells(
-    probes: DataFrame,
-    targets: DataFrame,
-    keys: Sequence[str],
-    scale_at: ScaleAt,
-    undecided: Callable[[DataFrame, Boxes], DataFrame],
-    totals: Sequence[Column] = (),
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """The pairs of probe and target that have to be looked at, with their ``distance_km``.
+@dataclass(frozen=True)
+class CellJoin:
+    """What one kind of search does with boxes.
 
     ``undecided`` gets the probes of crowded cells and returns those of their visits whose box
-    must be opened. Boxes carry the aggregates in ``totals`` and never mix values of ``by``.
+    must be opened. Boxes carry the aggregates in ``totals`` and never mix values of the target
+    columns ``by``. The higher the ``pair_cost``, the sooner and the finer cells are cut.
     """
-    keys, pairs = list(keys), []
-    columns = list(dict.fromkeys([*probes.columns, *targets.columns]))
-    while True:
-        heavy = heavy_keys(probes, targets, keys)
-        crowded = _crowded_cells(heavy)
-        if crowded is None:
-            pairs.append(pair_join(probes, targets, keys, heavy))
-            return union_sources(*pairs).select(*columns, scale_at.distance().alias(DISTANCE))
-
-        probes, other_probes = split_by_keys(probes, keys, crowded)
-        targets, other_targets = split_by_keys(targets, keys, crowded)
-        pairs.append(pair_join(other_probes, other_targets, keys, heavy))
-
-        box = f"_box_{len(pairs)}"
-        box_keys = [name for name in (*by, box) if name not in keys]
-        targets = checkpoint(_cut_into_boxes(targets, keys, box))
-        summaries = materialize(targets.groupBy(*keys, *box_keys).agg(*bounding_box(), *totals))
+
+    scale_at: ScaleAt
+    undecided: Callable[[DataFrame, Boxes], DataFrame]
+    totals: Sequence[Column] = ()
+    by: Sequence[str] = ()
+    pair_cost: int = 1
+
+    def pairs(self, probes: DataFrame, targets: DataFrame, keys: list[str]) -> list[DataFrame]:
+        """For each pass, the pairs of probe and target to look at, with their ``distance_km``."""
+        columns = list(dict.fromkeys([*probes.columns, *targets.columns]))
+        box_points = max(1, BOX_POINTS.get(probes.sparkSession) // self.pair_cost)
+        passes = []
+        while True:
+            heavy = heavy_keys(probes, targets, keys, self.pair_cost)
+            crowded = _crowded_cells(heavy, box_points)
+            if crowded is None:
+                break
+            probes, other_probes = split_by_keys(probes, keys, crowded)
+            targets, other_targets = split_by_keys(targets, keys, crowded)
+            passes.append(pair_join(other_probes, other_targets, keys, heavy))
+
+            box = f"_box_{len(passes)}"
+            box_keys = list(dict.fromkeys([*keys, *self.by, box]))
+            targets = checkpoint(_cut_into_boxes(targets, keys, box, box_points))
+            probes, keys = self._open_boxes(probes, targets, keys, box_keys), box_keys
+
+        passes.append(pair_join(probes, targets, keys, heavy))
+        distance = self.scale_at.distance().alias(DISTANCE)
+        return [pairs.select(*columns, distance) for pairs in passes]
+
+    def _open_boxes(
+        self, probes: DataFrame, targets: DataFrame, keys: list[str], box_keys: list[str]
+    ) -> DataFrame:
+        """The probes of the next pass."""
+        summaries = materialize(targets.groupBy(*box_keys).agg(*bounding_box(), *self.totals))
         probes = checkpoint(probes.repartition(parallelism(probes.sparkSession), *probes.columns))
-        visits = undecided(probes, Boxes(summaries, keys, scale_at))
-        probes = checkpoint(visits.select(*probes.columns, *box_keys))
-        keys = [*keys, *box_keys]
+        visits = self.undecided(probes, Boxes(summaries, keys, self.scale_at))
+        return checkpoint(visits.select(*dict.fromkeys([*probes.columns, *box_keys])))
 
 
-def _crowded_cells(heavy: Sized) -> Sized | None:
+def _crowded_cells(heavy: Sized, box_points: int) -> Sized | None:
     """The heavy cells with enough targets to form boxes, if they are worth another pass."""
     if heavy.rows == 0:
         return None
-    spark = heavy.frame.sparkSession
-    least_targets = _MIN_BOXES_PER_CELL * BOX_POINTS.get(spark)
-    crowded = heavy.narrowed(
-        lambda df: df.where((F.col("right_rows") > least_targets) & (F.col("left_rows") > 0))
-    )
+    is_crowded = (F.col("right_rows") > _MIN_BOXES_PER_CELL * box_points) & (F.col("left_rows") > 0)
+    crowded = heavy.narrowed(lambda df: df.where(is_crowded))
     load = crowded.frame.agg(F.sum("load")).first()[0] or 0
-    return crowded if load > _TASKS_PER_PASS * spark.sparkContext.defaultParallelism else None
+    cores = heavy.frame.sparkSession.sparkContext.defaultParallelism
+    return crowded if load > _TASKS_PER_PASS * cores else None
 
 
-def _cut_into_boxes(targets: DataFrame, keys: Sequence[str], box: str) -> DataFrame:
+def _cut_into_boxes(targets: DataFrame, keys: list[str], box: str, box_points: int) -> DataFrame:
     """Number the parts of a grid laid over just the area that each cell's targets occupy."""
     extents = targets.groupBy(*keys).agg(*bounding_box())
-    wanted = F.ceil(F.sqrt(F.col("_points") / BOX_POINTS.get(targets.sparkSession)))
-    per_side = F.least(wanted, F.lit(_MAX_BOXES_PER_SIDE))
+    per_side = F.least(F.ceil(F.sqrt(F.col("_points") / box_points)), F.lit(_MAX_BOXES_PER_SIDE))
     y, x, _ = map(F.col, TARGET_POINT)
     south, north, west, east = map(F.col, BOX_EDGES)
     row = F.floor((y - south) * per_side / (north - south + 1))

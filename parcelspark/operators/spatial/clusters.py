@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from parcelspark.operators.columns import union_sources
 from parcelspark.operators.graphs import connected_components, relabel
 from parcelspark.operators.joins import lookup_join
-from parcelspark.operators.sizing import materialize
-from parcelspark.operators.spatial.cells import DISTANCE, FARTHEST, NEAREST, Boxes, join_cells
+from parcelspark.operators.sizing import checkpoint, materialize
+from parcelspark.operators.spatial.cells import DISTANCE, FARTHEST, NEAREST, Boxes, CellJoin
 from parcelspark.operators.spatial.grid import CELL, Grid
 from parcelspark.operators.spatial.metric import ScaleAt, as_centres, as_targets
-from parcelspark.schemas import POSITION
+from parcelspark.operators.spatial.positions import distinct_positions
 
 _HOME = "_home"
 _LINK = [_HOME, CELL]
@@ -25,7 +25,7 @@ def cluster_points(points: DataFrame, link_km: float) -> DataFrame:
     rather than per point, and stops growing once an area is densely built.
     """
     grid = Grid(0.999 * link_km / math.sqrt(2))
-    sites = points.select(*POSITION)
+    sites = checkpoint(distinct_positions(points))
     neighbours = grid.cover(grid.place(sites, _HOME), link_km).where(F.col(CELL) > F.col(_HOME))
     links = []
 
@@ -36,8 +36,8 @@ def cluster_points(points: DataFrame, link_km: float) -> DataFrame:
         unsettled = lookup_join(probes, certain, _LINK, "anti")
         return boxes.visit(unsettled).where(F.col(NEAREST) <= link_km)
 
-    targets = as_targets(grid.place(sites))
-    pairs = join_cells(as_centres(neighbours), targets, [CELL], ScaleAt.MIDPOINT, not_linked_yet)
-    links.append(pairs.where(F.col(DISTANCE) <= link_km).select(*_LINK))
+    join = CellJoin(ScaleAt.MIDPOINT, not_linked_yet)
+    passes = join.pairs(as_centres(neighbours), as_targets(grid.place(sites)), [CELL])
+    links += [pairs.where(F.col(DISTANCE) <= link_km).select(*_LINK) for pairs in passes]
     components = connected_components(union_sources(*links).toDF("a", "b"))
     return relabel(grid.place(points, "cluster"), "cluster", components)

@@ -1,7 +1,7 @@
 """Distances from a centre to a target point, and bounds on them for a whole box of targets.
 
 Coordinates are held as whole numbers of 1e-7 degrees. Their differences are exact, as with
-decimals, at the cost of plain floating-point arithmetic.
+decimals, at the cost of plain machine arithmetic.
 """
 
 from enum import Enum
@@ -10,14 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.functions.geo import east_west_scale, is_located, offset_km
+from parcelspark.schemas import POSITION
 
 _STEPS_PER_DEGREE = 1e7
 
-CENTRE_POINT = ["_centre_y", "_centre_x", "_centre_scale"]
+CENTRE_KEY = ["_centre_y", "_centre_x"]
+CENTRE_POINT = [*CENTRE_KEY, "_centre_scale"]
 TARGET_POINT = ["_target_y", "_target_x", "_target_scale"]
 BOX_EDGES = ["_south", "_north", "_west", "_east"]
 
 
+def centre_key() -> dict[str, Column]:
+    """The columns by which the results of a search refer to a position."""
+    return dict(zip(CENTRE_KEY, _steps()))
+
+
 def as_centres(points: DataFrame) -> DataFrame:
     """The located points, prepared to be searched around. Replaces ``lat`` and ``lon``."""
     return _prepare(points, CENTRE_POINT)
@@ -73,8 +80,12 @@ class ScaleAt(Enum):
         return east_west_scale((y + (target_y - y) * self.value) / _STEPS_PER_DEGREE)
 
 
+def _steps() -> list[Column]:
+    return [F.expr(f"bigint(rint(double({name}) * {_STEPS_PER_DEGREE}D))") for name in POSITION]
+
+
 def _prepare(points: DataFrame, names: list[str]) -> DataFrame:
-    y, x = (F.rint(F.col(name).cast("double") * _STEPS_PER_DEGREE) for name in ("lat", "lon"))
+    y, x = _steps()
     values = dict(zip(names, (y, x, east_west_scale(y / _STEPS_PER_DEGREE))))
     return points.where(is_located()).withColumns(values).drop("lat", "lon")
 

@@ -1,101 +1,100 @@
-"""Exact nearest-neighbour joins.
-
-Both inputs have ``lat`` and ``lon``, which the results leave out. Their other columns must differ
-in name, except those they are matched ``on``. Rows without a position take no part.
-"""
+"""Exact nearest-neighbour joins."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions.geo import KM_PER_DEGREE, is_located
 from parcelspark.operators.columns import union_sources
 from parcelspark.operators.ranking import top_per_group
-from parcelspark.operators.sizing import checkpoint, materialize
-from parcelspark.operators.spatial.cells import DISTANCE, FARTHEST, NEAREST, Boxes, join_cells
+from parcelspark.operators.sizing import checkpoint
+from parcelspark.operators.spatial.cells import DISTANCE, FARTHEST, NEAREST, Boxes, CellJoin
 from parcelspark.operators.spatial.grid import CELL, MAX_DEGREES, Grid
 from parcelspark.operators.spatial.metric import (
-    CENTRE_POINT,
-    TARGET_POINT,
+    CENTRE_KEY,
     ScaleAt,
     as_centres,
     as_targets,
+    centre_key,
 )
+from parcelspark.operators.spatial.positions import distinct_positions, join_by_position
 from parcelspark.schemas import POSITION
 
 _REACH = "_reach"
 
+# A pair that has to be sorted costs about this many times more than one that is only counted.
+_PAIR_COST = 8
+
 # The same town, the same region, and farther than any two coordinates can be apart.
-_WIDENING_RADII_KM = (3.0, 100.0, 3 * MAX_DEGREES * KM_PER_DEGREE)
+_WIDENING_RADII_KM = (5.0, 200.0, 3 * MAX_DEGREES * KM_PER_DEGREE)
 
 
 def nearest_join(
-    centres: DataFrame,
+    rows: DataFrame,
     targets: DataFrame,
-    key: Sequence[str],
     tie_break: Sequence[str],
     k: int = 1,
     max_km: float = math.inf,
     on: Sequence[str] = (),
     scale_at: ScaleAt = ScaleAt.CENTRE,
 ) -> DataFrame:
-    """Each centre with its ``k`` nearest targets, their ``distance_km`` and their ``rank``.
+    """Each located row with its ``k`` nearest targets, their ``distance_km`` and their ``rank``.
 
-    ``key`` identifies a centre, and ``tie_break`` orders equally distant targets. Only targets
-    within ``max_km`` that equal the centre in the columns ``on`` qualify. A centre may have
-    several rows that differ in those columns; it then gets the nearest over all of them.
+    Only targets within ``max_km`` that equal the row in the columns ``on`` qualify, and
+    ``tie_break`` orders equally distant ones. Both sides have ``lat`` and ``lon``; the result
+    keeps the row's. All other columns must differ in name.
     """
     # However many targets share a position, only the first k can ever be chosen.
     contenders = top_per_group(targets.where(is_located()), [*on, *POSITION], tie_break, k)
     contenders = checkpoint(contenders.drop("rank"))
 
-    def search(around: DataFrame, radius_km: float) -> DataFrame:
-        pairs = _candidates(around, contenders, key, k, radius_km, on, scale_at)
-        return top_per_group(pairs, key, [DISTANCE, *tie_break], k)
-
-    if on or math.isfinite(max_km):
-        return search(centres, max_km)
+    def search(centres: DataFrame, radius_km: float) -> DataFrame:
+        pairs = _candidates(centres, contenders, k, radius_km, on, scale_at)
+        return top_per_group(pairs, [*CENTRE_KEY, *on], [DISTANCE, *tie_break], k)
 
     # Without any limit the search widens, each time only for the centres that are still short.
-    found, pending = [], centres.where(is_located())
-    for radius_km in _WIDENING_RADII_KM[:-1]:
-        nearest = checkpoint(search(pending, radius_km))
-        complete = nearest.where(F.col("rank") == k).select(*key)
-        found.append(nearest.join(complete, list(key), "semi"))
-        remaining = materialize(pending.join(complete, list(key), "anti"))
-        if remaining.rows == 0:
-            return union_sources(*found)
-        pending = remaining.frame
-    return union_sources(*found, search(pending, _WIDENING_RADII_KM[-1]))
+    *first_radii, last_radius = [max_km] if on or math.isfinite(max_km) else _WIDENING_RADII_KM
+    has_all = F.count("rank").over(Window.partitionBy(*CENTRE_KEY)) == k
+    found, pending = [], distinct_positions(rows, on)
+    for radius_km in first_radii:
+        nearest = search(pending, radius_km)
+        both = union_sources(nearest, pending.withColumns(centre_key()))
+        both = checkpoint(both.withColumn("_done", has_all))
+        found.append(both.where("_done AND rank IS NOT NULL").select(*nearest.columns))
+        pending = both.where("NOT _done AND rank IS NULL").select(*POSITION)
+        if pending.isEmpty():
+            break
+    else:
+        found.append(search(pending, last_radius))
+    return join_by_position(rows, union_sources(*found), on, "inner")
 
 
 def _candidates(
     centres: DataFrame,
     targets: DataFrame,
-    key: Sequence[str],
     k: int,
     radius_km: float,
     on: Sequence[str],
     scale_at: ScaleAt,
 ) -> DataFrame:
     """Pairs within the radius, among them the ``k`` nearest of each centre."""
+    key, cell_keys = [*CENTRE_KEY, *on], list(on)
+    details = [name for name in targets.columns if name not in (*on, *POSITION)]
 
     def within_reach(probes: DataFrame, boxes: Boxes) -> DataFrame:
         # No target beyond the far corner of a box with k targets can be among the k nearest.
         full_boxes = boxes.visit(probes).where(F.col("_points") >= k)
         bounds = full_boxes.groupBy(*key).agg(F.min(FARTHEST).alias("_bound"))
-        bounded = probes.join(bounds, list(key), "left")
-        bounded = bounded.withColumn(_REACH, F.least(_REACH, "_bound"))
+        bounded = probes.join(bounds, key, "left").withColumn(_REACH, F.least(_REACH, "_bound"))
         return boxes.visit(bounded).where(F.col(NEAREST) <= F.col(_REACH))
 
-    cell_keys = list(on)
     if math.isfinite(radius_km):
         grid = Grid.for_radius(radius_km)
         centres, targets = grid.cover(centres, radius_km), grid.place(targets)
         cell_keys.append(CELL)
     probes = as_centres(centres).withColumn(_REACH, F.lit(float(radius_km)))
-    pairs = join_cells(probes, as_targets(targets), cell_keys, scale_at, within_reach)
-    helpers = [CELL, _REACH, *CENTRE_POINT, *TARGET_POINT]
-    return pairs.where(F.col(DISTANCE) <= F.col(_REACH)).drop(*helpers)
+    join = CellJoin(scale_at, within_reach, pair_cost=_PAIR_COST)
+    pairs = union_sources(*join.pairs(probes, as_targets(targets), cell_keys))
+    return pairs.where(F.col(DISTANCE) <= F.col(_REACH)).select(*key, *details, DISTANCE)

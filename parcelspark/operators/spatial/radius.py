@@ -1,27 +1,27 @@
-"""What lies within a fixed distance of each point.
-
-Both inputs of each search have ``lat`` and ``lon``, which the results leave out. Their other
-columns must differ in name. Rows without a position take no part.
-"""
+"""What lies within a fixed distance of each point. Both sides have ``lat`` and ``lon``."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelspark.functions.geo import is_located
 from parcelspark.operators.columns import union_sources
 from parcelspark.operators.joins import lookup_join, pair_join
-from parcelspark.operators.spatial.cells import DISTANCE, FARTHEST, NEAREST, Boxes, join_cells
+from parcelspark.operators.spatial.cells import DISTANCE, FARTHEST, NEAREST, Boxes, CellJoin
 from parcelspark.operators.spatial.grid import CELL, Grid
 from parcelspark.operators.spatial.metric import (
+    CENTRE_KEY,
     CENTRE_POINT,
     TARGET_POINT,
     ScaleAt,
     as_centres,
     as_targets,
 )
+from parcelspark.operators.spatial.positions import distinct_positions, join_by_position
 from parcelspark.schemas import POSITION
 
 
@@ -30,7 +30,8 @@ def radius_join(
 ) -> DataFrame:
     """Every centre with every target at most ``radius_km`` away, and their ``distance_km``.
 
-    Use this only if the pairs themselves are wanted; totals are far cheaper in dense areas.
+    The result has the other columns of both sides, but no positions. Use this only if the pairs
+    themselves are wanted; totals are far cheaper in dense areas.
     """
     grid = Grid.for_radius(radius_km)
     probes = as_centres(grid.cover(centres, radius_km))
@@ -42,61 +43,75 @@ def radius_join(
     )
 
 
-def partial_totals(
+@dataclass(frozen=True)
+class Total:
+    """An aggregate of a target column within a radius. It must allow being applied in stages."""
+
+    column: str
+    radius_km: float
+    aggregate: Callable[[Column | str], Column] = F.sum
+
+
+def totals_within(
     centres: DataFrame,
     targets: DataFrame,
-    radii_km: Sequence[float],
-    measures: Mapping[str, Callable[[str], Column]],
+    totals: Mapping[str, Total],
     by: Sequence[str] = (),
     scale_at: ScaleAt = ScaleAt.CENTRE,
 ) -> DataFrame:
-    """Rows that add up to the totals around each centre, for several radii at once.
+    """The named totals around each position, separately for each value of the columns ``by``.
 
-    ``measures`` maps target columns to aggregates that can be applied in stages, such as ``sum``.
-    A row stands for one target, or for a box of targets that are equal in ``by`` and lie between
-    the same two radii as the row's ``distance_km``.
+    The result is meant for ``join_by_position`` and has no row where nothing is near. In dense
+    areas only the targets close to a circle are looked at one by one, the others in whole boxes.
     """
-    reach = max(radii_km)
-    columns = [*(name for name in centres.columns if name not in POSITION), *by, *measures]
+    radii_km = sorted({total.radius_km for total in totals.values()})
+    key = [*CENTRE_KEY, *by]
     whole_boxes = []
 
     def cut_by_a_circle(probes: DataFrame, boxes: Boxes) -> DataFrame:
         cuts = [(F.col(NEAREST) <= radius) & (F.col(FARTHEST) > radius) for radius in radii_km]
         visits, is_cut = boxes.visit(probes), reduce(or_, cuts)
-        whole_boxes.append(visits.where(~is_cut).select(*columns, F.col(FARTHEST).alias(DISTANCE)))
+        whole_boxes.append(visits.where(~is_cut).withColumnRenamed(FARTHEST, DISTANCE))
         return visits.where(is_cut)
 
-    grid = Grid.for_radius(reach)
-    pairs = join_cells(
-        as_centres(grid.cover(centres, reach)),
-        as_targets(grid.place(targets.select(*POSITION, *by, *measures))),
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = [
+            total.aggregate(F.when(F.col(DISTANCE) <= total.radius_km, F.col(total.column)))
+            for total in totals.values()
+        ]
+        in_reach = rows.where(F.col(DISTANCE) <= radii_km[-1])
+        return in_reach.groupBy(*key).agg(*sums).toDF(*key, *totals)
+
+    grid = Grid.for_radius(radii_km[-1])
+    aggregates = {total.column: total.aggregate for total in totals.values()}
+    box_totals = [aggregate(column).alias(column) for column, aggregate in aggregates.items()]
+    passes = CellJoin(scale_at, cut_by_a_circle, box_totals, by).pairs(
+        as_centres(grid.cover(distinct_positions(centres), radii_km[-1])),
+        as_targets(grid.place(targets.select(*POSITION, *by, *aggregates))),
         [CELL],
-        scale_at,
-        cut_by_a_circle,
-        totals=[aggregate(name).alias(name) for name, aggregate in measures.items()],
-        by=by,
     )
-    parts = union_sources(pairs.select(*columns, DISTANCE), *whole_boxes)
-    return parts.where(F.col(DISTANCE) <= reach)
+    # Adding up each part on its own keeps its pairs inside the generated code of its join.
+    parts = union_sources(*map(add_up, [*passes, *whole_boxes]))
+    return parts.groupBy(*key).agg(*[t.aggregate(name).alias(name) for name, t in totals.items()])
 
 
-def sum_within_radius(
-    centres: DataFrame,
+def with_sums_within(
+    rows: DataFrame,
     targets: DataFrame,
     radius_km: float,
     weights: Mapping[str, Column],
     scale_at: ScaleAt = ScaleAt.CENTRE,
 ) -> DataFrame:
-    """Sum whole-number weights over the targets at most ``radius_km`` from each centre.
+    """Add the sums of whole-number weights over the targets within the radius of each row.
 
-    The columns of ``centres`` other than its position are the key of the result. A centre with
-    nothing near has no row.
+    They are 0 where nothing is near, and null for a row without a position.
     """
-    key = [name for name in centres.columns if name not in POSITION]
     weighted = targets.withColumns({name: value.cast("long") for name, value in weights.items()})
-    measures = dict.fromkeys(weights, F.sum)
-    parts = partial_totals(centres, weighted, [radius_km], measures, scale_at=scale_at)
-    return parts.groupBy(*key).agg(*[F.sum(name).alias(name) for name in weights])
+    totals = {name: Total(name, radius_km) for name in weights}
+    sums = totals_within(rows, weighted, totals, scale_at=scale_at)
+    zero = F.when(is_located(), 0)
+    joined = join_by_position(rows.drop(*weights), sums)
+    return joined.withColumns({name: F.coalesce(name, zero) for name in weights})
 
 
 def possibly_near(points: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:

@@ -20,7 +20,8 @@ def type_rows(
     staged: DataFrame, fields: Sequence[Field], tokens: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
     """Trim and type the given text columns. Unreadable values become null."""
-    return staged.withColumns(_typed_values(fields, tokens))
+    trimmed = staged.withColumns({field.name: blank_to_null(field.name, tokens) for field in fields})
+    return trimmed.withColumns({f.name: _typed(f) for f in fields if f.type != "string"})
 
 
 def screen_rows(
@@ -31,13 +32,11 @@ def screen_rows(
     A refused row has a ``reason`` and keeps its values as delivered in the struct ``raw``. A
     reason that the reader has already given, such as a wrong field count, stands.
     """
-    delivered = staged.withColumn(RAW, F.struct(*[field.name for field in fields]))
-    typed = compute_once(delivered, _typed_values(fields, tokens))
-    complaints = [F.when(broken, f"{name} {rule}") for name, rule, broken in _checks(fields)]
-    reason = F.nullif(F.concat_ws(", ", *complaints), F.lit(""))
+    delivered = staged.selectExpr("*", f"struct({', '.join(f.name for f in fields)}) AS {RAW}")
+    reason = _broken_rules(fields)
     if REASON in staged.columns:
         reason = F.coalesce(REASON, reason)
-    judged = compute_once(typed, {REASON: reason})
+    judged = compute_once(type_rows(delivered, fields, tokens), {REASON: reason})
     return judged.withColumn(RAW, F.when(F.col(REASON).isNotNull(), F.col(RAW)))
 
 
@@ -55,9 +54,7 @@ def rejected_rows(screened: DataFrame) -> DataFrame:
 
 def check_rows(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One copy of a typed row for each rule it breaks, named in ``column_name`` and ``rule``."""
-    findings = [F.when(broken, f"{name} {rule}") for name, rule, broken in _checks(fields)]
-    listed = F.nullif(F.concat_ws(",", *findings), F.lit(""))
-    broken = df.select("*", F.explode(F.split(listed, ",")).alias("_finding"))
+    broken = df.withColumn("_finding", F.explode(F.split(_broken_rules(fields), ", ")))
     return broken.select(
         *df.columns,
         F.substring_index("_finding", " ", 1).alias("column_name"),
@@ -75,25 +72,28 @@ def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return lookup_join(child, measure(parent.select(key)), [key], "anti")
 
 
-def _typed_values(fields: Sequence[Field], tokens: Sequence[str]) -> dict[str, Column]:
-    def typed(field: Field) -> Column:
-        text = blank_to_null(field.name, tokens)
-        if field.type == "string":
-            return text
-        return parse_date(text) if field.type == "date" else to_integer(text, field.type)
-
-    return {field.name: typed(field) for field in fields}
-
-
-def _checks(fields: Sequence[Field]) -> Iterator[tuple[str, str, Column]]:
-    """The column, the name and the breaking condition of every rule."""
-    for field in fields:
-        value = F.col(field.name)
-        if field.required:
-            yield field.name, "required", value.isNull()
-        if field.width:
-            yield field.name, "too_long", F.length(value) > field.width
-        if field.allowed:
-            yield field.name, "not_allowed", ~value.isin(*field.allowed)
-        if field.bounds:
-            yield field.name, "out_of_range", ~value.between(*field.bounds)
+def _typed(field: Field) -> Column:
+    text = F.col(field.name)
+    return parse_date(text) if field.type == "date" else to_integer(text, field.type)
+
+
+def _broken_rules(fields: Sequence[Field]) -> Column:
+    """A list such as ``id required, street too_long``; null for a valid row."""
+    findings = [
+        f"if({condition}, '{field.name} {rule}', null)"
+        for field in fields
+        for rule, condition in _rules(field)
+    ]
+    return F.expr(f"nullif(concat_ws(', ', {', '.join(findings) or 'null'}), '')")
+
+
+def _rules(field: Field) -> Iterator[tuple[str, str]]:
+    """The name of each rule of a field, and the SQL condition under which it is broken."""
+    if field.required:
+        yield "required", f"{field.name} IS NULL"
+    if field.width:
+        yield "too_long", f"length({field.name}) > {field.width}"
+    if field.allowed:
+        yield "not_allowed", f"{field.name} NOT IN ({', '.join(map(repr, field.allowed))})"
+    if field.bounds:
+        yield "out_of_range", f"{field.name} NOT BETWEEN {field.bounds[0]} AND {field.bounds[1]}"

@@ -12,9 +12,15 @@ from parcelspark.functions.geo import KM_PER_DEGREE, is_located
 from parcelspark.functions.text import czech_key
 from parcelspark.operators.joins import lookup_join
 from parcelspark.operators.sizing import checkpoint, materialize
-from parcelspark.operators.spatial.metric import ScaleAt
+from parcelspark.operators.spatial.metric import CENTRE_KEY, ScaleAt
 from parcelspark.operators.spatial.nearest import nearest_join
-from parcelspark.operators.spatial.radius import partial_totals, radius_join, sum_within_radius
+from parcelspark.operators.spatial.positions import join_by_position
+from parcelspark.operators.spatial.radius import (
+    Total,
+    radius_join,
+    totals_within,
+    with_sums_within,
+)
 from parcelspark.schemas import AMENITY, HOUSE, KEY, POSITION
 
 # An amenity serves the houses within this distance.
@@ -27,12 +33,10 @@ def located_points(buildings: DataFrame, dataset: str) -> DataFrame:
 
 
 def with_amenity_count(
-    houses: DataFrame, amenities: DataFrame, key: str = "id", radius_km: float = SERVICE_RADIUS_KM
+    houses: DataFrame, amenities: DataFrame, radius_km: float = SERVICE_RADIUS_KM
 ) -> DataFrame:
     """Set ``amenity_count``: 0 for a house with nothing near, null for one without a position."""
-    counts = sum_within_radius(houses.select(key, *POSITION), amenities, radius_km, {"_n": F.lit(1)})
-    count = F.when(is_located(), F.coalesce("_n", F.lit(0)))
-    return houses.join(counts, key, "left").withColumn("amenity_count", count).drop("_n")
+    return with_sums_within(houses, amenities, radius_km, {"amenity_count": F.lit(1)})
 
 
 def counted_houses(buildings: DataFrame, radius_km: float = SERVICE_RADIUS_KM) -> DataFrame:
@@ -60,8 +64,8 @@ def approximate_counts(
     snapped = [(F.rint(F.col(name) / step) * step).alias(name) for name in POSITION]
     lattice = located_points(buildings, AMENITY).groupBy(*snapped).count()
     houses = located_points(buildings, HOUSE).select("id", *POSITION)
-    totals = sum_within_radius(houses, lattice, radius_km, {"estimate": F.col("count")})
-    return houses.select("id").join(totals, "id", "left").fillna(0, "estimate")
+    estimated = with_sums_within(houses, lattice, radius_km, {"estimate": F.col("count")})
+    return estimated.drop(*POSITION)
 
 
 def house_amenity_pairs(buildings: DataFrame, radius_km: float = SERVICE_RADIUS_KM) -> DataFrame:
@@ -77,7 +81,7 @@ def nearest_amenities(buildings: DataFrame, k: int = 3) -> DataFrame:
     amenities = located_points(buildings, AMENITY).selectExpr(
         "id AS amenity_id", "building_use", *POSITION
     )
-    nearest = nearest_join(houses, amenities, ["house_id"], ["amenity_id"], k)
+    nearest = nearest_join(houses, amenities, ["amenity_id"], k)
     return nearest.select("house_id", "rank", "amenity_id", "building_use", "distance_km")
 
 
@@ -96,14 +100,13 @@ def surroundings(buildings: DataFrame, radii_km: Sequence[int] = (1, 3, 7)) -> D
     )
 
     houses = located_points(buildings, HOUSE).select("id", *POSITION)
-    parts = partial_totals(houses, coded, radii_km, {"n": F.sum, "uses": F.bit_or}, by=["word"])
-    rings = {f"n_{km}km": F.when(F.col("distance_km") <= km, F.col("n")) for km in radii_km}
-    words = parts.groupBy("id", "word").agg(
-        *[F.sum(inside).alias(name) for name, inside in rings.items()],
-        F.bit_count(F.bit_or("uses")).alias("diversity"),
+    rings = {f"n_{km}km": Total("n", km) for km in radii_km}
+    uses = Total("uses", max(radii_km), F.bit_or)
+    words = totals_within(houses, coded, {**rings, "uses": uses}, by=["word"])
+    totals = words.groupBy(*CENTRE_KEY).agg(
+        *[F.sum(name).alias(name) for name in rings], F.sum(F.bit_count("uses")).alias("diversity")
     )
-    totals = words.groupBy("id").agg(*[F.sum(name).alias(name) for name in (*rings, "diversity")])
-    return houses.select("id").join(totals, "id", "left").fillna(0, list(rings))
+    return join_by_position(houses, totals).drop(*POSITION).fillna(0, list(rings))
 
 
 def catchments(buildings: DataFrame, radius_km: float = SERVICE_RADIUS_KM) -> DataFrame:
@@ -111,5 +114,4 @@ def catchments(buildings: DataFrame, radius_km: float = SERVICE_RADIUS_KM) -> Da
     houses = checkpoint(counted_houses(buildings.select(*KEY, *POSITION), radius_km))
     amenities = located_points(buildings, AMENITY).select("id", *POSITION)
     weights = {"n_served": F.lit(1), "n_dependent": F.col("amenity_count") == 1}
-    totals = sum_within_radius(amenities, houses, radius_km, weights, ScaleAt.TARGET)
-    return amenities.select("id").join(totals, "id", "left").fillna(0, list(weights))
+    return with_sums_within(amenities, houses, radius_km, weights, ScaleAt.TARGET).drop(*POSITION)

@@ -142,7 +142,7 @@ def areas_from_neighbours(
     electorate = keyed.where("known").selectExpr(
         "id AS voter_id", "dataset AS voter_dataset", *POSITION, "area_key"
     )
-    votes = nearest_join(unknown, electorate, KEY, ["voter_id", "voter_dataset"], voters, max_km)
+    votes = nearest_join(unknown, electorate, ["voter_id", "voter_dataset"], voters, max_km)
     tally = votes.groupBy(*KEY, "area_key").agg(F.count("*").alias("n"), F.min("rank").alias("rank"))
     winners = tally.groupBy(*KEY).agg(
         F.expr("max_by(area_key, struct(n, -rank)) AS inferred_key"),

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from parcelspark.functions.parsing import parse_gps
 from parcelspark.functions.text import blank_to_null
-from parcelspark.operators.columns import compute_once
+from parcelspark.operators.columns import compute_once, map_columns
 from parcelspark.operators.merge import STORED, remember, upsert_preserving
 from parcelspark.operators.ranking import last_per_key
 from parcelspark.operators.sizing import Sized
 from parcelspark.operators.validation import accepted_rows, screen_rows, type_rows
 from parcelspark.schemas import (
+    BUILDING_HEADERS,
     BUILDINGS,
     DATASET_HEADERS,
     GEOCODE_LABELS,
@@ -41,7 +42,8 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 def workbook_rows(files: DataFrame, sheet: str = BUILDING_SHEET) -> DataFrame:
     """The rows of both datasets' workbooks, bound by header and still text."""
-    return scan_workbooks(files, sheet, DATASET_HEADERS)
+    rows = scan_workbooks(files, sheet, DATASET_HEADERS)
+    return map_columns(rows, {name: BUILDING_HEADERS.get(name, name) for name in rows.columns})
 
 
 def clean(staged: DataFrame) -> DataFrame:
@@ -56,8 +58,8 @@ def screen(staged: DataFrame) -> DataFrame:
 
 def with_coordinates(rows: DataFrame) -> DataFrame:
     """Add ``lat`` and ``lon`` from the cleaned ``gps_text``: both or neither."""
-    position = parse_gps(F.col("gps_text"))
-    return compute_once(rows, {"lat": position["lat"], "lon": position["lon"]})
+    parsed = compute_once(rows, {"position": parse_gps(F.col("gps_text"))})
+    return parsed.selectExpr("* EXCEPT (position)", "position.*")
 
 
 def gps_readings(staged: DataFrame) -> DataFrame:

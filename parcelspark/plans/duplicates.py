@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from parcelspark.functions.text import address_key
 from parcelspark.operators.graphs import connected_components, relabel
 from parcelspark.operators.joins import lookup_join
+from parcelspark.operators.ranking import first_per_key
 from parcelspark.operators.sizing import checkpoint
 from parcelspark.operators.spatial.metric import ScaleAt
 from parcelspark.operators.spatial.nearest import nearest_join
@@ -35,9 +36,10 @@ def cross_dataset_matches(buildings: DataFrame, max_km: float = 0.025) -> DataFr
             )
             for dataset, lists in ((own, searches), (other, listed_under))
         )
-        return nearest_join(
-            centres, targets, [ids[own]], [ids[other]], max_km=max_km, on=["list"], scale_at=scale_at
-        ).select("house_id", "amenity_id", "distance_km")
+        tie_break = [ids[other]]
+        per_list = nearest_join(centres, targets, tie_break, 1, max_km, ["list"], scale_at)
+        pairs = per_list.select("house_id", "amenity_id", "distance_km")
+        return first_per_key(pairs, [ids[own]], ["distance_km", *tie_break])
 
     of_houses = preferences(HOUSE, AMENITY, ScaleAt.CENTRE)
     of_amenities = preferences(AMENITY, HOUSE, ScaleAt.TARGET)

@@ -57,9 +57,7 @@ def geocode_reverse(buildings: DataFrame, places: DataFrame, max_km: float = 1.0
     centres = candidates.select(*KEY, *POSITION, F.explode(F.lit([True, False])).alias("is_address"))
     is_address = F.col("place_type").eqNullSafe(ADDRESS_TYPE).alias("is_address")
     targets = places.select("place_id", *POSITION, is_address, _place())
-    nearest = nearest_join(
-        centres, targets, [*KEY, "is_address"], ["place_id"], max_km=max_km, on=["is_address"]
-    )
+    nearest = nearest_join(centres, targets, ["place_id"], max_km=max_km, on=["is_address"])
     found = first_per_key(nearest, KEY, [F.desc("is_address")])
     return candidates.join(found, KEY, "left").select(
         *KEY,
@@ -74,7 +72,7 @@ def position_check(buildings: DataFrame, places: DataFrame, max_km: float = 1.0)
     """Whether the nearest place with a building's street and town lies where the building does."""
     centres = _with_address_keys(buildings.where(is_located()), *KEY, *POSITION)
     targets = _with_address_keys(places, "place_id", *POSITION)
-    nearest = nearest_join(centres, targets, KEY, ["place_id"], on=_STREET_IN_TOWN)
+    nearest = nearest_join(centres, targets, ["place_id"], on=_STREET_IN_TOWN)
     verdict = (
         F.when(F.col("place_id").isNull(), "not_found")
         .when(F.col("distance_km") <= max_km, "agrees")

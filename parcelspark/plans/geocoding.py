@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions.responses import extract_forward, extract_reverse, is_error
@@ -16,6 +16,7 @@ from parcelspark.operators.ranking import last_per_key, take_batch
 from parcelspark.operators.sizing import Sized
 from parcelspark.schemas import ADDRESS, FORWARD, KEY, POSITION, REVERSE
 
+REQUEST = ["query_text", *POSITION]
 OUTCOMES = ["hit", "miss", "unanswered"]
 
 # The columns that geocoding may change.
@@ -156,24 +157,22 @@ def answered(attempted: DataFrame) -> DataFrame:
     return attempted.where(F.col("response_id").isNotNull())
 
 
+def backlog(buildings: DataFrame) -> DataFrame:
+    """Every candidate of either direction with its request."""
+    both = union_sources(*[_named_requests(buildings, direction) for direction in DIRECTIONS])
+    return both.select("direction", *KEY, *REQUEST)
+
+
 def next_batch(buildings: DataFrame, limits: Mapping[str, int] = BATCH_LIMITS) -> DataFrame:
     """The first candidates of each direction in key order, up to what the service allows."""
-    batches = [
-        take_batch(requests(buildings, direction), limits[direction.name], KEY).select(
-            F.lit(direction.name).alias("direction"), "position", *KEY, *direction.request
-        )
-        for direction in DIRECTIONS
-    ]
-    return union_sources(*batches)
+    batches = [take_batch(_named_requests(buildings, d), limits[d.name], KEY) for d in DIRECTIONS]
+    position = F.row_number().over(Window.partitionBy("direction").orderBy(*KEY))
+    return union_sources(*batches).select("direction", position.alias("position"), *KEY, *REQUEST)
 
 
 def open_requests(buildings: DataFrame, responses: DataFrame) -> DataFrame:
     """The distinct requests that never had a hit, with their buildings and earlier attempts."""
-    request = ["direction", "query_text", *POSITION]
-    wanted = [
-        requests(buildings, direction).dropna().withColumn("direction", F.lit(direction.name))
-        for direction in DIRECTIONS
-    ]
+    wanted = [_named_requests(buildings, direction).dropna() for direction in DIRECTIONS]
     own_columns = {
         name: F.when(F.col("direction") == direction.name, F.col(name))
         for direction in DIRECTIONS
@@ -181,7 +180,7 @@ def open_requests(buildings: DataFrame, responses: DataFrame) -> DataFrame:
     }
     # One grouping of both sides needs no join, however often a request is wanted or was made.
     both = union_sources(*wanted, with_hit(responses).withColumns(own_columns))
-    summary = both.groupBy(*request).agg(
+    summary = both.groupBy("direction", *REQUEST).agg(
         F.count("id").alias("n_buildings"),
         F.count_distinct("response_id").alias("n_attempts"),
         F.max("requested_at").alias("last_requested_at"),
@@ -190,5 +189,9 @@ def open_requests(buildings: DataFrame, responses: DataFrame) -> DataFrame:
     return summary.where("n_buildings > 0 AND n_hits = 0").drop("n_hits")
 
 
+def _named_requests(buildings: DataFrame, direction: Direction) -> DataFrame:
+    return requests(buildings, direction).withColumn("direction", F.lit(direction.name))
+
+
 def _successful_body() -> Column:
     return F.when(~is_error(F.col("http_status")), F.col("body"))

@@ -1,12 +1,15 @@
 """The version history of buildings in the time of their source systems."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelspark.operators.joins import hot_keys
+from parcelspark.operators.columns import union_sources
+from parcelspark.operators.joins import hot_keys, split_by_keys
 from parcelspark.operators.merge import differing_columns
 from parcelspark.operators.ranking import last_per_key
-from parcelspark.operators.sequences import in_sequence
+from parcelspark.operators.sequences import in_long_sequence, in_sequence
 from parcelspark.operators.validation import accepted_rows
 from parcelspark.plans import deliveries
 from parcelspark.schemas import KEY, SOURCE_VALUES
@@ -23,15 +26,23 @@ def building_versions(feeds: DataFrame) -> DataFrame:
     valid = accepted_rows(deliveries.screen(dated)).select(
         *KEY, "row_id", "exported_at", F.struct(*SOURCE_VALUES).alias("state")
     )
-    exports = last_per_key(valid, [*KEY, "exported_at"], deliveries.FEED_ORDER)
+    if hot.rows == 0:
+        return _versions(valid.repartition(*KEY), in_sequence)
+    busy, ordinary = split_by_keys(valid, KEY, hot)
+    return union_sources(
+        _versions(ordinary.repartition(*KEY), in_sequence), _versions(busy, in_long_sequence)
+    )
 
+
+def _versions(valid: DataFrame, ordered: Callable[..., DataFrame]) -> DataFrame:
+    exports = last_per_key(valid, [*KEY, "exported_at"], deliveries.FEED_ORDER)
     changes = differing_columns("previous", "state", SOURCE_VALUES)
     starts = (
-        in_sequence(exports, KEY, "exported_at", "state", hot)
+        ordered(exports, KEY, "exported_at", "state")
         .where(~F.col("state").eqNullSafe(F.col("previous")))
         .select(*exports.columns, F.when(F.col("position") > 1, changes).alias("changed_columns"))
     )
-    return in_sequence(starts, KEY, "exported_at", "row_id", hot).select(
+    return ordered(starts, KEY, "exported_at", "row_id").select(
         *KEY,
         F.col("position").cast("int").alias("version"),
         "row_id",

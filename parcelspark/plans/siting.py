@@ -10,7 +10,7 @@ from parcelspark.operators.sizing import checkpoint
 from parcelspark.operators.spatial.clusters import cluster_points
 from parcelspark.operators.spatial.grid import CELL, Grid
 from parcelspark.operators.spatial.metric import ScaleAt
-from parcelspark.operators.spatial.radius import sum_within_radius
+from parcelspark.operators.spatial.radius import with_sums_within
 from parcelspark.plans.amenities import SERVICE_RADIUS_KM, counted_houses, located_points
 from parcelspark.schemas import AMENITY, COORDINATE, KEY, POSITION
 
@@ -60,8 +60,8 @@ def new_amenity_sites(
 
 def _local_leaders(sites: DataFrame, unserved: DataFrame, radius_km: float) -> DataFrame:
     """Sites that reach more unserved houses than any site within twice the radius, best first."""
-    reach = sum_within_radius(sites, unserved, radius_km, {"reach": F.lit(1)}, ScaleAt.TARGET)
-    scored = sites.join(reach, "id").selectExpr("*", "struct(-reach, id) AS merit")
+    reach = with_sums_within(sites, unserved, radius_km, {"reach": F.lit(1)}, ScaleAt.TARGET)
+    scored = reach.where("reach > 0").selectExpr("*", "struct(-reach, id) AS merit")
     grid = Grid.for_radius(radius_km)
     cell_leaders = checkpoint(first_per_key(grid.place(scored), [CELL], ["merit"]))
     rivals = cell_leaders.select(CELL, F.col("merit").alias("rival"))

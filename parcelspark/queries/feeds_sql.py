@@ -36,6 +36,16 @@ def upserted(batch: str) -> str:
     )"""
 
 
+def coverage(source: str) -> str:
+    return f"""
+        SELECT dataset, count(*) AS n_rows, count(lat) AS n_gps,
+            count(*) - count(street) AS n_no_street, count(area_key) AS n_keys,
+            count(*) FILTER (known) AS n_known, count(*) FILTER (NOT known) AS n_no_area,
+            n_gps / n_rows AS gps_rate, n_known / nullif(n_keys, 0) AS match_rate
+        FROM {keyed(source, exact=True)} GROUP BY dataset
+    """
+
+
 CLEAN_FEED_ROWS = f"SELECT dataset, row_id, {', '.join(SOURCE_COLUMNS)} FROM {CLEAN_FEEDS}"
 
 PARSE_GPS = f"""
@@ -67,13 +77,7 @@ FROM {CLEAN_FEEDS} WHERE id IS NOT NULL
 GROUP BY id, dataset HAVING count(*) > 1
 """
 
-FEED_COVERAGE = f"""
-SELECT dataset, count(*) AS n_rows, count(lat) AS n_gps, count(*) - count(street) AS n_no_street,
-    count(area_key) AS n_keys, count(*) FILTER (known) AS n_known,
-    count(*) FILTER (NOT known) AS n_no_area,
-    n_gps / n_rows AS gps_rate, n_known / nullif(n_keys, 0) AS match_rate
-FROM {keyed(CLEAN_FEEDS, exact=True)} GROUP BY dataset
-"""
+FEED_COVERAGE = coverage(CLEAN_FEEDS)
 
 _CELLS = " UNION ALL ".join(
     f"SELECT '{dataset}' AS dataset, '{name}' AS column_name, {trimmed(name)} AS v FROM {dataset}_feed"

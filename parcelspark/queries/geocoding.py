@@ -10,6 +10,11 @@ from parcelspark.schemas import KEY
 from parcelspark.sources.inputs import Inputs
 
 
+def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every building that geocoding could complete, with the request it would make."""
+    return geocoding.backlog(Inputs(spark, data_dir).buildings)
+
+
 def geocode_next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next buildings to send to the rate-limited geocoder."""
     return geocoding.next_batch(Inputs(spark, data_dir).buildings)
@@ -43,6 +48,12 @@ def geocode_reverse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return buildings.select(*KEY, *GEOCODED_COLUMNS, "updated_at")
 
 
+def geocode_reverse_keep_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``geocode_reverse_backfill``, but no answer erases a stored town or postcode."""
+    buildings = backfills.backfill_addresses(trial_run(spark, data_dir), on_null="keep")
+    return buildings.select(*KEY, *GEOCODED_COLUMNS, "updated_at")
+
+
 def geocode_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a backfill that is stopped after its first batch and then resumed."""
     run = trial_run(spark, data_dir)

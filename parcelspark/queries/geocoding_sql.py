@@ -3,6 +3,7 @@
 from parcelspark.plans.geocoding import GEOCODED_COLUMNS
 from parcelspark.queries.common_sql import LOCATED, QUERY_TEXT, each, km, plain, stamped, within
 from parcelspark.queries.proximity_sql import count_changes
+from parcelspark.schemas import ADDRESS
 
 _LACKS_POSITION = "b.lat IS NULL AND (b.street IS NOT NULL OR b.town IS NOT NULL)"
 _LACKS_STREET = "b.lat IS NOT NULL AND b.street IS NULL"
@@ -63,7 +64,7 @@ _REVERSE_ANSWER = f"""(
 def forward_filled(source: str) -> str:
     """The source after logged answers to its addresses are written back, before stamping."""
     taken = each("if(hit IS NULL, b.{0}, r.{0}) AS {0}", ["lat", "lon", "geocode_match"])
-    preferred = each("coalesce(r.{0}, b.{0}) AS {0}", ["street", "town", "postcode"])
+    preferred = each("coalesce(r.{0}, b.{0}) AS {0}", ADDRESS)
     return f"""(
         SELECT b.* REPLACE (
             {taken}, {preferred}, if(hit IS NULL, geocode_method, 'forward') AS geocode_method
@@ -74,7 +75,7 @@ def forward_filled(source: str) -> str:
 
 def reverse_filled(source: str) -> str:
     """The source after logged answers to its positions are written back, before stamping."""
-    taken = each("if(hit IS NULL, b.{0}, r.{0}) AS {0}", ["street", "town", "postcode", "geocode_match"])
+    taken = each("if(hit IS NULL, b.{0}, r.{0}) AS {0}", [*ADDRESS, "geocode_match"])
     return f"""(
         SELECT b.* REPLACE ({taken}, if(hit IS NULL, geocode_method, 'reverse') AS geocode_method)
         FROM {source} b LEFT JOIN {_REVERSE_ANSWER}
@@ -91,6 +92,14 @@ GEOCODE_REVERSE_BACKFILL = f"""
 SELECT {_BACKFILLED} FROM {stamped(reverse_filled("buildings"), GEOCODED_COLUMNS)}
 """
 
+GEOCODE_REVERSE_KEEP_ADDRESS = f"""
+WITH kept AS (
+    SELECT f.* REPLACE ({each("coalesce(f.{0}, b.{0}) AS {0}", ADDRESS)})
+    FROM {reverse_filled("buildings")} f JOIN buildings b USING (id, dataset)
+)
+SELECT {_BACKFILLED} FROM {stamped("kept", GEOCODED_COLUMNS)}
+"""
+
 _OUTCOME = "CASE hit WHEN true THEN 'hit' WHEN false THEN 'miss' ELSE 'unanswered' END AS outcome"
 GEOCODE_BACKFILL_RESUME = f"""
 SELECT id, dataset, 'forward' AS direction, response_id, {_OUTCOME}
@@ -104,14 +113,17 @@ GEOCODING_COUNT_IMPACT = f"""
 WITH geocoded AS {forward_filled("buildings")} SELECT * FROM {count_changes("geocoded")}
 """
 
-GEOCODE_NEXT_BATCH = f"""
-SELECT 'forward' AS direction, (row_number() OVER (ORDER BY id, dataset))::INT AS position,
-    id, dataset, {QUERY_TEXT} AS query_text
-FROM buildings b WHERE {_LACKS_POSITION} QUALIFY position <= 100
+GEOCODE_BACKLOG = f"""
+SELECT 'forward' AS direction, id, dataset, {QUERY_TEXT} AS query_text
+FROM buildings b WHERE {_LACKS_POSITION}
 UNION ALL BY NAME
-SELECT 'reverse' AS direction, (row_number() OVER (ORDER BY id, dataset))::INT AS position,
-    id, dataset, lat, lon
-FROM buildings b WHERE {_LACKS_STREET} QUALIFY position <= 2000
+SELECT 'reverse' AS direction, id, dataset, lat, lon FROM buildings b WHERE {_LACKS_STREET}
+"""
+
+GEOCODE_NEXT_BATCH = f"""
+SELECT direction, (row_number() OVER (PARTITION BY direction ORDER BY id, dataset))::INT AS position,
+    id, dataset, query_text, lat, lon
+FROM ({GEOCODE_BACKLOG}) QUALIFY position <= if(direction = 'forward', 100, 2000)
 """
 
 GEOCODE_OPEN_REQUESTS = f"""
@@ -162,7 +174,7 @@ FROM asking b LEFT JOIN (
 GAZETTEER_REVERSE = f"""
 WITH asking AS (SELECT * FROM buildings b WHERE {_LACKS_STREET})
 SELECT id, dataset, place_id, distance_km,
-    {each("coalesce(trim(p.{0}, ' '), b.{0}) AS {0}", ["street", "town", "postcode"])},
+    {each("coalesce(trim(p.{0}, ' '), b.{0}) AS {0}", ADDRESS)},
     place_type AS geocode_match
 FROM asking b LEFT JOIN (
     SELECT DISTINCT ON (id, dataset) id, dataset, p.*, {km("b", "p")} AS distance_km

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelspark.jobs import end_to_end, loads, maintenance, publishing
 from parcelspark.operators.columns import union_sources
 from parcelspark.operators.validation import REASON
-from parcelspark.plans import offices, registries
+from parcelspark.plans import delivery_audit, offices, registries
 from parcelspark.queries.trial import TRIAL_DATABASE, trial_run
 from parcelspark.schemas import ADDRESS, AREAS, KEY, OFFICES, POSITION, SOURCE_COLUMNS
 from parcelspark.sources.database import Database
@@ -58,6 +58,12 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("file_id", "sheet_row", "dataset", *SOURCE_COLUMNS)
 
 
+def workbook_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The GPS parse rate, area match rate and missing streets of the workbooks' buildings."""
+    run = trial_run(spark, data_dir)
+    return delivery_audit.coverage(loads.workbook_batch(run).frame, run.inputs.areas)
+
+
 def load_buildings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The building table after the CSV exports have replaced its rows by key."""
     return loads.load_buildings_csv(trial_run(spark, data_dir))

@@ -16,7 +16,7 @@ from parcelspark.queries.common_sql import (
     typed_rows,
     with_gps,
 )
-from parcelspark.queries.feeds_sql import BUILDING_VALUES, upserted
+from parcelspark.queries.feeds_sql import BUILDING_VALUES, coverage, upserted
 from parcelspark.queries.geocoding_sql import forward_filled, reverse_filled
 from parcelspark.schemas import (
     AREAS,
@@ -176,12 +176,14 @@ WITH batch AS {FEED_BATCH}, geocoded AS {reverse_filled(forward_filled(upserted(
 SELECT {_REPORT} FROM {linked(stamped(recounted("geocoded"), BUILDING_VALUES))}
 """
 
-# SQL cannot open workbooks, so this starts from their rows in a table ``workbook_rows``.
+# SQL cannot open workbooks, so these start from their rows in a table ``workbook_rows``.
+_WORKBOOK_BATCH = with_gps(last_valid("workbook_rows", "file_id, sheet_row"))
+
+COVERAGE_OF_WORKBOOK_ROWS = coverage(_WORKBOOK_BATCH)
+
 UPSERTED_WORKBOOK_ROWS = f"""
 WITH new_areas AS ({LOAD_AREAS}),
-delivered AS (
-    SELECT *, NULL AS amenity_count FROM {with_gps(last_valid("workbook_rows", "file_id, sheet_row"))}
-),
+delivered AS (SELECT *, NULL AS amenity_count FROM {_WORKBOOK_BATCH}),
 batch AS {recounted("delivered")}
 SELECT * EXCLUDE (known)
 FROM {keyed(stamped(upserted("batch"), BUILDING_VALUES), "new_areas", exact=True)}

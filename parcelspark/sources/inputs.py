@@ -10,7 +10,7 @@ from parcelspark import schemas
 from parcelspark.operators.columns import tag_source, union_sources
 from parcelspark.operators.joins import lookup_join
 from parcelspark.schemas import Table
-from parcelspark.sources.filesystem import escape_glob
+from parcelspark.sources.filesystem import escape_glob, find
 
 _FILES_PER_MILLISECOND = 1_000_000
 
@@ -19,6 +19,7 @@ _FILES_PER_MILLISECOND = 1_000_000
 class Inputs:
     """A folder that holds each table as a Parquet file or folder named ``<table>.parquet``.
 
+    A table of files may instead be a folder ``<table>`` of loose files, see ``scan_files``.
     ``files_per_batch`` limits how many new files a stream takes at a time.
     """
 
@@ -60,15 +61,15 @@ class Inputs:
 
     @property
     def registry_files(self) -> DataFrame:
-        return self.scan_table(schemas.REGISTRY_FILES)
+        return self._files(schemas.REGISTRY_FILES)
 
     @property
     def csv_files(self) -> DataFrame:
-        return self.scan_table(schemas.CSV_FILES)
+        return self._files(schemas.CSV_FILES)
 
     @property
     def workbook_files(self) -> DataFrame:
-        return self.scan_table(schemas.WORKBOOK_FILES)
+        return self._files(schemas.WORKBOOK_FILES)
 
     @property
     def feeds(self) -> DataFrame:
@@ -79,6 +80,10 @@ class Inputs:
         """Like ``feeds``, as a stream of the given datasets or of both."""
         return _united_feeds(self.stream_table, datasets or schemas.DATASETS)
 
+    def _files(self, table: Table) -> DataFrame:
+        loose = find(self.spark, str(self.folder), table.name)
+        return scan_files(self.spark, loose[0], table) if loose else self.scan_table(table)
+
     def _prefix(self, table: Table) -> str:
         return f"{escape_glob(str(self.folder))}/{table.name}"
 

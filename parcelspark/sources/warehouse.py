@@ -92,7 +92,7 @@ class Warehouse:
             return rows
         table = self._qualified(name)
         if self.spark.catalog.tableExists(table) and self.spark.table(table).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(version.path)}")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_location(version.path)}")
         else:
             self._recreate(name, rows.schema.toDDL(), version.path)
         return rows
@@ -122,7 +122,7 @@ class Warehouse:
             if catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} was not made by this warehouse and is left alone")
             self.spark.sql(f"DROP TABLE {table}")
-        self.spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION {_literal(path)}")
+        self.spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION {_location(path)}")
 
     def _qualified(self, name: str) -> str:
         return f"{quote_name(self.database)}.{quote_name(name)}"
@@ -137,5 +137,10 @@ def _short_path(path: str) -> str:
     return "/".join(path.split("/")[-2:])
 
 
+def _location(path: str) -> str:
+    """Spark reads the location of a table as a glob pattern."""
+    return _literal(escape_glob(path))
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,7 +1,7 @@
 """Spreadsheet workbooks whose bytes are in the ``content`` column of a table."""
 
 import itertools
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,25 +19,23 @@ _ROWS_PER_BATCH = 10_000
 _FILE_COLUMNS = ["file_id", "dataset", "file_name"]
 
 
-def scan_workbooks(
-    files: DataFrame, sheet: str, headers: Mapping[str, Mapping[str, str]]
-) -> DataFrame:
+def scan_workbooks(files: DataFrame, sheet: str, headers: Mapping[str, Collection[str]]) -> DataFrame:
     """The rows of one sheet of every workbook, as text, with their ``sheet_row``.
 
-    ``headers`` maps, for each dataset, the trimmed names in row 1 to columns. Of equal headers
-    the first counts, and a column without one is null. A file that cannot be read gives one row
-    with a ``reason`` and nothing else. Files are read in parallel.
+    ``headers`` lists, for each dataset, the trimmed names in row 1 whose columns are wanted. Of
+    equal headers the first counts, and an absent one gives null. A file that cannot be read gives
+    one row with a ``reason`` and nothing else. Files are read in parallel.
     """
-    columns = list(dict.fromkeys(name for known in headers.values() for name in known.values()))
+    columns = list(dict.fromkeys(header for wanted in headers.values() for header in wanted))
 
-    def records(content: bytes, known: Mapping[str, str]) -> Iterator[tuple[int, list]]:
+    def records(content: bytes, wanted: Collection[str]) -> Iterator[tuple[int, list]]:
         positions = {}
         for number, cells in xlsx.sheet_rows(content, sheet):
-            if number > 1:
-                yield number, [cells.get(positions.get(name)) for name in columns]
-                continue
-            for position, header in sorted(cells.items()):
-                positions.setdefault(known.get(header.strip()), position)
+            if number == 1:
+                found = {text.strip(): position for position, text in sorted(cells.items())[::-1]}
+                positions = {header: found.get(header) for header in wanted}
+            else:
+                yield number, [cells.get(positions.get(header)) for header in columns]
 
     def to_batch(file: pa.RecordBatch, rows: list[tuple], reason: str | None) -> pa.RecordBatch:
         numbers, values = zip(*rows)
@@ -50,7 +48,7 @@ def scan_workbooks(
 
     def read_file(file: pa.RecordBatch, content: bytes) -> list[pa.RecordBatch]:
         # Nothing is passed on before the end of the sheet, where damage may first show.
-        rows, batches = records(content, headers.get(file["dataset"][0].as_py(), {})), []
+        rows, batches = records(content, headers.get(file["dataset"][0].as_py(), ())), []
         try:
             while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
                 batches.append(to_batch(file, chunk, None))

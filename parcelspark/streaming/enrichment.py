@@ -13,7 +13,7 @@ from parcelspark.operators.linking import AreaRegistry
 from parcelspark.operators.merge import newer_than_stored
 from parcelspark.operators.sequences import with_next_event
 from parcelspark.operators.sizing import checkpoint
-from parcelspark.operators.spatial.radius import possibly_near, sum_within_radius
+from parcelspark.operators.spatial.radius import possibly_near, with_sums_within
 from parcelspark.plans import deliveries, geocoding
 from parcelspark.plans.amenities import (
     SERVICE_RADIUS_KM,
@@ -59,7 +59,7 @@ def count_for_new_houses(run: Run) -> Stream:
 
     def counted(houses: DataFrame) -> DataFrame:
         amenities = located_points(run.stored(BUILDINGS), AMENITY)
-        return with_amenity_count(checkpoint(houses), amenities, key="row_id")
+        return with_amenity_count(checkpoint(houses), amenities)
 
     arriving = deliveries.with_coordinates(deliveries.clean(run.inputs.stream_feeds(HOUSE)))
     houses = arriving.select("row_id", "id", *POSITION)
@@ -96,9 +96,8 @@ def track_amenity_counts(run: Run) -> Stream:
             "stack(2, lat, lon, 1, was.lat, was.lon, -1) AS (lat, lon, step)"
         )
         houses = checkpoint(possibly_near(before, steps, SERVICE_RADIUS_KM))
-        centres = houses.select("id", *POSITION)
-        changes = sum_within_radius(centres, steps, SERVICE_RADIUS_KM, {"change": F.col("step")})
-        changed = houses.join(changes.where("change <> 0"), "id")
+        changes = with_sums_within(houses, steps, SERVICE_RADIUS_KM, {"change": F.col("step")})
+        changed = changes.where("change <> 0")
         return changed.selectExpr("id", *POSITION, "amenity_count + change AS amenity_count")
 
     def take_batch(rows: DataFrame, batch_id: int) -> None:
