@@ -33,7 +33,7 @@ def upsert_preserving(
     """
     batch = sized(batch)
     delivered = _keys_of(batch, keys)
-    kept = _matching(target.select(*keys, *protected), delivered)
+    kept = candidates_for(target.select(*keys, *protected), delivered, keys)
     merged = batch.frame.drop(*protected).join(kept, list(keys), "left")
     untouched = target.join(delivered.for_join, list(keys), "anti")
     return union_sources(untouched, merged).select(*target.columns)
@@ -49,10 +49,16 @@ def newer_than_stored(
     """The batch rows that are new or have a greater ``version``, with the ``protected`` columns."""
     batch = sized(batch)
     stored = target.select(*keys, *protected, F.col(version).alias("_version"))
-    compared = batch.frame.join(_matching(stored, _keys_of(batch, keys)), list(keys), "left")
+    compared = batch.frame.join(candidates_for(stored, batch, keys), list(keys), "left")
     return compared.where(f"_version IS NULL OR _version < {version}").drop("_version")
 
 
+def candidates_for(target: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFrame:
+    """The stored rows to join with a batch: those with its keys, or all if that needs a shuffle."""
+    delivered = _keys_of(batch, keys)
+    return target.join(delivered.for_join, list(keys), "semi") if delivered.is_small else target
+
+
 def patched(column: str) -> Column:
     """The patch's value of a column, for use in the ``rules`` of ``update_from``."""
     return F.col(_PATCH)[column]
@@ -160,10 +166,3 @@ def _keys_of(batch: Sized, keys: Sequence[str]) -> Sized:
     """The keys alone may be small enough to broadcast even if the whole batch is not."""
     delivered = batch.narrowed(lambda df: df.select(*keys))
     return delivered if delivered.is_small else measure(delivered.frame)
-
-
-def _matching(stored: DataFrame, delivered: Sized) -> DataFrame:
-    """Keep rows that no delivered key can match out of a shuffle, where that costs no shuffle."""
-    if not delivered.is_small:
-        return stored
-    return stored.join(delivered.for_join, delivered.frame.columns, "semi")

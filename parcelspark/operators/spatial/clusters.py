@@ -17,6 +17,9 @@ from parcelspark.operators.spatial.positions import distinct_positions
 _HOME = "_home"
 _LINK = [_HOME, CELL]
 
+# Every pair needs a cosine of its own, which makes it dearer than one that is only counted.
+_PAIR_COST = 4
+
 
 def cluster_points(points: DataFrame, link_km: float) -> DataFrame:
     """Give the located points a ``cluster`` label, shared along chains of short links.
@@ -36,7 +39,7 @@ def cluster_points(points: DataFrame, link_km: float) -> DataFrame:
         unsettled = lookup_join(probes, certain, _LINK, "anti")
         return boxes.visit(unsettled).where(F.col(NEAREST) <= link_km)
 
-    join = CellJoin(ScaleAt.MIDPOINT, not_linked_yet)
+    join = CellJoin(ScaleAt.MIDPOINT, not_linked_yet, pair_cost=_PAIR_COST)
     passes = join.pairs(as_centres(neighbours), as_targets(grid.place(sites)), [CELL])
     links += [pairs.where(F.col(DISTANCE) <= link_km).select(*_LINK) for pairs in passes]
     components = connected_components(union_sources(*links).toDF("a", "b"))

@@ -39,12 +39,13 @@ def nearest_join(
     max_km: float = math.inf,
     on: Sequence[str] = (),
     scale_at: ScaleAt = ScaleAt.CENTRE,
+    how: str = "inner",
 ) -> DataFrame:
-    """Each located row with its ``k`` nearest targets, their ``distance_km`` and their ``rank``.
+    """Each row with its ``k`` nearest targets, their ``distance_km`` and their ``rank``.
 
     Only targets within ``max_km`` that equal the row in the columns ``on`` qualify, and
     ``tie_break`` orders equally distant ones. Both sides have ``lat`` and ``lon``; the result
-    keeps the row's. All other columns must differ in name.
+    keeps the row's. All other columns must differ in name. ``how`` is ``inner`` or ``left``.
     """
     # However many targets share a position, only the first k can ever be chosen.
     contenders = top_per_group(targets.where(is_located()), [*on, *POSITION], tie_break, k)
@@ -68,7 +69,7 @@ def nearest_join(
             break
     else:
         found.append(search(pending, last_radius))
-    return join_by_position(rows, union_sources(*found), on, "inner")
+    return join_by_position(rows, union_sources(*found), on, how)
 
 
 def _candidates(

@@ -20,7 +20,7 @@ def type_rows(
     staged: DataFrame, fields: Sequence[Field], tokens: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
     """Trim and type the given text columns. Unreadable values become null."""
-    trimmed = staged.withColumns({field.name: blank_to_null(field.name, tokens) for field in fields})
+    trimmed = staged.withColumns({f.name: blank_to_null(f.name, tokens) for f in fields})
     return trimmed.withColumns({f.name: _typed(f) for f in fields if f.type != "string"})
 
 
@@ -46,10 +46,14 @@ def accepted_rows(screened: DataFrame) -> DataFrame:
 
 
 def rejected_rows(screened: DataFrame) -> DataFrame:
-    """All other rows, as delivered, with their ``reason``."""
+    """All other rows, as delivered, with their ``reason``.
+
+    They are gathered, as otherwise each task of a large scan would write a tiny file of them.
+    """
     typed = screened.schema[RAW].dataType.names
     origin = [name for name in screened.columns if name not in (*typed, RAW, REASON)]
-    return screened.where(F.col(REASON).isNotNull()).select(*origin, f"{RAW}.*", REASON)
+    rejected = screened.where(F.col(REASON).isNotNull())
+    return rejected.select(*origin, f"{RAW}.*", REASON).hint("rebalance")
 
 
 def check_rows(df: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -142,11 +142,15 @@ def areas_from_neighbours(
     electorate = keyed.where("known").selectExpr(
         "id AS voter_id", "dataset AS voter_dataset", *POSITION, "area_key"
     )
-    votes = nearest_join(unknown, electorate, ["voter_id", "voter_dataset"], voters, max_km)
-    tally = votes.groupBy(*KEY, "area_key").agg(F.count("*").alias("n"), F.min("rank").alias("rank"))
-    winners = tally.groupBy(*KEY).agg(
-        F.expr("max_by(area_key, struct(n, -rank)) AS inferred_key"),
-        F.max("n").alias("n_votes"),
-        F.sum("n").alias("n_voters"),
+    tie_break = ["voter_id", "voter_dataset"]
+    return (
+        nearest_join(unknown, electorate, tie_break, voters, max_km, how="left")
+        .groupBy(*KEY, "area_key")
+        .agg(F.count("rank").alias("votes"), F.min("rank").alias("first_rank"))
+        .groupBy(*KEY)
+        .agg(
+            F.expr("max_by(area_key, struct(votes, -first_rank)) AS inferred_key"),
+            F.max("votes").alias("n_votes"),
+            F.sum("votes").alias("n_voters"),
+        )
     )
-    return unknown.select(*KEY).join(winners, KEY, "left").fillna(0, ["n_votes", "n_voters"])

@@ -1,12 +1,16 @@
 """Checks on a delivery, to be read before it is merged."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.functions.parsing import parse_gps
 from parcelspark.functions.text import blank_to_null
+from parcelspark.operators.columns import union_sources
 from parcelspark.operators.linking import AreaRegistry
-from parcelspark.operators.merge import changed_rows
+from parcelspark.operators.merge import candidates_for, changed_rows
+from parcelspark.operators.sizing import checkpoint, materialize
 from parcelspark.operators.validation import RAW, REASON, check_rows
 from parcelspark.schemas import (
     ADDRESS,
@@ -70,7 +74,7 @@ def coverage(cleaned: DataFrame, areas: DataFrame) -> DataFrame:
 
 def column_profile(staged: DataFrame) -> DataFrame:
     """Gaps, variety, length and the commonest value of each column that a dataset delivers."""
-    trimmed = staged.select("dataset", *[blank_to_null(name).alias(name) for name in SOURCE_COLUMNS])
+    trimmed = staged.withColumns({name: blank_to_null(name) for name in SOURCE_COLUMNS})
     cells = trimmed.unpivot("dataset", SOURCE_COLUMNS, "column_name", "value")
     for dataset, column in UNDELIVERED.items():
         cells = cells.where((F.col("dataset") != dataset) | (F.col("column_name") != column))
@@ -86,34 +90,33 @@ def column_profile(staged: DataFrame) -> DataFrame:
 
 
 def frequent_values(staged: DataFrame, column: str, share: float = 0.002) -> DataFrame:
-    """The values that make up at least ``share`` of a column, with an ``estimate`` of their count.
+    """The values that make up at least ``share`` of a column, with their count as ``estimate``.
 
-    A fixed-size sketch replaces the shuffle of all distinct values. Estimates are off by less than
-    a quarter of the share, so values down to half of it may be reported as well.
+    The count is exact. Each task condenses its rows to their few distinct values, which needs no
+    more work than a sketch and no final merge of all sketches in one task.
     """
-    values = staged.select(blank_to_null(column).alias("value")).dropna()
-    reported, tracked = round(2 / share), round(32 / share)
-    sketch = values.selectExpr(
-        f"approx_top_k(value, {reported}, {tracked}) AS top", "count(*) AS total"
-    )
-    return (
-        sketch.selectExpr("inline(top)", "total")
-        .where(F.col("count") >= 0.75 * share * F.col("total"))
-        .select(F.col("item").alias(column), F.col("count").alias("estimate"))
-    )
+    spellings = staged.groupBy(column).count().withColumn(column, blank_to_null(column)).dropna()
+    counts = checkpoint(spellings.groupBy(column).agg(F.sum("count").alias("estimate")))
+    total = counts.agg(F.sum("estimate")).scalar()
+    return counts.where(F.col("estimate") >= F.lit(Decimal(str(share))) * total)
 
 
 def merge_change_counts(buildings: DataFrame, batch: DataFrame) -> DataFrame:
     """Per dataset, how many buildings a batch would insert, change, confirm or leave alone."""
-    outcomes = {
-        "added": "n_inserted",
-        "changed": "n_changed",
-        "unchanged": "n_unchanged",
-        "removed": "n_untouched",
-    }
-    changes = changed_rows(buildings, batch, KEY, [*SOURCE_VALUES, *POSITION])
-    counts = [F.count_if(F.col("change_type") == kind).alias(n) for kind, n in outcomes.items()]
-    return changes.groupBy("dataset").agg(*counts)
+    batch = materialize(batch)
+    matched = candidates_for(buildings, batch, KEY)
+    changes = changed_rows(matched, batch.frame, KEY, [*SOURCE_VALUES, *POSITION])
+    stored = buildings.select("dataset", F.lit("stored").alias("change_type"))
+    added, changed, unchanged, total = (
+        F.count_if(F.col("change_type") == kind)
+        for kind in ("added", "changed", "unchanged", "stored")
+    )
+    return union_sources(changes, stored).groupBy("dataset").agg(
+        added.alias("n_inserted"),
+        changed.alias("n_changed"),
+        unchanged.alias("n_unchanged"),
+        (total - changed - unchanged).alias("n_untouched"),
+    )
 
 
 def reload_losses(buildings: DataFrame, batch: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from parcelspark.operators.ranking import first_per_key
 from parcelspark.operators.sizing import checkpoint
 from parcelspark.operators.spatial.metric import ScaleAt
 from parcelspark.operators.spatial.nearest import nearest_join
+from parcelspark.operators.spatial.radius import possibly_near
 from parcelspark.plans.amenities import located_points
 from parcelspark.schemas import AMENITY, HOUSE, KEY, POSITION
 
@@ -28,10 +29,15 @@ def cross_dataset_matches(buildings: DataFrame, max_km: float = 0.025) -> DataFr
     listed_under = F.array(F.coalesce(street, F.lit("none")), F.lit("any"))
     searches = F.when(street.isNull(), F.lit(["any"])).otherwise(F.array(street, F.lit("none")))
     ids = {HOUSE: "house_id", AMENITY: "amenity_id"}
+    columns = ["id", "street", *POSITION]
+    houses, amenities = (located_points(buildings, dataset).select(*columns) for dataset in ids)
+    # Few buildings have one of the other kind so close, and only those are searched.
+    close = {AMENITY: checkpoint(possibly_near(amenities, houses, max_km))}
+    close[HOUSE] = checkpoint(possibly_near(houses, close[AMENITY], max_km))
 
     def preferences(own: str, other: str, scale_at: ScaleAt) -> DataFrame:
         centres, targets = (
-            located_points(buildings, dataset).select(
+            close[dataset].select(
                 F.col("id").alias(ids[dataset]), *POSITION, F.explode(lists).alias("list")
             )
             for dataset, lists in ((own, searches), (other, listed_under))

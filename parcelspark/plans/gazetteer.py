@@ -35,9 +35,9 @@ def geocode_forward(buildings: DataFrame, places: DataFrame) -> DataFrame:
     keys = ["tier", "parts"]
     asked = _by_tier(candidates).where((F.col("tier") != _TOWN_TIER) | F.col("street").isNull())
     asked = asked.select(*KEY, *keys)
-    offered = _by_tier(places.where(is_located()))
+    offered = _by_tier(places.where(is_located())).select(*keys, "place_id", *POSITION, _place())
     relevant = lookup_join(offered, asked.select(*keys).distinct(), keys, "semi")
-    best = first_per_key(relevant.select(*keys, "place_id", *POSITION, _place()), keys, ["place_id"])
+    best = first_per_key(relevant, keys, ["place_id"])
     found = first_per_key(lookup_join(asked, best, keys, "inner"), KEY, ["tier"])
 
     exact = F.col("tier") != _TOWN_TIER
@@ -53,13 +53,15 @@ def geocode_forward(buildings: DataFrame, places: DataFrame) -> DataFrame:
 
 def geocode_reverse(buildings: DataFrame, places: DataFrame, max_km: float = 1.0) -> DataFrame:
     """For each building without a street, the nearest address, else the nearest other place."""
-    candidates = reverse_candidates(buildings)
-    centres = candidates.select(*KEY, *POSITION, F.explode(F.lit([True, False])).alias("is_address"))
+    kinds = F.explode(F.lit([True, False])).alias("is_address")
+    centres = reverse_candidates(buildings).select(*KEY, *ADDRESS, *POSITION, kinds)
     is_address = F.col("place_type").eqNullSafe(ADDRESS_TYPE).alias("is_address")
     targets = places.select("place_id", *POSITION, is_address, _place())
-    nearest = nearest_join(centres, targets, ["place_id"], max_km=max_km, on=["is_address"])
-    found = first_per_key(nearest, KEY, [F.desc("is_address")])
-    return candidates.join(found, KEY, "left").select(
+    of_each_kind = nearest_join(
+        centres, targets, ["place_id"], max_km=max_km, on=["is_address"], how="left"
+    )
+    preference = [F.col("place_id").isNull(), F.desc("is_address")]
+    return first_per_key(of_each_kind, KEY, preference).select(
         *KEY,
         "place_id",
         "distance_km",
@@ -72,13 +74,12 @@ def position_check(buildings: DataFrame, places: DataFrame, max_km: float = 1.0)
     """Whether the nearest place with a building's street and town lies where the building does."""
     centres = _with_address_keys(buildings.where(is_located()), *KEY, *POSITION)
     targets = _with_address_keys(places, "place_id", *POSITION)
-    nearest = nearest_join(centres, targets, ["place_id"], on=_STREET_IN_TOWN)
+    checked = nearest_join(centres, targets, ["place_id"], on=_STREET_IN_TOWN, how="left")
     verdict = (
         F.when(F.col("place_id").isNull(), "not_found")
         .when(F.col("distance_km") <= max_km, "agrees")
         .otherwise("conflicts")
     )
-    checked = centres.select(*KEY).join(nearest, KEY, "left")
     return checked.select(*KEY, "place_id", "distance_km", verdict.alias("verdict"))
 
 

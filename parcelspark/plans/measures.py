@@ -15,14 +15,16 @@ from parcelspark.schemas import AMENITY, HOUSE, KEY, POSITION
 
 # 2^14 registers give a standard error of about 0.8 %.
 _SKETCH_BITS = 14
-_QUANTILE_ACCURACY = 10_000
+# Quantiles are off by at most a thousandth in rank.
+_QUANTILE_ACCURACY = 1000
 
 
 def service_index(buildings: DataFrame, levels: Sequence[str] = ADMIN_LEVELS) -> DataFrame:
     """Amenities per apartment house at every level; null where either is absent."""
     finest = buildings.groupBy(*levels).agg(*_dataset_counts())
-    totals = _roll_up(finest, levels, *[F.sum(name).alias(name) for name in ("amenities", "houses")])
-    return totals.selectExpr("*", "try_divide(nullif(amenities, 0), houses) AS service_index")
+    sums = [F.sum(name).alias(name) for name in ("amenities", "houses")]
+    index = "try_divide(nullif(amenities, 0), houses) AS service_index"
+    return _roll_up(finest, levels, *sums).selectExpr("*", index)
 
 
 def amenity_diversity(buildings: DataFrame, levels: Sequence[str] = ADMIN_LEVELS) -> DataFrame:

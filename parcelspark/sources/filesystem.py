@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Have Spark mark a complete folder with ``_SUCCESS`` even where the cluster turns that off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern inside a folder, which need not exist."""

@@ -1,48 +1,37 @@
 """CSV files that a spreadsheet with Czech regional settings opens correctly."""
 
-import posixpath
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
 from parcelspark.sources.delimited import BYTE_ORDER_MARK, CsvFormat, split_records
-from parcelspark.sources.filesystem import escape_glob, find
+from parcelspark.sources.filesystem import MARK_SUCCESS, escape_glob
 
 # A spreadsheet holds about a million rows and is slow long before that.
 ROWS_PER_FILE = 100_000
 
 _FORMAT = CsvFormat("utf-8", "\n")
-_EXPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
+_OPTIONS = {
+    "sep": ";",
+    "escape": '"',
+    "header": True,
+    "emptyValue": "",
+    "lineSep": _FORMAT.line_end,
+    "dateFormat": "dd.MM.yyyy",
+    "timestampNTZFormat": "dd.MM.yyyy HH:mm",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_spreadsheet_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write the rows with semicolons, decimal commas and day-first dates.
+    """Write the rows to a new folder, with semicolons, decimal commas and day-first dates.
 
-    Each file starts with a byte-order mark and a header. An earlier export in the folder is
-    replaced, but a folder that holds anything else is refused.
+    Each file starts with a byte-order mark and a header.
     """
-    for path in find(rows.sparkSession, folder, "*"):
-        if not _EXPORT_FILE.fullmatch(posixpath.basename(path)):
-            raise ValueError(f"{path} is not part of an earlier export; choose another folder")
-
     first, *others = rows.columns
     formatted = rows.select(*map(_formatted, rows.schema)).toDF(BYTE_ORDER_MARK + first, *others)
-    formatted.write.option("maxRecordsPerFile", rows_per_file).options(
-        timestampNTZFormat="dd.MM.yyyy HH:mm"
-    ).csv(
-        folder,
-        mode="overwrite",
-        sep=";",
-        escape='"',
-        header=True,
-        emptyValue="",
-        dateFormat="dd.MM.yyyy",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        lineSep=_FORMAT.line_end,
-    )
+    formatted.write.options(**_OPTIONS, **MARK_SUCCESS, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
 def read_exported_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from parcelspark.operators.columns import quote_name
 from parcelspark.schemas import Table
-from parcelspark.sources.filesystem import escape_glob, find
+from parcelspark.sources.filesystem import MARK_SUCCESS, escape_glob, find
 
 _VERSION_FOLDER = re.compile(r".*/v(?P<number>[0-9]+)-(?P<label>[^/]*)")
 
@@ -65,14 +65,16 @@ class Warehouse:
         """A table whose versions add to each other, such as the batches of a stream."""
         return self.scan(self._existing(name))
 
-    def save(self, name: str, rows: DataFrame, label: str) -> Version:
-        """Add a version without announcing it in the catalog."""
-        # Folders that failed writes left behind keep their numbers.
+    def next_version(self, name: str, label: str) -> Version:
+        """Where the next version is to be written. Folders of failed writes keep their numbers."""
         taken = [_version(path).number for path in find(self.spark, f"{self.folder}/{name}", "v*")]
         number = max(taken, default=0) + 1
-        version = Version(number, label, f"{self.folder}/{name}/v{number:06d}-{label}")
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(version.path)
+        return Version(number, label, f"{self.folder}/{name}/v{number:06d}-{label}")
+
+    def save(self, name: str, rows: DataFrame, label: str) -> Version:
+        """Add a version without announcing it in the catalog."""
+        version = self.next_version(name, label)
+        rows.write.options(**MARK_SUCCESS).parquet(version.path)
         self._schemas[_short_path(version.path)] = rows.schema
         return version
 

@@ -38,6 +38,8 @@ from parcelspark.streaming.sinks import BatchTable, KeyedTable
 from parcelspark.streaming.stream import Stream
 
 _FEED_ROW = ["dataset", "row_id"]
+_EVENT = ["query_text", "at"]
+_ANSWER = ["response_id", *POSITION]
 _ANSWERED_ROW = (
     "dataset string, row_id bigint, query_text string, "
     f"response_id bigint, lat {COORDINATE}, lon {COORDINATE}"
@@ -49,17 +51,21 @@ def route_to_offices(run: Run) -> Stream:
 
     def routed(rows: DataFrame) -> DataFrame:
         linked = link_to_offices(rows, AreaRegistry(run.stored(AREAS)), run.stored(OFFICES))
-        return linked.select(*_FEED_ROW, "id", "area_key", "area_code", "office_code", "office_email")
+        route = ["area_key", "area_code", "office_code", "office_email"]
+        return linked.select(*_FEED_ROW, "id", *route)
 
-    return _append_each_batch(run, "routed_rows", deliveries.clean(run.inputs.stream_feeds()), routed)
+    cleaned = deliveries.clean(run.inputs.stream_feeds())
+    rows = cleaned.select(*_FEED_ROW, "id", "area_text", "district")
+    return _append_each_batch(run, "routed_rows", rows, routed)
 
 
 def count_for_new_houses(run: Run) -> Stream:
     """Append each arriving house with the number of stored amenities that serve it."""
 
     def counted(houses: DataFrame) -> DataFrame:
-        amenities = located_points(run.stored(BUILDINGS), AMENITY)
-        return with_amenity_count(checkpoint(houses), amenities)
+        houses, amenities = checkpoint(houses), located_points(run.stored(BUILDINGS), AMENITY)
+        nearby = possibly_near(amenities.select("id", *POSITION), houses, SERVICE_RADIUS_KM)
+        return with_amenity_count(houses, nearby)
 
     arriving = deliveries.with_coordinates(deliveries.clean(run.inputs.stream_feeds(HOUSE)))
     houses = arriving.select("row_id", "id", *POSITION)
@@ -130,10 +136,10 @@ def pair_with_geocoder_answers(run: Run, patience: timedelta = timedelta(hours=2
         )
         history = events.all_rows().withColumn("period", period)
         nearby = checkpoint(lookup_join(history, touched, ["query_text", "period"], "inner"))
-        asked = nearby.where("revise AND row_id IS NOT NULL").select(*_FEED_ROW, "query_text", "at")
-        hits = nearby.dropna(subset="response_id").select("query_text", "at", "response_id", *POSITION)
+        asked = nearby.where("revise AND row_id IS NOT NULL").select(*_EVENT, *_FEED_ROW)
+        hits = nearby.where("response_id IS NOT NULL").select(*_EVENT, *_ANSWER)
         paired = with_next_event(asked, hits, ["query_text"], "at", patience)
-        return paired.select(*_FEED_ROW, "query_text", "event.response_id", "event.lat", "event.lon")
+        return paired.select(*_FEED_ROW, "query_text", *[f"event.{name}" for name in _ANSWER])
 
     def take_batch(rows: DataFrame, batch_id: int) -> None:
         arrived = events.save(batch_id, lambda: rows)
@@ -142,9 +148,10 @@ def pair_with_geocoder_answers(run: Run, patience: timedelta = timedelta(hours=2
     feeds = deliveries.with_coordinates(deliveries.clean(run.inputs.stream_feeds()))
     responses = run.inputs.stream_table(GEOCODE_RESPONSES)
     answers = geocoding.parse_responses(responses, geocoding.BY_ADDRESS).where("hit")
+    waiting = geocoding.forward_candidates(feeds).where("exported_at IS NOT NULL")
     both = union_sources(
-        geocoding.forward_candidates(feeds).selectExpr("query_text", "exported_at AS at", *_FEED_ROW),
-        answers.selectExpr("query_text", "requested_at AS at", "response_id", *POSITION),
+        waiting.withColumnRenamed("exported_at", "at").select(*_EVENT, *_FEED_ROW),
+        answers.withColumnRenamed("requested_at", "at").select(*_EVENT, *_ANSWER),
     )
     return Stream(run, "geocode_answers", both.writeStream.foreachBatch(take_batch), answered.read)
 

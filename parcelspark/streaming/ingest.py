@@ -9,8 +9,8 @@ from parcelspark.operators.merge import newer_than_stored, stamp
 from parcelspark.operators.sizing import checkpoint
 from parcelspark.operators.validation import REASON, accepted_rows, rejected_rows
 from parcelspark.plans import deliveries
-from parcelspark.schemas import BUILDINGS, CSV_FILES, GEOCODE_LABELS, KEY, SOURCE_COLUMNS
-from parcelspark.sources.filesystem import escape_glob
+from parcelspark.schemas import BUILDINGS, CSV_FILES, GEOCODE_LABELS, KEY
+from parcelspark.streaming.repeats import first_occurrences
 from parcelspark.streaming.sinks import BatchTable, KeyedTable
 from parcelspark.streaming.stream import Stream
 
@@ -39,8 +39,8 @@ def upsert_buildings(run: Run) -> Stream:
             lambda: table.merge(batch_id, lambda: merged(rows, table.read(batch_id - 1))),
         )
 
-    screened = deliveries.screen(run.inputs.stream_feeds())
-    return Stream(run, "upsert_buildings", screened.writeStream.foreachBatch(take_batch), table.read)
+    writer = deliveries.screen(run.inputs.stream_feeds()).writeStream.foreachBatch(take_batch)
+    return Stream(run, "upsert_buildings", writer, table.read)
 
 
 def ingest_csv_files(run: Run) -> Stream:
@@ -61,21 +61,13 @@ def ingest_csv_files(run: Run) -> Stream:
 
 
 def drop_repeats(run: Run) -> Stream:
-    """Append each exported row to ``distinct_feed_rows`` once, however late it is sent again.
-
-    No watermark can bound the state, so it holds only a 32-byte digest of each row.
-    """
-    rows = run.inputs.stream_feeds().drop("row_id")
-    content = F.to_json(F.struct("dataset", F.unix_micros("exported_at"), *SOURCE_COLUMNS))
-    digested = rows.withColumn("digest", F.unhex(F.sha2(content, 256)))
-    folder = f"{run.warehouse.folder}/distinct_feed_rows"
-    writer = digested.dropDuplicates(["digest"]).drop("digest").writeStream.format("parquet")
-    return Stream(
-        run,
-        "drop_repeats",
-        writer.option("path", folder),
-        lambda: run.spark.read.schema(rows.schema).parquet(escape_glob(folder)),
+    """Append each exported row to ``distinct_feed_rows`` once, however late it is sent again."""
+    table = BatchTable(run.warehouse, "distinct_feed_rows")
+    distinct = first_occurrences(run.inputs.stream_feeds().drop("row_id"))
+    writer = distinct.writeStream.outputMode("update").foreachBatch(
+        lambda rows, batch_id: table.save_stateful(batch_id, rows)
     )
+    return Stream(run, "drop_repeats", writer, table.all_rows)
 
 
 def _quarantine(run: Run, table: str, batch_id: int, screened: DataFrame) -> None:

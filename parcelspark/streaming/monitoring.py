@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from parcelspark.functions.parsing import parse_gps
 from parcelspark.functions.responses import is_error
 from parcelspark.jobs.run import Run
+from parcelspark.operators.columns import union_sources
 from parcelspark.operators.validation import REASON
 from parcelspark.plans import deliveries, geocoding
 from parcelspark.schemas import GEOCODE_RESPONSES
+from parcelspark.streaming.repeats import first_occurrences
+from parcelspark.streaming.sinks import BatchTable
 from parcelspark.streaming.stream import Stream
 
 _SECONDS_PER_HOUR = 3600
@@ -31,7 +34,13 @@ def daily_quality(run: Run) -> Stream:
             F.count_if(F.col("street").isNull()).alias("n_no_street"),
         )
     )
-    return _keep_current(run, "daily_quality", figures)
+    name = "daily_quality"
+
+    def replace_table(rows: DataFrame, batch_id: int) -> None:
+        run.warehouse.overwrite_table(name, rows, f"batch-{batch_id}")
+
+    writer = figures.writeStream.outputMode("complete").foreachBatch(replace_table)
+    return Stream(run, name, writer, lambda: run.warehouse.read(name))
 
 
 def geocoder_health(run: Run) -> Stream:
@@ -44,25 +53,16 @@ def geocoder_health(run: Run) -> Stream:
         is_error(F.col("http_status")).alias("error"),
         "hit",
     )
-    figures = (
-        calls.dropDuplicates(["response_id"])
-        .groupBy("direction", "hour_start")
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.count_if("error").alias("n_errors"),
-            F.count_if("hit").alias("n_hits"),
-        )
-        .selectExpr(
-            "*", "n_requests - n_errors - n_hits AS n_misses", "n_hits / n_requests AS hit_rate"
-        )
-    )
-    return _keep_current(run, "geocoder_health", figures)
-
+    table = BatchTable(run.warehouse, "geocoder_health")
+    counted = {"n_requests": "true", "n_errors": "error", "n_hits": "hit"}
 
-def _keep_current(run: Run, name: str, figures: DataFrame) -> Stream:
-    def replace_table(rows: DataFrame, batch_id: int) -> None:
-        # Spark advances its state only if the rows are computed, so a replay writes them again.
-        run.warehouse.overwrite_table(name, rows, f"batch-{batch_id}")
+    def add_to_figures(new_calls: DataFrame, batch_id: int) -> None:
+        parts = new_calls.withColumns({n: F.expr(is_so).cast("long") for n, is_so in counted.items()})
+        if previous := table.batches().get(batch_id - 1):
+            parts = union_sources(parts, run.warehouse.scan([previous]))
+        totals = parts.groupBy("direction", "hour_start").agg(*[F.sum(n).alias(n) for n in counted])
+        rates = ["n_requests - n_errors - n_hits AS n_misses", "n_hits / n_requests AS hit_rate"]
+        table.save_stateful(batch_id, totals.selectExpr("*", *rates))
 
-    writer = figures.writeStream.outputMode("complete").foreachBatch(replace_table)
-    return Stream(run, name, writer, lambda: run.warehouse.read(name))
+    writer = first_occurrences(calls).writeStream.outputMode("update").foreachBatch(add_to_figures)
+    return Stream(run, table.name, writer, lambda: run.warehouse.read(table.name))

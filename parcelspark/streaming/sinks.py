@@ -26,6 +26,12 @@ class BatchTable:
         """Write the rows of a batch, unless that was done before, and return them."""
         return self.warehouse.scan([self.warehouse.save_once(self.name, f"batch-{batch_id}", rows)])
 
+    def save_stateful(self, batch_id: int, rows: DataFrame) -> None:
+        """Like ``save``, for rows that must be computed even in a replay to advance the state."""
+        if batch_id in self.batches():
+            rows.write.format("noop").mode("append").save()
+        self.save(batch_id, lambda: rows)
+
     def batches(self) -> dict[int, Version]:
         versions = self.warehouse.versions(self.name)
         return {int(version.label.removeprefix("batch-")): version for version in versions}
@@ -39,7 +45,7 @@ class KeyedTable:
     """A table whose rows are replaced by key, without being rewritten for every batch.
 
     A batch writes only its own rows, to ``<name>_changes``, and readers lay these over the last
-    full copy, at first over the ``initial`` rows. A copy is made every ``batches_per_copy`` batches.
+    full copy, at first over the ``initial`` rows. Every ``batches_per_copy`` batches make a copy.
     """
 
     def __init__(
@@ -60,7 +66,8 @@ class KeyedTable:
         copies = self._copies.batches()
         copied = max((batch for batch in copies if batch <= after_batch), default=-1)
         rows = self._warehouse.scan([copies[copied]]) if copied >= 0 else self._initial()
-        pending = [v for batch, v in self._changes.batches().items() if copied < batch <= after_batch]
+        batches = self._changes.batches()
+        pending = [batches[batch] for batch in batches if copied < batch <= after_batch]
         if not pending:
             return rows
         changes = measure(self._warehouse.scan(pending))

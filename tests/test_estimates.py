@@ -68,7 +68,7 @@ def test_frequent_area_texts(spark, folder):
     assert_frequent_values(reported, dict(rows(sql_result(folder, statement))))
 
 
-def test_frequent_values_among_more_distinct_ones_than_the_sketch_holds(spark):
+def test_frequent_values_among_very_many_distinct_ones(spark):
     values = spark.range(300_000).selectExpr("string(if(id % 4 = 0, -int(sqrt(id) / 5), id)) AS v")
     reported = dict(rows(delivery_audit.frequent_values(values, "v")))
     assert reported

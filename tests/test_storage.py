@@ -14,7 +14,7 @@ from parcelspark.jobs import publishing
 from parcelspark.queries import warehouse as warehouse_queries
 from parcelspark.schemas import AREAS, BUILDINGS, OFFICES
 from parcelspark.sources.database import Database
-from parcelspark.sources.spreadsheet_csv import write_spreadsheet_csv
+from parcelspark.sources.spreadsheet_csv import read_exported_lines, write_spreadsheet_csv
 from parcelspark.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, configured, rows
 
@@ -78,21 +78,22 @@ def test_exported_lines(spark, odd_dir, odd_tables):
 
 
 def test_every_export_file_starts_with_a_mark_and_a_header(spark, tmp_path):
-    write_spreadsheet_csv(spark.range(100), str(tmp_path))
-    write_spreadsheet_csv(spark.range(20).withColumn("text", F.lit("a\r\nb")), str(tmp_path), 3)
-    records = []
-    for path in tmp_path.glob("*.csv"):
+    folder, records = tmp_path / "export", []
+    write_spreadsheet_csv(spark.range(20).withColumn("text", F.lit("a\r\nb")), str(folder), 3)
+    for path in folder.glob("*.csv"):
         assert path.read_bytes().startswith(b"\xef\xbb\xbfid;text\n")
         with path.open(newline="") as file:
             records += list(csv.reader(file, delimiter=";"))[1:]
     assert sorted(records) == sorted([str(n), "a\r\nb"] for n in range(20))
 
 
-def test_an_export_does_not_replace_other_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(ValueError, match="notes.txt"):
-        write_spreadsheet_csv(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+def test_a_new_export_takes_the_place_of_the_earlier_one(spark, new_run):
+    run = new_run()
+    assert publishing.export_buildings(run).count() == 300
+    run.write("buildings", run.inputs.buildings.where("id = 1"))
+    publishing.export_buildings(run)
+    newest = run.warehouse.versions(publishing.EXPORT)[-1]
+    assert read_exported_lines(spark, newest.path).count() == 2
 
 
 def test_all_values_survive_publishing_twice_to_a_database(spark, new_run):
