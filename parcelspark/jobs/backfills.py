@@ -132,5 +132,5 @@ def _backfill_from_log(run: Run, direction: Direction) -> DataFrame:
 
 def _write_back(run: Run, results: Sized, direction: Direction) -> DataFrame:
     stored = remember(run.stored(BUILDINGS), GEOCODED_COLUMNS)
-    updated = update_where(stored, direction.is_candidate(), lambda df: direction.apply(df, results))
-    return run.update_buildings(updated)
+    apply = partial(direction.apply, results=results)
+    return run.update_buildings(update_where(stored, direction.is_candidate(), apply))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelspark.jobs.run import Run, log
 from parcelspark.operators.merge import replace_by_key, stamp
 from parcelspark.operators.sizing import Sized, checkpoint, materialize
-from parcelspark.operators.validation import REASON
+from parcelspark.operators.validation import REASON, rejected_rows
 from parcelspark.plans import deliveries, delivery_audit, registries
 from parcelspark.schemas import (
     AREAS,
@@ -19,6 +19,8 @@ from parcelspark.schemas import (
     Table,
 )
 
+REJECTED_FEED_ROWS = "rejected_feed_rows"
+
 
 def load_offices(run: Run, by_header: bool = False) -> DataFrame:
     """Replace the office table by the newest registry file."""
@@ -54,36 +56,32 @@ def stage_workbooks(run: Run, sheet: str = deliveries.BUILDING_SHEET) -> DataFra
 def validate_feeds(run: Run) -> DataFrame:
     """Quarantine the feed rows that the building table would refuse, and list their faults."""
     feeds = run.inputs.feeds
-    rejected = run.quarantine("feed_rows", deliveries.screen(feeds))
-    n_delivered, n_rejected = feeds.count(), run.figures["rejected_feed_rows"]["rows"]
+    rejected = run.write(REJECTED_FEED_ROWS, deliveries.refused(feeds))
+    n_delivered, n_rejected = feeds.count(), run.figures[REJECTED_FEED_ROWS]["rows"]
     run.report("feeds", rows=n_delivered, accepted=n_delivered - n_rejected, rejected=n_rejected)
     return delivery_audit.rule_violations(deliveries.screen(rejected)).drop("exported_at")
 
 
-def valid_batch(run: Run, what: str, screened: DataFrame, order: list[str]) -> Sized:
-    """Quarantine the refused rows, and save the last valid row of each building."""
+def feed_batch(run: Run) -> Sized:
+    """The last valid feed row of each building. Refused rows are quarantined."""
+    feeds = run.inputs.feeds
     _, batch = run.together(
-        lambda: run.quarantine(what, screened),
-        lambda: materialize(deliveries.latest_valid(screened, order)),
+        lambda: run.write(REJECTED_FEED_ROWS, deliveries.refused(feeds)),
+        lambda: materialize(deliveries.latest_valid(deliveries.screen(feeds))),
     )
     return batch
 
 
-def feed_batch(run: Run) -> Sized:
-    """The ``valid_batch`` of both feeds."""
-    return valid_batch(run, "feed_rows", deliveries.screen(run.inputs.feeds), deliveries.FEED_ORDER)
-
-
 def csv_batch(run: Run) -> Sized:
-    """The ``valid_batch`` of all CSV exports."""
-    screened = checkpoint(deliveries.screen(deliveries.csv_records(run.inputs.csv_files)))
-    return valid_batch(run, "csv_records", screened, deliveries.CSV_ORDER)
+    """The last valid CSV record of each building. Refused records are quarantined."""
+    records = deliveries.csv_records(run.inputs.csv_files)
+    return _file_batch(run, records, deliveries.CSV_ORDER, "rejected_csv_records")
 
 
 def workbook_batch(run: Run, sheet: str = deliveries.BUILDING_SHEET) -> Sized:
-    """The ``valid_batch`` of all readable workbooks."""
-    screened = deliveries.screen(stage_workbooks(run, sheet))
-    return valid_batch(run, "workbook_rows", screened, deliveries.WORKBOOK_ORDER)
+    """The last valid workbook row of each building. Refused rows and files are quarantined."""
+    rows = stage_workbooks(run, sheet)
+    return _file_batch(run, rows, deliveries.WORKBOOK_ORDER, "rejected_workbook_rows")
 
 
 def reloaded(run: Run, buildings: DataFrame, batch: Sized) -> DataFrame:
@@ -105,12 +103,21 @@ def upsert_feeds(run: Run) -> DataFrame:
     return run.update_buildings(deliveries.upsert(run.stored(BUILDINGS), feed_batch(run)))
 
 
+def _file_batch(run: Run, staged: DataFrame, order: list[str], quarantine: str) -> Sized:
+    screened = checkpoint(deliveries.screen(staged))
+    _, batch = run.together(
+        lambda: run.write(quarantine, rejected_rows(screened)),
+        lambda: materialize(deliveries.latest_valid(screened, order)),
+    )
+    return batch
+
+
 def _load_registry(run: Run, table: Table, by_header: bool) -> DataFrame:
     file = registries.newest_edition(run.inputs.registry_files, table)
     if by_header and _report_unreadable(run, file, table):
         raise ValueError(f"the newest {table.name} file lacks headers; the table is unchanged")
     screened = checkpoint(registries.screen_records(file, table, by_header))
-    run.quarantine(table.name, screened)
+    run.write(f"rejected_{table.name}", rejected_rows(screened))
     return run.write(table.name, registries.entries(screened, table).drop("file_id"))
 
 
@@ -118,5 +125,5 @@ def _report_unreadable(run: Run, files: DataFrame, table: Table) -> int:
     name = f"unreadable_{table.name}_files"
     run.write(name, registries.unreadable_editions(files, table))
     if unreadable := run.figures[name]["rows"]:
-        log.error("%d %s files lack a needed header; see the table %s", unreadable, table.name, name)
+        log.error("%d files lack a needed header; see the table %s", unreadable, name)
     return unreadable

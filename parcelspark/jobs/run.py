@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.operators.merge import stamp_audit
-from parcelspark.operators.validation import rejected_rows
 from parcelspark.schemas import BUILDINGS, KEYED_BUILDINGS, Table
 from parcelspark.sources.inputs import Inputs
 from parcelspark.sources.warehouse import Warehouse
@@ -81,10 +80,6 @@ class Run:
             self.report(BUILDINGS.name, **seen.get)
         return written
 
-    def quarantine(self, what: str, screened: DataFrame) -> DataFrame:
-        """Write the refused rows, as delivered, to ``rejected_<what>`` and return them."""
-        return self.write(f"rejected_{what}", rejected_rows(screened))
-
     def resume(self, table: str, step: Callable[[], DataFrame]) -> DataFrame:
         """Run a step whose last write is ``table``, unless this run got that far before."""
         done = [v for v in self.warehouse.versions(table) if v.label == self.label]

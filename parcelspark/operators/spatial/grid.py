@@ -47,10 +47,10 @@ class Grid:
         lon_reach = reach / F.greatest(least_scale, F.lit(reach / (2 * MAX_DEGREES)))
         west = F.greatest(lon - lon_reach, F.lit(-MAX_DEGREES))
         east = F.least(lon + lon_reach, F.lit(MAX_DEGREES))
-        row = F.col("_row")
+        rows, row = F.sequence(self._row(lat - reach), self._row(lat + reach)), F.col("_row")
         return (
             points.where(is_located())
-            .withColumn("_row", F.explode(F.sequence(self._row(lat - reach), self._row(lat + reach))))
+            .withColumn("_row", F.explode(rows))
             .withColumn(CELL, F.explode(F.sequence(self._cell(row, west), self._cell(row, east))))
             .drop("_row")
         )

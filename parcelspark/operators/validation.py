@@ -40,6 +40,18 @@ def screen_rows(
     return judged.withColumn(RAW, F.when(F.col(REASON).isNotNull(), F.col(RAW)))
 
 
+def suspect_rows(
+    staged: DataFrame, fields: Sequence[Field], tokens: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
+    """A cheap superset of the rows that ``screen_rows`` refuses, still as delivered.
+
+    Text that fits its width untrimmed also fits it trimmed, so most columns need no cleaning.
+    """
+    decisive = [field for field in fields if field.required or field.allowed or field.bounds]
+    typed = type_rows(staged.selectExpr("*", f"struct(*) AS {RAW}"), decisive, tokens)
+    return typed.where(_broken_rules(fields).isNotNull()).select(f"{RAW}.*")
+
+
 def accepted_rows(screened: DataFrame) -> DataFrame:
     """The typed rows that break no rule."""
     return screened.where(F.col(REASON).isNull()).drop(REASON, RAW)

@@ -11,7 +11,13 @@ from parcelspark.operators.columns import compute_once, map_columns
 from parcelspark.operators.merge import STORED, remember, upsert_preserving
 from parcelspark.operators.ranking import last_per_key
 from parcelspark.operators.sizing import Sized
-from parcelspark.operators.validation import accepted_rows, screen_rows, type_rows
+from parcelspark.operators.validation import (
+    accepted_rows,
+    rejected_rows,
+    screen_rows,
+    suspect_rows,
+    type_rows,
+)
 from parcelspark.schemas import (
     BUILDING_HEADERS,
     BUILDINGS,
@@ -56,6 +62,11 @@ def screen(staged: DataFrame) -> DataFrame:
     return screen_rows(staged, SOURCE_FIELDS)
 
 
+def refused(feeds: DataFrame) -> DataFrame:
+    """The feed rows that ``screen`` refuses, as delivered, with their ``reason``."""
+    return rejected_rows(screen(suspect_rows(feeds, SOURCE_FIELDS)))
+
+
 def with_coordinates(rows: DataFrame) -> DataFrame:
     """Add ``lat`` and ``lon`` from the cleaned ``gps_text``: both or neither."""
     parsed = compute_once(rows, {"position": parse_gps(F.col("gps_text"))})

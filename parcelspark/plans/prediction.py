@@ -27,7 +27,8 @@ _ITERATIONS = 25
 
 def labelled_amenities(buildings: DataFrame, label: Column) -> DataFrame:
     """The amenities with their features, ``label`` and ``split``. Every fifth id is held out."""
-    split = F.when(label.isNull(), "unlabelled").when(F.col("id") % 5 == 0, "test").otherwise("train")
+    held_out = F.col("id") % 5 == 0
+    split = F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
     features = [F.coalesce(name, F.lit("")).alias(name) for name in FEATURES]
     amenities = buildings.where(F.col("dataset") == AMENITY)
     return amenities.select("id", split.alias("split"), label.alias("label"), *features)
@@ -109,4 +110,4 @@ def _beside_baseline(
 
 
 def _constant(amenities: DataFrame, value: Column) -> DataFrame:
-    return amenities.select("id", "split", "label", value.alias("predicted"), value.alias("baseline"))
+    return amenities.drop(*FEATURES).withColumns({"predicted": value, "baseline": value})

@@ -12,11 +12,7 @@ from parcelspark.operators.spatial.grid import CELL, Grid
 from parcelspark.operators.spatial.metric import ScaleAt
 from parcelspark.operators.spatial.radius import with_sums_within
 from parcelspark.plans.amenities import SERVICE_RADIUS_KM, counted_houses, located_points
-from parcelspark.schemas import AMENITY, COORDINATE, KEY, POSITION
-
-_SITE_SCHEMA = (
-    f"round_no int, house_id bigint, lat {COORDINATE}, lon {COORDINATE}, n_newly_served bigint"
-)
+from parcelspark.schemas import AMENITY, KEY, POSITION
 
 
 def amenity_clusters(buildings: DataFrame, walk_km: float = 0.25) -> DataFrame:
@@ -54,8 +50,17 @@ def new_amenity_sites(
         ]
         unserved = checkpoint(unserved.where(F.array_min(F.array(*distances)) > radius_km))
 
-    rows = [(n, s.id, s.lat, s.lon, s.reach) for n, s in enumerate(chosen[:n_sites], start=1)]
-    return buildings.sparkSession.createDataFrame(rows, _SITE_SCHEMA)
+    ids, reaches = (
+        F.lit([site[name] for site in chosen[:n_sites]]).cast("array<bigint>")
+        for name in ("id", "reach")
+    )
+    turn = F.array_position(ids, F.col("id")).cast("int")
+    return sites.where(turn > 0).select(
+        turn.alias("round_no"),
+        F.col("id").alias("house_id"),
+        *POSITION,
+        F.element_at(reaches, turn).alias("n_newly_served"),
+    )
 
 
 def _local_leaders(sites: DataFrame, unserved: DataFrame, radius_km: float) -> DataFrame:

@@ -62,7 +62,9 @@ AREA_MATCH_RULES_COMPARED = f"WITH b AS {keyed()}" + "UNION ALL".join(
     SELECT dataset, '{rule}' AS rule, count(*) FILTER (n = 0) AS n_unmatched,
         count(*) FILTER (n = 1) AS n_single, count(*) FILTER (n > 1) AS n_multiple,
         sum(greatest(n, 1))::BIGINT AS n_report_rows
-    FROM (SELECT dataset, count(area_code) AS n FROM b LEFT JOIN areas a ON {on} GROUP BY id, dataset)
+    FROM (
+        SELECT dataset, count(area_code) AS n FROM b LEFT JOIN areas a ON {on} GROUP BY id, dataset
+    )
     GROUP BY dataset
     """
     for rule, on in _MATCH_RULES.items()

@@ -47,10 +47,11 @@ def typed_rows(source: str, fields: Sequence[Field] = SOURCE_FIELDS, **trimming)
     def typed(field: Field) -> str:
         name = field.name
         if field.type == "date":
-            fits = rf"regexp_full_match({name}, '\d\d?\.\d\d?\.\d{{4}}') AND {name} NOT LIKE '%0000'"
-            return f"CASE WHEN {fits} THEN try_strptime({name}, '%d.%m.%Y')::DATE END AS {name}"
-        fits = rf"regexp_full_match({name}, '[+-]?\d+(\.0)?')"
-        return f"CASE WHEN {fits} THEN try_cast(split_part({name}, '.', 1) AS {field.type}) END AS {name}"
+            form = r"\d\d?\.\d\d?\.\d{4}"
+            value = f"if({name} LIKE '%0000', NULL, try_strptime({name}, '%d.%m.%Y')::DATE)"
+        else:
+            form, value = r"[+-]?\d+(\.0)?", f"try_cast(split_part({name}, '.', 1) AS {field.type})"
+        return f"if(regexp_full_match({name}, '{form}'), {value}, NULL) AS {name}"
 
     trims = ", ".join(f"{trimmed(f.name, **trimming)} AS {f.name}" for f in fields)
     casts = ", ".join(typed(f) for f in fields if f.type != "string")
@@ -124,7 +125,10 @@ STRICT_MATCH = f"{SAME_NAME} AND {SAME_DISTRICT} AND a.valid_to IS NULL"
 
 
 def linked(
-    source: str = "buildings", areas: str = "areas", offices: str = "offices", on: str = STRICT_MATCH
+    source: str = "buildings",
+    areas: str = "areas",
+    offices: str = "offices",
+    on: str = STRICT_MATCH,
 ) -> str:
     """The source with its matching areas, their offices and the quality flags."""
     return f"""(

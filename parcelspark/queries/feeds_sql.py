@@ -80,7 +80,7 @@ GROUP BY id, dataset HAVING count(*) > 1
 FEED_COVERAGE = coverage(CLEAN_FEEDS)
 
 _CELLS = " UNION ALL ".join(
-    f"SELECT '{dataset}' AS dataset, '{name}' AS column_name, {trimmed(name)} AS v FROM {dataset}_feed"
+    f"SELECT '{dataset}', '{name}', {trimmed(name)} FROM {dataset}_feed"
     for dataset, headers in DATASET_HEADERS.items()
     for name in headers.values()
 )
@@ -90,7 +90,8 @@ SELECT dataset, column_name, sum(n)::BIGINT AS n_rows,
     max(length(v))::INT AS max_length,
     first(v ORDER BY n DESC, v) FILTER (v IS NOT NULL) AS top_value,
     max(n) FILTER (v IS NOT NULL) AS n_top
-FROM (SELECT *, count(*) AS n FROM ({_CELLS}) GROUP BY ALL) GROUP BY dataset, column_name
+FROM (SELECT *, count(*) AS n FROM ({_CELLS}) cells(dataset, column_name, v) GROUP BY ALL)
+GROUP BY dataset, column_name
 """
 
 UPSERT_BUILDINGS = f"""

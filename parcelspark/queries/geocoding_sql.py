@@ -121,7 +121,8 @@ SELECT 'reverse' AS direction, id, dataset, lat, lon FROM buildings b WHERE {_LA
 """
 
 GEOCODE_NEXT_BATCH = f"""
-SELECT direction, (row_number() OVER (PARTITION BY direction ORDER BY id, dataset))::INT AS position,
+SELECT direction,
+    (row_number() OVER (PARTITION BY direction ORDER BY id, dataset))::INT AS position,
     id, dataset, query_text, lat, lon
 FROM ({GEOCODE_BACKLOG}) QUALIFY position <= if(direction = 'forward', 100, 2000)
 """
@@ -185,8 +186,8 @@ FROM asking b LEFT JOIN (
 
 ADDRESS_POSITION_CHECK = f"""
 SELECT DISTINCT ON (id, dataset) id, dataset, place_id, {km("b", "p")} AS distance_km,
-    CASE WHEN distance_km <= 1 THEN 'agrees' WHEN distance_km > 1 THEN 'conflicts' ELSE 'not_found' END
-        AS verdict
+    CASE WHEN distance_km <= 1 THEN 'agrees' WHEN distance_km > 1 THEN 'conflicts'
+        ELSE 'not_found' END AS verdict
 FROM (SELECT * FROM buildings WHERE {LOCATED} AND street IS NOT NULL AND town IS NOT NULL) b
 LEFT JOIN {_PLACES} p ON {_same("street", "town")}
 ORDER BY distance_km, place_id

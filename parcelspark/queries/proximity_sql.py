@@ -47,8 +47,8 @@ QUALIFY row_number() OVER (PARTITION BY h.id ORDER BY {km("h", "a")}, a.id) <= 3
 """
 
 NEARBY_AMENITY_PROFILE = f"""
-SELECT h.id, count(*) FILTER (distance_km <= 1) AS n_1km, count(*) FILTER (distance_km <= 3) AS n_3km,
-    count(distance_km) AS n_7km,
+SELECT h.id, count(*) FILTER (distance_km <= 1) AS n_1km,
+    count(*) FILTER (distance_km <= 3) AS n_3km, count(distance_km) AS n_7km,
     count(DISTINCT {czech("a.building_use")})
         + max((a.building_use IS NULL)::INT) FILTER (a.id IS NOT NULL) AS diversity
 FROM {points("apartment")} h

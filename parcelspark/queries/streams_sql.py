@@ -47,14 +47,16 @@ FROM (SELECT DISTINCT *, response_id IN {HITS} AS hit FROM geocode_responses) GR
 """
 
 STREAM_OFFICE_ROUTING = f"""
-SELECT dataset, row_id, id, area_key, area_code, office_code, office_email FROM {linked(CLEAN_FEEDS)}
+SELECT dataset, row_id, id, area_key, area_code, office_code, office_email
+FROM {linked(CLEAN_FEEDS)}
 """
 
 STREAM_NEW_HOUSE_COUNTS = f"""
 WITH h AS (SELECT * FROM {CLEAN_FEEDS} WHERE dataset = 'apartment')
 SELECT row_id, id, lat, lon, if(lat IS NULL, NULL, coalesce(n, 0)) AS amenity_count
 FROM h LEFT JOIN (
-    SELECT row_id, count(*) AS n FROM h JOIN {points("amenity")} a ON {within("h", "a")} GROUP BY ALL
+    SELECT row_id, count(*) AS n FROM h JOIN {points("amenity")} a ON {within("h", "a")}
+    GROUP BY row_id
 ) USING (row_id)
 """
 

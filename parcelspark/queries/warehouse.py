@@ -1,5 +1,8 @@
 """Loading, maintaining and publishing the warehouse."""
 
+import os
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +100,7 @@ def feed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Building columns read back from an embedded database that got all three tables."""
-    database = Database.embedded(spark, TRIAL_DATABASE)
+    database = Database.embedded(spark, f"trial_{zlib.crc32(os.fsencode(data_dir))}")
     buildings = publishing.publish_to_database(trial_run(spark, data_dir), database)
     details = ["protection", "completed_on", "updated_at"]
     return buildings.select(*KEY, "subject_id", *ADDRESS, *POSITION, *details)

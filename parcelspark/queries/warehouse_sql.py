@@ -65,7 +65,7 @@ def _registry_entries(table: Table, by_header: bool) -> str:
     else:
         files, names = f"{files} ORDER BY file_id DESC LIMIT 1", list(headers)
     needed = {header: name for header, name in headers.items() if name}
-    bound = ", ".join(f"fields[list_position(names, '{h}')] AS {name}" for h, name in needed.items())
+    bound = ", ".join(f"fields[list_position(names, '{h}')] AS {needed[h]}" for h in needed)
     staged = f"""(
         SELECT file_id, record_no, {bound}
         FROM (SELECT *, {names} AS names FROM {_records(f"({files})", _CP1250_TEXT, r"\n")})
@@ -93,7 +93,8 @@ def _registry_changes(table: Table, loaded: str) -> str:
 def _office_lists(areas: str, name: str) -> str:
     return f"""(
         SELECT id, dataset,
-            coalesce(array_to_string(list_sort(list_distinct(list(assigned_code))), ','), '') AS {name}
+            coalesce(array_to_string(list_sort(list_distinct(list(assigned_code))), ','), '')
+                AS {name}
         FROM {linked(areas=areas)} GROUP BY id, dataset
     )"""
 

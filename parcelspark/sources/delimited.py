@@ -133,13 +133,11 @@ def _bind(
     records = spread(split_records(laid_out, csv))
     split = compute_once(records, {"_fields": csv.fields(F.col("record_text"))})
     well_formed = "size(_fields) = _width"
-    return split.selectExpr(
+    values = F.expr("transform(_positions, position -> nullif(get(_fields, int(position)), ''))")
+    return split.withColumn("_values", F.when(F.expr(well_formed), values)).selectExpr(
         *[name for name in files.columns if name != "content"],
         "record_no",
-        *[
-            f"if({well_formed}, nullif(get(_fields, int(_positions[{i}])), ''), null) AS {name}"
-            for i, name in enumerate(columns)
-        ],
+        *[f"get(_values, {i}) AS {name}" for i, name in enumerate(columns)],
         f"if({well_formed}, null, record_text) AS record_text",
         f"if({well_formed}, null, concat(size(_fields), ' fields, not ', _width)) AS {REASON}",
     )

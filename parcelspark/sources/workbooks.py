@@ -19,7 +19,9 @@ _ROWS_PER_BATCH = 10_000
 _FILE_COLUMNS = ["file_id", "dataset", "file_name"]
 
 
-def scan_workbooks(files: DataFrame, sheet: str, headers: Mapping[str, Collection[str]]) -> DataFrame:
+def scan_workbooks(
+    files: DataFrame, sheet: str, headers: Mapping[str, Collection[str]]
+) -> DataFrame:
     """The rows of one sheet of every workbook, as text, with their ``sheet_row``.
 
     ``headers`` lists, for each dataset, the trimmed names in row 1 whose columns are wanted. Of

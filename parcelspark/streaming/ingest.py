@@ -27,19 +27,20 @@ def upsert_buildings(run: Run) -> Stream:
         return buildings.withColumn("row_id", F.lit(None).cast("long"))
 
     table = KeyedTable(run.warehouse, "live_buildings", KEY, stored)
+    quarantine = BatchTable(run.warehouse, "rejected_live_feed_rows")
 
     def merged(rows: DataFrame, before: DataFrame) -> DataFrame:
-        batch = deliveries.latest_valid(rows)
+        batch = deliveries.latest_valid(deliveries.screen(rows))
         winners = newer_than_stored(before, batch, KEY, "row_id", [*GEOCODE_LABELS, "created_at"])
         return winners.withColumn("created_at", F.coalesce("created_at", stamp(run.time)))
 
     def take_batch(rows: DataFrame, batch_id: int) -> None:
         run.together(
-            lambda: _quarantine(run, "rejected_live_feed_rows", batch_id, rows),
+            lambda: quarantine.save(batch_id, lambda: deliveries.refused(rows)),
             lambda: table.merge(batch_id, lambda: merged(rows, table.read(batch_id - 1))),
         )
 
-    writer = deliveries.screen(run.inputs.stream_feeds()).writeStream.foreachBatch(take_batch)
+    writer = run.inputs.stream_feeds().writeStream.foreachBatch(take_batch)
     return Stream(run, "upsert_buildings", writer, table.read)
 
 
@@ -47,12 +48,13 @@ def ingest_csv_files(run: Run) -> Stream:
     """Stage the accepted records of each new CSV file, quarantine the rest, and keep a ledger."""
     ledger = BatchTable(run.warehouse, "csv_ledger")
     staged = BatchTable(run.warehouse, "accepted_csv_records")
+    quarantine = BatchTable(run.warehouse, "rejected_live_csv_records")
 
     def take_batch(files: DataFrame, batch_id: int) -> None:
         records = checkpoint(deliveries.screen(deliveries.csv_records(files)))
         run.together(
             lambda: staged.save(batch_id, lambda: accepted_rows(records).drop("record_text")),
-            lambda: _quarantine(run, "rejected_live_csv_records", batch_id, records),
+            lambda: quarantine.save(batch_id, lambda: rejected_rows(records)),
         )
         ledger.save(batch_id, lambda: _ledger_entries(files, records))
 
@@ -70,10 +72,6 @@ def drop_repeats(run: Run) -> Stream:
     return Stream(run, "drop_repeats", writer, table.all_rows)
 
 
-def _quarantine(run: Run, table: str, batch_id: int, screened: DataFrame) -> None:
-    BatchTable(run.warehouse, table).save(batch_id, lambda: rejected_rows(screened))
-
-
 def _ledger_entries(files: DataFrame, screened: DataFrame) -> DataFrame:
     """The records of each file by their fate. A file without records has four zeros."""
     fate = (

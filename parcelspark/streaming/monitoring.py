@@ -54,10 +54,14 @@ def geocoder_health(run: Run) -> Stream:
         "hit",
     )
     table = BatchTable(run.warehouse, "geocoder_health")
-    counted = {"n_requests": "true", "n_errors": "error", "n_hits": "hit"}
+    counted = {
+        "n_requests": F.lit(1),
+        "n_errors": F.col("error").cast("int"),
+        "n_hits": F.col("hit").cast("int"),
+    }
 
     def add_to_figures(new_calls: DataFrame, batch_id: int) -> None:
-        parts = new_calls.withColumns({n: F.expr(is_so).cast("long") for n, is_so in counted.items()})
+        parts = new_calls.withColumns(counted)
         if previous := table.batches().get(batch_id - 1):
             parts = union_sources(parts, run.warehouse.scan([previous]))
         totals = parts.groupBy("direction", "hour_start").agg(*[F.sum(n).alias(n) for n in counted])

@@ -61,7 +61,7 @@ _ODD_POSITIONS = [
 ]
 
 
-def csv_bytes(records: Sequence[Sequence], encoding: str = "utf-8", line_end: str = "\r\n") -> bytes:
+def csv_bytes(records: Sequence, encoding: str = "utf-8", line_end: str = "\r\n") -> bytes:
     text = io.StringIO()
     csv.writer(text, delimiter=";", lineterminator=line_end).writerows(records)
     return text.getvalue().encode(encoding)
@@ -80,7 +80,10 @@ def workbook_bytes(sheets: Mapping[str, str], shared_strings: str | None = None)
     if shared_strings:
         links.append(("t", "sharedStrings", "/xl/strings.xml"))
         parts["strings.xml"] = f'<sst xmlns="{_MAIN}">{shared_strings}</sst>'
-    listed = "".join(f'<Relationship Id="{i}" Type="{_LINKS}/{t}" Target="{p}"/>' for i, t, p in links)
+    listed = "".join(
+        f'<Relationship Id="{link}" Type="{_LINKS}/{kind}" Target="{part}"/>'
+        for link, kind, part in links
+    )
     parts["_rels/workbook.xml.rels"] = f"<Relationships>{listed}</Relationships>"
     parts["workbook.xml"] = (
         f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{entries}</sheets></workbook>'
@@ -132,15 +135,18 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 
 def _position(random: Random) -> dict:
-    kind = random.random()
-    if kind < 0.2:
+    if random.random() < 0.2:
         lat, lon = (value and Decimal(value) for value in random.choice(_ODD_POSITIONS))
         return {"lat": lat, "lon": lon}
-    steps = 0 if kind < 0.35 else 3 if kind < 0.45 else 90 if kind < 0.65 else 900 if kind < 0.8 else 6000
+    steps = random.choice([0, 0, 3, 90, 90, 900, 6000, 6000])
     north, east = (Decimal(random.randint(-steps, steps)) / 10_000 for _ in "NE")
     return {"lat": 50 + north, "lon": 14 + east}
 
 
+def _moment(random: Random) -> datetime:
+    return _START + timedelta(hours=6 * random.randrange(30))
+
+
 def _values(random: Random) -> dict:
     return {name: random.choice(values) for name, values in _VALUES.items()}
 
@@ -170,13 +176,14 @@ def _building(random: Random, number: int, dataset: str) -> dict:
 
 
 def _offices(random: Random) -> list[dict]:
-    parts = {"street": "Úřední", "house_no": "1", "postcode": "00100", "town": "Lhota", "phone": "NA"}
+    parts = {"street": "Úřední", "house_no": "1", "postcode": "00100", "town": "Lhota"}
     return [
         {
             "office_code": code,
             "parent_code": parent,
             "office_type": 2,
             "abbrev": "NaN",
+            "phone": "NA",
             "name": f'Úřad "Žďár"; {code}',
             "email": f"office{code}@example.org",
             "valid_from": date(1994, 3, 1),
@@ -196,7 +203,11 @@ def _areas() -> list[dict]:
 
 
 def _registry_files(offices: list[dict], areas: list[dict]) -> list[dict]:
-    new_offices = [*offices[1:], {**offices[2], "name": " Nový "}, {**offices[3], "office_type": 300}]
+    new_offices = [
+        *offices[1:],
+        {**offices[2], "name": " Nový "},
+        {**offices[3], "office_type": 300},
+    ]
     new_areas = [
         *areas[1:],
         {**areas[4], "office_code": "+010.0"},
@@ -217,9 +228,9 @@ def _registry_files(offices: list[dict], areas: list[dict]) -> list[dict]:
 
 
 def _delivered(random: Random) -> dict:
-    number = random.randrange(100, 180)
+    number = str(random.randrange(100, 180))
     row = {
-        "id": random.choice([str(number)] * 5 + ["12", "0012", "+12.0", "12", None, "1.5", "9" * 20]),
+        "id": random.choice([number] * 5 + ["12", "0012", "+12.0", "12", None, "1.5", "9" * 20]),
         "subject_id": random.choice([None, "7", "x"]),
         **_values(random),
         "gps_text": _gps_text(random),
@@ -232,7 +243,7 @@ def _delivered(random: Random) -> dict:
 
 def _feed(random: Random, dataset: str, buildings: list[dict]) -> list[dict]:
     def moment() -> datetime | None:
-        return None if random.random() < 0.05 else _START + timedelta(hours=6 * random.randrange(30))
+        return None if random.random() < 0.05 else _moment(random)
 
     sent = [{"exported_at": moment(), **_delivered(random)} for _ in range(130)]
     sent += random.sample(sent, 15)
@@ -263,11 +274,11 @@ def _building_files(random: Random, extension: str) -> list[dict]:
 
 
 def _place(random: Random, number: int) -> dict:
-    street = random.choice([None, "Dlouhá 12", "dlouhá 12 ", "Dlouhá 121", "Krátká 7", "Domečková 🏠 6"])
+    streets = [None, "Dlouhá 12", "dlouhá 12 ", "Dlouhá 121", "Krátká 7", "Domečková 🏠 6"]
     return {
         "place_id": 1000 - number,
         "place_type": random.choice([None, "poi", "poi", "regional.address"]),
-        "street": street,
+        "street": random.choice(streets),
         **{name: random.choice(_VALUES[name]) for name in ("town", "postcode")},
         **_position(random),
     }
@@ -286,7 +297,8 @@ def _body(random: Random) -> str | None:
         return {name: value for name, value in members.items() if value or random.random() < 0.5}
 
     good = json.dumps({"items": [item() for _ in range(random.randint(1, 3))]}, default=float)
-    return random.choice([good] * 12 + [good[:-1], good + "x", '{"items": []}', "{}", "<html>", None])
+    useless = [good[:-1], good + "x", '{"items": []}', "{}", "<html>", None]
+    return random.choice([good] * 12 + useless)
 
 
 def _responses(random: Random, buildings: list[dict]) -> list[dict]:
@@ -305,7 +317,7 @@ def _responses(random: Random, buildings: list[dict]) -> list[dict]:
         calls.append(
             {
                 "response_id": number,
-                "requested_at": _START + timedelta(hours=6 * random.randrange(30)),
+                "requested_at": _moment(random),
                 "http_status": random.choice([200] * 8 + [399, 400, None]),
                 "body": _body(random),
                 **request,

@@ -100,7 +100,7 @@ def assert_same_rows(actual, expected) -> None:
     assert rows(actual) == tolerant
 
 
-def distance_km(lat: Decimal, lon: Decimal, lat2: Decimal, lon2: Decimal, share: float = 0) -> float:
+def distance_km(lat: Decimal, lon: Decimal, lat2: Decimal, lon2: Decimal, share=0.0) -> float:
     """The flat distance, scaled at a latitude that is a share of the way to the second point."""
     scale = math.cos(math.radians(lat + (lat2 - lat) * Decimal(share)))
     return 111.32 * math.sqrt(float(lat2 - lat) ** 2 + (float(lon2 - lon) * scale) ** 2)

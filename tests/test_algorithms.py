@@ -35,7 +35,8 @@ def test_ancestors_follow_long_chains_and_stop_at_cycles(spark):
         while parents[chain[-1]] in parents.keys() - chain:
             chain.append(parents[chain[-1]])
         expected += [(node, ancestor, steps) for steps, ancestor in enumerate(chain)]
-    assert_same_rows(ancestors(frame(spark, "node long, parent long", parents.items())).frame, expected)
+    chains = ancestors(frame(spark, "node long, parent long", parents.items()))
+    assert_same_rows(chains.frame, expected)
 
 
 def test_exact_medians(spark):
@@ -44,7 +45,7 @@ def test_exact_medians(spark):
     groups[0] = [5] * 500 + [1000] * 500
     values = frame(spark, "key int, value int", [(k, v) for k in groups for v in groups[k]])
     medians = exact_medians(values, ["key"], "value", F.floor(F.col("value") / 10))
-    assert rows(medians) == [(k, len(groups[k]), statistics.median(groups[k])) for k in sorted(groups)]
+    assert rows(medians) == sorted((k, len(v), statistics.median(v)) for k, v in groups.items())
 
 
 def test_long_sequences_are_stitched_without_a_seam(spark):
@@ -62,8 +63,8 @@ def test_next_event_includes_both_ends_of_the_wait(spark, any_size):
     random, wait = Random(4), timedelta(hours=24)
 
     def moments(count: int) -> list[tuple]:
-        times = [timedelta(hours=8 * random.randrange(15), microseconds=n % 2) for n in range(count)]
-        return [(n, random.choice("aabcdef"), START + time) for n, time in enumerate(times)]
+        times = [START + timedelta(hours=8 * h, microseconds=m) for h in range(15) for m in (0, 1)]
+        return [(n, random.choice("aabcdef"), random.choice(times)) for n in range(count)]
 
     asked, events = moments(300), moments(50)
     paired = sequences.with_next_event(
@@ -78,7 +79,8 @@ def test_next_event_includes_both_ends_of_the_wait(spark, any_size):
         later = [(time, n) for n, other, time in events if other == key and at <= time <= at + wait]
         return min(later)[1] if later else None
 
-    assert rows(paired.select("n", "event.event_no")) == [(n, earliest(k, at)) for n, k, at in asked]
+    expected = [(n, earliest(key, at)) for n, key, at in asked]
+    assert rows(paired.select("n", "event.event_no")) == expected
 
 
 def random_texts(seed: int, longest: int) -> set[str]:
@@ -104,8 +106,7 @@ def test_trigram_join_loses_no_pair(spark, threshold):
 @pytest.mark.parametrize("max_edits", [1, 2])
 def test_edit_distance_join_loses_no_pair(spark, max_edits):
     left, right = random_texts(7, 8), random_texts(8, 8)
-    found = similarity.edit_distance_join(
-        frame(spark, "a string", zip(left)), frame(spark, "b string", zip(right)), "a", "b", max_edits
-    )
+    sides = frame(spark, "a string", zip(left)), frame(spark, "b string", zip(right))
+    found = similarity.edit_distance_join(*sides, "a", "b", max_edits)
     distances = [(a, b, edit_distance(a, b)) for a, b in itertools.product(left, right)]
     assert_same_rows(found, [pair for pair in distances if pair[-1] <= max_edits])

@@ -47,7 +47,8 @@ def test_duplicate_building_groups(spark, odd_tables, tmp_path, any_size):
         if None not in (row["street"], row["town"]):
             found.add((row["street"].strip(" ").lower(), row["town"].strip(" ").lower()))
         if None not in (row["lat"], row["lon"]):
-            found.add(tuple(row[c].quantize(Decimal("0.0001"), ROUND_HALF_UP) for c in ("lat", "lon")))
+            step = Decimal("0.0001")
+            found.add(tuple(row[name].quantize(step, ROUND_HALF_UP) for name in ("lat", "lon")))
         return found
 
     known = {(row["id"], row["dataset"]): traits(row) for row in buildings}
@@ -88,10 +89,11 @@ def test_new_sites_equal_choosing_one_at_a_time(spark, n_houses, degrees):
         expected.append((len(expected) + 1, best, *houses[best], len(served)))
         unserved -= served
 
+    located = [(n, HOUSE, *position) for n, position in houses.items()]
     buildings = frame(
         spark,
         "id long, dataset string, lat decimal(10,7), lon decimal(10,7)",
-        [(0, AMENITY, *amenity), (-1, HOUSE, None, None), *[(n, HOUSE, *houses[n]) for n in houses]],
+        [(0, AMENITY, *amenity), (-1, HOUSE, None, None), *located],
     )
     assert rows(siting.new_amenity_sites(buildings)) == expected
 

@@ -23,14 +23,16 @@ def folder(request, data_root, odd_dir) -> str:
 
 
 def test_approximate_counts_lie_between_two_exact_ones(spark, folder):
-    least, most = (dict(rows(sql_result(folder, f"SELECT id, n FROM {counts(limit=km)}"))) for km in (6.5, 7.5))
+    least, most = (
+        dict(rows(sql_result(folder, f"SELECT id, n FROM {counts(limit=km)}"))) for km in (6.5, 7.5)
+    )
     estimates = dict(rows(proximity.approx_amenity_counts(spark, folder)))
     assert estimates.keys() == least.keys()
     assert all(least[house] <= estimate <= most[house] for house, estimate in estimates.items())
 
 
 def test_quantiles_are_within_one_percent_in_rank(spark, folder):
-    statement = f"SELECT region, list(n) FROM {counts()} JOIN buildings USING (id, dataset) GROUP BY 1"
+    statement = f"SELECT region, list(n) FROM {counts()} NATURAL JOIN buildings GROUP BY region"
     exact = dict(rows(sql_result(folder, statement)))
     for region, houses, *quantiles in rows(proximity.approx_count_quantiles(spark, folder)):
         values = np.array(exact.pop(region))
@@ -63,7 +65,8 @@ def assert_frequent_values(reported: dict, exact: dict) -> None:
 
 
 def test_frequent_area_texts(spark, folder):
-    statement = f"SELECT {trimmed('area_text')} AS v, count(*) FROM {FEEDS} WHERE v NOTNULL GROUP BY v"
+    text = trimmed("area_text")
+    statement = f"SELECT {text}, count(*) FROM {FEEDS} WHERE {text} IS NOT NULL GROUP BY ALL"
     reported = dict(rows(feeds.frequent_area_texts(spark, folder)))
     assert_frequent_values(reported, dict(rows(sql_result(folder, statement))))
 
@@ -184,6 +187,11 @@ def test_address_search_falls_back_to_the_street_and_the_town(spark):
             (4, "Nádražní 77", "Lhota", "12345", None, None),
         ],
     )
-    expected = {"Lhota": (3, "town"), "Nadrazny 77, Lhota": (2, "street"), "zahradni 5": (1, "address")}
-    ranked = address_search.rank_candidates(frame(spark, "query_text string", zip(expected)), places, 1)
+    expected = {
+        "zahradni 5": (1, "address"),
+        "Nadrazny 77, Lhota": (2, "street"),
+        "Lhota": (3, "town"),
+    }
+    texts = frame(spark, "query_text string", zip(expected))
+    ranked = address_search.rank_candidates(texts, places, k=1)
     assert {row.query_text: (row.place_id, row.match_level) for row in ranked.collect()} == expected

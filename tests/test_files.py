@@ -54,7 +54,8 @@ def test_empty_lines_are_skipped_and_malformed_records_keep_their_text(spark):
 
 def test_a_very_long_field_is_read_whole(spark):
     value = 'a"b;\n' * 100_000
-    assert scan(spark, csv_bytes(["ABC", [value, "", "end"]])).select("a", "c").first() == (value, "end")
+    records = scan(spark, csv_bytes(["ABC", [value, "", "end"]]))
+    assert rows(records.select("a", "c")) == [(value, "end")]
 
 
 def test_headers_bind_in_any_order_and_a_missing_one_is_reported(spark):
@@ -119,5 +120,6 @@ def test_loose_files_are_numbered_in_order_of_delivery(spark, tmp_path):
         path.write_text(name)
         os.utime(path, (second, second))
     files = Inputs(spark, str(tmp_path)).csv_files
-    assert [row[1:] for row in rows(files)] == [(d, name, name.encode()) for d, name, _ in deliveries]
+    expected = [(dataset, name, name.encode()) for dataset, name, _ in deliveries]
+    assert [row[1:] for row in rows(files)] == expected
     assert files.select("file_id").distinct().count() == 3

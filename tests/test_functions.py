@@ -60,8 +60,8 @@ def test_parse_gps_gives_both_halves_or_neither(spark):
 
 
 def test_strip_last_suffix(spark):
-    cases = {"A-B - C": "A-B", "A-": "A", "-A": "", " A – B ": " A – B ", "A - b\nc": "A", None: None}
-    assert_maps(spark, text.strip_last_suffix, cases)
+    cases = {"A-B - C": "A-B", "A-": "A", "-A": "", " A – B ": " A – B ", "A - b\nc": "A"}
+    assert_maps(spark, text.strip_last_suffix, cases | {None: None})
 
 
 _LETTERS = "aáAÁcčCČdďeéěĚhHnňrřŘsšŠtťuúůüyýzžŽ -"

@@ -13,7 +13,7 @@ from parcelspark.queries.common_sql import stamped
 from parcelspark.queries.feeds_sql import BUILDING_VALUES
 from parcelspark.schemas import AREAS, SOURCE_COLUMNS
 from parcelspark.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows, sql_result, write_tables
+from tests.support import assert_same_rows, sql_result, write_tables
 
 
 class Stopped(Exception):
@@ -107,7 +107,8 @@ def test_unreadable_files_are_reported_and_do_not_stop_the_others(new_run, caplo
     run = new_run()
     assert {row.file_id for row in loads.read_editions(run, AREAS).collect()} == {1, 3}
     assert [record.levelno for record in caplog.records].count(logging.ERROR) == 1
-    assert run.warehouse.read("unreadable_areas_files").first().reason == "missing headers: KRAJ_KOD"
+    (unreadable,) = run.warehouse.read("unreadable_areas_files").collect()
+    assert unreadable.reason == "missing headers: KRAJ_KOD"
     assert loads.stage_workbooks(run).count() == 112
     assert [row.file_id for row in run.warehouse.read("rejected_workbooks").collect()] == [4]
 
@@ -131,7 +132,8 @@ def test_a_backfill_does_not_depend_on_batch_size_or_stops(new_run, odd_dir):
     warehouse = new_run().warehouse
     assert_same_rows(ledger, sql_result(odd_dir, geocoding_sql.GEOCODE_BACKFILL_RESUME))
     both = geocoding_sql.reverse_filled(geocoding_sql.forward_filled("buildings"))
-    assert_same_rows(warehouse.read("buildings"), sql_result(odd_dir, stamped(both, BUILDING_VALUES)))
+    expected = sql_result(odd_dir, stamped(both, BUILDING_VALUES))
+    assert_same_rows(warehouse.read("buildings"), expected)
     for table in ("forward_batches", "reverse_batches"):
         labels = [version.label for version in warehouse.versions(table)]
         assert 1 < len(labels) == len(set(labels))
@@ -143,6 +145,7 @@ def test_command_line(spark, odd_dir, tmp_path):
     cli.main(["stream", "daily-quality", *locations])
     cli.main(["query", "table_counts", "--inputs", odd_dir, "--output", str(tmp_path / "counts")])
     warehouse = Warehouse(spark, tmp_path)
-    assert rows(warehouse.read("buildings").selectExpr("max(updated_at)")) == [(datetime(2030, 1, 2),)]
+    stamps = {row.updated_at for row in warehouse.read("buildings").collect()}
+    assert max(stamps) == datetime(2030, 1, 2)
     assert warehouse.read("daily_quality").count() > 0
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 4

@@ -14,7 +14,8 @@ KEY = ["id"]
 
 @pytest.fixture
 def stored(spark):
-    return frame(spark, "id int, value int, label string", [(1, 3, "a"), (2, None, "b"), (3, 7, "c")])
+    values = [(1, 3, "a"), (2, None, "b"), (3, 7, "c")]
+    return frame(spark, "id int, value int, label string", values)
 
 
 @pytest.fixture
@@ -57,9 +58,10 @@ _TABLES = st.dictionaries(st.integers(0, 5), st.none() | st.integers(0, 1))
 def test_stamps_move_only_with_real_changes(spark, old, new):
     then, now = datetime(2024, 1, 1), datetime(2025, 1, 1)
     ddl = "id int, value int, created_at timestamp_ntz, updated_at timestamp_ntz"
-    before = merge.remember(frame(spark, ddl, [(*row, then, then) for row in old.items()]), ["value"])
+    before = frame(spark, ddl, [(*row, then, then) for row in old.items()])
     delivered = frame(spark, "id int, value int", new.items())
-    after = merge.upsert_preserving(before, delivered, KEY, ["created_at", "updated_at", merge.STORED])
+    protected = ["created_at", "updated_at", merge.STORED]
+    after = merge.upsert_preserving(merge.remember(before, ["value"]), delivered, KEY, protected)
     assert rows(merge.stamp_audit(after, now)) == [
         (key, value, then if key in old else now, then if (key, value) in old.items() else now)
         for key, value in sorted((old | new).items())

@@ -34,7 +34,7 @@ def scatter(seed: int, settlements=_SETTLEMENTS) -> list[tuple]:
         for lat, lon, height, width, count in settlements
         for _ in range(count)
     ]
-    return [(n, Decimal(f"{lat:.7f}"), Decimal(f"{lon:.7f}")) for n, (lat, lon) in enumerate(positions)]
+    return [(n, *(Decimal(f"{v:.7f}") for v in position)) for n, position in enumerate(positions)]
 
 
 def as_frame(spark, name: str, points: list[tuple]):
@@ -46,7 +46,7 @@ CENTRES, TARGETS = scatter(1), scatter(2)
 
 
 def by_distance(centre: tuple, scale_at: ScaleAt, limit: float) -> list[tuple[float, int]]:
-    found = [(distance_km(*centre[1:], *target[1:], scale_at.value), target[0]) for target in TARGETS]
+    found = [(distance_km(*centre[1:], *at, scale_at.value), n) for n, *at in TARGETS]
     return sorted(pair for pair in found if pair[0] <= limit)
 
 
@@ -94,11 +94,13 @@ def test_possibly_near_misses_nothing(sides):
 
 def test_clusters(spark, any_size):
     neighbouring_crowds = [(40, 10 + 0.0034 * n, 0.0003, 0.0003, 30) for n in range(4)]
-    points = scatter(3, [(50, 14, 0.01, 0.02, 90), (89.999, 0, 0.004, 170, 20), *neighbouring_crowds])
+    town, pole = (50, 14, 0.01, 0.02, 90), (89.999, 0, 0.004, 170, 20)
+    points = scatter(3, [town, pole, *neighbouring_crowds])
     clustered = cluster_points(as_frame(spark, "id", points), 0.25)
     actual = clustered.groupBy("cluster").agg(F.sort_array(F.collect_list("id")))
     expected = groups_of(points, lambda a, b: distance_km(*a[1:], *b[1:], 0.5) <= 0.25)
-    assert rows(actual.drop("cluster")) == sorted((sorted(p[0] for p in group),) for group in expected)
+    members = [(sorted(point[0] for point in group),) for group in expected]
+    assert rows(actual.drop("cluster")) == sorted(members)
 
 
 def test_a_dense_city_is_counted_without_looking_at_most_pairs(spark, monkeypatch):

@@ -25,7 +25,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     warehouse.publish_view("stable_name", "numbers")
     with pytest.raises(PySparkException):
         warehouse.overwrite_table("numbers", spark.range(9).where(F.assert_true("id < 8").isNull()))
-    assert warehouse.read("numbers").count() == spark.table("failing_writes.stable_name").count() == 3
+    assert warehouse.read("numbers").count() == 3
+    assert spark.table("failing_writes.stable_name").count() == 3
 
     warehouse.overwrite_table("numbers", first.union(first))
     assert Warehouse(spark, warehouse.folder).read("numbers").count() == 6
