@@ -82,7 +82,7 @@ class Run:
 
     def resume(self, table: str, step: Callable[[], DataFrame]) -> DataFrame:
         """Run a step whose last write is ``table``, unless this run got that far before."""
-        done = [v for v in self.warehouse.versions(table) if v.label == self.label]
+        done = self.warehouse.versions(table, self.label)
         if not done:
             return step()
         log.info("%s: already written by %s", table, self.label)

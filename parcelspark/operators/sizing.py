@@ -32,7 +32,7 @@ class Sized:
         return F.broadcast(self.frame) if self.is_small else self.frame
 
     def narrowed(self, transform: Callable[[DataFrame], DataFrame]) -> "Sized":
-        """Carry the bounds over a filter, projection or grouping, which cannot exceed them."""
+        """Carry the bounds over a step that adds no rows and at most a few short columns."""
         return replace(self, frame=transform(self.frame))
 
 
@@ -59,10 +59,15 @@ def sized(df: DataFrame | Sized) -> Sized:
     return df if isinstance(df, Sized) else materialize(df)
 
 
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether reading a table would leave some cores without a task."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give a scan with few splits one partition per core. Large scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if has_few_splits(scan) else scan
 
 
 def _size_of(df: DataFrame) -> list[Column]:

@@ -1,6 +1,6 @@
 """What each cadastral office is responsible for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.operators.graphs import ancestors
@@ -34,6 +34,31 @@ def workload(buildings: DataFrame, areas: DataFrame, offices: DataFrame) -> Data
     )
 
 
+def best_areas(buildings: DataFrame, areas: DataFrame) -> DataFrame:
+    """At most one active area and office for each building, with the ``rule`` that chose it.
+
+    An area in the building's ``district`` is best. Next comes one with ``no_district``, as in the
+    capital, and last one anywhere that has a ``unique_name``. Ties go to the least area code.
+    """
+    registry = AreaRegistry(areas)
+
+    def first(rule: str, among: str = "true") -> Column:
+        area = F.struct("area_code", "office_code", F.lit(rule).alias("rule"))
+        return F.min(F.when(F.expr(among), area))
+
+    fallback = F.coalesce(
+        first("no_district", among=f"{DISTRICT} IS NULL"),
+        F.when(F.count("*") == 1, first("unique_name")),
+    )
+    by_district = registry.active.narrowed(
+        lambda df: df.groupBy(NAME, DISTRICT).agg(first("district").alias("best"))
+    )
+    by_name = registry.active.narrowed(lambda df: df.groupBy(NAME).agg(fallback.alias("fallback")))
+    keyed = registry.resolve_area_key(buildings.select(*KEY, "area_text", "district"))
+    linked = registry.attach(registry.attach(keyed, by_district), by_name)
+    return linked.withColumn("best", F.coalesce("best", "fallback")).select(*KEY, "best.*")
+
+
 def orphan_areas(buildings: DataFrame, areas: DataFrame, offices: DataFrame) -> DataFrame:
     """The areas whose office does not exist, with the number of buildings that match them."""
     registry = AreaRegistry(areas)

@@ -48,6 +48,12 @@ def infer_area_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_audit.areas_from_neighbours(inputs.buildings, inputs.areas)
 
 
+def best_area_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One area and office per building, also where the report finds none or several."""
+    inputs = Inputs(spark, data_dir)
+    return offices.best_areas(inputs.buildings, inputs.areas)
+
+
 def orphan_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas whose office does not exist, with the buildings that depend on them."""
     inputs = Inputs(spark, data_dir)

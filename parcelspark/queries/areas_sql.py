@@ -90,6 +90,22 @@ SELECT id, dataset, inferred_key, coalesce(votes, 0) AS n_votes,
 FROM located LEFT JOIN winners USING (id, dataset) WHERE NOT known
 """
 
+BEST_AREA_MATCH = f"""
+WITH active AS (
+    SELECT *, count(*) OVER (PARTITION BY {czech("area_name")}) AS namesakes
+    FROM areas WHERE valid_to IS NULL
+),
+choices AS (
+    SELECT id, dataset, area_code, office_code,
+        CASE WHEN {SAME_DISTRICT} THEN 1 WHEN a.district IS NULL THEN 2 WHEN namesakes = 1 THEN 3
+            END AS choice
+    FROM {keyed()} b JOIN active a ON {SAME_NAME} WHERE choice IS NOT NULL
+)
+SELECT DISTINCT ON (id, dataset) id, dataset, area_code, office_code,
+    ['district', 'no_district', 'unique_name'][choice] AS rule
+FROM buildings LEFT JOIN choices USING (id, dataset) ORDER BY choice, area_code
+"""
+
 ORPHAN_AREAS = f"""
 SELECT area_code, a.area_name, a.office_code, valid_to IS NULL AS active, count(id) AS n_buildings
 FROM areas a LEFT JOIN {linked()} USING (area_code)

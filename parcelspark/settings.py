@@ -28,6 +28,9 @@ HOT_KEY_ROWS = Threshold("spark.parcelspark.hotKeyRows", 50_000)
 # A join key that produces more pairs than this is split over several tasks.
 HOT_KEY_PAIRS = Threshold("spark.parcelspark.hotKeyPairs", 1_000_000)
 
+# The records of a CSV file that is larger than this are shared out among the tasks.
+LARGE_FILE_BYTES = Threshold("spark.parcelspark.largeFileBytes", 4 * 1024 * 1024)
+
 # Crowded map cells are cut into boxes of about this many points.
 BOX_POINTS = Threshold("spark.parcelspark.boxPoints", 64)
 
@@ -37,5 +40,6 @@ EDGES_PER_TASK = Threshold("spark.parcelspark.edgesPerTask", 250_000)
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which computation-heavy work is spread."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffle_partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

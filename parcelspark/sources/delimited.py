@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from parcelspark.functions.text import trim_white_space
 from parcelspark.operators.columns import compute_once
-from parcelspark.operators.sizing import spread
+from parcelspark.operators.sizing import has_few_splits
 from parcelspark.operators.validation import REASON
+from parcelspark.settings import LARGE_FILE_BYTES, parallelism
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -126,11 +127,21 @@ def files_lacking_headers(
     return checked.where(F.col(REASON) != "").withColumn(REASON, reason)
 
 
+def _balanced_records(files: DataFrame, csv: CsvFormat) -> DataFrame:
+    """The records, placed so that no task is left to clean a large file alone."""
+    spark = files.sparkSession
+    if has_few_splits(files):
+        return split_records(files, csv).repartition(spark.sparkContext.defaultParallelism)
+    is_large = F.length("content") > LARGE_FILE_BYTES.get(spark)
+    of_small, of_large = (split_records(files.where(size), csv) for size in (~is_large, is_large))
+    return of_small.union(of_large.repartition(parallelism(spark)))
+
+
 def _bind(
     files: DataFrame, csv: CsvFormat, columns: Sequence[str], positions: Column, width: Column
 ) -> DataFrame:
     laid_out = files.withColumns({"_positions": positions, "_width": width})
-    records = spread(split_records(laid_out, csv))
+    records = _balanced_records(laid_out, csv)
     split = compute_once(records, {"_fields": csv.fields(F.col("record_text"))})
     well_formed = "size(_fields) = _width"
     values = F.expr("transform(_positions, position -> nullif(get(_fields, int(position)), ''))")

@@ -11,9 +11,10 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern inside a folder, which need not exist."""
     context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(folder)}/{pattern}")
+    hadoop = context._jvm.org.apache.hadoop
+    path = hadoop.fs.Path(f"{escape_glob(folder)}/{pattern}")
     matches = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in matches or [])
+    return sorted(map(str, hadoop.fs.FileUtil.stat2Paths(matches))) if matches else []
 
 
 def escape_glob(path: str) -> str:

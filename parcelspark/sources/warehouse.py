@@ -45,10 +45,11 @@ class Warehouse:
                 f"LOCATION {_literal(f'{self.folder}/_catalog')}"
             )
 
-    def versions(self, name: str) -> list[Version]:
-        """The complete versions of a table, oldest first."""
-        marks = find(self.spark, f"{self.folder}/{name}", "v*/_SUCCESS")
-        return sorted(_version(mark.removesuffix("/_SUCCESS")) for mark in marks)
+    def versions(self, name: str, label: str | None = None) -> list[Version]:
+        """The complete versions of a table, or those with one label, oldest first."""
+        marks = find(self.spark, f"{self.folder}/{name}", f"v*{escape_glob(label or '')}/_SUCCESS")
+        found = [_version(mark.removesuffix("/_SUCCESS")) for mark in marks]
+        return sorted(version for version in found if label in (None, version.label))
 
     def scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of the given versions together."""
@@ -80,7 +81,7 @@ class Warehouse:
 
     def save_once(self, name: str, label: str, build: Callable[[], DataFrame]) -> Version:
         """Like ``save``, unless a complete version with this label exists already."""
-        done = [version for version in self.versions(name) if version.label == label]
+        done = self.versions(name, label)
         return done[-1] if done else self.save(name, build(), label)
 
     def overwrite_table(self, name: str, rows: DataFrame, label: str = "full") -> DataFrame:

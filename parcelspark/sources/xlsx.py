@@ -67,7 +67,7 @@ def _stream(archive: zipfile.ZipFile, member: str | None, tag: str) -> Iterator[
 def _cells(row: Element, shared: list[str]) -> Iterator[tuple[int, str]]:
     column = 0
     for cell in row.findall("c"):
-        column = _column_number(cell.get("r", "")) or column + 1
+        column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
         value = cell.findtext("v")
         if (inline := cell.find("is")) is not None:
             value = _text(inline)
@@ -77,14 +77,16 @@ def _cells(row: Element, shared: list[str]) -> Iterator[tuple[int, str]]:
             yield column, value
 
 
-def _column_number(cell_name: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in cell_name.rstrip("0123456789"):
+    for letter in letters:
         number = 26 * number + ord(letter) - ord("A") + 1
     return number
 
 
 def _text(item: Element) -> str:
     """A plain text, or the runs of a rich text joined. Phonetic hints are not part of it."""
-    text = "".join(part.findtext("t", "") for part in (item, *item.findall("r")))
+    text = item.findtext("t", "")
+    for run in item.findall("r"):
+        text += run.findtext("t", "")
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)

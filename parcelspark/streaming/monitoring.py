@@ -62,8 +62,8 @@ def geocoder_health(run: Run) -> Stream:
 
     def add_to_figures(new_calls: DataFrame, batch_id: int) -> None:
         parts = new_calls.withColumns(counted)
-        if previous := table.batches().get(batch_id - 1):
-            parts = union_sources(parts, run.warehouse.scan([previous]))
+        if previous := table.saved(batch_id - 1):
+            parts = union_sources(parts, run.warehouse.scan(previous))
         totals = parts.groupBy("direction", "hour_start").agg(*[F.sum(n).alias(n) for n in counted])
         rates = ["n_requests - n_errors - n_hits AS n_misses", "n_hits / n_requests AS hit_rate"]
         table.save_stateful(batch_id, totals.selectExpr("*", *rates))

@@ -28,11 +28,16 @@ class BatchTable:
 
     def save_stateful(self, batch_id: int, rows: DataFrame) -> None:
         """Like ``save``, for rows that must be computed even in a replay to advance the state."""
-        if batch_id in self.batches():
+        if self.saved(batch_id):
             rows.write.format("noop").mode("append").save()
         self.save(batch_id, lambda: rows)
 
+    def saved(self, batch_id: int) -> list[Version]:
+        """The version that a batch wrote, if it did."""
+        return self.warehouse.versions(self.name, f"batch-{batch_id}")
+
     def batches(self) -> dict[int, Version]:
+        """The versions of all batches, by batch id."""
         versions = self.warehouse.versions(self.name)
         return {int(version.label.removeprefix("batch-")): version for version in versions}
 

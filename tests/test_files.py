@@ -5,14 +5,16 @@ import os
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from parcelspark.plans.deliveries import BUILDING_CSV
 from parcelspark.plans.registries import REGISTRY_CSV
+from parcelspark.settings import LARGE_FILE_BYTES
 from parcelspark.sources import delimited
 from parcelspark.sources.inputs import Inputs
 from parcelspark.sources.workbooks import scan_workbooks
 from tests.samples import csv_bytes, sheet_xml, workbook_bytes
-from tests.support import frame, rows
+from tests.support import configured, frame, rows
 
 
 def file_table(spark, *contents: bytes):
@@ -58,6 +60,15 @@ def test_a_very_long_field_is_read_whole(spark):
     assert rows(records.select("a", "c")) == [(value, "end")]
 
 
+def test_the_records_of_one_large_file_among_many_are_shared_out(spark):
+    large = csv_bytes(["ABC", *[[n, "", ""] for n in range(1, 1001)]])
+    with configured(spark, {LARGE_FILE_BYTES.key: 1000}):
+        records = scan(spark, large, *[csv_bytes(["ABC", "1bc"])] * 20)
+    assert records.where("a = record_no").count() == 1020
+    tasks = records.groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 300
+
+
 def test_headers_bind_in_any_order_and_a_missing_one_is_reported(spark):
     files = file_table(spark, 'B  ;X;"A"\n"Žďár; ""x""";;1\n'.encode("cp1250"), b"a;B\n1;2\n", b"")
     headers = {"A": "a", "B": "b", "UNUSED": None}

@@ -44,6 +44,7 @@ STATEMENTS = {
     "unmatched_area_reasons": areas_sql.UNMATCHED_AREA_REASONS,
     "area_match_rules_compared": areas_sql.AREA_MATCH_RULES_COMPARED,
     "infer_area_from_neighbours": areas_sql.INFER_AREA_FROM_NEIGHBOURS,
+    "best_area_match": areas_sql.BEST_AREA_MATCH,
     "orphan_areas": areas_sql.ORPHAN_AREAS,
     "office_workload": areas_sql.OFFICE_WORKLOAD,
     "office_hierarchy_rollup": areas_sql.OFFICE_HIERARCHY_ROLLUP,
