@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Have Spark mark a complete folder with ``_SUCCESS`` even where the cluster turns that off.
@@ -10,13 +11,22 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern inside a folder, which need not exist."""
-    context = spark.sparkContext
-    hadoop = context._jvm.org.apache.hadoop
-    path = hadoop.fs.Path(f"{escape_glob(folder)}/{pattern}")
-    matches = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(map(str, hadoop.fs.FileUtil.stat2Paths(matches))) if matches else []
+    file_system, path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def absolute(spark: SparkSession, folder: str) -> str:
+    """The full form of a path, which means the same to readers, writers and the catalog."""
+    file_system, path = _locate(spark, folder)
+    return file_system.makeQualified(path).toString()
 
 
 def escape_glob(path: str) -> str:
     """Protect the characters of a path that would otherwise act as wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from parcelspark.operators.columns import quote_name
 from parcelspark.schemas import Table
-from parcelspark.sources.filesystem import MARK_SUCCESS, escape_glob, find
+from parcelspark.sources.filesystem import MARK_SUCCESS, absolute, escape_glob, find
 
 _VERSION_FOLDER = re.compile(r".*/v(?P<number>[0-9]+)-(?P<label>[^/]*)")
 
@@ -36,7 +36,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
         self.spark = spark
-        self.folder = str(folder)
+        self.folder = absolute(spark, str(folder))
         self.database = database
         self._schemas: dict[str, StructType] = {}
         if database:
@@ -54,7 +54,7 @@ class Warehouse:
     def scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of the given versions together."""
         reader = self.spark.read
-        if schema := self._schemas.get(_short_path(versions[-1].path)):
+        if schema := self._schemas.get(versions[-1].path):
             reader = reader.schema(schema)
         return reader.parquet(*[escape_glob(version.path) for version in versions])
 
@@ -76,7 +76,7 @@ class Warehouse:
         """Add a version without announcing it in the catalog."""
         version = self.next_version(name, label)
         rows.write.options(**MARK_SUCCESS).parquet(version.path)
-        self._schemas[_short_path(version.path)] = rows.schema
+        self._schemas[version.path] = rows.schema
         return version
 
     def save_once(self, name: str, label: str, build: Callable[[], DataFrame]) -> Version:
@@ -136,10 +136,6 @@ def _version(path: str) -> Version:
     return Version(int(parts["number"]), parts["label"], path)
 
 
-def _short_path(path: str) -> str:
-    return "/".join(path.split("/")[-2:])
-
-
 def _location(path: str) -> str:
     """Spark reads the location of a table as a glob pattern."""
     return _literal(escape_glob(path))

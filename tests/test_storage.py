@@ -1,6 +1,7 @@
 """The warehouse, the spreadsheet export and the database."""
 
 import csv
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -34,6 +35,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert first.count() == 3
 
 
+def test_the_catalog_finds_a_warehouse_that_was_given_by_a_relative_path(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path), "relative")
+    warehouse.overwrite_table("numbers", spark.range(3))
+    assert spark.table("relative.numbers").count() == 3
+
+
 def test_created_tables_are_typed_and_empty_and_no_file_is_lost(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path, "recreated")
     earlier = warehouse.overwrite_table("areas", spark.range(3))
