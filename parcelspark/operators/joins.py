@@ -16,6 +16,10 @@ from parcelspark.settings import HOT_KEY_PAIRS, HOT_KEY_ROWS, parallelism
 _KEY_HASH = "_key_hash"
 _TILES_PER_TASK = 4
 
+# Bounds the table of tile counts, which is broadcast, to a few megabytes. A key that is lighter
+# than so many others is too small a share of the work to hold a stage up, and is joined whole.
+_MAX_TILED_KEYS = 100_000
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame | Sized, keys: Sequence[str], how: str = "left"
@@ -31,9 +35,7 @@ def lookup_join(
     hot = hot_keys(rows, keys)
     if hot.rows == 0:
         return rows.join(table.frame, list(keys), how)
-    parts = _tile_count(rows, F.col("left_rows") / HOT_KEY_ROWS.get(rows.sparkSession))
-    tiling = hot.narrowed(lambda df: _tiling(df, parts, F.lit(1)))
-    return _tiled_join(rows, table.frame, keys, tiling, how)
+    return _tiled_join(rows, table.frame, keys, _tiling(hot, _tile_count(rows), F.lit(1)), how)
 
 
 def pair_join(
@@ -46,18 +48,18 @@ def pair_join(
     heavy = heavy or heavy_keys(left, right, keys)
     if heavy.rows == 0:
         return left.join(right, list(keys))
-    tiles = _tile_count(left, F.col("load"))
+    tiles = _tile_count(left)
     # Square tiles copy the fewest rows.
     balanced = F.round(F.sqrt(tiles * F.col("right_rows") / (F.col("left_rows") + 1)))
     right_parts = F.greatest(F.least(balanced, tiles), F.lit(1))
-    tiling = heavy.narrowed(lambda df: _tiling(df, F.ceil(tiles / right_parts), right_parts))
+    tiling = _tiling(heavy, F.ceil(tiles / right_parts), right_parts)
     return _tiled_join(left, right, keys, tiling, "inner")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Sized:
-    """The keys that have too many rows for one task, for use with ``split_by_keys``."""
-    counts = rows.groupBy(_key_hash(keys)).agg(F.count("*").alias("left_rows"))
-    return materialize(counts.where(F.col("left_rows") > HOT_KEY_ROWS.get(rows.sparkSession)))
+    """The keys with too many rows for one task, and the number of tasks they fill, ``load``."""
+    load = F.count("*") / HOT_KEY_ROWS.get(rows.sparkSession)
+    return materialize(rows.groupBy(_key_hash(keys)).agg(load.alias("load")).where("load > 1"))
 
 
 def heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], pair_cost: int = 1) -> Sized:
@@ -97,23 +99,25 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys).alias(_KEY_HASH)
 
 
-def _tile_count(df: DataFrame, load: Column) -> Column:
-    return F.least(F.ceil(load), F.lit(_TILES_PER_TASK * parallelism(df.sparkSession)))
+def _tile_count(df: DataFrame) -> Column:
+    return F.least(F.ceil("load"), F.lit(_TILES_PER_TASK * parallelism(df.sparkSession)))
 
 
-def _tiling(hot: DataFrame, left_parts: Column, right_parts: Column) -> DataFrame:
-    return hot.select(
-        _KEY_HASH, left_parts.cast("int").alias("_left"), right_parts.cast("int").alias("_right")
-    )
+def _tiling(hot: Sized, left_parts: Column, right_parts: Column) -> DataFrame:
+    keys = hot.frame
+    if hot.rows > _MAX_TILED_KEYS:
+        keys = keys.orderBy(F.desc("load"), _KEY_HASH).limit(_MAX_TILED_KEYS)
+    parts = left_parts.cast("int").alias("_left"), right_parts.cast("int").alias("_right")
+    return F.broadcast(keys.select(_KEY_HASH, *parts))
 
 
 def _tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tiling: Sized, how: str
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tiling: DataFrame, how: str
 ) -> DataFrame:
     tile_keys = [*keys, "_left", "_right"]
 
     def place(df: DataFrame, own: str, other: str) -> DataFrame:
-        with_parts = df.select("*", _key_hash(keys)).join(tiling.for_join, _KEY_HASH, "left")
+        with_parts = df.select("*", _key_hash(keys)).join(tiling, _KEY_HASH, "left")
         placed = with_parts.select(
             *df.columns,
             F.coalesce(F.pmod(F.xxhash64(*df.columns), own).cast("int"), F.lit(0)).alias(own),

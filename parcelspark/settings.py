@@ -23,7 +23,7 @@ class Threshold:
 BROADCAST_BYTES = Threshold("spark.parcelspark.broadcastBytes", 64 * 1024 * 1024)
 
 # A key with more rows than this is split over several tasks.
-HOT_KEY_ROWS = Threshold("spark.parcelspark.hotKeyRows", 50_000)
+HOT_KEY_ROWS = Threshold("spark.parcelspark.hotKeyRows", 10_000)
 
 # A join key that produces more pairs than this is split over several tasks.
 HOT_KEY_PAIRS = Threshold("spark.parcelspark.hotKeyPairs", 1_000_000)

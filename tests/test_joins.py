@@ -31,6 +31,12 @@ def test_pair_join_gives_each_pair_once(spark, any_size):
     assert_same_rows(pair_join(left, right, ["key"]), left.join(right, "key"))
 
 
+def test_hot_keys_beyond_the_table_of_tiles_are_still_joined(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr("parcelspark.operators.joins._MAX_TILED_KEYS", 3)
+    left, right = skewed(spark, "a", 1200), skewed(spark, "b", 60)
+    assert_same_rows(pair_join(left, right, ["key"]), left.join(right, "key"))
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_huge):
     left = skewed(spark, "a", 1200).where("key = 'hot'")
     right = skewed(spark, "b", 300)
