@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelspark.operators.merge import stamp_audit
 from parcelspark.schemas import BUILDINGS, KEYED_BUILDINGS, Table
 from parcelspark.sources.inputs import Inputs
-from parcelspark.sources.warehouse import Warehouse
+from parcelspark.sources.warehouse import Version, Warehouse
 
 log = logging.getLogger("parcelspark")
 
@@ -80,9 +80,13 @@ class Run:
             self.report(BUILDINGS.name, **seen.get)
         return written
 
+    def written(self, table: str) -> list[Version]:
+        """The versions of a table that this run has completed, also before a restart."""
+        return self.warehouse.versions(table, self.label)
+
     def resume(self, table: str, step: Callable[[], DataFrame]) -> DataFrame:
         """Run a step whose last write is ``table``, unless this run got that far before."""
-        done = self.warehouse.versions(table, self.label)
+        done = self.written(table)
         if not done:
             return step()
         log.info("%s: already written by %s", table, self.label)
