@@ -47,9 +47,17 @@ def address_from_gazetteer(run: Run) -> DataFrame:
     return results.frame
 
 
-def write_attempts(run: Run, buildings: DataFrame, direction: Direction) -> DataFrame:
-    """Look all candidates up in the log, and report them by outcome."""
-    attempts = geocoding.logged_attempts(buildings, run.inputs.geocode_responses, direction)
+def save_answers(run: Run, direction: Direction) -> DataFrame:
+    """The newest logged answers, fixed for the whole run even if the log grows before a restart."""
+    answers = partial(geocoding.latest_answers, run.inputs.geocode_responses, direction)
+    return run.write_once(f"{direction.name}_answers", answers)
+
+
+def write_attempts(
+    run: Run, buildings: DataFrame, answers: DataFrame | Sized, direction: Direction
+) -> DataFrame:
+    """Look all candidates up among the answers, and report them by outcome."""
+    attempts = geocoding.attempts(geocoding.requests(buildings, direction), answers, direction)
     outcomes = {name: F.count_if(F.col("outcome") == name) for name in geocoding.OUTCOMES}
     return run.write(attempts_table(direction), attempts, **outcomes)
 
@@ -85,6 +93,8 @@ def backfill_in_batches(
 
 @dataclass
 class _Allowance:
+    """How many more batches this call may work through."""
+
     batches: float
 
 
@@ -105,10 +115,7 @@ def _work_through(
 
     backlog, answers = run.together(
         lambda: run.write_once(f"{direction.name}_backlog", plan_backlog),
-        lambda: run.write_once(
-            f"{direction.name}_answers",
-            lambda: geocoding.latest_answers(run.inputs.geocode_responses, direction),
-        ),
+        lambda: save_answers(run, direction),
     )
     table = f"{direction.name}_batches"
     saved = {version.label: version for version in run.warehouse.versions(table)}
@@ -126,7 +133,8 @@ def _work_through(
 
 
 def _backfill_from_log(run: Run, direction: Direction) -> DataFrame:
-    attempts = write_attempts(run, run.stored(BUILDINGS), direction)
+    answers = geocoding.latest_answers(run.inputs.geocode_responses, direction)
+    attempts = write_attempts(run, run.stored(BUILDINGS), answers, direction)
     return _write_back(run, measure(geocoding.answered(attempts)), direction)
 
 

@@ -67,7 +67,7 @@ def feed_batch(run: Run) -> Sized:
     feeds = run.inputs.feeds
     _, batch = run.together(
         lambda: run.write(REJECTED_FEED_ROWS, deliveries.refused(feeds)),
-        lambda: materialize(deliveries.latest_valid(deliveries.screen(feeds))),
+        lambda: materialize(deliveries.feed_batch(feeds)),
     )
     return batch
 

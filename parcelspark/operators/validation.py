@@ -48,8 +48,10 @@ def suspect_rows(
     Text that fits its width untrimmed also fits it trimmed, so most columns need no cleaning.
     """
     decisive = [field for field in fields if field.required or field.allowed or field.bounds]
-    typed = type_rows(staged.selectExpr("*", f"struct(*) AS {RAW}"), decisive, tokens)
-    return typed.where(_broken_rules(fields).isNotNull()).select(f"{RAW}.*")
+    saved = staged.withColumns({f"_{field.name}": F.col(field.name) for field in decisive})
+    suspects = type_rows(saved, decisive, tokens).where(_broken_rules(fields).isNotNull())
+    restored = suspects.withColumns({field.name: F.col(f"_{field.name}") for field in decisive})
+    return restored.select(*staged.columns)
 
 
 def accepted_rows(screened: DataFrame) -> DataFrame:

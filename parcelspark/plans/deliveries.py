@@ -84,12 +84,17 @@ def gps_readings(staged: DataFrame) -> DataFrame:
     return with_coordinates(trimmed).withColumn("status", status)
 
 
-def latest_valid(screened: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+def latest_valid(screened: DataFrame, order: Sequence[str]) -> DataFrame:
     """The last valid row of each building, with coordinates. An invalid row displaces nothing."""
     accepted = accepted_rows(screened).select(*KEY, *order, *SOURCE_VALUES)
     return with_coordinates(last_per_key(accepted, KEY, order))
 
 
+def feed_batch(feeds: DataFrame) -> DataFrame:
+    """The ``latest_valid`` rows of raw feeds."""
+    return latest_valid(screen(feeds), FEED_ORDER)
+
+
 def upsert(buildings: DataFrame, batch: DataFrame | Sized) -> DataFrame:
     """Merge a batch into the buildings, ready for further steps and then ``stamp_audit``.
 

@@ -33,6 +33,10 @@ class _Groups:
     means: np.ndarray
     cost: float
 
+    def squares_to(self, centres: np.ndarray) -> np.ndarray:
+        """The squared distance from the mean of each group to each centre."""
+        return sum((self.means[:, [axis]] - centres[:, axis]) ** 2 for axis in (0, 1))
+
 
 def service_zones(buildings: DataFrame, n_zones: int = 20, seed: int = 0) -> DataFrame:
     """Each house with valid coordinates, as ``x`` and ``y`` in km, with its zone and centre."""
@@ -113,21 +117,28 @@ def _starting_centres(cells: _Groups, n_zones: int, seed: int) -> np.ndarray:
     """The best of a few runs of weighted k-means++ on the summary."""
     if len(cells.labels) <= n_zones:
         return cells.means if cells.labels else np.zeros((1, 2))
-    random, outcomes = np.random.default_rng(seed), []
-    spots, sizes = cells.means[:, 0] + 1j * cells.means[:, 1], cells.sizes
-    for _ in range(_STARTS):
-        centres = random.choice(spots, 1, p=sizes / sizes.sum())
-        while len(centres) < n_zones:
-            odds = sizes * abs(spots[:, None] - centres).min(axis=1) ** 2
-            centres = np.append(centres, random.choice(spots, p=odds / odds.sum()))
-        for _ in range(_SUMMARY_ITERATIONS):
-            distances = abs(spots[:, None] - centres)
-            shares = (distances.argmin(axis=1) == np.arange(n_zones)[:, None]) * sizes
-            used = shares.any(axis=1)
-            means = shares[used] @ spots / shares[used].sum(axis=1)
-            if np.array_equal(means, centres[used]):
-                break
-            centres[used] = means
-        outcomes.append((sizes @ distances.min(axis=1) ** 2, centres))
-    best = min(outcomes, key=lambda outcome: outcome[0])[1]
-    return np.column_stack([best.real, best.imag])
+    random = np.random.default_rng(seed)
+    outcomes = [_settle(cells, _seed_centres(cells, n_zones, random)) for _ in range(_STARTS)]
+    return min(outcomes, key=lambda centres: cells.sizes @ cells.squares_to(centres).min(axis=1))
+
+
+def _seed_centres(cells: _Groups, n_zones: int, random: np.random.Generator) -> np.ndarray:
+    """Draw cells one by one, favouring those with many houses far from the cells drawn so far."""
+    centres, odds = [], cells.sizes
+    for _ in range(n_zones):
+        centres.append(random.choice(cells.means, p=odds / odds.sum()))
+        odds = cells.sizes * cells.squares_to(np.array(centres)).min(axis=1)
+    return np.array(centres)
+
+
+def _settle(cells: _Groups, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of its cells until no cell changes sides."""
+    zones = None
+    for _ in range(_SUMMARY_ITERATIONS):
+        previous, zones = zones, cells.squares_to(centres).argmin(axis=1)
+        if np.array_equal(previous, zones):
+            break
+        for zone in np.unique(zones):
+            own = zones == zone
+            centres[zone] = np.average(cells.means[own], axis=0, weights=cells.sizes[own])
+    return centres

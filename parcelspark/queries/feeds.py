@@ -27,7 +27,7 @@ def validate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch for a merge: the last valid row of each building, with coordinates."""
-    return deliveries.latest_valid(deliveries.screen(Inputs(spark, data_dir).feeds))
+    return deliveries.feed_batch(Inputs(spark, data_dir).feeds)
 
 
 def duplicate_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ DASHBOARD_FILTERS = {
 def house_office_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each house in the raw feeds, its responsible office and its amenities within 7 km."""
     inputs = Inputs(spark, data_dir)
-    delivered = deliveries.latest_valid(deliveries.screen(inputs.feeds))
+    delivered = deliveries.feed_batch(inputs.feeds)
     return report.house_overview(delivered, inputs.areas, inputs.offices)
 
 

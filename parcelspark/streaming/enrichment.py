@@ -93,7 +93,7 @@ def track_amenity_counts(run: Run) -> Stream:
     counts = KeyedTable(run.warehouse, "live_amenity_counts", ["id"], lambda: at_start(HOUSE))
 
     def moved(rows: DataFrame, before: DataFrame) -> DataFrame:
-        batch = deliveries.latest_valid(rows).select("id", *POSITION, "row_id")
+        batch = deliveries.feed_batch(rows).select("id", *POSITION, "row_id")
         stored = before.withColumn("was", F.struct(*POSITION))
         return newer_than_stored(stored, batch, ["id"], "row_id", ["was"])
 
@@ -110,8 +110,8 @@ def track_amenity_counts(run: Run) -> Stream:
         moves = amenities.merge(batch_id, lambda: moved(rows, amenities.read(batch_id - 1)))
         counts.merge(batch_id, lambda: recounted(moves, counts.read(batch_id - 1)))
 
-    screened = deliveries.screen(run.inputs.stream_feeds(AMENITY))
-    return Stream(run, "amenity_counts", screened.writeStream.foreachBatch(take_batch), counts.read)
+    writer = run.inputs.stream_feeds(AMENITY).writeStream.foreachBatch(take_batch)
+    return Stream(run, "amenity_counts", writer, counts.read)
 
 
 def pair_with_geocoder_answers(run: Run, patience: timedelta = timedelta(hours=24)) -> Stream:

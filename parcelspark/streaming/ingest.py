@@ -30,7 +30,7 @@ def upsert_buildings(run: Run) -> Stream:
     quarantine = BatchTable(run.warehouse, "rejected_live_feed_rows")
 
     def merged(rows: DataFrame, before: DataFrame) -> DataFrame:
-        batch = deliveries.latest_valid(deliveries.screen(rows))
+        batch = deliveries.feed_batch(rows)
         winners = newer_than_stored(before, batch, KEY, "row_id", [*GEOCODE_LABELS, "created_at"])
         return winners.withColumn("created_at", F.coalesce("created_at", stamp(run.time)))
 
