@@ -27,7 +27,7 @@ def type_rows(
 def screen_rows(
     staged: DataFrame, fields: Sequence[Field], tokens: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
-    """Type the rows and judge them, ready for ``accepted_rows`` and ``rejected_rows``.
+    """Type the rows and check them, ready for ``accepted_rows`` and ``rejected_rows``.
 
     A refused row has a ``reason`` and keeps its values as delivered in the struct ``raw``. A
     reason that the reader has already given, such as a wrong field count, stands.
@@ -36,8 +36,8 @@ def screen_rows(
     reason = _broken_rules(fields)
     if REASON in staged.columns:
         reason = F.coalesce(REASON, reason)
-    judged = compute_once(type_rows(delivered, fields, tokens), {REASON: reason})
-    return judged.withColumn(RAW, F.when(F.col(REASON).isNotNull(), F.col(RAW)))
+    checked = compute_once(type_rows(delivered, fields, tokens), {REASON: reason})
+    return checked.withColumn(RAW, F.when(F.col(REASON).isNotNull(), F.col(RAW)))
 
 
 def suspect_rows(

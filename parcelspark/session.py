@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from parcelspark.sources.filesystem import absolute
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SESSION_SETTINGS = {
@@ -37,11 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not is_local(spark):
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if named and not in_use.startswith(f"{absolute(spark, named)}/"):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="parcelspark-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelspark-"))
     return context.getCheckpointDir()
 
 

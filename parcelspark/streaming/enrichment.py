@@ -126,24 +126,9 @@ def pair_with_geocoder_answers(run: Run, patience: timedelta = timedelta(hours=2
         run.warehouse, "answered_rows", _FEED_ROW, lambda: empty_table(run.spark, _ANSWERED_ROW)
     )
 
-    def revised(arrived: DataFrame) -> DataFrame:
-        # An event and those it can affect are in the same or neighbouring periods.
-        period = F.floor(F.unix_seconds("at") / patience.total_seconds())
-        touched = (
-            arrived.select("query_text", F.explode(F.lit([-1, 0, 1])).alias("shift"), "at")
-            .groupBy("query_text", (period + F.col("shift")).alias("period"))
-            .agg((F.min("shift") <= 0).alias("revise"))
-        )
-        history = events.all_rows().withColumn("period", period)
-        nearby = checkpoint(lookup_join(history, touched, ["query_text", "period"], "inner"))
-        asked = nearby.where("revise AND row_id IS NOT NULL").select(*_EVENT, *_FEED_ROW)
-        hits = nearby.where("response_id IS NOT NULL").select(*_EVENT, *_ANSWER)
-        paired = with_next_event(asked, hits, ["query_text"], "at", patience)
-        return paired.select(*_FEED_ROW, "query_text", *[f"event.{name}" for name in _ANSWER])
-
     def take_batch(rows: DataFrame, batch_id: int) -> None:
         arrived = events.save(batch_id, lambda: rows)
-        answered.merge(batch_id, lambda: revised(arrived))
+        answered.merge(batch_id, lambda: _revised_answers(arrived, events.all_rows(), patience))
 
     feeds = deliveries.with_coordinates(deliveries.clean(run.inputs.stream_feeds()))
     responses = run.inputs.stream_table(GEOCODE_RESPONSES)
@@ -156,6 +141,27 @@ def pair_with_geocoder_answers(run: Run, patience: timedelta = timedelta(hours=2
     return Stream(run, "geocode_answers", both.writeStream.foreachBatch(take_batch), answered.read)
 
 
+def _revised_answers(arrived: DataFrame, events: DataFrame, patience: timedelta) -> DataFrame:
+    """The waiting rows that the newly arrived events concern, paired afresh among all events."""
+    # An event and those it can affect are in the same or neighbouring periods.
+    period = F.floor(F.unix_seconds("at") / patience.total_seconds())
+    touched = (
+        arrived.select("query_text", F.explode(F.lit([-1, 0, 1])).alias("shift"), "at")
+        .groupBy("query_text", (period + F.col("shift")).alias("period"))
+        .agg((F.min("shift") <= 0).alias("revise"))
+    )
+    # The range of times lets the scan skip the files of older batches.
+    margin = F.lit(2 * patience)
+    span = arrived.agg(F.unix_micros(F.min("at") - margin), F.unix_micros(F.max("at") + margin))
+    first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span.first())
+    history = events.where(F.col("at").between(first, last)).withColumn("period", period)
+    nearby = checkpoint(lookup_join(history, touched, ["query_text", "period"], "inner"))
+    asked = nearby.where("revise AND row_id IS NOT NULL").select(*_EVENT, *_FEED_ROW)
+    hits = nearby.where("response_id IS NOT NULL").select(*_EVENT, *_ANSWER)
+    paired = with_next_event(asked, hits, ["query_text"], "at", patience)
+    return paired.select(*_FEED_ROW, "query_text", *[f"event.{name}" for name in _ANSWER])
+
+
 def _append_each_batch(
     run: Run, name: str, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]
 ) -> Stream:

@@ -58,6 +58,13 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
     assert spark.table("shared_with_others.areas").count() == 2
 
 
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
+    folder = session.shared_folder(spark)
+    assert spark.conf.get("spark.checkpoint.dir", "") in folder
+    assert session.scratch_folder(spark).startswith(f"{folder}/")
+    assert session.shared_folder(spark) == folder
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
