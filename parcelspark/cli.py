@@ -74,8 +74,9 @@ def _run_job(name: str, **options) -> None:
     JOBS[name](run, **options)
 
 
-def _run_stream(name: str, interval: str | None, **options) -> None:
-    STREAMS[name](_take_run(options)).start(interval).awaitTermination()
+def _run_stream(name: str, interval: str | None, files_per_batch: int | None, **options) -> None:
+    run = _take_run(options).taking(files_per_batch)
+    STREAMS[name](run).start(interval).awaitTermination()
 
 
 def _run_query(name: str, inputs: str, output: str | None) -> None:
@@ -127,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs["publish-database"].add_argument("--jdbc-url", required=True)
     for stream in add("stream", "run a streaming job", _run_stream, STREAMS, writing).values():
         stream.add_argument("--interval", help="such as '1 minute' (default: catch up and stop)")
+        stream.add_argument("--files-per-batch", type=int, help="default: all new files")
     for query in add("query", "show or save a query", _run_query, QUERIES, reading).values():
         query.add_argument("--output", help="new Parquet folder (default: show the first rows)")
     return parser

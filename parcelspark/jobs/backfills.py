@@ -71,8 +71,9 @@ def backfill_in_batches(
 ) -> DataFrame | None:
     """Work through both geocoding backlogs in saved batches, and return the ledger of attempts.
 
-    Returns None if ``max_batches`` ran out first. Calling again with the same run time goes on
-    after the last saved batch, also after a crash. The building table changes once, at the end.
+    A batch has ``batch_size`` buildings on average. Returns None if ``max_batches`` ran out
+    first. Calling again with the same run time goes on after the last saved batch, also after a
+    crash. The building table changes once, at the end.
     """
     run = run.named("geocode")
     allowance = _Allowance(math.inf if max_batches is None else max_batches)
@@ -103,33 +104,36 @@ def _work_through(
 ) -> DataFrame | None:
     """All attempts of one direction, or None if the allowance ends before its backlog does.
 
-    The backlog is saved with its batch numbers, so a restart sees the same batches. The complete
+    The backlog is saved with its number of batches, so a restart sees the same ones. The complete
     folder of a batch's results is at the same time the record that it is done.
     """
 
     def plan_backlog() -> DataFrame:
         asked = materialize(geocoding.requests(buildings, direction))
-        batches = max(1, math.ceil(asked.rows / batch_size))
-        numbered = asked.frame.withColumn("batch", F.pmod(F.xxhash64(*KEY), batches))
-        return numbered.sortWithinPartitions("batch")
+        return asked.frame.withColumn("batches", F.lit(math.ceil(asked.rows / batch_size)))
 
     backlog, answers = run.together(
         lambda: run.write_once(f"{direction.name}_backlog", plan_backlog),
         lambda: save_answers(run, direction),
     )
-    table = f"{direction.name}_batches"
-    saved = {version.label: version for version in run.warehouse.versions(table)}
-    labels = [f"{run.label}-{n}" for n in range((backlog.agg(F.max("batch")).first()[0] or 0) + 1)]
-    pending = [(number, label) for number, label in enumerate(labels) if label not in saved]
-    known = measure(answers) if pending and allowance.batches else None
-    for number, label in pending:
+    planned = backlog.select("batches").first()
+    batches = planned.batches if planned else 1
+    table, done = f"{direction.name}_batches", []
+    for number in range(batches):
+        label = f"{run.label}-{number}"
+        if saved := run.warehouse.versions(table, label):
+            done.append(saved[-1])
+            continue
         if not allowance.batches:
             return None
-        attempts = geocoding.attempts(backlog.where(F.col("batch") == number), known, direction)
-        saved[label] = run.warehouse.save(table, attempts, label)
+        # Batches go by request, so that each needs only its own share of the answers.
+        is_due = F.pmod(F.xxhash64(*direction.request), batches) == number
+        known = measure(answers.where(is_due))
+        attempts = geocoding.attempts(backlog.where(is_due), known, direction)
+        done.append(run.warehouse.save(table, attempts, label))
         allowance.batches -= 1
-        run.report(table, done=number + 1, planned=len(labels))
-    return run.warehouse.scan([saved[label] for label in labels])
+        run.report(table, done=len(done), planned=batches)
+    return run.warehouse.scan(done)
 
 
 def _backfill_from_log(run: Run, direction: Direction) -> DataFrame:

@@ -50,14 +50,20 @@ class Run:
         return f"{self.name}-{self.time:%Y%m%dT%H%M%S}"
 
     def named(self, name: str) -> "Run":
+        """The same run under a job's name, which keeps its saved steps apart from other jobs'."""
         return replace(self, name=name)
 
+    def taking(self, files_per_batch: int | None) -> "Run":
+        """The same run, with its streams reading at most so many new files at a time."""
+        return replace(self, inputs=replace(self.inputs, files_per_batch=files_per_batch))
+
     def stored(self, table: Table) -> DataFrame:
         """A table as the warehouse has it, or as the inputs have it until it is first written."""
         versions = self.warehouse.versions(table.name)
         return self.warehouse.scan(versions[-1:]) if versions else self.inputs.scan_table(table)
 
     def report(self, subject: str, **figures: object) -> None:
+        """Log figures and keep them for the caller."""
         self.figures.setdefault(subject, {}).update(figures)
         log.info("%s: %s", subject, ", ".join(f"{name}={value}" for name, value in figures.items()))
 

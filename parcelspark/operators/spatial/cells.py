@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelspark.operators.columns import compute_once
 from parcelspark.operators.joins import heavy_keys, lookup_join, pair_join, split_by_keys
 from parcelspark.operators.sizing import Sized, checkpoint, materialize
 from parcelspark.operators.spatial.metric import BOX_EDGES, TARGET_POINT, ScaleAt, bounding_box
@@ -39,7 +40,8 @@ class Boxes:
         """Each probe with each box of its cell, and the range of distances to its targets."""
         nearest, farthest = self.scale_at.distance_bounds()
         visits = lookup_join(probes, self.summaries, self.cell_keys, "inner")
-        return visits.withColumns({NEAREST: nearest, FARTHEST: farthest})
+        # Copies of these in filters would make the join's loop too long for the JVM to compile.
+        return compute_once(visits, {NEAREST: nearest, FARTHEST: farthest})
 
 
 @dataclass(frozen=True)

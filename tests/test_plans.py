@@ -5,6 +5,8 @@ import re
 import pytest
 
 from parcelspark.queries.index import QUERIES
+from parcelspark.settings import BOX_POINTS, HOT_KEY_PAIRS
+from tests.support import configured
 
 
 @pytest.fixture
@@ -13,15 +15,15 @@ def plans_of(spark, odd_dir, monkeypatch, capsys):
     frame_type = type(spark.range(0))
     checkpoint = frame_type.checkpoint
 
-    def explain_and_checkpoint(df):
-        df.explain("formatted")
-        return checkpoint(df)
+    def plans(name: str, mode: str = "formatted") -> str:
+        def explain_and_checkpoint(df):
+            df.explain(mode)
+            return checkpoint(df)
 
-    def plans(name: str) -> str:
-        QUERIES[name](spark, odd_dir).explain("formatted")
+        monkeypatch.setattr(frame_type, "checkpoint", explain_and_checkpoint)
+        QUERIES[name](spark, odd_dir).explain(mode)
         return capsys.readouterr().out
 
-    monkeypatch.setattr(frame_type, "checkpoint", explain_and_checkpoint)
     return plans
 
 
@@ -57,3 +59,11 @@ def test_the_amenity_count_reads_only_keys_and_positions(plans_of):
 @pytest.mark.parametrize("name", ["parse_forward_responses", "parse_reverse_responses"])
 def test_each_response_is_parsed_once(plans_of, name):
     assert plans_of(name).count("from_json(") == 1
+
+
+def test_the_loops_of_a_dense_search_are_short_enough_for_the_jvm_to_compile(spark, plans_of):
+    crowded = {"spark.sql.adaptive.enabled": "false", HOT_KEY_PAIRS.key: 60, BOX_POINTS.key: 2}
+    with configured(spark, crowded):
+        code = plans_of("nearby_amenity_profile", "codegen")
+    assert "_farthest" in code
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -1,6 +1,5 @@
 """The streams with shuffled rows, several batches, a restart and a replayed batch."""
 
-from dataclasses import replace
 from random import Random
 
 import pytest
@@ -42,8 +41,7 @@ def test_result_is_independent_of_order_batches_and_restarts(
             write_table(path, name, shuffled[name][part::DELIVERIES])
 
     def restarted():
-        run = new_run(inputs=inbox)
-        return define(replace(run, inputs=replace(run.inputs, files_per_batch=1)))
+        return define(new_run(inputs=inbox).taking(files_per_batch=1))
 
     deliver(0)
     deliver(1)
