@@ -22,17 +22,17 @@ BOX_EDGES = ["_south", "_north", "_west", "_east"]
 
 def centre_key() -> dict[str, Column]:
     """The columns by which the results of a search refer to a position."""
-    return dict(zip(CENTRE_KEY, _steps()))
+    return {name: steps.cast("long") for name, steps in zip(CENTRE_KEY, _steps())}
 
 
 def as_centres(points: DataFrame) -> DataFrame:
     """The located points, prepared to be searched around. Replaces ``lat`` and ``lon``."""
-    return _prepare(points, CENTRE_POINT)
+    return _prepare(points, CENTRE_POINT, *centre_key().values())
 
 
 def as_targets(points: DataFrame) -> DataFrame:
     """The located points, prepared to be found. Replaces ``lat`` and ``lon``."""
-    return _prepare(points, TARGET_POINT)
+    return _prepare(points, TARGET_POINT, *_steps())
 
 
 def bounding_box() -> list[Column]:
@@ -81,11 +81,10 @@ class ScaleAt(Enum):
 
 
 def _steps() -> list[Column]:
-    return [F.expr(f"bigint(rint(double({name}) * {_STEPS_PER_DEGREE}D))") for name in POSITION]
+    return [F.expr(f"rint(double({name}) * {_STEPS_PER_DEGREE}D)") for name in POSITION]
 
 
-def _prepare(points: DataFrame, names: list[str]) -> DataFrame:
-    y, x = _steps()
+def _prepare(points: DataFrame, names: list[str], y: Column, x: Column) -> DataFrame:
     values = dict(zip(names, (y, x, east_west_scale(y / _STEPS_PER_DEGREE))))
     return points.where(is_located()).withColumns(values).drop("lat", "lon")
 
