@@ -1,4 +1,4 @@
-"""Listing files on whichever file system a path names: local, HDFS or an object store."""
+"""Paths and folders on whichever file system a path names: local, HDFS or an object store."""
 
 import re
 
@@ -21,6 +21,12 @@ def absolute(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
 def escape_glob(path: str) -> str:
     """Protect the characters of a path that would otherwise act as wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -99,7 +99,7 @@ def scan_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
     The files lie in one subfolder per dataset or registry, such as ``amenity/`` or ``areas/``.
     """
-    files = spark.read.format("binaryFile").load(f"{escape_glob(folder)}/*")
+    files = spark.read.format("binaryFile").load(escape_glob(folder), recursiveFileLookup=True)
     within_millisecond = F.row_number().over(Window.partitionBy("modificationTime").orderBy("path"))
     file_id = F.unix_millis("modificationTime") * _FILES_PER_MILLISECOND + within_millisecond
     # Only the listing is numbered, so that the contents are not shuffled.

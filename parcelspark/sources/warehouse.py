@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from parcelspark.operators.columns import quote_name
 from parcelspark.schemas import Table
-from parcelspark.sources.filesystem import MARK_SUCCESS, absolute, escape_glob, find
+from parcelspark.sources.filesystem import MARK_SUCCESS, absolute, escape_glob, find, make_folder
 
 _VERSION_FOLDER = re.compile(r".*/v(?P<number>[0-9]+)-(?P<label>[^/]*)")
 
@@ -111,7 +111,9 @@ class Warehouse:
     def create_tables(self, tables: Sequence[Table]) -> None:
         """Drop the catalog tables, if there is a database, and create them typed and empty."""
         for table in tables if self.database else ():
-            self._recreate(table.name, table.ddl, f"{self.folder}/{table.name}/empty")
+            empty = f"{self.folder}/{table.name}/empty"
+            make_folder(self.spark, empty)
+            self._recreate(table.name, table.ddl, empty)
 
     def _existing(self, name: str) -> list[Version]:
         if versions := self.versions(name):
