@@ -72,7 +72,8 @@ def _distinct_edges(edges: DataFrame) -> Sized:
 
 
 def _merge_within_slices(edges: DataFrame, slices: int, seed: int) -> Sized:
-    sliced = edges.union(edges.select("b", "a")).repartitionByRange(slices, "a", "b")
+    both_ways = edges.union(edges.select("b", "a"))
+    sliced = both_ways.repartitionByRange(slices, "a", "b") if slices > 1 else edges.coalesce(1)
     ordered = sliced.select("a", "b", F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
     local = ordered.mapInArrow(_slice_merger(), "node long, component long, order long")
     return materialize(local.groupBy("node").agg(F.min_by("component", "order").alias("component")))
