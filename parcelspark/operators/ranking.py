@@ -1,10 +1,16 @@
 """Choosing rows by order. Each task reduces its own rows first, so hot groups stay small."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelspark.operators.sizing import save
+
+# ``monotonically_increasing_id`` holds the partition above this many bits of row number.
+_ROW_BITS = 33
+
 
 def top_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int
@@ -31,3 +37,18 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 def take_batch(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     """The first ``n`` rows overall."""
     return df.orderBy(*order).limit(n)
+
+
+def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0, without bringing them together in one task. Reads them twice.
+
+    The rows are sorted by ranges, and each range starts counting where the one before it ends.
+    Only the size of each range is collected.
+    """
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = save(ranges.withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(numbered.groupBy(part).count().collect())
+    before = accumulate((sizes.get(k, 0) for k in range(max(sizes, default=0))), initial=0)
+    first_numbers = F.from_json(F.lit(str(list(before))), "array<long>")
+    return numbered.withColumn(name, first_numbers[part] + F.col(name) % (1 << _ROW_BITS))

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from parcelspark.session import shared_folder
+from parcelspark.session import scratch_folder, shared_folder
 from parcelspark.settings import BROADCAST_BYTES
+from parcelspark.sources.filesystem import escape_glob
 
 _BYTES_PER_VALUE = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -42,6 +43,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def save(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that each reader takes only what it needs.
+
+    Save an aggregate before joining it to rows with hot keys: adaptive execution splits a skewed
+    join only if no aggregation shares its stage.
+    """
+    folder = scratch_folder(df.sparkSession)
+    df.write.option("compression", "zstd").partitionBy(*partition_by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(folder))
+
+
 def materialize(df: DataFrame) -> Sized:
     """Checkpoint the rows and measure them in the same pass."""
     size = Observation()
