@@ -1,8 +1,9 @@
 """Equi-joins that stay balanced when a few keys hold much of the data.
 
 A hot key is cut into tiles. Each left row goes to one row of tiles and each right row to one
-column, so that every pair meets in exactly one tile. Rows are assigned by a hash of their values
-rather than at random, so a task that is run again produces the same rows.
+column, so that every pair meets in exactly one tile. A task sorts its rows by a hash of their values
+and places each by its position. That spreads even identical rows, and a task that is run again
+sends the same rows to each tile, in whatever order it reads them.
 """
 
 from collections.abc import Sequence
@@ -16,9 +17,9 @@ from parcelspark.settings import HOT_KEY_PAIRS, HOT_KEY_ROWS, parallelism
 _KEY_HASH = "_key_hash"
 _TILES_PER_TASK = 4
 
-# Bounds the table of tile counts, which is broadcast, to a few megabytes. A key that is lighter
-# than so many others is too small a share of the work to hold a stage up, and is joined whole.
-_MAX_TILED_KEYS = 100_000
+# The table of tile counts is broadcast, so it has at most this many rows. If more keys are hot,
+# several share a row and are all cut as finely as the heaviest of them needs.
+_TILING_ROWS = 500_000
 
 
 def lookup_join(
@@ -35,7 +36,7 @@ def lookup_join(
     hot = hot_keys(rows, keys)
     if hot.rows == 0:
         return rows.join(table.frame, list(keys), how)
-    return _tiled_join(rows, table.frame, keys, _tiling(hot, _tile_count(rows), F.lit(1)), how)
+    return _tiled_join(rows, table.frame, keys, hot, (_tile_count(rows), F.lit(1)), how)
 
 
 def pair_join(
@@ -52,8 +53,8 @@ def pair_join(
     # Square tiles copy the fewest rows.
     balanced = F.round(F.sqrt(tiles * F.col("right_rows") / (F.col("left_rows") + 1)))
     right_parts = F.greatest(F.least(balanced, tiles), F.lit(1))
-    tiling = _tiling(heavy, F.ceil(tiles / right_parts), right_parts)
-    return _tiled_join(left, right, keys, tiling, "inner")
+    parts = F.ceil(tiles / right_parts), right_parts
+    return _tiled_join(left, right, keys, heavy, parts, "inner")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Sized:
@@ -103,28 +104,32 @@ def _tile_count(df: DataFrame) -> Column:
     return F.least(F.ceil("load"), F.lit(_TILES_PER_TASK * parallelism(df.sparkSession)))
 
 
-def _tiling(hot: Sized, left_parts: Column, right_parts: Column) -> DataFrame:
-    keys = hot.frame
-    if hot.rows > _MAX_TILED_KEYS:
-        keys = keys.orderBy(F.desc("load"), _KEY_HASH).limit(_MAX_TILED_KEYS)
-    parts = left_parts.cast("int").alias("_left"), right_parts.cast("int").alias("_right")
-    return F.broadcast(keys.select(_KEY_HASH, *parts))
-
-
 def _tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tiling: DataFrame, how: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot: Sized,
+    parts: tuple[Column, Column],
+    how: str,
 ) -> DataFrame:
-    tile_keys = [*keys, "_left", "_right"]
+    """Join with the left and the right rows of each hot key cut into so many ``parts``."""
+    sides = "_left", "_right"
+    tile_keys, slot = [*keys, *sides], F.col(_KEY_HASH)
+    if hot.rows > _TILING_ROWS:
+        slot = F.pmod(slot, _TILING_ROWS)
+    most_parts = [F.max(count).cast("int").alias(side) for count, side in zip(parts, sides)]
+    tiling = F.broadcast(hot.frame.groupBy(slot.alias("_slot")).agg(*most_parts))
 
     def place(df: DataFrame, own: str, other: str) -> DataFrame:
-        with_parts = df.select("*", _key_hash(keys)).join(tiling, _KEY_HASH, "left")
-        placed = with_parts.select(
-            *df.columns,
-            F.coalesce(F.pmod(F.xxhash64(*df.columns), own).cast("int"), F.lit(0)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)).alias(other),
-        )
+        slotted = df.select("*", _key_hash(keys)).withColumn("_slot", slot)
+        row_hash = F.when(F.col(own) > 1, F.xxhash64(*df.columns, *map(F.isnull, df.columns)))
+        ordered = slotted.join(tiling, "_slot", "left").withColumn("_order", row_hash)
+        turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce(own, F.lit(1)))
+        placed = ordered.sortWithinPartitions("_order").withColumn(own, turn.cast("int"))
+        copies = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        copied = placed.select(*df.columns, own, copies.alias(other))
         # Tiles are light in bytes but heavy in work, so Spark must not merge their partitions.
-        return placed.repartition(parallelism(df.sparkSession), *tile_keys)
+        return copied.repartition(parallelism(df.sparkSession), *tile_keys)
 
-    joined = place(left, "_left", "_right").join(place(right, "_right", "_left"), tile_keys, how)
-    return joined.drop("_left", "_right")
+    joined = place(left, *sides).join(place(right, *reversed(sides)), tile_keys, how)
+    return joined.drop(*sides)

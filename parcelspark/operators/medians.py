@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.operators.joins import lookup_join
+from parcelspark.operators.sizing import checkpoint
 
 
 def exact_medians(df: DataFrame, group: Sequence[str], value: str, bucket: Column) -> DataFrame:
@@ -13,10 +14,11 @@ def exact_medians(df: DataFrame, group: Sequence[str], value: str, bucket: Colum
 
     Spark's ``median`` gathers all values of a group in one task. Here a histogram over ``bucket``,
     a coarse rising function of the value, finds the middle first, and only the values in the
-    middle buckets are then ordered. Group columns and values must not be null.
+    middle buckets are then ordered. Equal values are counted first and travel as one row. Group
+    columns and values must not be null.
     """
-    bucketed = df.select(*group, value, bucket.alias("_bucket"))
-    histogram = bucketed.groupBy(*group, "_bucket").count()
+    bucketed = checkpoint(df.groupBy(*group, value).count().withColumn("_bucket", bucket))
+    histogram = bucketed.groupBy(*group, "_bucket").agg(F.sum("count").alias("count"))
     whole_group = Window.partitionBy(*group)
     middle_buckets = _holding_the_middle(
         histogram.withColumn("n", F.sum("count").over(whole_group)),
@@ -26,8 +28,7 @@ def exact_medians(df: DataFrame, group: Sequence[str], value: str, bucket: Colum
     keys = [*group, "_bucket"]
     inside = lookup_join(bucketed, middle_buckets, keys, "inner")
     middle_values = _holding_the_middle(
-        inside.groupBy(*keys, "n", "_below", value).count(),
-        F.col("_below") + F.sum("count").over(Window.partitionBy(*keys).orderBy(value)),
+        inside, F.col("_below") + F.sum("count").over(Window.partitionBy(*keys).orderBy(value))
     )
     median = ((F.min(value) + F.max(value)) / 2).cast("double")
     return middle_values.groupBy(*group, "n").agg(median.alias("median"))

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelspark.operators.joins import lookup_join, pair_join
-from parcelspark.operators.sizing import materialize, measure
+from parcelspark.operators.sizing import checkpoint, materialize, measure
 from parcelspark.settings import BROADCAST_BYTES
 from tests.support import assert_same_rows, configured, frame
 
@@ -31,10 +31,30 @@ def test_pair_join_gives_each_pair_once(spark, any_size):
     assert_same_rows(pair_join(left, right, ["key"]), left.join(right, "key"))
 
 
-def test_hot_keys_beyond_the_table_of_tiles_are_still_joined(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr("parcelspark.operators.joins._MAX_TILED_KEYS", 3)
-    left, right = skewed(spark, "a", 1200), skewed(spark, "b", 60)
-    assert_same_rows(pair_join(left, right, ["key"]), left.join(right, "key"))
+def test_hot_keys_that_share_a_row_of_the_tile_table_are_joined_and_spread(
+    spark, as_if_huge, monkeypatch
+):
+    monkeypatch.setattr("parcelspark.operators.joins._TILING_ROWS", 3)
+    left, right = skewed(spark, "a", 12_000), skewed(spark, "b", 60)
+    joined = pair_join(left, right, ["key"])
+    assert_same_rows(joined, left.join(right, "key"))
+    placed = joined.withColumn("task", F.spark_partition_id())
+    assert min(n for _, n in placed.groupBy("key").agg(F.count_distinct("task")).collect()) > 1
+
+
+def test_identical_rows_are_spread_the_same_way_in_any_order(spark, as_if_huge):
+    table = frame(spark, "key int, value int", [(1, 1)])
+
+    def placed(order):
+        ordered = spark.range(200_000, numPartitions=1).sortWithinPartitions(order)
+        same = checkpoint(ordered.selectExpr("1 AS key", "if(id < 50, id, 0) AS n"))
+        return lookup_join(same, table, ["key"])
+
+    def per_task(joined):
+        return joined.groupBy(F.spark_partition_id(), "n").count()
+
+    assert largest_share(placed("id")) < 0.5
+    assert_same_rows(per_task(placed("id")), per_task(placed(F.desc("id"))))
 
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_huge):
