@@ -15,16 +15,23 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
 # What building exports write in place of a missing value.
 MISSING_TOKENS = ("", "NaN", "NaT")
 
-# Letters of the Czech alphabet in their own right, as opposed to accented variants.
-CZECH_LETTERS = "čřšž"
+# Letters in their own right under Czech collation, as opposed to accented variants.
+DISTINCT_LETTERS = "čřšžй"
 
-_LATIN_LETTERS = [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]
 _COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
 _BASE_LETTERS = {
-    letter: parts[0]
-    for letter in map(chr, _LATIN_LETTERS)
-    if letter.islower() and len(parts := unicodedata.normalize("NFD", letter)) > 1
+    letter: base
+    for letter in map(chr, range(0x00C0, 0x3000))
+    if letter == letter.lower()
+    and (base := unicodedata.normalize("NFD", letter).rstrip(_COMBINING_MARKS)) != letter
+    and len(base) == 1
 }
+# Stroked and final forms, and ligatures, which Unicode does not decompose.
+_BASE_LETTERS |= {"đ": "d", "ð": "d", "ħ": "h", "ł": "l", "ø": "o", "ς": "σ"}
+_LIGATURES = {"ß": "ss", "æ": "ae", "œ": "oe"}
+
+# What ``czech_key`` replaces before it drops accents.
+_RESPELLINGS = {unicodedata.normalize("NFD", own): own for own in DISTINCT_LETTERS} | _LIGATURES
 
 
 def trim_white_space(text: Column | str) -> Column:
@@ -44,22 +51,35 @@ def strip_last_suffix(text: Column) -> Column:
 
 
 def strip_accents(lower_case: Column, keep: str = "") -> Column:
-    """Reduce the lower-case Latin letters to their base letters, except those in ``keep``."""
-    bases = {letter: base for letter, base in _BASE_LETTERS.items() if letter not in keep}
-    return F.translate(lower_case, "".join(bases) + _COMBINING_MARKS, "".join(bases.values()))
+    """Reduce the lower-case letters to their base letters, except those in ``keep``."""
+    return F.translate(lower_case, *_accent_table(keep))
 
 
 def czech_key(name: Column | str) -> Column:
     """A text that is identical for names that are equal under Czech collation.
 
     Case, accents and trailing spaces are ignored, but č, ř, š and ž stay distinct. Spark's own
-    ``cs_CI_AI_RTRIM`` collation compares the same way, yet collated columns can only be joined
-    and grouped by sorting. A plain key allows broadcast joins and hash aggregation.
+    ``cs_CI_AI_RTRIM`` collation compares European letters the same way, yet collated columns can
+    only be joined and grouped by sorting. A plain key allows broadcast joins and hash aggregation.
     """
     text = F.lower(name)
-    for letter in CZECH_LETTERS:
-        text = F.replace(text, F.lit(unicodedata.normalize("NFD", letter)), F.lit(letter))
-    return F.rtrim(strip_accents(text, keep=CZECH_LETTERS))
+    for old, new in _RESPELLINGS.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return F.rtrim(strip_accents(text, keep=DISTINCT_LETTERS))
+
+
+def czech_key_sql(name: str) -> str:
+    """``czech_key`` as Spark SQL, for the definition of a view."""
+    text = f"lower({name})"
+    for old, new in _RESPELLINGS.items():
+        text = f"replace({text}, '{old}', '{new}')"
+    letters, bases = map(sql_literal, _accent_table(DISTINCT_LETTERS))
+    return f"rtrim(translate({text}, {letters}, {bases}))"
+
+
+def sql_literal(text: str) -> str:
+    """The text in quotes, as Spark SQL reads it."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def address_key(text: Column | str) -> Column:
@@ -95,3 +115,9 @@ def trigram_similarity(text: Column, other: Column) -> Column:
     own, others = trigrams(text), trigrams(other)
     shared = F.size(F.array_intersect(own, others))
     return F.try_divide(shared, F.size(own) + F.size(others) - shared)
+
+
+def _accent_table(keep: str) -> tuple[str, str]:
+    """The arguments of ``translate``. The marks come last and have no partner, which drops them."""
+    bases = {letter: base for letter, base in _BASE_LETTERS.items() if letter not in keep}
+    return "".join(bases) + _COMBINING_MARKS, "".join(bases.values())

@@ -64,7 +64,7 @@ def test_strip_last_suffix(spark):
     assert_maps(spark, text.strip_last_suffix, cases | {None: None})
 
 
-_LETTERS = "aáAÁcčCČdďeéěĚhHnňrřŘsšŠtťuúůüyýzžŽ -"
+_LETTERS = "aáAÁcčCČdďeéěĚhHnňrřŘsšŠtťuúůüyýzžŽ -lŁłoØøőĐðħßæœệåąёеЁиЙйάαΆᾄσςΣ"
 _NAMES = st.builds(
     unicodedata.normalize, st.sampled_from(["NFC", "NFD"]), st.text(_LETTERS, max_size=2)
 )
