@@ -101,14 +101,17 @@ def with_sums_within(
     radius_km: float,
     weights: Mapping[str, Column],
     scale_at: ScaleAt = ScaleAt.CENTRE,
+    positions: DataFrame | None = None,
 ) -> DataFrame:
     """Add the sums of whole-number weights over the targets within the radius of each row.
 
-    They are 0 where nothing is near, and null for a row without a position.
+    They are 0 where nothing is near, and null for a row without a position. The search reads its
+    points more than once, so give the rows' ``positions`` if a narrow copy of them is at hand.
     """
     weighted = targets.withColumns({name: value.cast("long") for name, value in weights.items()})
     totals = {name: Total(name, radius_km) for name in weights}
-    sums = totals_within(rows, weighted, totals, scale_at=scale_at)
+    centres = rows if positions is None else positions
+    sums = totals_within(centres, weighted, totals, scale_at=scale_at)
     zero = F.when(is_located(), 0)
     joined = join_by_position(rows.drop(*weights), sums)
     return joined.withColumns({name: F.coalesce(name, zero) for name in weights})

@@ -41,8 +41,10 @@ def with_amenity_count(
 
 def counted_houses(buildings: DataFrame, radius_km: float = SERVICE_RADIUS_KM) -> DataFrame:
     """The located houses, each with a fresh ``amenity_count``."""
-    houses, amenities = located_points(buildings, HOUSE), located_points(buildings, AMENITY)
-    return with_amenity_count(houses, amenities, radius_km=radius_km)
+    points = checkpoint(buildings.where(is_located()).select("dataset", *POSITION))
+    centres, amenities = located_points(points, HOUSE), located_points(points, AMENITY)
+    houses, ones = located_points(buildings, HOUSE), {"amenity_count": F.lit(1)}
+    return with_sums_within(houses, amenities, radius_km, ones, positions=centres)
 
 
 def count_within_radius(buildings: DataFrame, radius_km: float = SERVICE_RADIUS_KM) -> DataFrame:

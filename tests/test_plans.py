@@ -53,7 +53,8 @@ def test_the_amenity_count_reads_only_keys_and_positions(plans_of):
     plan = plans_of("amenities_within_7km")
     for schema in re.findall(r"ReadSchema: struct<(.*)>", plan):
         assert set(re.findall(r"(\w+):", schema)) <= {"id", "dataset", "lat", "lon"}
-    assert re.search(r"PushedFilters: .*EqualTo\(dataset,amenity\)", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(dataset,apartment\)", plan)
+    assert plan.count("ReadSchema") == 3
 
 
 @pytest.mark.parametrize("name", ["parse_forward_responses", "parse_reverse_responses"])
