@@ -1,28 +1,29 @@
 """Models that fill in missing attributes of amenities.
 
 All features are categories, so the training rows collapse to one weighted row per combination.
-The optimiser iterates over those instead of over the buildings.
+Learning works on those instead of on the buildings.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelspark.operators.columns import union_sources
 from parcelspark.operators.joins import lookup_join
 from parcelspark.operators.ranking import first_per_key
-from parcelspark.operators.sizing import checkpoint
+from parcelspark.operators.sizing import checkpoint, materialize
 from parcelspark.schemas import AMENITY
 
 FEATURES = ["building_type", "ownership", "has_units", "protection"]
 
 _HASHED_FEATURES = 1024
-# The model has a row of coefficients per class. Uses rarer than this many others get none.
-_MAX_CLASSES = 256
 _ITERATIONS = 25
+# What a wider group says about uses weighs as much as this many of a group's own rows.
+_PRIOR_ROWS = 5
 
 
 def labelled_amenities(buildings: DataFrame, label: Column) -> DataFrame:
@@ -35,25 +36,47 @@ def labelled_amenities(buildings: DataFrame, label: Column) -> DataFrame:
 
 
 def predict_use(buildings: DataFrame) -> DataFrame:
-    """Each amenity with the ``predicted`` use and, as ``baseline``, the commonest of its type."""
-    amenities = labelled_amenities(buildings, F.lower("building_use"))
-    profiles = _training_profiles(amenities, [*FEATURES, "label"])
-    commonest_first = [F.desc("weight"), "label"]
-    totals = profiles.groupBy("label").agg(F.sum("weight").alias("weight"))
-    classes = [row.label for row in totals.orderBy(*commonest_first).take(_MAX_CLASSES)]
-    if len(classes) < 2:
-        return _constant(amenities, F.lit(classes[0] if classes else None).cast("string"))
-
-    numbered = profiles.withColumn("class", F.array_position(F.lit(classes), F.col("label")) - 1)
-    model = LogisticRegression(
-        labelCol="class", weightCol="weight", maxIter=_ITERATIONS, regParam=0.002
-    ).fit(_with_features(numbered.where("class >= 0")))
-    predicted = F.lit(classes)[F.col("prediction").cast("int")]
-
-    by_type = profiles.groupBy("building_type", "label").agg(F.sum("weight").alias("weight"))
-    baseline = first_per_key(by_type, ["building_type"], commonest_first)
-    scored = model.transform(_with_features(amenities))
-    return _beside_baseline(scored, predicted, baseline, classes[0])
+    """Each amenity with the ``predicted`` use and, as ``baseline``, the commonest of its type.
+
+    A use's probability is its smoothed share among the amenities with the same features. Where
+    those are few it leans on ever wider groups, which drop the last feature, and at last on all.
+    The counts stay in tables, so there may be any number of uses.
+    """
+    amenities = labelled_amenities(buildings, F.lower("building_use")).withColumn("root", F.lit(0))
+    levels = [["root", *FEATURES[:n]] for n in range(len(FEATURES) + 1)]
+    learnt = F.when(F.col("split") == "train", F.col("label"))
+    profiles = amenities.groupBy(*levels[-1], learnt.alias("use"))
+    counts = checkpoint(profiles.agg(F.count(learnt).alias("weight")))
+
+    def weights(level: Sequence[str]) -> DataFrame:
+        return counts.dropna().groupBy(*level, "use").agg(F.sum("weight").alias("weight"))
+
+    def totals(level: Sequence[str]) -> DataFrame:
+        return counts.groupBy(*level).agg(F.sum("weight").alias("total"))
+
+    def likeliest(uses: DataFrame, level: Sequence[str], by: str) -> DataFrame:
+        return first_per_key(uses, level, [F.desc(by), "use"]).select(*level, "use", by)
+
+    odds = lookup_join(weights(levels[0]), totals(levels[0]), levels[0])
+    odds = materialize(odds.selectExpr(*levels[0], "use", "weight / total AS p"))
+    for wider, level in pairwise(levels):
+        # Of the uses that a group has never seen, only the wider group's likeliest can win.
+        unseen = lookup_join(totals(level), likeliest(odds.frame, wider, "p"), wider, "inner")
+        seen = lookup_join(weights(level), odds, [*wider, "use"])
+        offers = union_sources(lookup_join(seen, totals(level), level), unseen).fillna({"weight": 0})
+        p = (F.col("weight") + _PRIOR_ROWS * F.col("p")) / (F.col("total") + _PRIOR_ROWS)
+        odds = materialize(offers.groupBy(*level, "use").agg(F.max(p).alias("p")))
+
+    choices = {
+        "predicted": (odds.frame, levels[-1], "p"),
+        "of_type": (weights(levels[1]), levels[1], "weight"),
+        "of_all": (weights(levels[0]), levels[0], "weight"),
+    }
+    for name, (uses, level, by) in choices.items():
+        chosen = likeliest(uses, level, by).select(*level, F.col("use").alias(name))
+        amenities = lookup_join(amenities, chosen, level)
+    baseline = F.coalesce("of_type", "of_all").alias("baseline")
+    return amenities.select("id", "split", "label", "predicted", baseline)
 
 
 def predict_year(buildings: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Compact service zones by k-means.
+"""Compact service zones by k-means, learnt in passes over all houses.
 
-The starting centres come from a summary of the map that has a fixed maximum size. They are good
-enough that only one or two passes over the houses follow, and they do not depend on how the
-houses are partitioned, so every run gives the same zones.
+Starting centres are drawn as in k-means|| (Bahmani et al., 2012). Draws follow hashes and means
+are summed as decimals, so the zones do not depend on how the houses are partitioned.
 """
 
 import math
@@ -13,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.functions.geo import KM_PER_DEGREE
+from parcelspark.operators.ranking import number_rows
+from parcelspark.operators.sizing import save
 from parcelspark.plans.amenities import located_points
 from parcelspark.schemas import HOUSE, POSITION
 
-# Even the coarsest grid, of 4 degrees, has no more cells than the summary may hold.
-_SUMMARY_CELLS = 5_000
-_CELL_DEGREES = [4.0**-level for level in range(-1, 13)]
-_STARTS = 5
-_SUMMARY_ITERATIONS = 50
+_DRAWING_PASSES = 4
+_DRAWS_PER_ZONE = 3
+_STARTS = 10
+_CANDIDATE_ITERATIONS = 50
 _MIN_GAIN = 0.005
 
 
@@ -39,20 +39,23 @@ class _Groups:
 
 
 def service_zones(buildings: DataFrame, n_zones: int = 20, seed: int = 0) -> DataFrame:
-    """Each house with valid coordinates, as ``x`` and ``y`` in km, with its zone and centre."""
-    houses = located_points(buildings, HOUSE).where("abs(lat) <= 90 AND abs(lon) <= 180")
-    mean_lat, cell_degrees = _map_extent(houses)
-    points = houses.select("id", *POSITION, *_on_plane(F.col("lat"), F.col("lon"), mean_lat))
+    """Each house with valid coordinates, as ``x`` and ``y`` in km, with its zone and centre.
 
-    cells = points.withColumns({"cell": _cell(F.lit(cell_degrees)), "cost": F.lit(0.0)})
-    centres = _starting_centres(_summarize(cells, "cell", mean_lat), n_zones, seed)
-    while True:
-        assigned = _assign(points, centres)
-        zones = _summarize(assigned, "zone", mean_lat)
-        gain = zones.sizes @ ((zones.means - centres[zones.labels]) ** 2).sum(axis=1)
-        if gain <= _MIN_GAIN * zones.cost:
-            return assigned.select("id", "x", "y", "zone", "centre_x", "centre_y")
-        centres[zones.labels] = zones.means
+    The zones are never less compact than strips from west to east with equally many houses.
+    """
+    valid = located_points(buildings, HOUSE).where("abs(lat) <= 90 AND abs(lon) <= 180")
+    houses = save(valid.select("id", *POSITION))
+    n_houses, mean_lat = houses.agg(F.count("*"), F.coalesce(_mean("lat"), F.lit(0.0))).first()
+    points = houses.select("*", *_on_plane(F.col("lat"), F.col("lon"), mean_lat))
+
+    centres = np.zeros((1, 2))
+    if n_houses:
+        candidates = _summarize(_assign(points, _draw_candidates(points, n_zones, seed)), mean_lat)
+        centres, cost = _refine(points, _starting_centres(candidates, n_zones, seed), mean_lat)
+        strips = _summarize(_in_strips(points, n_houses, n_zones), mean_lat).means
+        if _summarize(_assign(points, strips), mean_lat).cost < cost:
+            centres, _ = _refine(points, strips, mean_lat)
+    return _assign(points, centres).select("id", "x", "y", "zone", "centre_x", "centre_y")
 
 
 def zone_centres(zoned: DataFrame) -> DataFrame:
@@ -65,80 +68,90 @@ def _on_plane(lat: Column, lon: Column, mean_lat: float) -> tuple[Column, Column
     return (KM_PER_DEGREE * lon * scale).alias("x"), (KM_PER_DEGREE * lat).alias("y")
 
 
-def _cell(degrees: Column) -> Column:
-    return F.xxhash64(*[F.floor(F.col(name) / degrees) for name in POSITION])
-
-
-def _exact_mean(name: str) -> Column:
-    """Decimal sums do not depend on the order of the rows."""
-    return F.avg(F.col(name).cast("decimal(20,7)"))
-
-
-def _map_extent(houses: DataFrame) -> tuple[float, float]:
-    """The mean latitude, and the finest cell size at which the summary stays within bounds."""
-    grids = (
-        houses.withColumn("degrees", F.explode(F.lit(_CELL_DEGREES)))
-        .groupBy("degrees")
-        .agg(
-            F.approx_count_distinct(_cell(F.col("degrees"))).alias("cells"),
-            _exact_mean("lat").cast("double").alias("mean_lat"),
-        )
-    )
-    fitting = (F.col("cells") <= _SUMMARY_CELLS) | (F.col("degrees") == _CELL_DEGREES[0])
-    finest = grids.where(fitting).orderBy("degrees").first()
-    return (finest.mean_lat, finest.degrees) if finest else (0.0, _CELL_DEGREES[0])
+def _mean(name: str) -> Column:
+    return F.sum(F.col(name).cast("decimal(20,7)")).cast("double") / F.count("*")
 
 
-def _summarize(points: DataFrame, by: str, mean_lat: float) -> _Groups:
-    means = _on_plane(_exact_mean("lat"), _exact_mean("lon"), mean_lat)
-    groups = points.groupBy(by).agg(F.count("*").alias("n"), *means, F.sum("cost").alias("cost"))
-    rows = sorted(groups.collect())
+def _summarize(assigned: DataFrame, mean_lat: float) -> _Groups:
+    """One pass over the houses, which collects one row per ``zone``."""
+    means = _on_plane(_mean("lat"), _mean("lon"), mean_lat)
+    totals = F.count("*").alias("n"), *means, F.sum("cost").alias("cost")
+    rows = sorted(assigned.groupBy("zone").agg(*totals).collect())
     return _Groups(
-        labels=[row[by] for row in rows],
+        labels=[row.zone for row in rows],
         sizes=np.array([row.n for row in rows], dtype=float),
-        means=np.array([(row.x, row.y) for row in rows]).reshape(-1, 2),
+        means=np.array([(row.x, row.y) for row in rows]),
         cost=sum(row.cost for row in rows),
     )
 
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    xs, ys = ([f"({value!r}D)" for value in axis.tolist()] for axis in centres.T)
-    squares = ", ".join(f"(x - {a}) * (x - {a}) + (y - {b}) * (y - {b})" for a, b in zip(xs, ys))
-    return points.selectExpr("*", f"array({squares}) AS squares").selectExpr(
+    xs, ys = (F.from_json(F.lit(str(axis.tolist())), "array<double>") for axis in centres.T)
+    squares = F.zip_with(xs, ys, lambda x, y: (F.col("x") - x) ** 2 + (F.col("y") - y) ** 2)
+    nearest = points.withColumn("squares", squares).selectExpr(
         *points.columns,
         "array_min(squares) AS cost",
         "int(array_position(squares, cost)) - 1 AS zone",
-        f"array({', '.join(xs)})[zone] AS centre_x",
-        f"array({', '.join(ys)})[zone] AS centre_y",
     )
+    return nearest.withColumns({"centre_x": xs[F.col("zone")], "centre_y": ys[F.col("zone")]})
+
+
+def _draw_candidates(points: DataFrame, n_zones: int, seed: int) -> np.ndarray:
+    """Draw houses in a few passes, with odds by squared distance from those drawn before."""
+    drawn, weighted = [], points.withColumn("cost", F.lit(1.0))
+    for number in range(_DRAWING_PASSES):
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(number), "id"), 2**52) + 0.5) / 2**52
+        race = weighted.where("cost > 0").orderBy(-F.log(uniform) / F.col("cost"), "id")
+        drawn += race.select("x", "y").take(_DRAWS_PER_ZONE * n_zones)
+        weighted = _assign(points, np.array(drawn))
+    return np.array(drawn)
+
+
+def _in_strips(points: DataFrame, n_houses: int, n_zones: int) -> DataFrame:
+    """Cut the houses, ordered by ``x``, into runs. The first runs have one more if need be."""
+    size, longer = divmod(n_houses, n_zones)
+    place = F.col("place")
+    strip = F.greatest(F.floor(place / (size + 1)), F.floor((place - longer) / max(size, 1)))
+    numbered = number_rows(points, ["x", "id"], "place")
+    return numbered.withColumns({"zone": strip, "cost": F.lit(0.0)})
+
+
+def _refine(points: DataFrame, centres: np.ndarray, mean_lat: float) -> tuple[np.ndarray, float]:
+    """Move the centres to the means of their houses until that hardly lowers the cost."""
+    while True:
+        zones = _summarize(_assign(points, centres), mean_lat)
+        gain = zones.sizes @ ((zones.means - centres[zones.labels]) ** 2).sum(axis=1)
+        if gain <= _MIN_GAIN * zones.cost:
+            return centres, zones.cost
+        centres[zones.labels] = zones.means
 
 
-def _starting_centres(cells: _Groups, n_zones: int, seed: int) -> np.ndarray:
-    """The best of a few runs of weighted k-means++ on the summary."""
-    if len(cells.labels) <= n_zones:
-        return cells.means if cells.labels else np.zeros((1, 2))
+def _starting_centres(candidates: _Groups, n_zones: int, seed: int) -> np.ndarray:
+    """The best of a few runs of k-means++ on the candidates, each weighted by its houses."""
+    if len(candidates.labels) <= n_zones:
+        return candidates.means
     random = np.random.default_rng(seed)
-    outcomes = [_settle(cells, _seed_centres(cells, n_zones, random)) for _ in range(_STARTS)]
-    return min(outcomes, key=lambda centres: cells.sizes @ cells.squares_to(centres).min(axis=1))
+    runs = [_settle(candidates, _seed_centres(candidates, n_zones, random)) for _ in range(_STARTS)]
+    return min(runs, key=lambda run: candidates.sizes @ candidates.squares_to(run).min(axis=1))
 
 
-def _seed_centres(cells: _Groups, n_zones: int, random: np.random.Generator) -> np.ndarray:
-    """Draw cells one by one, favouring those with many houses far from the cells drawn so far."""
-    centres, odds = [], cells.sizes
+def _seed_centres(groups: _Groups, n_zones: int, random: np.random.Generator) -> np.ndarray:
+    """Draw groups one by one, favouring those with many houses far from the ones drawn so far."""
+    centres, odds = [], groups.sizes
     for _ in range(n_zones):
-        centres.append(random.choice(cells.means, p=odds / odds.sum()))
-        odds = cells.sizes * cells.squares_to(np.array(centres)).min(axis=1)
+        centres.append(random.choice(groups.means, p=odds / odds.sum()))
+        odds = groups.sizes * groups.squares_to(np.array(centres)).min(axis=1)
     return np.array(centres)
 
 
-def _settle(cells: _Groups, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of its cells until no cell changes sides."""
+def _settle(groups: _Groups, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of its groups until no group changes sides."""
     zones = None
-    for _ in range(_SUMMARY_ITERATIONS):
-        previous, zones = zones, cells.squares_to(centres).argmin(axis=1)
+    for _ in range(_CANDIDATE_ITERATIONS):
+        previous, zones = zones, groups.squares_to(centres).argmin(axis=1)
         if np.array_equal(previous, zones):
             break
         for zone in np.unique(zones):
             own = zones == zone
-            centres[zone] = np.average(cells.means[own], axis=0, weights=cells.sizes[own])
+            centres[zone] = np.average(groups.means[own], axis=0, weights=groups.sizes[own])
     return centres

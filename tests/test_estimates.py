@@ -95,8 +95,7 @@ def test_audit_sample_is_fair_and_repeatable(spark, folder):
     assert rows(quality.audit_sample(buildings.repartition(5))) == sample
 
 
-def test_service_zones_are_compact_stable_and_repeatable(spark, folder):
-    buildings = Inputs(spark, folder).buildings
+def assert_zones_are_compact_stable_and_repeatable(buildings) -> None:
     zoned = zoning.service_zones(buildings)
     houses = zoned.toArrow().to_pandas().sort_values("x")
     points, own = houses[["x", "y"]].to_numpy(), houses[["centre_x", "centre_y"]].to_numpy()
@@ -108,11 +107,36 @@ def test_service_zones_are_compact_stable_and_repeatable(spark, folder):
     assert set(houses.zone) <= set(range(20))
     assert costs == pytest.approx(((points[:, None] - np.unique(own, axis=0)) ** 2).sum(2).min(1))
     assert scatter(points[houses.zone == zone] for zone in set(houses.zone)) >= 0.99 * costs.sum()
-    assert costs.sum() <= scatter(np.array_split(points, 20))
+    assert costs.sum() <= scatter(np.array_split(points, 20)) * (1 + 1e-12)
     assert_same_rows(zoning.service_zones(buildings.repartition(5)), zoned)
 
 
-def test_models_beat_their_baselines_on_held_out_rows(new_run, data_root):
+def test_service_zones(spark, folder):
+    assert_zones_are_compact_stable_and_repeatable(Inputs(spark, folder).buildings)
+
+
+@pytest.mark.parametrize(
+    "lat, lon",
+    [
+        ("50", "10 + id / 100"),
+        ("if(id < 9, id * 9, 50 + id % 45 / 1e4)", "if(id < 9, -id * 17, 14 + id / 1e6)"),
+    ],
+    ids=["along a line", "a dense city and far outliers"],
+)
+def test_service_zones_of_awkward_maps(spark, lat, lon):
+    position = [f"cast({lat} AS decimal(10,7)) AS lat", f"cast({lon} AS decimal(10,7)) AS lon"]
+    houses = spark.range(2000).selectExpr("id", "'apartment' AS dataset", *position)
+    assert_zones_are_compact_stable_and_repeatable(houses)
+
+
+def test_every_one_of_very_many_uses_can_be_predicted(spark):
+    alike = [f"string(id % 401) AS {name}" for name in ("building_type", "building_use")]
+    unrelated = [f"string(id % 7) AS {name}" for name in prediction.FEATURES[1:]]
+    amenities = spark.range(20_000).selectExpr("id", "'amenity' AS dataset", *alike, *unrelated)
+    assert tuple(prediction.accuracy(prediction.predict_use(amenities)).first()) == (4000, 1, 1)
+
+
+def test_uses_beat_their_baseline_and_years_come_within_two_percent(new_run, data_root):
     run = new_run(inputs=data_root / "sf0.01")
     publishing.predict_uses(run)
     publishing.predict_years(run)
@@ -169,11 +193,13 @@ def test_address_search_finds_places_from_damaged_texts(spark, data_root):
     ranked = address_search.rank_candidates(texts, Inputs(spark, folder).places).collect()
 
     def is_right(row) -> bool:
-        return (row.street or "").strip().lower() == meant[row.query_text][0].lower()
+        found = [(part or "").strip().lower() for part in (row.street, row.town)]
+        return found == [part.lower() for part in meant[row.query_text][:2]]
 
+    assert {row.query_text for row in ranked if row.place_id is None} == {"", "🏠 ,,"}
     assert sum(is_right(row) for row in ranked if row.rank == 1) >= 0.97 * len(meant)
     assert len({(row.query_text, row.place_id) for row in ranked}) == len(ranked)
-    assert all(0 <= row.score <= 1 and row.rank <= 3 for row in ranked)
+    assert all(0 <= row.score <= 1 and row.rank <= 3 for row in ranked if row.place_id)
 
 
 def test_address_search_falls_back_to_the_street_and_the_town(spark):
@@ -191,7 +217,32 @@ def test_address_search_falls_back_to_the_street_and_the_town(spark):
         "zahradni 5": (1, "address"),
         "Nadrazny 77, Lhota": (2, "street"),
         "Lhota": (3, "town"),
+        "Zahradní": (1, "street"),
+        "Zahr. 5": (1, "address"),
+        "Lhotta": (3, "town"),
+        "Zahradní, Lhotta": (1, "street"),
+        "Lohta, Nád. 8": (2, "address"),
+        "Nowhere 5": (None, None),
     }
     texts = frame(spark, "query_text string", zip(expected))
     ranked = address_search.rank_candidates(texts, places, k=1)
     assert {row.query_text: (row.place_id, row.match_level) for row in ranked.collect()} == expected
+
+
+def test_scored_address_pairs_grow_no_faster_than_the_texts(spark, monkeypatch):
+    """All made-up addresses share their street and town, the worst case for a join on words."""
+    pairs, score = [], address_search.scored_pairs
+
+    def counting(*arguments):
+        scored = score(*arguments)
+        pairs.append(scored.count())
+        return scored
+
+    monkeypatch.setattr(address_search, "scored_pairs", counting)
+    for size in (200, 2000):
+        address = "concat('Hlavní ', id) AS street", "'Lhota' AS town", "'1' AS postcode"
+        places = spark.range(size).selectExpr("id AS place_id", *address, "1 AS lat", "1 AS lon")
+        texts = places.selectExpr("concat(street, ', ', town) AS query_text")
+        best = address_search.rank_candidates(texts, places).where("rank = 1")
+        assert best.where("query_text = concat(street, ', ', town)").count() == size
+    assert pairs[1] <= 10 * pairs[0]
