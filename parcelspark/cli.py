@@ -25,6 +25,7 @@ JOBS = {
     "load-csv": loads.load_buildings_csv,
     "validate-feeds": loads.validate_feeds,
     "upsert-feeds": loads.upsert_feeds,
+    "reconcile-routes": loads.reconcile_routes,
     "transform": maintenance.transform_buildings,
     "recount": maintenance.recount_houses,
     "count-patch": maintenance.write_count_patch,
@@ -40,7 +41,7 @@ JOBS = {
     "predict-uses": publishing.predict_uses,
     "predict-years": publishing.predict_years,
     "export-csv": publishing.export_buildings,
-    "publish-database": publishing.publish_to_database,
+    "publish-database": publishing.publish_report_to_database,
 }
 
 STREAMS = {

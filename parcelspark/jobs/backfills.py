@@ -1,6 +1,7 @@
 """Filling the gaps in coordinates and addresses of the building table."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -9,14 +10,18 @@ from pyspark.sql import functions as F
 
 from parcelspark.jobs.run import Run
 from parcelspark.operators.columns import union_sources
+from parcelspark.operators.joins import lookup_join
 from parcelspark.operators.merge import remember, update_where
 from parcelspark.operators.sizing import Sized, materialize, measure
 from parcelspark.plans import gazetteer, geocoding
 from parcelspark.plans.geocoding import BY_ADDRESS, BY_POSITION, GEOCODED_COLUMNS, Direction
 from parcelspark.schemas import BUILDINGS, KEY
+from parcelspark.sources.warehouse import Layout
 
 LEDGER = "geocode_ledger"
 
+_BY_BATCH = Layout(partition_by=["batch"])
+
 
 def backfill_positions(run: Run) -> DataFrame:
     """Fill missing coordinates from logged geocoder answers."""
@@ -36,14 +41,14 @@ def backfill_addresses(run: Run, on_null: str = "clear") -> DataFrame:
 def locate_from_gazetteer(run: Run) -> DataFrame:
     """Fill missing coordinates from the gazetteer, and return each attempt."""
     results = materialize(gazetteer.geocode_forward(run.stored(BUILDINGS), run.inputs.places))
-    _write_back(run, results, BY_ADDRESS)
+    _write_back(run.named("forward-gazetteer"), lambda: results, BY_ADDRESS)
     return results.frame
 
 
 def address_from_gazetteer(run: Run) -> DataFrame:
     """Fill missing streets from the gazetteer, and return each attempt."""
     results = materialize(gazetteer.geocode_reverse(run.stored(BUILDINGS), run.inputs.places))
-    _write_back(run, results, BY_POSITION)
+    _write_back(run.named("reverse-gazetteer"), lambda: results, BY_POSITION)
     return results.frame
 
 
@@ -104,45 +109,57 @@ def _work_through(
 ) -> DataFrame | None:
     """All attempts of one direction, or None if the allowance ends before its backlog does.
 
-    The backlog is saved with its number of batches, so a restart sees the same ones. The complete
-    folder of a batch's results is at the same time the record that it is done.
+    The backlog is dealt into batches by building, so a request that many buildings share swells
+    none of them. It is saved in one partition per batch, as are the answers that each batch needs.
+    The complete folder of a batch's results is at the same time the record that it is done.
     """
 
     def plan_backlog() -> DataFrame:
         asked = materialize(geocoding.requests(buildings, direction))
-        return asked.frame.withColumn("batches", F.lit(math.ceil(asked.rows / batch_size)))
+        batches = F.lit(math.ceil(asked.rows / batch_size))
+        dealt = {"batches": batches, "batch": F.pmod(F.hash(*KEY), batches)}
+        return asked.frame.withColumns(dealt).hint("rebalance", "batch")
 
-    backlog, answers = run.together(
-        lambda: run.write_once(f"{direction.name}_backlog", plan_backlog),
-        lambda: save_answers(run, direction),
-    )
+    def deal_answers() -> DataFrame:
+        wanted = backlog.select("batch", *direction.request).distinct()
+        known = geocoding.latest_answers(run.inputs.geocode_responses, direction)
+        return lookup_join(wanted, known, direction.request, "inner").hint("rebalance", "batch")
+
+    backlog = run.write_once(f"{direction.name}_backlog", plan_backlog, _BY_BATCH)
+    answers = run.write_once(f"{direction.name}_batch_answers", deal_answers, _BY_BATCH)
     planned = backlog.select("batches").first()
     batches = planned.batches if planned else 1
-    table, done = f"{direction.name}_batches", []
-    for number in range(batches):
-        label = f"{run.label}-{number}"
-        if saved := run.warehouse.versions(table, label):
-            done.append(saved[-1])
+    table = f"{direction.name}_batches"
+    saved = {version.label: version for version in run.warehouse.versions(table)}
+    labels = [f"{run.label}-{number}" for number in range(batches)]
+    for number, label in enumerate(labels):
+        if label in saved:
             continue
         if not allowance.batches:
             return None
-        # Batches go by request, so that each needs only its own share of the answers.
-        is_due = F.pmod(F.xxhash64(*direction.request), batches) == number
-        known = measure(answers.where(is_due))
-        attempts = geocoding.attempts(backlog.where(is_due), known, direction)
-        done.append(run.warehouse.save(table, attempts, label))
+        asked, known = (rows.where(F.col("batch") == number) for rows in (backlog, answers))
+        attempts = geocoding.attempts(asked, measure(known.drop("batch")), direction)
+        saved[label] = run.warehouse.save(table, attempts, label)
         allowance.batches -= 1
-        run.report(table, done=len(done), planned=batches)
-    return run.warehouse.scan(done)
+        run.report(table, done=number + 1, planned=batches)
+    return run.warehouse.scan([saved[label] for label in labels])
 
 
 def _backfill_from_log(run: Run, direction: Direction) -> DataFrame:
-    answers = geocoding.latest_answers(run.inputs.geocode_responses, direction)
-    attempts = write_attempts(run, run.stored(BUILDINGS), answers, direction)
-    return _write_back(run, measure(geocoding.answered(attempts)), direction)
+    run = run.named(f"{direction.name}-log")
+
+    def look_up() -> Sized:
+        answers = geocoding.latest_answers(run.inputs.geocode_responses, direction)
+        attempts = write_attempts(run, run.stored(BUILDINGS), answers, direction)
+        return measure(geocoding.answered(attempts))
+
+    return _write_back(run, look_up, direction)
+
 
+def _write_back(run: Run, look_up: Callable[[], Sized], direction: Direction) -> DataFrame:
+    def update() -> DataFrame:
+        stored = remember(run.stored(BUILDINGS), GEOCODED_COLUMNS)
+        apply = partial(direction.apply, results=look_up())
+        return run.update_buildings(update_where(stored, direction.is_candidate(), apply))
 
-def _write_back(run: Run, results: Sized, direction: Direction) -> DataFrame:
-    stored = remember(run.stored(BUILDINGS), GEOCODED_COLUMNS)
-    apply = partial(direction.apply, results=results)
-    return run.update_buildings(update_where(stored, direction.is_candidate(), apply))
+    return run.resume(BUILDINGS.name, update)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.jobs.run import Run, log
+from parcelspark.operators.linking import AreaRegistry
 from parcelspark.operators.merge import replace_by_key, stamp
 from parcelspark.operators.sizing import Sized, checkpoint, materialize
-from parcelspark.operators.validation import REASON, rejected_rows
+from parcelspark.operators.validation import REASON, accepted_rows, rejected_rows
 from parcelspark.plans import deliveries, delivery_audit, registries
 from parcelspark.schemas import (
     AREAS,
@@ -24,12 +25,36 @@ REJECTED_FEED_ROWS = "rejected_feed_rows"
 
 def load_offices(run: Run, by_header: bool = False) -> DataFrame:
     """Replace the office table by the newest registry file."""
-    return _load_registry(run, OFFICES, by_header)
+    return load_registry(run.named("offices"), OFFICES, by_header)
 
 
 def load_areas(run: Run, by_header: bool = False) -> DataFrame:
-    """Replace the cadastral area table by the newest registry file."""
-    return _load_registry(run, AREAS, by_header)
+    """Replace the cadastral area table by the newest registry file, and update the area keys."""
+    run = run.named("areas")
+    areas = load_registry(run, AREAS, by_header)
+
+    def rekeyed() -> DataFrame:
+        stored = run.stored(BUILDINGS).withColumnRenamed("area_key", "old_key")
+        keyed = AreaRegistry(run.stored(AREAS)).resolve_area_key(stored)
+        return keyed.where("area_key IS DISTINCT FROM old_key")
+
+    if run.warehouse.current(BUILDINGS.name):
+        run.buildings.merge(run.label, rekeyed)
+    return areas
+
+
+def load_registry(run: Run, table: Table, by_header: bool = False) -> DataFrame:
+    """Replace a registry by its newest file, as a step of a job that sees to the area keys."""
+
+    def load() -> DataFrame:
+        file = registries.newest_edition(run.inputs.registry_files, table)
+        if by_header and _report_unreadable(run, file, table):
+            raise ValueError(f"the newest {table.name} file lacks headers; the table is unchanged")
+        screened = checkpoint(registries.screen_records(file, table, by_header))
+        run.write(f"rejected_{table.name}", rejected_rows(screened))
+        return run.write(table.name, registries.entries(screened, table).drop("file_id"))
+
+    return run.resume(table.name, load)
 
 
 def read_editions(run: Run, table: Table) -> DataFrame:
@@ -56,9 +81,12 @@ def stage_workbooks(run: Run, sheet: str = deliveries.BUILDING_SHEET) -> DataFra
 def validate_feeds(run: Run) -> DataFrame:
     """Quarantine the feed rows that the building table would refuse, and list their faults."""
     feeds = run.inputs.feeds
-    rejected = run.write(REJECTED_FEED_ROWS, deliveries.refused(feeds))
-    n_delivered, n_rejected = feeds.count(), run.figures[REJECTED_FEED_ROWS]["rows"]
-    run.report("feeds", rows=n_delivered, accepted=n_delivered - n_rejected, rejected=n_rejected)
+    rejected, n_accepted = run.together(
+        lambda: run.write(REJECTED_FEED_ROWS, deliveries.refused(feeds)),
+        accepted_rows(deliveries.screen(feeds)).count,
+    )
+    n_rejected = run.figures[REJECTED_FEED_ROWS]["rows"]
+    run.report("feeds", rows=feeds.count(), accepted=n_accepted, rejected=n_rejected)
     return delivery_audit.rule_violations(deliveries.screen(rejected)).drop("exported_at")
 
 
@@ -88,19 +116,37 @@ def reloaded(run: Run, buildings: DataFrame, batch: Sized) -> DataFrame:
     """The buildings with whole rows replaced by a batch, which resets all derived columns."""
     stamps = [stamp(run.time).alias(name) for name in STAMPS]
     delivered = batch.narrowed(lambda df: df.select(*KEY, *SOURCE_VALUES, *stamps))
-    return replace_by_key(buildings.select(*BUILDINGS.columns), delivered, KEY)
+    return replace_by_key(buildings, delivered, KEY)
 
 
 def load_buildings_csv(run: Run) -> DataFrame:
     """Import the CSV exports into the building table, replacing stored rows by key."""
-    per_dataset = {name: F.count_if(F.col("dataset") == name) for name in DATASETS}
-    buildings = reloaded(run, run.stored(BUILDINGS), csv_batch(run))
-    return run.write(BUILDINGS.name, buildings, **per_dataset)
+    run = run.named("csv")
+
+    def load() -> DataFrame:
+        per_dataset = {name: F.count_if(F.col("dataset") == name) for name in DATASETS}
+        buildings = reloaded(run, run.stored(BUILDINGS), csv_batch(run))
+        return run.write_buildings(run.fill_area_keys(buildings), **per_dataset)
+
+    return run.resume(BUILDINGS.name, load)
 
 
 def upsert_feeds(run: Run) -> DataFrame:
     """Merge the feeds into the building table, keeping geocoding labels and creation stamps."""
-    return run.update_buildings(deliveries.upsert(run.stored(BUILDINGS), feed_batch(run)))
+    run = run.named("upsert")
+
+    def merge() -> DataFrame:
+        merged = deliveries.upsert(run.stored(BUILDINGS), feed_batch(run))
+        return run.update_buildings(run.fill_area_keys(merged))
+
+    return run.resume(BUILDINGS.name, merge)
+
+
+def reconcile_routes(run: Run) -> DataFrame:
+    """Write how the buildings of the CSV exports and of the workbooks differ."""
+    from_csv, from_workbooks = run.together(lambda: csv_batch(run), lambda: workbook_batch(run))
+    compared = delivery_audit.compare_routes(from_csv.frame, from_workbooks.frame)
+    return run.write("route_differences", compared, different=F.count("differing_columns"))
 
 
 def _file_batch(run: Run, staged: DataFrame, order: list[str], quarantine: str) -> Sized:
@@ -112,15 +158,6 @@ def _file_batch(run: Run, staged: DataFrame, order: list[str], quarantine: str)
     return batch
 
 
-def _load_registry(run: Run, table: Table, by_header: bool) -> DataFrame:
-    file = registries.newest_edition(run.inputs.registry_files, table)
-    if by_header and _report_unreadable(run, file, table):
-        raise ValueError(f"the newest {table.name} file lacks headers; the table is unchanged")
-    screened = checkpoint(registries.screen_records(file, table, by_header))
-    run.write(f"rejected_{table.name}", rejected_rows(screened))
-    return run.write(table.name, registries.entries(screened, table).drop("file_id"))
-
-
 def _report_unreadable(run: Run, files: DataFrame, table: Table) -> int:
     name = f"unreadable_{table.name}_files"
     run.write(name, registries.unreadable_editions(files, table))

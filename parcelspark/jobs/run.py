@@ -10,10 +10,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from parcelspark.operators.linking import AreaRegistry
 from parcelspark.operators.merge import stamp_audit
-from parcelspark.schemas import BUILDINGS, KEYED_BUILDINGS, Table
+from parcelspark.schemas import AREAS, BUILDINGS, KEY, KEYED_BUILDINGS, Table
 from parcelspark.sources.inputs import Inputs
-from parcelspark.sources.warehouse import Version, Warehouse
+from parcelspark.sources.keyed_table import KeyedTable
+from parcelspark.sources.warehouse import Layout, Version, Warehouse
 
 log = logging.getLogger("parcelspark")
 
@@ -59,29 +61,57 @@ class Run:
 
     def stored(self, table: Table) -> DataFrame:
         """A table as the warehouse has it, or as the inputs have it until it is first written."""
-        versions = self.warehouse.versions(table.name)
-        return self.warehouse.scan(versions[-1:]) if versions else self.inputs.scan_table(table)
+        is_written = self.warehouse.current(table.name)
+        return self.warehouse.read(table.name) if is_written else self.inputs.scan_table(table)
+
+    def adopt(self, table: Table) -> DataFrame:
+        """Like ``stored``, but a table that only the inputs have is copied to the warehouse."""
+        if self.warehouse.current(table.name):
+            self.warehouse.publish(table.name)
+            return self.warehouse.read(table.name)
+        rows = self.inputs.scan_table(table)
+        return self.write_buildings(rows) if table is BUILDINGS else self.write(table.name, rows)
+
+    @property
+    def buildings(self) -> KeyedTable:
+        """The building table, for jobs that look up or change only a few of its rows."""
+
+        def initial() -> DataFrame:
+            return self.fill_area_keys(self.inputs.buildings)
+
+        return KeyedTable(self.warehouse, BUILDINGS.name, KEY, initial, BUILDINGS.partition_by)
+
+    def fill_area_keys(self, buildings: DataFrame) -> DataFrame:
+        """Give the buildings without an ``area_key`` the one that the stored areas call for."""
+        return AreaRegistry(self.stored(AREAS)).fill_area_key(buildings)
 
     def report(self, subject: str, **figures: object) -> None:
         """Log figures and keep them for the caller."""
         self.figures.setdefault(subject, {}).update(figures)
         log.info("%s: %s", subject, ", ".join(f"{name}={value}" for name, value in figures.items()))
 
-    def write(self, table: str, rows: DataFrame, **figures: Column) -> DataFrame:
+    def write(
+        self, table: str, rows: DataFrame, layout: Layout = Layout(), **figures: Column
+    ) -> DataFrame:
         """Replace a table and return it as written.
 
         Its row count and the aggregates in ``figures`` are taken in the same pass and reported.
         """
         counted, seen = _observed(rows, {"rows": F.count("*"), **figures})
-        written = self.warehouse.overwrite_table(table, counted, self.label)
+        written = self.warehouse.overwrite_table(table, counted, self.label, layout)
         self.report(table, **seen.get)
         return written
 
+    def write_buildings(self, rows: DataFrame, **figures: Column) -> DataFrame:
+        """Replace the building table, which has the same columns whichever job writes it."""
+        keyed = rows if "area_key" in rows.columns else self.fill_area_keys(rows)
+        layout = Layout(BUILDINGS.partition_by, KEY)
+        return self.write(BUILDINGS.name, keyed.select(*KEYED_BUILDINGS.columns), layout, **figures)
+
     def update_buildings(self, remembered: DataFrame, **figures: Column) -> DataFrame:
         """Stamp changed buildings and write them. ``figures`` may use ``merge.has_changed``."""
         counted, seen = _observed(remembered, figures) if figures else (remembered, None)
-        columns = [name for name in KEYED_BUILDINGS.columns if name in remembered.columns]
-        written = self.write(BUILDINGS.name, stamp_audit(counted, self.time).select(*columns))
+        written = self.write_buildings(stamp_audit(counted, self.time))
         if seen:
             self.report(BUILDINGS.name, **seen.get)
         return written
@@ -91,16 +121,22 @@ class Run:
         return self.warehouse.versions(table, self.label)
 
     def resume(self, table: str, step: Callable[[], DataFrame]) -> DataFrame:
-        """Run a step whose last write is ``table``, unless this run got that far before."""
+        """Run a step whose last write is ``table``, unless this run got that far before.
+
+        Returns the table as this run wrote it, while the catalog keeps showing the newest version.
+        """
         done = self.written(table)
         if not done:
             return step()
         log.info("%s: already written by %s", table, self.label)
-        return self.warehouse.publish(table, done[-1])
+        self.warehouse.publish(table)
+        return self.warehouse.scan(done[-1:])
 
-    def write_once(self, table: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    def write_once(
+        self, table: str, rows: Callable[[], DataFrame], layout: Layout = Layout()
+    ) -> DataFrame:
         """``resume`` for a step that is a single ``write``."""
-        return self.resume(table, lambda: self.write(table, rows()))
+        return self.resume(table, lambda: self.write(table, rows(), layout))
 
     def together(self, *steps: Callable[[], object]) -> list:
         """Run independent steps at the same time, so that small ones leave no executor idle."""

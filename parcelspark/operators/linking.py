@@ -59,6 +59,16 @@ class AreaRegistry:
         resolved = F.when(F.col("known"), key).otherwise(strip_last_suffix(key))
         return self.mark_known_key(stripped).withColumn("area_key", resolved).drop("known")
 
+    def fill_area_key(self, rows: DataFrame) -> DataFrame:
+        """Derive ``area_key`` for the rows that have none, such as those just delivered."""
+        if "area_key" not in rows.columns:
+            return self.resolve_area_key(rows)
+        unkeyed_text = F.when(F.col("_key").isNull(), F.col("_text"))
+        aside = rows.withColumnsRenamed({"area_key": "_key", "area_text": "_text"})
+        derived = self.resolve_area_key(aside.withColumn("area_text", unkeyed_text))
+        restored = {"area_key": F.coalesce("_key", "area_key"), "area_text": F.col("_text")}
+        return derived.withColumns(restored).select(*rows.columns)
+
     def with_area_key(self, rows: DataFrame) -> DataFrame:
         """Derive ``area_key`` unless the rows were stored with it."""
         return rows if "area_key" in rows.columns else self.resolve_area_key(rows)

@@ -31,9 +31,11 @@ class Grid:
 
     def place(self, points: DataFrame, into: str = CELL) -> DataFrame:
         """The located points, each with the cell it lies in."""
-        row = self._row(F.col("lat").cast("double"))
-        cell = self._cell(row, F.col("lon").cast("double"))
-        return points.where(is_located()).withColumn(into, cell)
+        return points.where(is_located()).withColumn(into, self.own_cell())
+
+    def own_cell(self) -> Column:
+        """The cell in which a row's position lies."""
+        return self._cell(self._row(F.col("lat").cast("double")), F.col("lon").cast("double"))
 
     def cover(self, points: DataFrame, radius_km: float) -> DataFrame:
         """One copy of each located point for every cell that may hold a point within the radius.

@@ -20,6 +20,7 @@ from parcelspark.operators.validation import (
 )
 from parcelspark.schemas import (
     BUILDING_HEADERS,
+    BUILDING_LINE_END,
     BUILDINGS,
     DATASET_HEADERS,
     GEOCODE_LABELS,
@@ -31,7 +32,7 @@ from parcelspark.schemas import (
 from parcelspark.sources.delimited import CsvFormat, scan_csv_positional
 from parcelspark.sources.workbooks import scan_workbooks
 
-BUILDING_CSV = CsvFormat("utf-8", "\r\n")
+BUILDING_CSV = CsvFormat("utf-8", BUILDING_LINE_END)
 BUILDING_SHEET = "BUDOVY"
 
 # What "delivered later" means on each route.
@@ -99,7 +100,8 @@ def upsert(buildings: DataFrame, batch: DataFrame | Sized) -> DataFrame:
     """Merge a batch into the buildings, ready for further steps and then ``stamp_audit``.
 
     Geocoding labels survive, but delivered values replace geocoded coordinates and addresses.
+    Delivered rows lose their ``area_key``.
     """
     values = [name for name in BUILDINGS.columns if name not in (*KEY, *STAMPS)]
-    stored = remember(buildings.select(*BUILDINGS.columns), values)
+    stored = remember(buildings, values)
     return upsert_preserving(stored, batch, KEY, [*GEOCODE_LABELS, *STAMPS, STORED])

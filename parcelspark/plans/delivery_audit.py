@@ -9,7 +9,7 @@ from parcelspark.functions.parsing import parse_gps
 from parcelspark.functions.text import blank_to_null
 from parcelspark.operators.columns import union_sources
 from parcelspark.operators.linking import AreaRegistry
-from parcelspark.operators.merge import candidates_for, changed_rows
+from parcelspark.operators.merge import candidates_for, changed_rows, differing_columns
 from parcelspark.operators.sizing import checkpoint, materialize
 from parcelspark.operators.validation import RAW, REASON, check_rows
 from parcelspark.schemas import (
@@ -119,6 +119,25 @@ def merge_change_counts(buildings: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def compare_routes(from_csv: DataFrame, from_workbooks: DataFrame) -> DataFrame:
+    """For each building of either batch, its files, a ``status`` and the columns that differ."""
+
+    def side(batch: DataFrame, name: str) -> DataFrame:
+        file = F.col("file_id").alias(f"{name}_file_id")
+        return batch.select(*KEY, file, F.struct(*SOURCE_VALUES).alias(name))
+
+    status = (
+        F.when(F.col("workbook").isNull(), "csv_only")
+        .when(F.col("csv").isNull(), "workbook_only")
+        .when(F.col("csv").eqNullSafe(F.col("workbook")), "equal")
+        .otherwise("different")
+    )
+    differing = F.when(status == "different", differing_columns("csv", "workbook", SOURCE_VALUES))
+    both = side(from_csv, "csv").join(side(from_workbooks, "workbook"), KEY, "full")
+    compared = both.withColumns({"status": status, "differing_columns": differing})
+    return compared.drop("csv", "workbook")
+
+
 def reload_losses(buildings: DataFrame, batch: DataFrame) -> DataFrame:
     """The coordinates and address parts of geocoded buildings that merging a batch would lose."""
     at_risk = [*POSITION, *ADDRESS]

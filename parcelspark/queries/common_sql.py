@@ -129,6 +129,7 @@ def linked(
     areas: str = "areas",
     offices: str = "offices",
     on: str = STRICT_MATCH,
+    exact: bool = False,
 ) -> str:
     """The source with its matching areas, their offices and the quality flags."""
     return f"""(
@@ -141,7 +142,7 @@ def linked(
             (b.lat IS NULL)::INT AS flag_no_gps,
             (b.street IS NULL)::INT AS flag_no_street,
             (a.area_code IS NULL)::INT AS flag_no_area
-        FROM {keyed(source, areas)} b
+        FROM {keyed(source, areas, exact)} b
         LEFT JOIN {areas} a ON {on}
         LEFT JOIN {offices} o ON o.office_code = a.office_code
     )"""

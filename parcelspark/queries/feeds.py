@@ -52,7 +52,7 @@ def frequent_area_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The building table after the feeds have been merged into it."""
-    return loads.upsert_feeds(trial_run(spark, data_dir))
+    return loads.upsert_feeds(trial_run(spark, data_dir)).drop("area_key")
 
 
 def merge_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,14 +24,14 @@ from parcelspark.schemas import (
 BUILDING_VALUES = [name for name in BUILDINGS.columns if name not in STAMPS]
 
 
-def upserted(batch: str) -> str:
+def upserted(batch: str, stored: str = "buildings") -> str:
     """The buildings merged with a batch, before stamping."""
     return f"""(
         SELECT {", ".join(BUILDINGS.columns)} FROM (
-            SELECT * FROM buildings ANTI JOIN {batch} USING (id, dataset)
+            SELECT * FROM {stored} ANTI JOIN {batch} USING (id, dataset)
             UNION ALL BY NAME
             SELECT d.*, {", ".join(GEOCODE_LABELS)}
-            FROM {batch} d LEFT JOIN buildings USING (id, dataset)
+            FROM {batch} d LEFT JOIN {stored} USING (id, dataset)
         )
     )"""
 

@@ -6,7 +6,7 @@ from parcelspark.jobs import backfills
 from parcelspark.plans import address_search, derived_columns, gazetteer, geocoding
 from parcelspark.plans.geocoding import BY_ADDRESS, BY_POSITION, GEOCODED_COLUMNS
 from parcelspark.queries.trial import trial_run
-from parcelspark.schemas import KEY
+from parcelspark.schemas import ADDRESS_SEARCHES, KEY
 from parcelspark.sources.inputs import Inputs
 
 
@@ -96,3 +96,9 @@ def rank_address_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     texts = address_search.wanted_addresses(inputs.buildings, inputs.geocode_responses)
     return address_search.rank_candidates(texts, inputs.places)
+
+
+def answer_address_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best gazetteer places for every address that people have typed."""
+    inputs = Inputs(spark, data_dir)
+    return address_search.answer_searches(inputs.scan_table(ADDRESS_SEARCHES), inputs.places)

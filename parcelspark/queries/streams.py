@@ -8,7 +8,8 @@ from parcelspark.streaming import enrichment, ingest, monitoring
 
 def stream_upsert_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The building table, kept current by merging feed rows as they arrive."""
-    return ingest.upsert_buildings(trial_run(spark, data_dir)).catch_up().drop("row_id")
+    buildings = ingest.upsert_buildings(trial_run(spark, data_dir)).catch_up()
+    return buildings.drop("updated_at", "area_key")
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,18 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.jobs import end_to_end, loads, maintenance, publishing
+from parcelspark.jobs import backfills, end_to_end, loads, maintenance, publishing
 from parcelspark.operators.columns import union_sources
+from parcelspark.operators.merge import stamp
+from parcelspark.operators.sizing import checkpoint
 from parcelspark.operators.validation import REASON
-from parcelspark.plans import delivery_audit, offices, registries
+from parcelspark.plans import delivery_audit, offices, quality, registries
+from parcelspark.plans.report import REPORT_VIEW
 from parcelspark.queries.trial import TRIAL_DATABASE, trial_run
-from parcelspark.schemas import ADDRESS, AREAS, KEY, OFFICES, POSITION, SOURCE_COLUMNS
+from parcelspark.schemas import ADDRESS, AREAS, BUILDINGS, KEY, OFFICES, POSITION, SOURCE_COLUMNS
 from parcelspark.sources.database import Database
 from parcelspark.sources.inputs import Inputs
+from parcelspark.streaming import ingest
 
 
 def load_offices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +73,7 @@ def workbook_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_buildings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The building table after the CSV exports have replaced its rows by key."""
-    return loads.load_buildings_csv(trial_run(spark, data_dir))
+    return loads.load_buildings_csv(trial_run(spark, data_dir)).drop("area_key")
 
 
 def transform_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +99,59 @@ def workbook_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report after the feeds are merged, gaps geocoded and amenities counted afresh."""
-    return end_to_end.feed_to_report(trial_run(spark, data_dir))
+    return end_to_end.feed_to_report(trial_run(spark, data_dir, TRIAL_DATABASE))
+
+
+def live_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers of the report view find after each of five jobs, none of which publishes it."""
+    run = trial_run(spark, data_dir, TRIAL_DATABASE)
+    jobs = (
+        end_to_end.publish_report,
+        loads.upsert_feeds,
+        end_to_end.load_workbooks,
+        backfills.backfill_positions,
+        backfills.backfill_addresses,
+        maintenance.recount_houses,
+    )
+    more = (
+        F.count("geocode_match").alias("n_geocoded"),
+        F.count_if(F.col("updated_at") == stamp(run.time)).alias("n_updated"),
+        F.coalesce(F.sum("amenity_count"), F.lit(0)).alias("amenity_total"),
+    )
+    stages = []
+    for stage, job in enumerate(jobs):
+        job(run)
+        figures = quality.flag_totals(spark.table(run.warehouse.qualified(REPORT_VIEW)), *more)
+        stages.append(checkpoint(figures.select(F.lit(stage).alias("stage"), "*")))
+    return union_sources(*stages)
+
+
+def maintain_area_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each building's stored area key after loads and a stream, before and after new areas."""
+    run = trial_run(spark, data_dir, TRIAL_DATABASE)
+    table = run.warehouse.qualified(BUILDINGS.name)
+    maintenance.transform_buildings(run)
+    loads.load_buildings_csv(run)
+    ingest.upsert_buildings(run).catch_up()
+    before = spark.table(table).selectExpr(*KEY, "area_key AS key_before")
+    loads.load_areas(run)
+    return spark.table(table).join(before, KEY).select(*KEY, "area_text", "key_before", "area_key")
+
+
+def reconcile_import_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the CSV exports and the workbooks deliver each building, and in the same form."""
+    return loads.reconcile_routes(trial_run(spark, data_dir))
+
+
+def database_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with its flags, read back from an embedded database that also got the tables."""
+    run = trial_run(spark, data_dir)
+    return publishing.publish_report_to_database(run, _embedded_database(spark, data_dir))
 
 
 def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Building columns read back from an embedded database that got all three tables."""
-    database = Database.embedded(spark, f"trial_{zlib.crc32(os.fsencode(data_dir))}")
+    database = _embedded_database(spark, data_dir)
     buildings = publishing.publish_to_database(trial_run(spark, data_dir), database)
     details = ["protection", "completed_on", "updated_at"]
     return buildings.select(*KEY, "subject_id", *ADDRESS, *POSITION, *details)
@@ -111,3 +162,7 @@ def export_buildings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = publishing.export_buildings(trial_run(spark, data_dir))
     key = F.split("line", ";", 3)
     return lines.select(key[0].cast("long").alias("id"), key[1].alias("dataset"), "line")
+
+
+def _embedded_database(spark: SparkSession, data_dir: str) -> Database:
+    return Database.embedded(spark, f"trial_{zlib.crc32(os.fsencode(data_dir))}")

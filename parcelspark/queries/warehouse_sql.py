@@ -25,6 +25,7 @@ from parcelspark.schemas import (
     OFFICES,
     REGISTRY_HEADERS,
     SOURCE_COLUMNS,
+    SOURCE_VALUES,
     Table,
 )
 
@@ -134,6 +135,17 @@ def _files_to_report(stored: str) -> str:
     """
 
 
+def _report_figures(stage: int, *tables: str, exact: bool = False) -> str:
+    return f"""
+        SELECT {stage} AS stage, dataset, count(*) AS total, sum(flag_no_gps)::BIGINT AS no_gps,
+            sum(flag_no_street)::BIGINT AS no_street, sum(flag_no_area)::BIGINT AS no_area,
+            count(geocode_match) AS n_geocoded,
+            count(*) FILTER (updated_at = {RUN_TIME}) AS n_updated,
+            coalesce(sum(amenity_count), 0)::BIGINT AS amenity_total
+        FROM {linked(*tables, exact=exact)} GROUP BY dataset
+    """
+
+
 LOAD_OFFICES = f"SELECT * EXCLUDE (file_id) FROM {_registry_entries(OFFICES, by_header=False)}"
 
 LOAD_AREAS = f"SELECT * EXCLUDE (file_id) FROM {_registry_entries(AREAS, by_header=False)}"
@@ -177,6 +189,13 @@ WITH batch AS {FEED_BATCH}, geocoded AS {reverse_filled(forward_filled(upserted(
 SELECT {_REPORT} FROM {linked(stamped(recounted("geocoded"), BUILDING_VALUES))}
 """
 
+MAINTAIN_AREA_KEYS = f"""
+WITH new_areas AS ({LOAD_AREAS}), batch AS {FEED_BATCH}, loaded AS {_reloaded("buildings")},
+    merged AS {upserted("batch", "loaded")}
+SELECT id, dataset, b.area_text, b.area_key AS key_before, a.area_key
+FROM {keyed("merged")} b JOIN {keyed("merged", "new_areas")} a USING (id, dataset)
+"""
+
 # SQL cannot open workbooks, so these start from their rows in a table ``workbook_rows``.
 _WORKBOOK_BATCH = with_gps(last_valid("workbook_rows", "file_id, sheet_row"))
 
@@ -189,3 +208,26 @@ batch AS {recounted("delivered")}
 SELECT * EXCLUDE (known)
 FROM {keyed(stamped(upserted("batch"), BUILDING_VALUES), "new_areas", exact=True)}
 """
+
+ROUTES_COMPARED_WITH_WORKBOOK_ROWS = f"""
+WITH c AS {last_valid(f"({READ_BUILDING_CSV})", "file_id, record_no")}, w AS {_WORKBOOK_BATCH}
+SELECT id, dataset, c.file_id AS csv_file_id, w.file_id AS workbook_file_id,
+    CASE WHEN w.file_id IS NULL THEN 'csv_only' WHEN c.file_id IS NULL THEN 'workbook_only'
+        WHEN {differ("c", "w", SOURCE_VALUES)} THEN 'different' ELSE 'equal' END AS status,
+    if(status = 'different', {differing_names("c", "w", SOURCE_VALUES)}, NULL) AS differing_columns
+FROM c FULL JOIN w USING (id, dataset)
+"""
+
+_LATER_FIGURES = [_report_figures(n, f"after_{n}", "new_areas", exact=True) for n in range(2, 6)]
+REPORT_FIGURES_WITH_WORKBOOK_ROWS = f"""
+WITH new_areas AS ({LOAD_AREAS}), fed AS {FEED_BATCH},
+delivered AS (SELECT *, NULL AS amenity_count FROM {_WORKBOOK_BATCH}),
+batch AS {recounted("delivered")},
+after_1 AS {stamped(upserted("fed"), BUILDING_VALUES)},
+after_2 AS {stamped(upserted("batch", "after_1"), BUILDING_VALUES, "after_1")},
+after_3 AS {stamped(forward_filled("after_2"), BUILDING_VALUES, "after_2")},
+after_4 AS {stamped(reverse_filled("after_3"), BUILDING_VALUES, "after_3")},
+after_5 AS {stamped(recounted("after_4"), BUILDING_VALUES, "after_4")}
+{_report_figures(0, "buildings")} UNION ALL {_report_figures(1, "after_1")}
+UNION ALL {" UNION ALL ".join(_LATER_FIGURES)}
+"""

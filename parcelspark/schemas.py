@@ -1,6 +1,6 @@
 """The tables of the building register and the layouts of the files that feed them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 AMENITY = "amenity"
 HOUSE = "apartment"
@@ -31,6 +31,7 @@ class Table:
     name: str
     key: list[str]
     fields: list[Field]
+    partition_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -119,16 +120,19 @@ BUILDINGS = Table(
         Field("created_at", "timestamp_ntz", required=True),
         Field("updated_at", "timestamp_ntz", required=True),
     ],
+    partition_by=("dataset",),
 )
 
-# The building table once it has been linked to the area registry.
-KEYED_BUILDINGS = Table(BUILDINGS.name, KEY, [*BUILDINGS.fields, Field("area_key", width=100)])
+# The building table of a warehouse, which always has the key that relates it to the areas.
+KEYED_BUILDINGS = replace(BUILDINGS, fields=[*BUILDINGS.fields, Field("area_key", width=100)])
 
 ADDRESS = ["street", "town", "postcode"]
 POSITION = ["lat", "lon"]
 GEOCODE_LABELS = ["geocode_match", "geocode_address", "geocode_method"]
 STAMPS = ["created_at", "updated_at"]
 
+BUILDING_LINE_END = "\r\n"
+
 # The headers of the building exports, in file order, and the column that each one fills.
 BUILDING_HEADERS = {
     "ID": "id",
@@ -255,5 +259,9 @@ GEOCODE_RESPONSES = Table(
     ],
 )
 
+ADDRESS_SEARCHES = Table(
+    "address_searches", ["search_id"], [Field("search_id", "bigint"), Field("search_text")]
+)
+
 # The type that geocoders and the gazetteer give to a postal address.
 ADDRESS_TYPE = "regional.address"

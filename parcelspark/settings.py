@@ -28,8 +28,8 @@ HOT_KEY_ROWS = Threshold("spark.parcelspark.hotKeyRows", 10_000)
 # A join key that produces more pairs than this is split over several tasks.
 HOT_KEY_PAIRS = Threshold("spark.parcelspark.hotKeyPairs", 1_000_000)
 
-# The records of a CSV file that is larger than this are shared out among the tasks.
-LARGE_FILE_BYTES = Threshold("spark.parcelspark.largeFileBytes", 4 * 1024 * 1024)
+# A table that a stream looks rows up in is cut into buckets of about this size.
+BUCKET_BYTES = Threshold("spark.parcelspark.bucketBytes", 128 * 1024 * 1024)
 
 # Crowded map cells are cut into boxes of about this many points.
 BOX_POINTS = Threshold("spark.parcelspark.boxPoints", 64)

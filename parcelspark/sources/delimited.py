@@ -6,19 +6,23 @@ separators, line breaks and doubled quotes. A backslash is an ordinary character
 
 The scans keep the other columns of the file table and add ``record_no``. A record with the wrong
 number of fields has null values, a ``reason`` and its ``record_text``.
+
+The positional scan also takes the result of ``scan_records`` in place of a table of files.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions.text import trim_white_space
 from parcelspark.operators.columns import compute_once
-from parcelspark.operators.sizing import has_few_splits
+from parcelspark.operators.joins import lookup_join
+from parcelspark.operators.sizing import has_few_splits, save
 from parcelspark.operators.validation import REASON
-from parcelspark.settings import LARGE_FILE_BYTES, parallelism
+from parcelspark.settings import parallelism
+from parcelspark.sources.filesystem import escape_glob
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -83,6 +87,28 @@ def split_records(files: DataFrame, csv: CsvFormat) -> DataFrame:
     return numbered.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("long"))
 
 
+def scan_records(spark: SparkSession, folder: str, line_end: str) -> DataFrame:
+    """``split_records`` for loose UTF-8 files of any size, with the ``path`` of each.
+
+    Several tasks read the blocks of one file, and a block's records are numbered on from those of
+    the blocks before. Every ``line_end`` ends a record here, so with CRLF a quoted field may hold
+    line feeds but no CRLF.
+    """
+    text = spark.read.text(escape_glob(folder), lineSep=line_end, recursiveFileLookup=True)
+    lines = text.where("value <> ''").selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        "value AS record_text",
+    )
+    lines = save(lines)
+    blocks = lines.groupBy("path", "block").agg(F.count("*").alias("n"), F.max("line").alias("last"))
+    records_so_far = F.sum("n").over(Window.partitionBy("path").orderBy("block"))
+    shifts = blocks.select("path", "block", (records_so_far - 1 - F.col("last")).alias("shift"))
+    numbered = lookup_join(lines, shifts, ["path", "block"], "inner")
+    return numbered.selectExpr("path", "line + shift AS record_no", "record_text").where("record_no > 0")
+
+
 def scan_csv_positional(
     files: DataFrame, csv: CsvFormat, kind: str, layouts: Mapping[str, Sequence[str | None]]
 ) -> DataFrame:
@@ -128,13 +154,12 @@ def files_lacking_headers(
 
 
 def _balanced_records(files: DataFrame, csv: CsvFormat) -> DataFrame:
-    """The records, placed so that no task is left to clean a large file alone."""
+    """The records, shared out so that no task is left to clean a large file alone."""
+    if "content" not in files.columns:
+        return files
     spark = files.sparkSession
-    if has_few_splits(files):
-        return split_records(files, csv).repartition(spark.sparkContext.defaultParallelism)
-    is_large = F.length("content") > LARGE_FILE_BYTES.get(spark)
-    of_small, of_large = (split_records(files.where(size), csv) for size in (~is_large, is_large))
-    return of_small.union(of_large.repartition(parallelism(spark)))
+    tasks = spark.sparkContext.defaultParallelism if has_few_splits(files) else parallelism(spark)
+    return split_records(files, csv).repartition(tasks, "record_no", "record_text")
 
 
 def _bind(
@@ -146,7 +171,7 @@ def _bind(
     well_formed = "size(_fields) = _width"
     values = F.expr("transform(_positions, position -> nullif(get(_fields, int(position)), ''))")
     return split.withColumn("_values", F.when(F.expr(well_formed), values)).selectExpr(
-        *[name for name in files.columns if name != "content"],
+        *files.drop("content", "record_no", "record_text").columns,
         "record_no",
         *[f"get(_values, {i}) AS {name}" for i, name in enumerate(columns)],
         f"if({well_formed}, null, record_text) AS record_text",

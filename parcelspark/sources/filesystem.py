@@ -1,6 +1,7 @@
 """Paths and folders on whichever file system a path names: local, HDFS or an object store."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,6 +28,33 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder and its subfolders."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file or folder a path that is not yet in use."""
+    file_system, target = _locate(spark, new)
+    if file_system.exists(target) or not file_system.rename(_locate(spark, old)[1], target):
+        raise OSError(f"cannot rename {old} to {new}")
+
+
+def write_text(spark: SparkSession, name: str, text: str) -> None:
+    """Create a small file and its folders. An existing file is an error."""
+    file_system, path = _locate(spark, name)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, name: str) -> str:
+    """The content of a small file."""
+    file_system, path = _locate(spark, name)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def escape_glob(path: str) -> str:
     """Protect the characters of a path that would otherwise act as wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -10,6 +10,7 @@ from parcelspark import schemas
 from parcelspark.operators.columns import tag_source, union_sources
 from parcelspark.operators.joins import lookup_join
 from parcelspark.schemas import Table
+from parcelspark.sources.delimited import scan_records
 from parcelspark.sources.filesystem import escape_glob, find
 
 _FILES_PER_MILLISECOND = 1_000_000
@@ -65,7 +66,8 @@ class Inputs:
 
     @property
     def csv_files(self) -> DataFrame:
-        return self._files(schemas.CSV_FILES)
+        """Loose exports may be of any size, so they come split into records already."""
+        return self._files(schemas.CSV_FILES, schemas.BUILDING_LINE_END)
 
     @property
     def workbook_files(self) -> DataFrame:
@@ -80,9 +82,9 @@ class Inputs:
         """Like ``feeds``, as a stream of the given datasets or of both."""
         return _united_feeds(self.stream_table, datasets or schemas.DATASETS)
 
-    def _files(self, table: Table) -> DataFrame:
+    def _files(self, table: Table, line_end: str | None = None) -> DataFrame:
         loose = find(self.spark, str(self.folder), table.name)
-        return scan_files(self.spark, loose[0], table) if loose else self.scan_table(table)
+        return scan_files(self.spark, *loose, table, line_end) if loose else self.scan_table(table)
 
     def _prefix(self, table: Table) -> str:
         return f"{escape_glob(str(self.folder))}/{table.name}"
@@ -94,19 +96,25 @@ def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     return typed.select("row.*").limit(0)
 
 
-def scan_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def scan_files(
+    spark: SparkSession, folder: str, table: Table, line_end: str | None = None
+) -> DataFrame:
     """Loose files in the shape of one of the file tables, numbered in order of delivery.
 
-    The files lie in one subfolder per dataset or registry, such as ``amenity/`` or ``areas/``.
+    The files lie in one subfolder per dataset or registry, such as ``amenity/`` or ``areas/``. With
+    a ``line_end``, there is a row for each record in place of the content; see ``scan_records``.
     """
     files = spark.read.format("binaryFile").load(escape_glob(folder), recursiveFileLookup=True)
+    files = files.withColumn("path", F.col("_metadata.file_path"))
     within_millisecond = F.row_number().over(Window.partitionBy("modificationTime").orderBy("path"))
     file_id = F.unix_millis("modificationTime") * _FILES_PER_MILLISECOND + within_millisecond
+    parts = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
+    about = table.columns[:-1]
+    listing = files.select("path", file_id, F.element_at(parts, -2), F.element_at(parts, -1))
     # Only the listing is numbered, so that the contents are not shuffled.
-    numbered = lookup_join(files, files.select("path", file_id.alias("file_id")), ["path"])
-    parts = F.split("path", "/")
-    kind, name = F.element_at(parts, -2), F.element_at(parts, -1)
-    return numbered.select("file_id", kind, name, "content").toDF(*table.columns)
+    contents = scan_records(spark, folder, line_end) if line_end else files.select("path", "content")
+    numbered = lookup_join(contents, listing.toDF("path", *about), ["path"], "inner")
+    return numbered.select(*about, *contents.drop("path").columns)
 
 
 def _united_feeds(read: Callable[[Table], DataFrame], datasets: tuple[str, ...]) -> DataFrame:

@@ -1,17 +1,31 @@
 """Output tables that are replaced all at once or not at all."""
 
+import json
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelspark.functions.text import sql_literal
 from parcelspark.operators.columns import quote_name
+from parcelspark.operators.merge import replace_by_key
+from parcelspark.operators.sizing import measure
 from parcelspark.schemas import Table
-from parcelspark.sources.filesystem import MARK_SUCCESS, absolute, escape_glob, find, make_folder
+from parcelspark.sources import filesystem
+from parcelspark.sources.filesystem import MARK_SUCCESS, escape_glob, find
+
+# The partition column of a table that is cut into buckets. Readers do not see it.
+BUCKET = "key_bucket"
+# The label of a version begins like this if it holds only the changes to the last full one.
+CHANGES = "changes-"
 
 _VERSION_FOLDER = re.compile(r".*/v(?P<number>[0-9]+)-(?P<label>[^/]*)")
+_DESCRIPTION_FILE = "_table.json"
+_REMEMBERED_VERSIONS = 64
 
 
 @dataclass(frozen=True, order=True)
@@ -23,6 +37,15 @@ class Version:
     path: str
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A version's partition columns, the keys by which changes replace rows, and its buckets."""
+
+    partition_by: Sequence[str] = ()
+    keys: Sequence[str] = ()
+    buckets: int = 1
+
+
 class Warehouse:
     """A folder of tables, each a series of Parquet folders ``<table>/v<number>-<label>``.
 
@@ -36,13 +59,15 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
         self.spark = spark
-        self.folder = absolute(spark, str(folder))
+        self.folder = filesystem.absolute(spark, str(folder))
         self.database = database
-        self._schemas: dict[str, StructType] = {}
+        # A version never changes, so its files need not be listed again for every batch.
+        self._open = lru_cache(_REMEMBERED_VERSIONS)(self._open)
+        self.size = lru_cache(_REMEMBERED_VERSIONS)(self.size)
         if database:
             spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} "
-                f"LOCATION {_literal(f'{self.folder}/_catalog')}"
+                f"LOCATION {sql_literal(f'{self.folder}/_catalog')}"
             )
 
     def versions(self, name: str, label: str | None = None) -> list[Version]:
@@ -51,87 +76,169 @@ class Warehouse:
         found = [_version(mark.removesuffix("/_SUCCESS")) for mark in marks]
         return sorted(version for version in found if label in (None, version.label))
 
-    def scan(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of the given versions together."""
-        reader = self.spark.read
-        if schema := self._schemas.get(versions[-1].path):
-            reader = reader.schema(schema)
-        return reader.parquet(*[escape_glob(version.path) for version in versions])
+    def current(self, name: str) -> list[Version]:
+        """The newest full version, followed by the newest changes to it if there are any."""
+        changes = []
+        for version in reversed(self._folders(name)):
+            is_full = not version.label.startswith(CHANGES)
+            if (is_full or not changes) and find(self.spark, version.path, "_SUCCESS"):
+                if is_full:
+                    return [version, *changes]
+                changes.append(version)
+        return []
+
+    def layout(self, version: Version) -> Layout:
+        return self._open(version)[1]
 
-    def read(self, name: str) -> DataFrame:
-        """The newest complete version of a table. Later writes do not affect the result."""
-        return self.scan(self._existing(name)[-1:])
+    def size(self, version: Version) -> int:
+        """The bytes of a version's files."""
+        return filesystem.folder_bytes(self.spark, version.path)
+
+    def scan(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of one version, or of several without partitions together."""
+        newest = self._open(versions[-1])[0]
+        if len(versions) == 1:
+            return newest
+        paths = [escape_glob(version.path) for version in versions]
+        return self.spark.read.schema(newest.schema).parquet(*paths)
+
+    def read(self, name: str, buckets: Sequence[int] | None = None) -> DataFrame:
+        """A table as it stands, or some of its buckets. Later writes do not affect the result."""
+        versions = self._existing(name, self.current(name))
+        wanted = F.lit(True) if buckets is None else F.col(BUCKET).isin(buckets)
+        rows, *changes = (self.scan([version]).where(wanted).drop(BUCKET) for version in versions)
+        if not changes:
+            return rows
+        return replace_by_key(rows, measure(*changes), self.layout(versions[-1]).keys)
 
     def read_all(self, name: str) -> DataFrame:
         """A table whose versions add to each other, such as the batches of a stream."""
-        return self.scan(self._existing(name))
+        return self.scan(self._existing(name, self.versions(name)))
 
     def next_version(self, name: str, label: str) -> Version:
         """Where the next version is to be written. Folders of failed writes keep their numbers."""
-        taken = [_version(path).number for path in find(self.spark, f"{self.folder}/{name}", "v*")]
-        number = max(taken, default=0) + 1
+        number = max((version.number for version in self._folders(name)), default=0) + 1
         return Version(number, label, f"{self.folder}/{name}/v{number:06d}-{label}")
 
-    def save(self, name: str, rows: DataFrame, label: str) -> Version:
+    def save(self, name: str, rows: DataFrame, label: str, layout: Layout = Layout()) -> Version:
         """Add a version without announcing it in the catalog."""
         version = self.next_version(name, label)
-        rows.write.options(**MARK_SUCCESS).parquet(version.path)
-        self._schemas[version.path] = rows.schema
+        description = json.dumps({"schema": rows.schema.jsonValue(), **asdict(layout)})
+        filesystem.write_text(self.spark, f"{version.path}/{_DESCRIPTION_FILE}", description)
+        writer = rows.write.options(**MARK_SUCCESS).partitionBy(*layout.partition_by)
+        writer.mode("append").parquet(version.path)
         return version
 
-    def save_once(self, name: str, label: str, build: Callable[[], DataFrame]) -> Version:
+    def save_once(
+        self, name: str, label: str, build: Callable[[], DataFrame], layout: Layout = Layout()
+    ) -> Version:
         """Like ``save``, unless a complete version with this label exists already."""
         done = self.versions(name, label)
-        return done[-1] if done else self.save(name, build(), label)
+        return done[-1] if done else self.save(name, build(), label, layout)
 
-    def overwrite_table(self, name: str, rows: DataFrame, label: str = "full") -> DataFrame:
+    def overwrite_table(
+        self, name: str, rows: DataFrame, label: str = "full", layout: Layout = Layout()
+    ) -> DataFrame:
         """Replace a table in full, and return it as written."""
-        return self.publish(name, self.save(name, rows, label))
+        version = self.save(name, rows, label, layout)
+        self.publish(name)
+        return self.scan([version])
+
+    def publish(self, name: str) -> None:
+        """Let the catalog, if there is a database, show a table as it stands, in one step.
 
-    def publish(self, name: str, version: Version) -> DataFrame:
-        """Point the catalog table, if there is a database, to a version, and return its rows."""
-        rows = self.scan([version])
+        Only a view can do that for partitions, or for changes that are laid over a full version.
+        """
         if not self.database:
-            return rows
-        table = self._qualified(name)
-        if self.spark.catalog.tableExists(table) and self.spark.table(table).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_location(version.path)}")
+            return
+        base, *changes = self._existing(name, self.current(name))
+        layout = self.layout([base, *changes][-1])
+        if layout.keys or layout.partition_by:
+            statement = self._select(base)
+            for changed in map(self._select, changes):
+                keys = ", ".join(map(quote_name, layout.keys))
+                statement = f"{statement} ANTI JOIN ({changed}) USING ({keys}) UNION ALL {changed}"
+            self._define_view(name, statement)
+            return
+        table, rows = self.qualified(name), self.scan([base])
+        if self._kind(name) == "EXTERNAL" and self.spark.table(table).dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_location(base.path)}")
         else:
-            self._recreate(name, rows.schema.toDDL(), version.path)
-        return rows
+            self._recreate(name, rows.schema.toDDL(), base.path)
+
+    def publish_view(self, view: str, statement: Callable[..., str], *tables: str) -> None:
+        """Offer SQL readers ``statement(*tables)`` under a stable name, following the tables.
 
-    def publish_view(self, view: str, name: str) -> None:
-        """Let SQL readers find a table under a stable name; temporary without a database."""
+        Without a database the view is temporary and shows the tables as they are now.
+        """
         if self.database:
-            source = self._qualified(name)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(view)} AS TABLE {source}")
+            self._define_view(view, statement(*map(self.qualified, tables)))
         else:
-            self.read(name).createOrReplaceTempView(view)
+            text = statement(*[f"{{{name}}}" for name in tables])
+            rows = self.spark.sql(text, **{name: self.read(name) for name in tables})
+            rows.createOrReplaceTempView(view)
 
     def create_tables(self, tables: Sequence[Table]) -> None:
         """Drop the catalog tables, if there is a database, and create them typed and empty."""
         for table in tables if self.database else ():
-            empty = f"{self.folder}/{table.name}/empty"
-            make_folder(self.spark, empty)
-            self._recreate(table.name, table.ddl, empty)
+            if table.partition_by:
+                self._define_view(table.name, f"SELECT * FROM {_no_rows(table.ddl)}")
+            else:
+                empty = f"{self.folder}/{table.name}/empty"
+                filesystem.make_folder(self.spark, empty)
+                self._recreate(table.name, table.ddl, empty)
+
+    def qualified(self, name: str) -> str:
+        """The name under which SQL readers find a table or view of the database."""
+        return f"{quote_name(self.database)}.{quote_name(name)}"
 
-    def _existing(self, name: str) -> list[Version]:
-        if versions := self.versions(name):
-            return versions
-        raise LookupError(f"no table {name} has been written to {self.folder}")
+    def _folders(self, name: str) -> list[Version]:
+        return sorted(map(_version, find(self.spark, f"{self.folder}/{name}", "v*")))
+
+    def _existing(self, name: str, versions: list[Version]) -> list[Version]:
+        if not versions:
+            raise LookupError(f"no table {name} has been written to {self.folder}")
+        return versions
+
+    def _open(self, version: Version) -> tuple[DataFrame, Layout]:
+        """The description gives partition columns their place and type, also without any rows."""
+        path = escape_glob(version.path)
+        described = find(self.spark, version.path, _DESCRIPTION_FILE)
+        if not described:
+            return self.spark.read.parquet(path), Layout()
+        description = json.loads(filesystem.read_text(self.spark, *described))
+        schema = StructType.fromJson(description.pop("schema"))
+        rows = self.spark.read.schema(schema).parquet(path)
+        return rows.selectExpr(*map(quote_name, schema.names)), Layout(**description)
+
+    def _select(self, version: Version) -> str:
+        schema = self.scan([version]).drop(BUCKET).schema
+        source = f"parquet.{quote_name(escape_glob(version.path))}"
+        if not find(self.spark, version.path, "[^_.]*"):
+            source = _no_rows(schema.toDDL())
+        return f"SELECT {', '.join(map(quote_name, schema.names))} FROM {source}"
+
+    def _kind(self, name: str) -> str | None:
+        """``EXTERNAL`` or ``VIEW``, the two kinds that own no files, or None for an unused name."""
+        table, catalog = self.qualified(name), self.spark.catalog
+        kind = catalog.getTable(table).tableType if catalog.tableExists(table) else None
+        if kind not in (None, "EXTERNAL", "VIEW"):
+            raise ValueError(f"{table} was not made by this warehouse and is left alone")
+        return kind
+
+    def _define_view(self, name: str, statement: str) -> None:
+        """``CREATE OR REPLACE`` would drop the view first, and a reader could miss it."""
+        view, kind = self.qualified(name), self._kind(name)
+        if kind == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {view}")
+        self.spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {view} AS {statement}")
 
     def _recreate(self, name: str, ddl: str, path: str) -> None:
-        table = self._qualified(name)
-        catalog = self.spark.catalog
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} was not made by this warehouse and is left alone")
-            self.spark.sql(f"DROP TABLE {table}")
+        table = self.qualified(name)
+        if kind := self._kind(name):
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
         self.spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION {_location(path)}")
 
-    def _qualified(self, name: str) -> str:
-        return f"{quote_name(self.database)}.{quote_name(name)}"
-
 
 def _version(path: str) -> Version:
     parts = _VERSION_FOLDER.fullmatch(path)
@@ -140,8 +247,8 @@ def _version(path: str) -> Version:
 
 def _location(path: str) -> str:
     """Spark reads the location of a table as a glob pattern."""
-    return _literal(escape_glob(path))
+    return sql_literal(escape_glob(path))
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _no_rows(ddl: str) -> str:
+    return f"inline(cast(array() AS array<struct<{ddl}>>))"

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from parcelspark.jobs.run import Run
 from parcelspark.operators.columns import union_sources
 from parcelspark.operators.joins import lookup_join
 from parcelspark.operators.linking import AreaRegistry
-from parcelspark.operators.merge import newer_than_stored
+from parcelspark.operators.merge import newer_than_stored, replace_by_key
 from parcelspark.operators.sequences import with_next_event
-from parcelspark.operators.sizing import checkpoint
+from parcelspark.operators.sizing import checkpoint, materialize, measure
+from parcelspark.operators.spatial.grid import CELL, Grid
 from parcelspark.operators.spatial.radius import possibly_near, with_sums_within
 from parcelspark.plans import deliveries, geocoding
 from parcelspark.plans.amenities import (
@@ -34,9 +36,13 @@ from parcelspark.schemas import (
     POSITION,
 )
 from parcelspark.sources.inputs import empty_table
-from parcelspark.streaming.sinks import BatchTable, KeyedTable
+from parcelspark.sources.keyed_table import KeyedTable
+from parcelspark.streaming.sinks import BatchTable
 from parcelspark.streaming.stream import Stream
 
+# Tables of points are stored by the cells of this grid.
+_REGIONS = Grid(cell_km=50.0)
+
 _FEED_ROW = ["dataset", "row_id"]
 _EVENT = ["query_text", "at"]
 _ANSWER = ["response_id", *POSITION]
@@ -60,11 +66,24 @@ def route_to_offices(run: Run) -> Stream:
 
 
 def count_for_new_houses(run: Run) -> Stream:
-    """Append each arriving house with the number of stored amenities that serve it."""
+    """Append each arriving house with the number of stored amenities that serve it.
+
+    The amenities of each full version of the buildings are stored once by region, so that a batch
+    reads only the regions of its houses, and the changes that streams have made since.
+    """
+    warehouse, name, point = run.warehouse, "amenities_by_region", [*KEY, *POSITION]
 
     def counted(houses: DataFrame) -> DataFrame:
-        houses, amenities = checkpoint(houses), located_points(run.stored(BUILDINGS), AMENITY)
-        nearby = possibly_near(amenities.select("id", *POSITION), houses, SERVICE_RADIUS_KM)
+        houses, versions = checkpoint(houses), warehouse.current(BUILDINGS.name)
+        full = warehouse.scan(versions[:1]) if versions else run.inputs.buildings
+        amenities = partial(located_points, full.select(*point), AMENITY)
+        warehouse.save_once(name, f"of-version-{versions[0].number if versions else 0}", amenities)
+        table = KeyedTable(warehouse, name, KEY, amenities, locality=_REGIONS.own_cell())
+        regional = _around(table, houses)
+        if versions[1:]:
+            changes = measure(warehouse.scan(versions[1:]).select(*point))
+            regional = located_points(replace_by_key(regional, changes, KEY), AMENITY)
+        nearby = checkpoint(possibly_near(regional, houses, SERVICE_RADIUS_KM))
         return with_amenity_count(houses, nearby)
 
     arriving = deliveries.with_coordinates(deliveries.clean(run.inputs.stream_feeds(HOUSE)))
@@ -90,25 +109,30 @@ def track_amenity_counts(run: Run) -> Stream:
         return at_start(AMENITY).selectExpr("id", *POSITION, "bigint(null) AS row_id")
 
     amenities = KeyedTable(run.warehouse, "live_amenities", ["id"], stored_amenities)
-    counts = KeyedTable(run.warehouse, "live_amenity_counts", ["id"], lambda: at_start(HOUSE))
+    houses, region = partial(at_start, HOUSE), _REGIONS.own_cell()
+    counts = KeyedTable(run.warehouse, "live_amenity_counts", ["id"], houses, locality=region)
+    movements = BatchTable(run.warehouse, "amenity_moves")
 
-    def moved(rows: DataFrame, before: DataFrame) -> DataFrame:
-        batch = deliveries.feed_batch(rows).select("id", *POSITION, "row_id")
-        stored = before.withColumn("was", F.struct(*POSITION))
+    def moved(rows: DataFrame) -> DataFrame:
+        batch = materialize(deliveries.feed_batch(rows).select("id", *POSITION, "row_id"))
+        stored = amenities.read_near(batch.frame).withColumn("was", F.struct(*POSITION))
         return newer_than_stored(stored, batch, ["id"], "row_id", ["was"])
 
-    def recounted(moves: DataFrame, before: DataFrame) -> DataFrame:
+    def recounted(moves: DataFrame) -> DataFrame:
         steps = moves.where(~F.col("was").eqNullSafe(F.struct(*POSITION))).selectExpr(
             "stack(2, lat, lon, 1, was.lat, was.lon, -1) AS (lat, lon, step)"
         )
-        houses = checkpoint(possibly_near(before, steps, SERVICE_RADIUS_KM))
-        changes = with_sums_within(houses, steps, SERVICE_RADIUS_KM, {"change": F.col("step")})
+        nearby = checkpoint(possibly_near(_around(counts, steps), steps, SERVICE_RADIUS_KM))
+        changes = with_sums_within(nearby, steps, SERVICE_RADIUS_KM, {"change": F.col("step")})
         changed = changes.where("change <> 0")
         return changed.selectExpr("id", *POSITION, "amenity_count + change AS amenity_count")
 
     def take_batch(rows: DataFrame, batch_id: int) -> None:
-        moves = amenities.merge(batch_id, lambda: moved(rows, amenities.read(batch_id - 1)))
-        counts.merge(batch_id, lambda: recounted(moves, counts.read(batch_id - 1)))
+        moves = movements.save(batch_id, lambda: moved(rows))
+        run.together(
+            lambda: amenities.merge(f"batch-{batch_id}", lambda: moves),
+            lambda: counts.merge(f"batch-{batch_id}", lambda: recounted(moves)),
+        )
 
     writer = run.inputs.stream_feeds(AMENITY).writeStream.foreachBatch(take_batch)
     return Stream(run, "amenity_counts", writer, counts.read)
@@ -128,7 +152,8 @@ def pair_with_geocoder_answers(run: Run, patience: timedelta = timedelta(hours=2
 
     def take_batch(rows: DataFrame, batch_id: int) -> None:
         arrived = events.save(batch_id, lambda: rows)
-        answered.merge(batch_id, lambda: _revised_answers(arrived, events.all_rows(), patience))
+        revised = partial(_revised_answers, arrived, events.all_rows(), patience)
+        answered.merge(f"batch-{batch_id}", revised)
 
     feeds = deliveries.with_coordinates(deliveries.clean(run.inputs.stream_feeds()))
     responses = run.inputs.stream_table(GEOCODE_RESPONSES)
@@ -162,6 +187,11 @@ def _revised_answers(arrived: DataFrame, events: DataFrame, patience: timedelta)
     return paired.select(*_FEED_ROW, "query_text", *[f"event.{name}" for name in _ANSWER])
 
 
+def _around(table: KeyedTable, points: DataFrame) -> DataFrame:
+    """The part of a table by region that can lie within the service radius of some points."""
+    return table.read_near(_REGIONS.cover(points, SERVICE_RADIUS_KM), F.col(CELL))
+
+
 def _append_each_batch(
     run: Run, name: str, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]
 ) -> Stream:

@@ -1,47 +1,55 @@
 """Streams that take in deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.jobs.run import Run
 from parcelspark.operators.columns import union_sources
-from parcelspark.operators.merge import newer_than_stored, stamp
-from parcelspark.operators.sizing import checkpoint
+from parcelspark.operators.merge import newer_than_stored, stamp_audit
+from parcelspark.operators.sizing import checkpoint, materialize
 from parcelspark.operators.validation import REASON, accepted_rows, rejected_rows
 from parcelspark.plans import deliveries
-from parcelspark.schemas import BUILDINGS, CSV_FILES, GEOCODE_LABELS, KEY
+from parcelspark.schemas import CSV_FILES, KEY
+from parcelspark.sources.inputs import empty_table
+from parcelspark.sources.keyed_table import KeyedTable
 from parcelspark.streaming.repeats import first_occurrences
-from parcelspark.streaming.sinks import BatchTable, KeyedTable
+from parcelspark.streaming.sinks import BatchTable
 from parcelspark.streaming.stream import Stream
 
 
 def upsert_buildings(run: Run) -> Stream:
-    """Keep ``live_buildings``, the stored buildings merged with all feed rows so far.
+    """Merge feed rows into the building table as they arrive.
 
-    Each building remembers the ``row_id`` it came from, so a row that is read late cannot undo a
-    newer one.
+    The table ``merged_feed_rows`` remembers the ``row_id`` that each building came from, so a row
+    that is read late cannot undo a newer one.
     """
+    no_rows = partial(empty_table, run.spark, "id bigint, dataset string, row_id bigint")
+    sources = KeyedTable(run.warehouse, "merged_feed_rows", KEY, no_rows)
+    quarantine = BatchTable(run.warehouse, "rejected_live_feed_rows")
 
-    def stored() -> DataFrame:
-        buildings = run.stored(BUILDINGS).select(*BUILDINGS.columns).drop("updated_at")
-        return buildings.withColumn("row_id", F.lit(None).cast("long"))
+    def merge(rows: DataFrame, label: str) -> None:
+        batch = materialize(deliveries.feed_batch(rows))
+        newer = materialize(newer_than_stored(sources.read_near(batch.frame), batch, KEY, "row_id"))
 
-    table = KeyedTable(run.warehouse, "live_buildings", KEY, stored)
-    quarantine = BatchTable(run.warehouse, "rejected_live_feed_rows")
+        def changes() -> DataFrame:
+            keys = newer.narrowed(lambda df: df.select(*KEY)).for_join
+            stored = run.buildings.read_near(newer.frame).join(keys, KEY, "semi")
+            return stamp_audit(run.fill_area_keys(deliveries.upsert(stored, newer)), run.time)
 
-    def merged(rows: DataFrame, before: DataFrame) -> DataFrame:
-        batch = deliveries.feed_batch(rows)
-        winners = newer_than_stored(before, batch, KEY, "row_id", [*GEOCODE_LABELS, "created_at"])
-        return winners.withColumn("created_at", F.coalesce("created_at", stamp(run.time)))
+        # The buildings come first: until the sources are noted, a replay finds the same newer rows.
+        run.buildings.merge(label, changes)
+        sources.merge(label, lambda: newer.frame)
 
     def take_batch(rows: DataFrame, batch_id: int) -> None:
         run.together(
             lambda: quarantine.save(batch_id, lambda: deliveries.refused(rows)),
-            lambda: table.merge(batch_id, lambda: merged(rows, table.read(batch_id - 1))),
+            lambda: merge(rows, f"batch-{batch_id}"),
         )
 
     writer = run.inputs.stream_feeds().writeStream.foreachBatch(take_batch)
-    return Stream(run, "upsert_buildings", writer, table.read)
+    return Stream(run, "upsert_buildings", writer, run.buildings.read)
 
 
 def ingest_csv_files(run: Run) -> Stream:
@@ -69,7 +77,7 @@ def drop_repeats(run: Run) -> Stream:
     writer = distinct.writeStream.outputMode("update").foreachBatch(
         lambda rows, batch_id: table.save_stateful(batch_id, rows)
     )
-    return Stream(run, "drop_repeats", writer, table.all_rows)
+    return Stream(run, "drop_repeats", writer, table.all_rows, growing_state=True)
 
 
 def _ledger_entries(files: DataFrame, screened: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 They set no watermark: a late row counts in its own day or hour, however late it is.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,4 +71,5 @@ def geocoder_health(run: Run) -> Stream:
         table.save_stateful(batch_id, totals.selectExpr("*", *rates))
 
     writer = first_occurrences(calls).writeStream.outputMode("update").foreachBatch(add_to_figures)
-    return Stream(run, table.name, writer, lambda: run.warehouse.read(table.name))
+    result = partial(run.warehouse.read, table.name)
+    return Stream(run, table.name, writer, result, growing_state=True)

@@ -1,19 +1,12 @@
 """Tables that are written batch by batch. Writing a batch a second time changes nothing."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from parcelspark.operators.merge import replace_by_key
-from parcelspark.operators.ranking import last_per_key
-from parcelspark.operators.sizing import measure
 from parcelspark.sources.warehouse import Version, Warehouse
 
-_BATCH = "batch_id"
-
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -36,53 +29,6 @@ class BatchTable:
         """The version that a batch wrote, if it did."""
         return self.warehouse.versions(self.name, f"batch-{batch_id}")
 
-    def batches(self) -> dict[int, Version]:
-        """The versions of all batches, by batch id."""
-        versions = self.warehouse.versions(self.name)
-        return {int(version.label.removeprefix("batch-")): version for version in versions}
-
     def all_rows(self) -> DataFrame:
         """The rows of all batches so far."""
         return self.warehouse.read_all(self.name)
-
-
-class KeyedTable:
-    """A table whose rows are replaced by key, without being rewritten for every batch.
-
-    A batch writes only its own rows, to ``<name>_changes``, and readers lay these over the last
-    full copy, at first over the ``initial`` rows. Every ``batches_per_copy`` batches make a copy.
-    """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        keys: list[str],
-        initial: Callable[[], DataFrame],
-        batches_per_copy: int = 20,
-    ):
-        self._warehouse, self._keys, self._batches_per_copy = warehouse, keys, batches_per_copy
-        self._initial = initial
-        self._copies = BatchTable(warehouse, name)
-        self._changes = BatchTable(warehouse, f"{name}_changes")
-
-    def read(self, after_batch: float = math.inf) -> DataFrame:
-        """The current rows, or the rows as an earlier batch left them."""
-        copies = self._copies.batches()
-        copied = max((batch for batch in copies if batch <= after_batch), default=-1)
-        rows = self._warehouse.scan([copies[copied]]) if copied >= 0 else self._initial()
-        batches = self._changes.batches()
-        pending = [batches[batch] for batch in batches if copied < batch <= after_batch]
-        if not pending:
-            return rows
-        changes = measure(self._warehouse.scan(pending))
-        if len(pending) > 1:
-            changes = changes.narrowed(lambda df: last_per_key(df, self._keys, [_BATCH]))
-        return replace_by_key(rows, changes, self._keys)
-
-    def merge(self, batch_id: int, changes: Callable[[], DataFrame]) -> DataFrame:
-        """Insert or replace the rows of a batch, at most one per key, and return them."""
-        saved = self._changes.save(batch_id, lambda: changes().withColumn(_BATCH, F.lit(batch_id)))
-        if (batch_id + 1) % self._batches_per_copy == 0:
-            self._copies.save(batch_id, lambda: self.read(batch_id))
-        return saved.drop(_BATCH)

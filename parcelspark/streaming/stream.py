@@ -8,21 +8,38 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parcelspark.jobs.run import Run
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Stream:
-    """Progress is kept in the warehouse, so a stream that is started again goes on from there."""
+    """Progress is kept in the warehouse, so a stream that is started again goes on from there.
+
+    With ``growing_state`` the state lives in RocksDB rather than on the heap, unless the session
+    names a state store of its own.
+    """
 
     run: Run
     name: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    growing_state: bool = False
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new rows at an interval such as ``"1 minute"``, or else only once."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         progress = f"{self.run.warehouse.folder}/_streams/{self.name}"
-        return self.writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        writer = self.writer.option("checkpointLocation", progress).trigger(**trigger)
+        settings = self.run.spark.conf
+        if not self.growing_state or settings.get(_STATE_STORE, None):
+            return writer.start()
+        # A query copies the session's settings when it starts.
+        settings.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            settings.unset(_STATE_STORE)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the result so far."""

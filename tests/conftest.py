@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,6 +63,7 @@ def as_if_huge(spark):
         settings.BROADCAST_BYTES.key: 0,
         settings.HOT_KEY_ROWS.key: 15,
         settings.HOT_KEY_PAIRS.key: 60,
+        settings.BUCKET_BYTES.key: 1000,
         settings.BOX_POINTS.key: 2,
         settings.EDGES_PER_TASK.key: 60,
     }

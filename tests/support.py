@@ -128,6 +128,32 @@ def configured(spark, values: Mapping[str, object]):
             spark.conf.unset(key)
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Gather the physical plan of everything that is saved or collected meanwhile."""
+    plans, sample = [], spark.range(0)
+
+    def recording(action):
+        def record_and_act(subject, *arguments, **options):
+            query = getattr(subject, "_df", subject)._jdf.queryExecution()
+            plans.append(query.sparkPlan().toString())
+            return action(subject, *arguments, **options)
+
+        return record_and_act
+
+    actions = (sample, "checkpoint"), (sample, "collect"), (sample.write, "parquet")
+    with pytest.MonkeyPatch.context() as patch:
+        for subject, name in actions:
+            patch.setattr(type(subject), name, recording(getattr(type(subject), name)))
+        with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+            yield plans
+
+
+def scans_of(plans: list[str], path: str) -> list[str]:
+    """The scans in some plans of files that have a text in their path."""
+    return [line for line in "\n".join(plans).splitlines() if "FileScan" in line and path in line]
+
+
 @cache
 def edit_distance(a: str, b: str) -> int:
     if not a or not b:

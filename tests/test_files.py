@@ -7,14 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from parcelspark.plans.deliveries import BUILDING_CSV
+from parcelspark.plans.deliveries import BUILDING_CSV, csv_records
 from parcelspark.plans.registries import REGISTRY_CSV
-from parcelspark.settings import LARGE_FILE_BYTES
 from parcelspark.sources import delimited
 from parcelspark.sources.inputs import Inputs
 from parcelspark.sources.workbooks import scan_workbooks
 from tests.samples import csv_bytes, sheet_xml, workbook_bytes
-from tests.support import configured, frame, rows
+from tests.support import configured, frame, recorded_plans, rows, scans_of
 
 
 def file_table(spark, *contents: bytes):
@@ -62,13 +61,32 @@ def test_a_very_long_field_is_read_whole(spark):
 
 def test_the_records_of_one_large_file_among_many_are_shared_out(spark):
     large = csv_bytes(["ABC", *[[n, "", ""] for n in range(1, 1001)]])
-    with configured(spark, {LARGE_FILE_BYTES.key: 1000}):
-        records = scan(spark, large, *[csv_bytes(["ABC", "1bc"])] * 20)
+    records = scan(spark, large, *[csv_bytes(["ABC", "1bc"])] * 20)
     assert records.where("a = record_no").count() == 1020
     tasks = records.groupBy(F.spark_partition_id()).count()
     assert tasks.agg(F.max("count")).first()[0] < 300
 
 
+def test_the_contents_of_many_splits_are_scanned_once(spark, odd_dir):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 500}), recorded_plans(spark) as plans:
+        csv_records(Inputs(spark, odd_dir).csv_files).collect()
+    assert len(scans_of(plans, "/csv_files.parquet")) == 1
+
+
+def test_a_large_loose_file_is_split_by_several_tasks_and_numbered_alike(spark, tmp_path):
+    records = [[n, f'quoted\n"{n}";\n', *"ž" * (13 - (n % 50 == 0))] for n in range(2000)]
+    content = b"\xef\xbb\xbf" + csv_bytes(records).replace(b"\r\n7", b"\r\n\r\n7")
+    path = tmp_path / "csv_files" / "amenity" / "a ž+%20.csv"
+    path.parent.mkdir(parents=True)
+    path.write_bytes(content)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 4099}), recorded_plans(spark) as plans:
+        loose = csv_records(Inputs(spark, str(tmp_path)).csv_files).drop("file_id")
+        assert loose.select(F.spark_partition_id()).distinct().count() > 3
+    assert "content#" not in "".join(plans)
+    whole = frame(spark, "dataset string, file_name string, content binary", [("amenity", path.name, content)])
+    assert rows(loose) == rows(csv_records(whole))
+
+
 def test_headers_bind_in_any_order_and_a_missing_one_is_reported(spark):
     files = file_table(spark, 'B  ;X;"A"\n"Žďár; ""x""";;1\n'.encode("cp1250"), b"a;B\n1;2\n", b"")
     headers = {"A": "a", "B": "b", "UNUSED": None}
@@ -124,13 +142,13 @@ def test_an_unreadable_workbook_gives_a_reason_and_no_rows(spark):
 
 
 def test_loose_files_are_numbered_in_order_of_delivery(spark, tmp_path):
-    deliveries = [("apartment", "z.csv", 100), ("amenity", "a.csv", 200), ("amenity", "b.csv", 200)]
+    deliveries = [("apartment", "z", 100), ("amenity", "a", 200), ("amenity", "b", 200)]
     for dataset, name, second in deliveries:
-        path = tmp_path / "csv_files" / dataset / name
+        path = tmp_path / "workbook_files" / dataset / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(name)
         os.utime(path, (second, second))
-    files = Inputs(spark, str(tmp_path)).csv_files
+    files = Inputs(spark, str(tmp_path)).workbook_files
     expected = [(dataset, name, name.encode()) for dataset, name, _ in deliveries]
     assert [row[1:] for row in rows(files)] == expected
     assert files.select("file_id").distinct().count() == 3

@@ -1,19 +1,30 @@
 """What the batch jobs do besides their result: restarts, reruns, quarantines and figures."""
 
 import logging
+import re
 from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelspark import cli
-from parcelspark.jobs import backfills, end_to_end, loads, maintenance
+from parcelspark.jobs import backfills, end_to_end, loads, maintenance, publishing
+from parcelspark.plans import report
 from parcelspark.queries import geocoding_sql, warehouse_sql
 from parcelspark.queries.common_sql import stamped
 from parcelspark.queries.feeds_sql import BUILDING_VALUES
-from parcelspark.schemas import AREAS, SOURCE_COLUMNS
+from parcelspark.schemas import AREAS, BUILDINGS, KEYED_BUILDINGS, OFFICES, SOURCE_COLUMNS
 from parcelspark.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, sql_result, write_tables
+from parcelspark.streaming import ingest
+from tests.support import (
+    assert_same_rows,
+    recorded_plans,
+    rows,
+    scans_of,
+    sql_result,
+    write_tables,
+)
 
 
 class Stopped(Exception):
@@ -51,7 +62,7 @@ def test_a_job_that_is_stopped_after_every_write_still_gets_there(
 
     expected = sql_result(odd_dir, statement)
     assert_same_rows(spark.table(f"{job.__name__}.property_report"), expected)
-    assert writes["buildings"] == writes["report_rows"] == 1
+    assert writes["buildings"] == 1
     summary = spark.table(f"{job.__name__}.quality_summary").collect()
     assert sum(row.total for row in summary) == expected.num_rows
     assert spark.table(f"{job.__name__}.table_counts").count() == 4
@@ -82,9 +93,11 @@ def test_single_jobs_add_up_to_a_refresh(new_run, odd_dir):
     per_dataset = run.figures["buildings"]
     assert per_dataset["amenity"] + per_dataset["apartment"] == per_dataset["rows"]
     maintenance.transform_buildings(run)
+    assert run.figures["buildings"].pop("area_keys_changed") == 0
     assert min(run.figures["buildings"].values()) > 0
-    report = end_to_end.publish_report(run)
-    assert_same_rows(report, sql_result(odd_dir, warehouse_sql.REFRESH_WAREHOUSE))
+    expected = sql_result(odd_dir, warehouse_sql.REFRESH_WAREHOUSE)
+    assert_same_rows(end_to_end.publish_report(run), expected)
+    assert_same_rows(run.spark.table(report.REPORT_VIEW), expected)
 
     def reasons(table: str) -> set[str]:
         return {row.reason for row in run.warehouse.read(table).collect()}
@@ -94,6 +107,47 @@ def test_single_jobs_add_up_to_a_refresh(new_run, odd_dir):
     assert {"id required", "2 fields, not 15"} <= reasons("rejected_csv_records")
 
 
+def test_jobs_on_one_warehouse_keep_one_table_with_current_keys_and_report(spark, new_run):
+    def run():
+        return new_run(database="one_warehouse")
+
+    def stream(run):
+        ingest.upsert_buildings(run).catch_up()
+
+    end_to_end.publish_report(run())
+    run().write("areas", run().stored(AREAS).where(~F.col("area_name").contains("-")))
+    keys = []
+    jobs = maintenance.transform_buildings, loads.load_buildings_csv, stream, loads.load_areas
+    for job in (*jobs, loads.upsert_feeds, backfills.backfill_positions):
+        job(run())
+        buildings, *registries = map(run().stored, (BUILDINGS, AREAS, OFFICES))
+        assert buildings.dtypes == [(field.name, field.type) for field in KEYED_BUILDINGS.fields]
+        assert_same_rows(spark.table("one_warehouse.buildings"), buildings)
+        unkeyed = buildings.drop("area_key")
+        fresh = report.property_report(unkeyed, *registries)
+        assert_same_rows(spark.table("one_warehouse.property_report"), fresh)
+        keys.append(rows(buildings.select("area_key")))
+        if job is loads.load_areas:
+            assert keys[-1] != keys[-2]
+            contacts = report.contact_list(unkeyed, *registries)
+            assert_same_rows(publishing.publish_contact_list(run()), contacts)
+
+
+@pytest.mark.parametrize("earlier", [end_to_end.rebuild_warehouse, loads.load_buildings_csv])
+def test_restarting_a_finished_run_never_brings_older_rows_back(spark, new_run, earlier):
+    first = rows(earlier(new_run(database="restarted")))
+    newest = loads.upsert_feeds(new_run(database="restarted"))
+    assert rows(earlier(new_run(database="restarted"))) == first
+    assert_same_rows(spark.table("restarted.buildings"), newest)
+    assert_same_rows(new_run().stored(BUILDINGS), newest)
+
+
+def test_the_feed_job_merges_the_stored_buildings_once(spark, new_run, as_if_huge):
+    with recorded_plans(spark) as plans:
+        end_to_end.feed_to_report(new_run())
+    assert 0 < len(scans_of(plans, "/buildings.parquet")) <= 2
+
+
 def test_rejected_feed_rows_are_kept_exactly_as_delivered(new_run):
     run = new_run()
     faulty = loads.validate_feeds(run).select("dataset", "row_id")
@@ -133,12 +187,28 @@ def test_a_backfill_does_not_depend_on_batch_size_or_stops(new_run, odd_dir):
     assert_same_rows(ledger, sql_result(odd_dir, geocoding_sql.GEOCODE_BACKFILL_RESUME))
     both = geocoding_sql.reverse_filled(geocoding_sql.forward_filled("buildings"))
     expected = sql_result(odd_dir, stamped(both, BUILDING_VALUES))
-    assert_same_rows(warehouse.read("buildings"), expected)
+    assert_same_rows(warehouse.read("buildings").drop("area_key"), expected)
     for table in ("forward_batches", "reverse_batches"):
         labels = [version.label for version in warehouse.versions(table)]
         assert 1 < len(labels) == len(set(labels))
 
 
+def test_a_batch_reads_its_own_partition_and_no_request_swells_it(spark, new_run):
+    run = new_run()
+    unknown = {"lat": F.lit(None).cast("decimal(10,7)"), "street": F.lit(None).cast("string")}
+    one_request = {"town": F.lit("Lhota"), "postcode": F.lit("1"), **unknown}
+    run.write_buildings(run.inputs.buildings.withColumns(one_request))
+    backfills.backfill_in_batches(run, batch_size=50, max_batches=0)
+    with recorded_plans(spark) as plans:
+        backfills.backfill_in_batches(run, batch_size=50, max_batches=5)
+
+    sizes = [run.warehouse.scan([v]).count() for v in run.warehouse.versions("forward_batches")]
+    assert len(sizes) == 5 and max(sizes) < 75
+    _, *scans = scans_of(plans, "/forward_backlog/") + scans_of(plans, "/forward_batch_answers/")
+    assert scans and all(re.search(r"Filters: \[[^\]]*\(batch#\d+ = \d", scan) for scan in scans)
+    assert sum("PartitionFilters: [isnotnull(batch" in scan for scan in scans) >= 5
+
+
 def test_command_line(spark, odd_dir, tmp_path):
     locations = ["--inputs", odd_dir, "--warehouse", str(tmp_path)]
     cli.main(["job", "backfill-addresses", *locations, "--on-null=keep", "--run-time=2030-01-02"])

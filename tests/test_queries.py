@@ -27,6 +27,8 @@ STATEMENTS = {
     "rebuild_warehouse": warehouse_sql.REBUILD_WAREHOUSE,
     "refresh_warehouse": warehouse_sql.REFRESH_WAREHOUSE,
     "feed_to_report": warehouse_sql.FEED_TO_REPORT,
+    "maintain_area_keys": warehouse_sql.MAINTAIN_AREA_KEYS,
+    "database_report": reporting_sql.PROPERTY_REPORT,
     "clean_feed_rows": feeds_sql.CLEAN_FEED_ROWS,
     "parse_gps": feeds_sql.PARSE_GPS,
     "validate_feed_rows": feeds_sql.VALIDATE_FEED_ROWS,
@@ -157,11 +159,17 @@ def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert QUERIES[name](spark, write_tables(tmp_path, {})).count() == 0
 
 
-def test_workbook_route_matches_sql_over_the_sheet_rows(spark, odd_dir):
-    connection = connect(odd_dir)
-    connection.register("workbook_rows", warehouse.read_workbooks(spark, odd_dir).toArrow())
-    for query, statement in (
+@pytest.mark.parametrize(
+    "query, statement",
+    [
         (warehouse.workbook_etl, warehouse_sql.UPSERTED_WORKBOOK_ROWS),
         (warehouse.workbook_coverage, warehouse_sql.COVERAGE_OF_WORKBOOK_ROWS),
-    ):
-        assert_same_rows(query(spark, odd_dir), connection.sql(statement).to_arrow_table())
+        (warehouse.reconcile_import_routes, warehouse_sql.ROUTES_COMPARED_WITH_WORKBOOK_ROWS),
+        (warehouse.live_report, warehouse_sql.REPORT_FIGURES_WITH_WORKBOOK_ROWS),
+    ],
+    ids=["etl", "coverage", "reconcile", "live report"],
+)
+def test_workbook_route_matches_sql_over_the_sheet_rows(spark, odd_dir, query, statement):
+    connection = connect(odd_dir)
+    connection.register("workbook_rows", warehouse.read_workbooks(spark, odd_dir).toArrow())
+    assert_same_rows(query(spark, odd_dir), connection.sql(statement).to_arrow_table())

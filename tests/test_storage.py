@@ -17,13 +17,13 @@ from parcelspark.schemas import AREAS, BUILDINGS, OFFICES
 from parcelspark.sources.database import Database
 from parcelspark.sources.spreadsheet_csv import read_exported_lines, write_spreadsheet_csv
 from parcelspark.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, configured, rows
+from tests.support import assert_same_rows, configured, recorded_plans, rows
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "it's a [folder]", "failing_writes")
     first = warehouse.overwrite_table("numbers", spark.range(3))
-    warehouse.publish_view("stable_name", "numbers")
+    warehouse.publish_view("stable_name", "TABLE {}".format, "numbers")
     with pytest.raises(PySparkException):
         warehouse.overwrite_table("numbers", spark.range(9).where(F.assert_true("id < 8").isNull()))
     assert warehouse.read("numbers").count() == 3
@@ -35,6 +35,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert first.count() == 3
 
 
+def test_a_filter_on_the_dataset_prunes_the_building_table(spark, new_run):
+    run = new_run(database="partitioned")
+    run.write_buildings(run.inputs.buildings.limit(0))
+    assert spark.table("partitioned.buildings").count() == run.stored(BUILDINGS).count() == 0
+    run.write_buildings(run.inputs.buildings)
+    with recorded_plans(spark) as plans:
+        for table in (spark.table("partitioned.buildings"), run.stored(BUILDINGS)):
+            table.where("dataset = 'amenity'").collect()
+    assert ["PartitionFilters: [isnotnull(dataset" in plan for plan in plans] == [True, True]
+
+
 def test_the_catalog_finds_a_warehouse_that_was_given_by_a_relative_path(spark, tmp_path):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path), "relative")
     warehouse.overwrite_table("numbers", spark.range(3))
@@ -107,17 +118,21 @@ def test_a_new_export_takes_the_place_of_the_earlier_one(spark, new_run):
     assert publishing.export_buildings(run).count() == 300
     run.write("buildings", run.inputs.buildings.where("id = 1"))
     publishing.export_buildings(run)
-    newest = run.warehouse.versions(publishing.EXPORT)[-1]
-    assert read_exported_lines(spark, newest.path).count() == 2
+    publishing.export_buildings(run)
+    folder = f"{run.warehouse.folder}/{publishing.EXPORT}"
+    assert read_exported_lines(spark, folder).count() == 2
+    archived = run.warehouse.versions(f"{publishing.EXPORT}_archive")
+    assert [read_exported_lines(spark, version.path).count() for version in archived] == [300, 2]
 
 
 def test_all_values_survive_publishing_twice_to_a_database(spark, new_run):
     run, database = new_run(), Database.embedded(spark, "round_trip")
     publishing.publish_to_database(run, database)
-    assert_same_rows(publishing.publish_to_database(run, database), run.inputs.buildings)
+    keyed = run.fill_area_keys(run.inputs.buildings)
+    assert_same_rows(publishing.publish_to_database(run, database), keyed)
     for table in (OFFICES, AREAS):
         assert_same_rows(database.scan_table(spark, table), run.stored(table))
     condition = "town = 'Lhota' AND lat IS NULL AND id > 5"
     chosen = database.scan_table(spark, BUILDINGS).where(condition)
-    assert_same_rows(chosen, run.inputs.buildings.where(condition))
+    assert_same_rows(chosen, keyed.where(condition))
     assert run.figures["database"] == {"offices": 10, "areas": 10, "buildings": 300}

@@ -1,14 +1,25 @@
 """The streams with shuffled rows, several batches, a restart and a replayed batch."""
 
+import re
 from random import Random
 
 import pytest
 
 from parcelspark.queries import streams_sql
+from parcelspark.settings import BUCKET_BYTES
+from parcelspark.sources.keyed_table import KeyedTable
 from parcelspark.sources.warehouse import Warehouse
 from parcelspark.streaming import enrichment, ingest, monitoring
-from parcelspark.streaming.sinks import KeyedTable
-from tests.support import assert_same_rows, frame, rows, sql_result, write_table
+from tests.support import (
+    assert_same_rows,
+    configured,
+    frame,
+    recorded_plans,
+    rows,
+    scans_of,
+    sql_result,
+    write_table,
+)
 
 STREAMED = ["amenity_feed", "apartment_feed", "csv_files", "geocode_responses"]
 DELIVERIES = 3
@@ -57,18 +68,63 @@ def test_result_is_independent_of_order_batches_and_restarts(
     assert_same_rows(restarted().catch_up().select(*expected.column_names), expected)
 
 
-def test_a_keyed_table_can_be_read_as_of_any_batch_across_copies(spark, tmp_path):
+def test_a_keyed_table_shows_its_changes_to_all_readers_and_ignores_a_replay(spark, tmp_path):
     def values(*pairs):
-        return lambda: frame(spark, "id int, value string", pairs)
-
-    warehouse = Warehouse(spark, tmp_path)
-    table = KeyedTable(warehouse, "live", ["id"], values((1, "stored"), (2, "stored")), 3)
-    batches = [[(1, "a")], [(1, None), (3, "b")], [], [(3, "c")], [(3, "d"), (4, "d")]]
-    for batch_id, pairs in enumerate(batches):
-        table.merge(batch_id, values(*pairs))
-    table.merge(4, values((1, "replayed")))
-
-    assert rows(table.read(-1)) == [(1, "stored"), (2, "stored")]
-    assert rows(table.read(1)) == rows(table.read(2)) == [(1, None), (2, "stored"), (3, "b")]
-    assert rows(table.read()) == [(1, None), (2, "stored"), (3, "d"), (4, "d")]
-    assert len(warehouse.versions("live")) == 1
+        return lambda: frame(spark, "id long, value string", pairs)
+
+    warehouse = Warehouse(spark, tmp_path / "it's a [folder]", "keyed")
+    stored = spark.range(1, 5001).selectExpr("id", "md5(string(id)) AS value")
+    table = KeyedTable(warehouse, "live", ["id"], lambda: stored)
+    batches = [[(1, "a")], [(1, None), (-3, "b")], [], [(-3, "c")], [(-3, "d"), (-4, "d")]]
+    for number, pairs in enumerate(batches):
+        table.merge(f"batch-{number}", values(*pairs))
+    table.merge("batch-4", values((1, "replayed")))
+
+    expected = [(-4, "d"), (-3, "d"), (1, None), *rows(stored)[1:]]
+    assert rows(table.read()) == rows(spark.table("keyed.live")) == expected
+    assert rows(Warehouse(spark, warehouse.folder).read("live")) == expected
+    assert [version.label for version in warehouse.current("live")] == ["initial", "changes-batch-4"]
+
+    table.merge("large", lambda: stored)
+    assert [version.label for version in warehouse.current("live")] == ["compacted"]
+    assert rows(spark.table("keyed.live")) == expected[:2] + rows(stored)
+
+
+@pytest.mark.parametrize(
+    "define, table",
+    [
+        (ingest.upsert_buildings, "buildings"),
+        (enrichment.count_for_new_houses, "amenities_by_region"),
+        (enrichment.track_amenity_counts, "live_amenity_counts"),
+    ],
+)
+def test_a_small_batch_reads_only_the_buckets_it_touches(
+    spark, new_run, odd_tables, odd_dir, tmp_path, define, table
+):
+    inbox, feeds = tmp_path / "inbox", STREAMED[:2]
+    for name in odd_tables.keys() - feeds:
+        write_table(inbox / f"{name}.parquet", name, odd_tables[name])
+
+    def deliver_and_catch_up(file: str, part: slice):
+        for name in feeds:
+            write_table(inbox / f"{name}.parquet" / file, name, odd_tables[name][part])
+        return define(new_run(inputs=inbox)).catch_up()
+
+    with configured(spark, {BUCKET_BYTES.key: 600}):
+        deliver_and_catch_up("large.parquet", slice(3, None))
+    with configured(spark, {BUCKET_BYTES.key: 10**6}), recorded_plans(spark) as plans:
+        result = deliver_and_catch_up("small.parquet", slice(3))
+
+    scans = [scan for scan in scans_of(plans, f"/{table}/") if "-changes-" not in scan]
+    assert scans and all(re.search(r"PartitionFilters: \[[^\]]*key_bucket", scan) for scan in scans)
+    assert not scans_of(plans, "/buildings.parquet")
+    expected = sql_result(odd_dir, EXPECTED[define])
+    assert_same_rows(result.select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize("define", [ingest.drop_repeats, monitoring.geocoder_health])
+def test_state_that_only_grows_is_kept_off_the_heap(spark, new_run, define):
+    query = define(new_run()).start()
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
