@@ -12,7 +12,8 @@ from parcelspark.llm.bpe import BpeTokenizer
 from parcelspark.llm.corpus import Corpus
 from parcelspark.llm.expressions import WORD
 from parcelspark.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER_FILE
-from parcelspark.llm.tables import save, with_new_text
+from parcelspark.llm.tables import with_new_text
+from parcelspark.operators.sizing import save
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
