@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.llm import arrays
-from parcelspark.llm.tables import save, texts_of, with_rank
+from parcelspark.llm.tables import texts_of
+from parcelspark.operators.ranking import number_rows
+from parcelspark.operators.sizing import save
 
 _UNIFORM_BITS = 52
 
@@ -59,7 +61,7 @@ def resample(weighted: DataFrame, share: float, seed: int = 0) -> DataFrame:
     random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _UNIFORM_BITS)
     noise = -F.log(-F.log((random_bits + 0.5) / 2**_UNIFORM_BITS))
     keyed = save(weighted.withColumn("key", F.col("log_weight") + noise))
-    ranked = with_rank(keyed, [F.desc("key"), F.asc_nulls_last("doc_id")])
+    ranked = number_rows(keyed, [F.desc("key"), F.asc_nulls_last("doc_id")], "rank")
     drawn = F.col("rank") < round(share * keyed.count())
     return ranked.withColumns({"rank": F.col("rank") + 1, "kept": drawn})
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from parcelspark.llm import arrays
 from parcelspark.llm.expressions import index_range
-from parcelspark.llm.tables import save, texts_of, unused_name
+from parcelspark.llm.tables import texts_of, unused_name
 from parcelspark.operators.graphs import connected_components
-from parcelspark.operators.sizing import measure
+from parcelspark.operators.sizing import measure, save
 from parcelspark.settings import Threshold, parallelism
 
 # Each side of a tile holds about this many shingles at most.

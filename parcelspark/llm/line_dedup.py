@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.llm.expressions import WORD, elements, index_range, let
-from parcelspark.llm.tables import save, texts_of, unused_name
+from parcelspark.llm.tables import texts_of, unused_name
+from parcelspark.operators.sizing import save
 
 
 def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:

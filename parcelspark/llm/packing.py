@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from parcelspark.llm.arrays import arrow_schema, from_lists, map_texts, offsets_of, owners
 from parcelspark.llm.bpe import ENCODING_SLICE_BYTES, BpeTokenizer
 from parcelspark.llm.packing_plan import Pack, plan_packs
-from parcelspark.llm.tables import save, texts_of, unused_name, with_rank
+from parcelspark.llm.tables import texts_of, unused_name
+from parcelspark.operators.ranking import number_rows
+from parcelspark.operators.sizing import save
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOTS = "length long, first_rank long, pieces long, times long, first_sequence long, at long"
@@ -62,7 +64,7 @@ def pack(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
     slots = _slots(plan_packs(histogram, window, depth), histogram)
 
     order = ["length", "doc_id", "start", number]
-    ranked = with_rank(pieces.select(*order), order)
+    ranked = number_rows(pieces.select(*order), order, "rank")
     nth = F.col("rank") - F.col("first_rank")
     slotted = ranked.join(F.broadcast(spark.createDataFrame(slots, _SLOTS)), "length")
     places = slotted.where((nth >= 0) & (nth < F.col("pieces"))).select(

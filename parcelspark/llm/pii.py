@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.llm.expressions import elements, find_all, gaps_around, let, replace_spans
-from parcelspark.llm.tables import save, unused_name
+from parcelspark.llm.tables import unused_name
+from parcelspark.operators.sizing import save
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _GENERAL_CHARS = 3

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from parcelspark.llm import arrays
 from parcelspark.llm.expressions import elements, let, words_of
 from parcelspark.llm.suffix_automaton import SuffixAutomaton
-from parcelspark.llm.tables import save, texts_of
-from parcelspark.operators.sizing import measure
+from parcelspark.llm.tables import texts_of
+from parcelspark.operators.sizing import measure, save
 from parcelspark.settings import BROADCAST_BYTES, Threshold, parallelism
 
 # A shard holds about this many words, those that are streamed through it included.

@@ -1,26 +1,11 @@
 """Steps on whole tables that several operators share."""
 
-from collections.abc import Callable, Sequence
-from itertools import accumulate
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelspark.session import scratch_folder
-
-# ``monotonically_increasing_id`` holds the partition above this many bits of row number.
-_ROW_BITS = 33
-
-
-def save(df: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back, so that they survive lost executors.
-
-    Save an aggregate before joining it to rows with hot keys: adaptive execution splits a skewed
-    join only if no aggregation shares its stage.
-    """
-    folder = scratch_folder(df.sparkSession)
-    df.write.option("compression", "zstd").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+from parcelspark.operators.columns import quote_name
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -43,7 +28,7 @@ def with_new_text(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -
     The others travel in one struct, out of reach of the operator's own result columns. A column
     ``n_chars`` is brought up to date.
     """
-    others = {name: docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name != "text"}
+    others = {name: docs[quote_name(name)] for name in docs.columns if name != "text"}
     rewritten = operator(docs.select("doc_id", "text", F.struct(*others.values()).alias("others")))
     columns = {name: F.col("others")[name] for name in others}
     columns |= {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
@@ -59,18 +44,3 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     distinct = labels.dropna().distinct()
     sample = distinct.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(max_rows)
     return texts_of(docs).join(F.broadcast(sample), "doc_id")
-
-
-def with_rank(saved: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 0 in ``rank``, without bringing them together in one task.
-
-    The rows are sorted by ranges, and each range starts counting where the one before it ends.
-    Only the size of each range is collected.
-    """
-    ranges = saved.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = save(ranges.withColumn("rank", F.monotonically_increasing_id()))
-    part = F.shiftright("rank", _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(part).count().collect())
-    before = accumulate((sizes.get(k, 0) for k in range(max(sizes, default=0))), initial=0)
-    first_ranks = F.from_json(F.lit(str(list(before))), "array<long>")
-    return numbered.withColumn("rank", first_ranks[part] + F.col("rank") % (1 << _ROW_BITS))
