@@ -87,7 +87,8 @@ class BpeTokenizer:
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Ids that are null or not in the vocabulary are skipped."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        tokens = self._spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._spellings))))
+        is_unknown = (flat < 0) | (flat >= len(self._spellings))
+        tokens = self._spellings.take(pa.array(flat, mask=is_unknown))
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         if tokens.null_count:
             offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]

@@ -34,4 +34,5 @@ class Corpus:
         return self._scan("embeddings", EMBEDDINGS)
 
     def _scan(self, table: str, ddl: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(f"{escape_glob(str(self.folder))}/{table}.parquet")
+        path = f"{escape_glob(str(self.folder))}/{table}.parquet"
+        return self.spark.read.schema(ddl).parquet(path)

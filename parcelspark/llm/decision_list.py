@@ -53,7 +53,10 @@ def first_match(rules: list[Rule], statistics: Mapping[str, Column]) -> Column:
 
 
 def learn_rules(
-    statistics: Mapping[str, np.ndarray], is_target: np.ndarray, min_precision: float, min_cover: int
+    statistics: Mapping[str, np.ndarray],
+    is_target: np.ndarray,
+    min_precision: float,
+    min_cover: int,
 ) -> list[Rule]:
     """Rules that single out the target examples, which must come in random order.
 

@@ -40,7 +40,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def double_reach(partial: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(
-            partial, lambda value, i: combine(value, F.coalesce(F.get(partial, i - reach), F.lit(0)))
+            partial, lambda own, i: combine(own, F.coalesce(F.get(partial, i - reach), F.lit(0)))
         )
 
     def scan(bound: Column) -> Column:

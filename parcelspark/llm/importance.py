@@ -35,8 +35,8 @@ def importance_weights(
     length count in full, repeated rows as often as they occur, and rows without an id like any
     other. Other columns are ignored.
     """
-    raw = texts_of(raw)
-    raw_counts, target_counts = (_bucket_counts(texts, buckets) for texts in (raw, texts_of(target)))
+    raw, target = texts_of(raw), texts_of(target)
+    raw_counts, target_counts = _bucket_counts(raw, buckets), _bucket_counts(target, buckets)
     expected = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
     log_ratios = np.log(target_counts + prior_count) - np.log(expected + prior_count)
 

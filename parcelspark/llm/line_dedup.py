@@ -7,6 +7,8 @@ from parcelspark.llm.expressions import WORD, elements, index_range, let
 from parcelspark.llm.tables import texts_of, unused_name
 from parcelspark.operators.sizing import save
 
+_HASH = ["high", "low"]
+
 
 def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """Remove every line that lies in a later occurrence of a window of consecutive lines.
@@ -27,9 +29,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         raise ValueError("a window needs at least one line")
     windows = save(_windows(texts_of(docs).dropna(), window_lines))
     place = F.struct("doc_id", "line")
-    firsts = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    firsts = windows.groupBy(*_HASH).agg(F.min(place).alias("first"), F.count("*").alias("n"))
     repeated = save(firsts.where("n > 1").drop("n"))
-    later = windows.join(repeated, ["high", "low"]).where(place > F.col("first"))
+    later = windows.join(repeated, _HASH).where(place > F.col("first"))
 
     name = unused_name(docs, "covered")
     starts = F.sort_array(F.collect_set("line"))

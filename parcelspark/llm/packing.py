@@ -19,7 +19,9 @@ _SLOTS = "length long, first_rank long, pieces long, times long, first_sequence
 _ID = np.dtype("<u4")
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer: BpeTokenizer, window: int, end_id: int) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer: BpeTokenizer, window: int, end_id: int
+) -> DataFrame:
     """Encode each text, append ``end_id``, and cut what is longer than a window.
 
     A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
@@ -69,7 +71,7 @@ def pack(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
     slotted = ranked.join(F.broadcast(spark.createDataFrame(slots, _SLOTS)), "length")
     places = slotted.where((nth >= 0) & (nth < F.col("pieces"))).select(
         number,
-        (F.col("first_sequence") + F.call_function("div", nth, F.col("times"))).alias("sequence_id"),
+        (F.col("first_sequence") + F.floor(nth / F.col("times"))).alias("sequence_id"),
         (F.col("at") + nth % F.col("times") * F.col("length")).alias("offset"),
     )
     return pieces.join(places, number).drop(number)

@@ -236,5 +236,6 @@ def _term_spans(private: DataFrame, disclosing: DataFrame) -> DataFrame:
     general = F.when(~F.col("stem_discloses"), _generalised(F.col("value")))
     kind = F.when(general.isNull(), "removed").otherwise("generalised")
     start, end = (F.col("shift") + F.col(name) for name in ("start", "end"))
-    span = _span(start, end, len(_KINDS), kind, F.col("value"), F.coalesce(general, F.lit(_REMOVED)))
+    replacement = F.coalesce(general, F.lit(_REMOVED))
+    span = _span(start, end, len(_KINDS), kind, F.col("value"), replacement)
     return places.groupBy("key").agg(F.collect_list(span).alias("spans"))

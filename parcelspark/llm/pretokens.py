@@ -43,7 +43,7 @@ _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]+$"
 _PUNCTUATION = ".,;:!?"
 # The last two bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
-    int.from_bytes(chr(point).encode()[-2:]) for point in range(0x80, 0x3001) if chr(point).isspace()
+    int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()
 ]
 
 
@@ -85,13 +85,14 @@ class PreTokenizer:
         if splitters not in (_SPLIT_KEEPING_SPACE, _SPLIT_DROPPING_SPACE):
             raise ValueError(f"unsupported pre-tokenizer: {splitters}")
         for token in spec["added_tokens"]:
-            has_options = any(token[key] for key in ("single_word", "lstrip", "rstrip", "normalized"))
+            has_options = any(map(token.get, ("single_word", "lstrip", "rstrip", "normalized")))
             if has_options or len(cut_chunks(pa.array([token["content"]]))[0]) != 1:
                 raise ValueError(f"unsupported added token: {token}")
 
         self._lowers = _LOWERCASE in normalizers
         self._drops_space = splitters == _SPLIT_DROPPING_SPACE
-        special = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
+        special = [token["content"] for token in spec["added_tokens"]]
+        special.sort(key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
         self._to_bytes = {ord(char): byte for byte, char in enumerate(byte_alphabet())}
         without_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}

@@ -68,7 +68,7 @@ def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
 
     Words are the runs between ASCII white space. ``n_dup_lines`` counts the lines with a word that
     equal an earlier line, and ``n_repeat_words`` the words in a three-word window that the text has
-    more than once. A text fails the base rules if it has fewer than ``MIN_WORDS`` words or more than
+    more than once. A text fails the base rules if it has fewer than ``MIN_WORDS`` words or over
     ``MAX_REPEATED_PERCENT`` of them repeat. Otherwise it is kept unless a learnt ``rule`` holds.
 
     A null or empty text has no words and fails. Texts of any length count in full. Every row is
@@ -85,7 +85,8 @@ def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
 
 def keep_good(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """The rows that ``judge`` keeps, with their columns as they are."""
-    return judge(docs.select(F.struct("*").alias("row"), "text"), rules).where("kept").select("row.*")
+    judged = judge(docs.select(F.struct("*").alias("row"), "text"), rules)
+    return judged.where("kept").select("row.*")
 
 
 def _fails_base(counts: Column) -> Column:

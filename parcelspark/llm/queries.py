@@ -32,7 +32,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(named, ",")
 
     return found.select(
         "doc_id",
@@ -117,5 +118,5 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     tokenizer, docs = bpe.BpeTokenizer.from_file(TOKENIZER_FILE), Corpus(spark, folder).documents
     pieces = packing.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    digest = F.crc32("ids").alias("ids_crc32")
-    return packing.pack(pieces.select("doc_id", "start", "length", digest, "doc_tokens"), SEQUENCE_TOKENS)
+    columns = "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    return packing.pack(pieces.select(*columns), SEQUENCE_TOKENS)

@@ -141,7 +141,7 @@ def _long_array(values: np.ndarray) -> Column:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>"))
+    typed = vectors.selectExpr("bigint(vec_id) AS id", "cast(vector AS array<long>) AS vector")
     whole = typed.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
     return save(whole.groupBy("id").agg(F.min("vector").alias("vector")))
 
@@ -178,7 +178,8 @@ def _pivots(rows: DataFrame, n_rows: int, width: int) -> np.ndarray:
     sample = _matrix(drawn.toArrow()["vector"], width)
     pivots = sample[:count]
     for _ in range(_PIVOT_REFINEMENTS):
-        cells = np.concatenate([_distances(part, pivots).argmin(axis=1) for part in np.array_split(sample, 8)])
+        parts = np.array_split(sample, _SAMPLE_PER_PIVOT)
+        cells = np.concatenate([_distances(part, pivots).argmin(axis=1) for part in parts])
         pivots = np.array([sample[cells == cell].mean(axis=0) for cell in np.unique(cells)])
 
     apart, tour = _distances(pivots, pivots), [0]
@@ -205,8 +206,8 @@ def _with_cell(
                 doubt = _MARGIN * np.sqrt(np.outer(_squares(own), _squares(summaries)))
                 assured = np.partition(own @ summaries.T - doubt, -k - 1, axis=1)[:, -k - 1]
                 slacks = _squares(own) * (1 + _MARGIN) - 2 * assured
-            added = [distances.argmin(axis=1), distances.min(axis=1), slacks]
-            yield pa.record_batch([*batch.columns, *added], ["id", "vector", "cell", "distance", "slack"])
+            columns = [*batch.columns, distances.argmin(axis=1), distances.min(axis=1), slacks]
+            yield pa.record_batch(columns, ["id", "vector", "cell", "distance", "slack"])
 
     return vectors.mapInArrow(place, f"{_VECTORS}, cell long, distance double, slack double")
 

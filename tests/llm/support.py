@@ -38,4 +38,5 @@ def prose(rng: random.Random, length: int, vocabulary: int = 100_000) -> list[st
 
 
 def runs_python(df: DataFrame) -> bool:
-    return bool(re.search("Python|Pandas|InArrow", df._jdf.queryExecution().executedPlan().toString()))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("Python|Pandas|InArrow", plan))

@@ -50,8 +50,9 @@ def test_the_draw_is_the_top_keys_and_follows_the_weights(spark):
 
 
 def test_odd_rows_are_drawn_in_a_defined_order(spark):
-    weights = [(2, math.inf, 0), (1, math.inf, 0), *[(3, 500.0, 0)] * 2, (None, 0.0, 0), (4, None, 0)]
-    drawn = resample(frame(spark, "doc_id long, log_weight double, rank int", weights), 0.5)
+    weights = [(2, math.inf), (1, math.inf), (3, 500.0), (3, 500.0), (None, 0.0), (4, None)]
+    weighted = frame(spark, "doc_id long, log_weight double", weights)
+    drawn = resample(weighted.withColumns(dict.fromkeys(["rank", "key", "kept"], F.lit(""))), 0.5)
     expected = zip(range(1, 7), [1, 2, 3, 3, None, 4], [True] * 3 + [False] * 3)
     assert rows(drawn.select("rank", "doc_id", "kept")) == list(expected)
 

@@ -79,7 +79,8 @@ def test_odd_rows_become_padded_sequences(spark, word_tokenizers):
     assert padded == {(16, 16), (18, 24), (24, 24)}
     used = Counter(np.frombuffer(b"".join(row.ids for row in sequences), "<u4").tolist())
     del used[70_000]
-    assert used == Counter(i for _, t in given_rows for i in [*library_ids(word_tokenizers[1], t), 1])
+    expected = [[*library_ids(word_tokenizers[1], text), 1] for _, text in given_rows]
+    assert used == Counter(number for ids in expected for number in ids)
 
 
 def test_no_documents_give_no_pieces(spark, word_tokenizers):

@@ -44,8 +44,8 @@ def found_spans(docs):
 
 def test_spans_equal_those_of_the_plain_patterns(spark):
     rng = random.Random(5)
-    pieces = [*"..  -+@_()\né😀ab019", "a@b.c", "255", "256", "1.2.3.4", "000000000001", "+1 555 0100"]
-    pieces += ["4111 1111 1111 1111", "30569309025904", "+420 601"]
+    pieces = [*"..  -+@_()\né😀ab019", "a@b.c", "255", "256", "1.2.3.4", "000000000001"]
+    pieces += ["4111 1111 1111 1111", "30569309025904", "+1 555 0100", "+420 601"]
     texts = {i: "".join(rng.choices(pieces, k=rng.randrange(40))) for i in range(4000)}
     expected = {doc_id: base_spans(text) for doc_id, text in texts.items()}
     assert {span[0] for spans in expected.values() for span in spans} == set(PLAIN_RULES)
@@ -110,5 +110,5 @@ def test_the_query_lists_all_base_spans_and_leaves_clean_texts(spark, corpus_dir
         expected = [":".join(map(str, span)) for span in base_spans(corpus_texts[doc_id])]
         assert counts == [sum(span.startswith(kind) for span in expected) for kind in PLAIN_RULES]
         assert digest == sha256(",".join(expected))
-        assert [span for span in spans.split(",") if span.startswith(tuple(PLAIN_RULES))] == expected
+        assert [span for span in spans.split(",") if span.split(":")[0] in PLAIN_RULES] == expected
         assert bool(spans) == bool(expected)

@@ -18,7 +18,8 @@ def base_counts(text):
     own, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(own, own[1:], own[2:]))
     times = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(3)})
+    starts = [i for i, window in enumerate(windows) if times[window] > 1]
+    repeated = len({i + k for i in starts for k in range(3)})
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(own) < 50 or 100 * repeated > 50 * len(own)
     return len(own), len("".join(own)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -74,7 +75,8 @@ def test_held_out_labels_agree_with_the_rules(spark, data_root, corpus_quality):
     judged = judge(corpus.documents, rules).where("doc_id % 2 = 1 AND NOT base_failed")
     kept = dict(rows(judged.select("doc_id", "kept")))
     for quality in (0, 1):
-        assert np.mean([kept[i] == quality for i in kept if corpus_quality.get(i) == quality]) > 0.97
+        held_out = [doc_id for doc_id in kept if corpus_quality.get(doc_id) == quality]
+        assert np.mean([kept[doc_id] == quality for doc_id in held_out]) > 0.97
 
 
 def test_the_query_equals_brute_force(spark, corpus_dir, corpus_texts):

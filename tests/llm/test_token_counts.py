@@ -33,8 +33,8 @@ def test_counts_stay_exact_through_several_generations_of_edits(spark, any_token
     def some_edits(text):
         starts = sorted(rng.randint(0, len(text)) for _ in range(rng.randrange(6)))
         return [
-            (start, min(start + rng.choice([0, 1, 3, 200]), limit), some_text(rng.choice([3, 3, 300])))
-            for start, limit in zip(starts, [*starts[1:], len(text)])
+            (at, min(at + rng.choice([0, 1, 3, 200]), limit), some_text(rng.choice([3, 3, 300])))
+            for at, limit in zip(starts, [*starts[1:], len(text)])
         ]
 
     texts = {doc_id: some_text(900) for doc_id in range(400)}
@@ -73,7 +73,7 @@ def test_odd_rows_and_edits(spark, word_tokenizers):
     assert rows(with_edits(count_tokens(documents(spark, []), ours), edits, ours)) == []
 
 
-def test_the_query_counts_before_and_after_masking(spark, corpus_dir, corpus_texts, word_tokenizers):
+def test_the_query_counts_around_masking(spark, corpus_dir, corpus_texts, word_tokenizers):
     expected = []
     for doc_id, text in corpus_texts.items():
         masks = [(start, end, f"[{kind.upper()}]") for kind, start, end in base_spans(text)]

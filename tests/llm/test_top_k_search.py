@@ -48,8 +48,14 @@ def test_results_equal_brute_force(spark, shape):
 
 def test_clustered_rows_are_copied_to_few_groups(spark, monkeypatch):
     made, of = [], top_k_search._QueryCells.of
-    table = frame(spark, VECTORS, enumerate(clustered(np.random.default_rng(2)).astype(int).tolist()))
-    monkeypatch.setattr(top_k_search._QueryCells, "of", lambda *args: made.append(of(*args)) or made[0])
+    vectors = clustered(np.random.default_rng(2)).astype(int).tolist()
+    table = frame(spark, VECTORS, enumerate(vectors))
+
+    def remembering(*arguments):
+        made.append(of(*arguments))
+        return made[0]
+
+    monkeypatch.setattr(top_k_search._QueryCells, "of", remembering)
     with configured(spark, {TILE_VECTORS.key: 75}):
         top_k(table, table, k=5)
     copies = sum(map(len, made[0].replicate(table.toArrow().to_batches())))
