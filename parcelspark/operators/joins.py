@@ -1,9 +1,9 @@
 """Equi-joins that stay balanced when a few keys hold much of the data.
 
 A hot key is cut into tiles. Each left row goes to one row of tiles and each right row to one
-column, so that every pair meets in exactly one tile. A task sorts its rows by a hash of their values
-and places each by its position. That spreads even identical rows, and a task that is run again
-sends the same rows to each tile, in whatever order it reads them.
+column, so that every pair meets in exactly one tile. A task sorts its rows by a hash of their
+values and places each by its position. That spreads even identical rows, and a task that is run
+again sends the same rows to each tile, in whatever order it reads them.
 """
 
 from collections.abc import Sequence

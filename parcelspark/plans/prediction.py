@@ -63,7 +63,7 @@ def predict_use(buildings: DataFrame) -> DataFrame:
         # Of the uses that a group has never seen, only the wider group's likeliest can win.
         unseen = lookup_join(totals(level), likeliest(odds.frame, wider, "p"), wider, "inner")
         seen = lookup_join(weights(level), odds, [*wider, "use"])
-        offers = union_sources(lookup_join(seen, totals(level), level), unseen).fillna({"weight": 0})
+        offers = union_sources(lookup_join(seen, totals(level), level), unseen).fillna(0, "weight")
         p = (F.col("weight") + _PRIOR_ROWS * F.col("p")) / (F.col("total") + _PRIOR_ROWS)
         odds = materialize(offers.groupBy(*level, "use").agg(F.max(p).alias("p")))
 

@@ -102,11 +102,12 @@ def scan_records(spark: SparkSession, folder: str, line_end: str) -> DataFrame:
         "value AS record_text",
     )
     lines = save(lines)
-    blocks = lines.groupBy("path", "block").agg(F.count("*").alias("n"), F.max("line").alias("last"))
+    blocks = lines.groupBy("path", "block").agg(F.count("*").alias("n"), F.max("line").alias("end"))
     records_so_far = F.sum("n").over(Window.partitionBy("path").orderBy("block"))
-    shifts = blocks.select("path", "block", (records_so_far - 1 - F.col("last")).alias("shift"))
+    shifts = blocks.select("path", "block", (records_so_far - 1 - F.col("end")).alias("shift"))
     numbered = lookup_join(lines, shifts, ["path", "block"], "inner")
-    return numbered.selectExpr("path", "line + shift AS record_no", "record_text").where("record_no > 0")
+    records = numbered.selectExpr("path", "line + shift AS record_no", "record_text")
+    return records.where("record_no > 0")
 
 
 def scan_csv_positional(

@@ -112,9 +112,9 @@ def scan_files(
     about = table.columns[:-1]
     listing = files.select("path", file_id, F.element_at(parts, -2), F.element_at(parts, -1))
     # Only the listing is numbered, so that the contents are not shuffled.
-    contents = scan_records(spark, folder, line_end) if line_end else files.select("path", "content")
-    numbered = lookup_join(contents, listing.toDF("path", *about), ["path"], "inner")
-    return numbered.select(*about, *contents.drop("path").columns)
+    rows = scan_records(spark, folder, line_end) if line_end else files.select("path", "content")
+    numbered = lookup_join(rows, listing.toDF("path", *about), ["path"], "inner")
+    return numbered.select(*about, *rows.drop("path").columns)
 
 
 def _united_feeds(read: Callable[[Table], DataFrame], datasets: tuple[str, ...]) -> DataFrame:

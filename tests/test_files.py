@@ -15,6 +15,8 @@ from parcelspark.sources.workbooks import scan_workbooks
 from tests.samples import csv_bytes, sheet_xml, workbook_bytes
 from tests.support import configured, frame, recorded_plans, rows, scans_of
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 def file_table(spark, *contents: bytes):
     files = [(n, "kind", f"file {n}", content) for n, content in enumerate(contents)]
@@ -68,7 +70,7 @@ def test_the_records_of_one_large_file_among_many_are_shared_out(spark):
 
 
 def test_the_contents_of_many_splits_are_scanned_once(spark, odd_dir):
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 500}), recorded_plans(spark) as plans:
+    with configured(spark, {SPLIT_BYTES: 500}), recorded_plans(spark) as plans:
         csv_records(Inputs(spark, odd_dir).csv_files).collect()
     assert len(scans_of(plans, "/csv_files.parquet")) == 1
 
@@ -79,11 +81,12 @@ def test_a_large_loose_file_is_split_by_several_tasks_and_numbered_alike(spark,
     path = tmp_path / "csv_files" / "amenity" / "a ž+%20.csv"
     path.parent.mkdir(parents=True)
     path.write_bytes(content)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 4099}), recorded_plans(spark) as plans:
+    with configured(spark, {SPLIT_BYTES: 4099}), recorded_plans(spark) as plans:
         loose = csv_records(Inputs(spark, str(tmp_path)).csv_files).drop("file_id")
         assert loose.select(F.spark_partition_id()).distinct().count() > 3
     assert "content#" not in "".join(plans)
-    whole = frame(spark, "dataset string, file_name string, content binary", [("amenity", path.name, content)])
+    file = "amenity", path.name, content
+    whole = frame(spark, "dataset string, file_name string, content binary", [file])
     assert rows(loose) == rows(csv_records(whole))
 
 

@@ -83,10 +83,10 @@ def test_a_keyed_table_shows_its_changes_to_all_readers_and_ignores_a_replay(spa
     expected = [(-4, "d"), (-3, "d"), (1, None), *rows(stored)[1:]]
     assert rows(table.read()) == rows(spark.table("keyed.live")) == expected
     assert rows(Warehouse(spark, warehouse.folder).read("live")) == expected
-    assert [version.label for version in warehouse.current("live")] == ["initial", "changes-batch-4"]
+    assert [v.label for v in warehouse.current("live")] == ["initial", "changes-batch-4"]
 
     table.merge("large", lambda: stored)
-    assert [version.label for version in warehouse.current("live")] == ["compacted"]
+    assert [v.label for v in warehouse.current("live")] == ["compacted"]
     assert rows(spark.table("keyed.live")) == expected[:2] + rows(stored)
 
 
