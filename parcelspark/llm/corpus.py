@@ -4,13 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelspark.operators.sizing import spread
-from parcelspark.sources.filesystem import escape_glob
+from parcelspark.sources.filesystem import escape_glob, folder_bytes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -21,8 +22,10 @@ class Corpus:
 
     @property
     def documents(self) -> DataFrame:
-        """Work on texts is heavy, so a table of few splits is dealt out to all cores."""
-        return spread(self._scan("documents", DOCUMENTS))
+        """Work on texts is heavy, so a table too small for a split per core is dealt out."""
+        rows, cores = self._scan("documents", DOCUMENTS), self.spark.sparkContext.defaultParallelism
+        size = folder_bytes(self.spark, f"{self.folder}/documents.parquet")
+        return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
 
     @property
     def labels(self) -> DataFrame:

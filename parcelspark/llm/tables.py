@@ -35,12 +35,19 @@ def with_new_text(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -
     return rewritten.select(*[columns[name].alias(name) for name in docs.columns])
 
 
+def hash_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """All rows, or nearly ``max_rows`` of them if there are more; the same in every run.
+
+    Each task thins out its own rows first, so that only about the sample is brought together.
+    """
+    lot = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(max(rows.count(), 1)))
+    return rows.where(lot < max_rows).orderBy(lot, *rows.columns).limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The texts of at most ``max_rows`` distinct rows of ``labels``, with the label columns.
 
-    The rows are chosen by a hash, so every run picks the same. The bound is what allows them to be
-    broadcast, which spares the texts a shuffle.
+    The bound is what allows the labels to be broadcast, which spares the texts a shuffle.
     """
-    distinct = labels.dropna().distinct()
-    sample = distinct.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(max_rows)
+    sample = hash_sample(labels.dropna(), "doc_id", max_rows).distinct()
     return texts_of(docs).join(F.broadcast(sample), "doc_id")

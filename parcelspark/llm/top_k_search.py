@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.llm import arrays
+from parcelspark.llm.tables import hash_sample
 from parcelspark.operators.ranking import top_per_group
 from parcelspark.operators.sizing import save
 from parcelspark.settings import Threshold, parallelism
@@ -171,11 +172,10 @@ def _sliced(batches: Iterator[pa.RecordBatch], values_per_row: int) -> Iterator[
 
 def _pivots(rows: DataFrame, n_rows: int, width: int) -> np.ndarray:
     """About the square root of the number of rows, refined on a sample of at most 8,192."""
-    if n_rows == 0:
-        return np.zeros((1, width))
     count = min(math.isqrt(n_rows), _MAX_PIVOTS)
-    drawn = rows.orderBy(F.xxhash64("id", F.lit("pivots"))).limit(count * _SAMPLE_PER_PIVOT)
-    sample = _matrix(drawn.toArrow()["vector"], width)
+    sample = _matrix(hash_sample(rows, "id", count * _SAMPLE_PER_PIVOT).toArrow()["vector"], width)
+    if len(sample) == 0:
+        return np.zeros((1, width))
     pivots = sample[:count]
     for _ in range(_PIVOT_REFINEMENTS):
         parts = np.array_split(sample, _SAMPLE_PER_PIVOT)
