@@ -96,7 +96,7 @@ def entity_spans(text: Column) -> Column:
 
 
 def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.9, context_terms: int = 10, min_texts: int = 2
+    docs: DataFrame, max_disclosure: float = 0.9, context_terms: int = 10, min_texts: int = 1
 ) -> DataFrame:
     """Mask personal data and, in the documents that hold it, the terms that disclose it.
 
@@ -104,7 +104,8 @@ def sanitise(
     with no other entity between. It discloses the entity if that happens in at least ``min_texts``
     different texts and its disclosure, counted over all documents, exceeds ``max_disclosure``. It
     is then generalised to its first three characters, anywhere in the document, or removed if even
-    those disclose the entity. Documents without personal data never change.
+    those disclose the entity. Documents without personal data never change. By default one text is
+    enough, so a surname that the corpus has only beside one address is masked with it.
 
     Returns all rows and columns with the sanitised ``text`` and the ``spans`` of the original one,
     in place of any column of that name. The spans are those of ``entity_spans`` and those of kind

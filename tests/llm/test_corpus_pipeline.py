@@ -18,15 +18,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, word_token
 
     clean = {doc_id: lines(2) for doc_id in range(30)} | {30: lines(4)}
     junk = {doc_id: " | ".join(prose(rng, 60)) for doc_id in range(40, 50)}
-    own_line, contact = lines(1), lines(1)
+    own_line, contact = lines(1), " ".join([lines(1), *clean[1].split()[:10]])
     changed = {
         60: None,
         61: "too short",
         62: clean[30],
         63: f"{clean[30]}\n{own_line}",
         64: f"{clean[0]} and more",
-        # The address is made up for the test.
-        65: f"{contact} someone@example.org",
+        # The name and the address are made up for the test.
+        65: f"{contact} Zyxt someone@example.org",
     }
     texts = clean | junk | changed
     records = [(doc_id, text, "en", None, len(text or "")) for doc_id, text in texts.items()]
@@ -40,7 +40,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, word_token
         assert docs.dtypes == before.dtypes and docs.where("n_chars <> length(text)").isEmpty()
         gone.append([row[0] for row in rows(before.join(docs, "doc_id", "anti"))])
     assert gone == [[*junk, 60, 61], [62], [64], []]
-    expected = clean | {63: own_line, 65: f"{contact} [EMAIL]"}
+    expected = clean | {63: own_line, 65: f"{contact} [REMOVED] [EMAIL]"}
     assert dict(rows(docs.select("doc_id", "text"))) == expected
 
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()

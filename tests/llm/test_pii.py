@@ -63,12 +63,16 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     texts[100] = "Write to Novotny Zyxt at jn@example.org today"
     texts[101] = "Please write ZYXT at JN@example.org, novotny " + "the " * 30 + "Novotny"
     texts[102] = "Write to Unique at once@example.org"
-    result = pii.sanitise(documents(spark, texts.items()))
-    assert dict(rows(result.select("doc_id", "text"))) == texts | {
+    docs = documents(spark, texts.items())
+    result = pii.sanitise(docs)
+    masked = dict(rows(result.select("doc_id", "text")))
+    assert masked == texts | {
         100: "Write to Nov* [REMOVED] at [EMAIL] today",
         101: "Please write [REMOVED] at [EMAIL], nov* " + "the " * 30 + "Nov*",
-        102: "Write to Unique at [EMAIL]",
+        102: "Write to [REMOVED] at [EMAIL]",
     }
+    wary = dict(rows(pii.sanitise(docs, min_texts=2).select("doc_id", "text")))
+    assert (wary[100], wary[102]) == (masked[100], "Write to Unique at [EMAIL]")
     spans = result.where("doc_id = 100").first().spans
     expected = [("generalised", 9, 16), ("removed", 17, 21), ("email", 25, 39)]
     assert [(span.kind, span.start, span.end) for span in spans] == expected
@@ -93,7 +97,8 @@ def test_odd_rows(spark):
         (None, "😀 a@example.org", "😀 [EMAIL]"),
         *[(3, "at 10.0.0.1", "at [IP]")] * 2,
         (4, "x 10.0.0.1@example.org y +30569309025904", "x [EMAIL] y [PHONE]"),
-        (5, directory, " ".join(f"{name} é [EMAIL]" for name in names)),
+        (5, directory, " ".join(["[REMOVED] é [EMAIL]"] * len(names))),
+        (6, "x y é at", "x y é at"),
     ]
     docs = documents(spark, [case[:2] for case in cases])
     result = pii.sanitise(docs)
