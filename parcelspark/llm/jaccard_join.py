@@ -29,8 +29,10 @@ TILE_SHINGLES = Threshold("spark.parcelspark.tileShingles", 500_000)
 _PROFILES = "doc_id long, size long, fingerprint binary, longest array<long>"
 _LINKS = "a long, b long"
 
-# A set is only looked at in full if other sets have this many of its longest shingles.
-_SCREENING_MATCHES = 12
+# A set is only looked at in full if other sets have enough of its longest shingles: this many, and
+# this share of its size more, because long texts also agree more often by chance.
+_SCREENING_MATCHES = 4
+_SCREENING_PERCENT = 5
 _LENGTH_BITS = 7
 _SIZE_STEPS_PER_DOUBLING = 4
 
@@ -120,12 +122,16 @@ def _as_lists(sets: list[np.ndarray]) -> pa.ListArray:
 def _profiles(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Each set's size, a fingerprint of all of it, and its longest shingles.
 
-    These are as many as a linked set may lack, and ``_SCREENING_MATCHES`` more.
+    These are as many as a linked set may lack, and as many more as the screening asks for.
     """
 
+    def longest_of(shingles: np.ndarray) -> np.ndarray:
+        share = len(shingles) * (100 - min_percent + _SCREENING_PERCENT) // 100
+        return shingles[: share + _SCREENING_MATCHES]
+
     def profile(batch: pa.RecordBatch) -> list:
         sets = _shingle_sets(batch["text"], shingle_words)
-        longest = [own[: len(own) * (100 - min_percent) // 100 + _SCREENING_MATCHES] for own in sets]
+        longest = list(map(longest_of, sets))
         fingerprints = list(map(xxhash.xxh3_128_digest, sets))
         return [batch["doc_id"], list(map(len, sets)), fingerprints, _as_lists(longest)]
 
@@ -143,10 +149,15 @@ def _held_by_several(shingles: DataFrame) -> DataFrame:
 
 
 def _screen(distinct: DataFrame, min_percent: int) -> DataFrame:
-    """The ids of the sets that can have a link. Most cannot, and are never shuffled in full."""
-    needed = F.least(_least_overlap(min_percent), F.lit(_SCREENING_MATCHES)).alias("needed")
-    shared = _held_by_several(distinct.select("doc_id", needed, F.explode("longest").alias("shingle")))
-    return shared.groupBy("doc_id", "needed").count().where("count >= needed").select("doc_id")
+    """The ids of the sets that can have a link. Most cannot, and are never shuffled in full.
+
+    The first ``needed`` shingles that two linked sets have in common are among the longest of both.
+    """
+    overlap = _least_overlap(min_percent)
+    needed = F.least(overlap, F.floor(overlap * _SCREENING_PERCENT / 100) + _SCREENING_MATCHES)
+    shared = _held_by_several(distinct.select("doc_id", F.explode("longest").alias("shingle")))
+    matches = shared.groupBy("doc_id").count().join(distinct.select("doc_id", "size"), "doc_id")
+    return matches.where(F.col("count") >= needed).select("doc_id")
 
 
 def _ordered_sets(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -159,9 +170,9 @@ def _ordered_sets(texts: DataFrame, shingle_words: int, min_percent: int) -> Dat
         return [batch["doc_id"], _as_lists(_shingle_sets(batch["text"], shingle_words))]
 
     sets = save(arrays.map_texts(texts, shingled, "doc_id long, shingles array<long>"))
-    once = sets.dropDuplicates(["doc_id"]).withColumn("size", F.size("shingles").cast("long"))
-    shared = _held_by_several(once.select("doc_id", "size", F.explode("shingles").alias("shingle")))
-    in_order = F.sort_array(F.collect_list(F.struct("holders", "shingle")))
+    sets = sets.withColumn("size", F.size("shingles").cast("long"))
+    shared = _held_by_several(sets.select("doc_id", "size", F.explode("shingles").alias("shingle")))
+    in_order = F.sort_array(F.collect_set(F.struct("holders", "shingle")))
     ordered = shared.groupBy("doc_id", "size").agg(in_order.alias("shared"))
     prefix = (F.size("shared") - _least_overlap(min_percent) + 1).cast("int")
     return ordered.select(
@@ -248,7 +259,7 @@ def _links(probes: DataFrame, members: DataFrame, sets: DataFrame, min_percent:
     sides = probes.select("leader", "doc_id", F.lit(True).alias("is_probe")).union(
         members.select("leader", "doc_id", F.lit(False))
     )
-    sides = save(sides.join(sets.select("doc_id", "size", "shingles"), "doc_id"))
+    sides = save(sides.join(sets.select("doc_id", "size"), "doc_id"))
 
     # A few probes are cheap to copy, so their members are spread over more and smaller tiles.
     is_probe, limit = F.col("is_probe"), TILE_SHINGLES.get(spark)
@@ -262,7 +273,8 @@ def _links(probes: DataFrame, members: DataFrame, sets: DataFrame, min_percent:
     tiles = F.when(is_probe, F.sequence(row_start, row_start + columns - 1)).otherwise(
         F.sequence(F.pmod(spot, columns), rows * columns - 1, columns)
     )
-    tiled = sides.join(save(tiling), "leader").select(*sides.columns, F.explode(tiles).alias("tile"))
+    filled = sides.join(save(tiling), "leader").join(sets, ["doc_id", "size"])
+    tiled = filled.select(*sides.columns, "shingles", F.explode(tiles).alias("tile"))
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, min_percent)
