@@ -9,6 +9,7 @@ windows with one anchor. Equal windows have equal anchors. A passage therefore o
 shard that holds its anchor, and none at all if no other document has that anchor.
 """
 
+import math
 import pickle
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -22,6 +23,7 @@ from parcelspark.llm import arrays
 from parcelspark.llm.expressions import elements, let, words_of
 from parcelspark.llm.suffix_automaton import SuffixAutomaton
 from parcelspark.llm.tables import texts_of
+from parcelspark.operators.columns import union_sources
 from parcelspark.operators.sizing import measure, save
 from parcelspark.settings import BROADCAST_BYTES, Threshold, parallelism
 
@@ -35,6 +37,9 @@ _CUTS = "doc_id long, start int, length int, anchor long, wording long"
 _MATCHES = "doc_id long, start int, end int"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 
+# The lengths of anchor phrases that are tried in turn, as shares of a window.
+_ANCHOR_SHARES = (0.2, 0.8, 1)
+
 # A pickled automaton takes more bytes than this for each word of its shard.
 _MIN_BYTES_PER_WORD = 32
 
@@ -53,9 +58,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if min_words < 1:
         raise ValueError("a passage needs at least one word")
     texts = texts_of(docs)
-    whole = texts.dropna().withColumn("start", F.lit(0))
-    shared = _with_shared_anchor(_cut(whole, min_words, anchor_words=max(min_words // 5, 1)))
-    requests = save(_requests(_split_crowded(shared, texts, min_words)))
+    requests = save(_requests(_shared_passages(texts, min_words)))
 
     totals = dict(requests.groupBy("is_reference").sum("length").collect())
     shards = 1 + sum(totals.values()) // SHARD_WORDS.get(docs.sparkSession)
@@ -73,6 +76,29 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return arrays.map_texts(marked, _remove, _RESULT)
 
 
+def _shared_passages(texts: DataFrame, min_words: int) -> DataFrame:
+    """The passages that may repeat or be repeated, under anchors with few enough wordings.
+
+    Short anchors give few, long passages. Where one has too many wordings for a shard, as in a
+    very common line, its passages are cut again with longer anchors. At last each window is its own
+    anchor, which can have only one wording.
+    """
+    limit, settled = ANCHOR_PASSAGES.get(texts.sparkSession), []
+    uncut = texts.dropna().withColumn("start", F.lit(0))
+    for share in _ANCHOR_SHARES:
+        shared = _with_shared_anchor(_cut(uncut, min_words, math.ceil(share * min_words)))
+        frequent = shared.where(F.col("n") > limit).groupBy("anchor")
+        wordings = frequent.agg(F.count_distinct("wording").alias("wordings"))
+        crowded = None if share == 1 else save(wordings.where(F.col("wordings") > limit))
+        if crowded is None or crowded.isEmpty():
+            break
+        settled.append(shared.join(crowded, "anchor", "anti"))
+        passages = save(shared.join(crowded, "anchor", "semi").select("doc_id", "start", "length"))
+        concerned = measure(passages.select("doc_id")).for_join
+        uncut = _with_text(passages, texts.join(concerned, "doc_id", "semi"))
+    return union_sources(*settled, shared)
+
+
 def _cut(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """The passages of texts that begin at word ``start`` of their documents, without their text."""
     choices = min_words - anchor_words + 1
@@ -112,22 +138,6 @@ def _with_shared_anchor(cuts: DataFrame) -> DataFrame:
     return save(cuts.join(save(anchors.where("first_doc < last_doc")), "anchor"))
 
 
-def _split_crowded(shared: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
-    """Replace anchors that have too many wordings for one shard, such as a very common line.
-
-    Each of their windows becomes its own anchor, which can have only one wording.
-    """
-    wordings = shared.groupBy("anchor").agg(F.count_distinct("wording").alias("wordings"))
-    crowded = save(wordings.where(F.col("wordings") > ANCHOR_PASSAGES.get(shared.sparkSession)))
-    if crowded.isEmpty():
-        return shared
-    passages = save(shared.join(crowded, "anchor", "semi").select("doc_id", "start", "length"))
-    concerned = measure(passages.select("doc_id")).for_join
-    excerpts = _with_text(passages, texts.join(concerned, "doc_id", "semi"))
-    windows = _with_shared_anchor(_cut(excerpts, min_words, anchor_words=min_words))
-    return shared.join(crowded, "anchor", "anti").unionByName(windows)
-
-
 def _requests(shared: DataFrame) -> DataFrame:
     """The references, one for each wording, and the probes: all that may repeat earlier text.
 
