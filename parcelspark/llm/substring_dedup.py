@@ -35,7 +35,10 @@ ANCHOR_PASSAGES = Threshold("spark.parcelspark.anchorPassages", 500)
 
 _CUTS = "doc_id long, start int, length int, anchor long, wording long"
 _MATCHES = "doc_id long, start int, end int"
-_RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
+_RESULT = (
+    "doc_id long, text string, n_words long, n_removed long, "
+    "removed array<struct<start: int, end: int>>"
+)
 
 # The lengths of anchor phrases that are tried in turn, as shares of a window.
 _ANCHOR_SHARES = (0.2, 0.8, 1)
@@ -117,7 +120,8 @@ def _cut(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
         lengths = np.diff(firsts, append=len(windows)) + min_words - 1
         begins, rows = windows[firsts], rows[firsts]
         starts = begins - offsets[rows] + batch["start"].to_numpy()[rows]
-        return [batch["doc_id"].take(rows), starts, lengths, anchors[firsts], hash_of(begins, lengths)]
+        wordings = hash_of(begins, lengths)
+        return [batch["doc_id"].take(rows), starts, lengths, anchors[firsts], wordings]
 
     return save(arrays.map_texts(texts, cut, _CUTS))
 
@@ -133,7 +137,9 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _with_shared_anchor(cuts: DataFrame) -> DataFrame:
     """The passages whose anchor several documents have, with the first, the last and a count."""
     anchors = cuts.groupBy("anchor").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count("*").alias("n")
+        F.min("doc_id").alias("first_doc"),
+        F.max("doc_id").alias("last_doc"),
+        F.count("*").alias("n"),
     )
     return save(cuts.join(save(anchors.where("first_doc < last_doc")), "anchor"))
 
@@ -189,11 +195,12 @@ def _match_by_broadcast(passages: DataFrame, shards: int, min_words: int) -> Dat
                 automaton = SuffixAutomaton(*pickle.loads(automata.value[shard]))
                 yield _matches(automaton, probes, min_words, schema)
 
-    return passages.where("NOT is_reference").sortWithinPartitions("shard").mapInArrow(stream, _MATCHES)
+    by_shard = passages.where("NOT is_reference").sortWithinPartitions("shard")
+    return by_shard.mapInArrow(stream, _MATCHES)
 
 
 def _match_by_shuffle(passages: DataFrame, shards: int, min_words: int) -> DataFrame:
-    """Send each reference only to the tasks with its probes, which build the automata themselves."""
+    """Send each reference only to the tasks with its probes, which build their own automata."""
     schema = arrays.arrow_schema(_MATCHES)
 
     def build_and_stream(shard: pa.Table) -> pa.Table:
@@ -203,7 +210,8 @@ def _match_by_shuffle(passages: DataFrame, shards: int, min_words: int) -> DataF
         return pa.Table.from_batches([_matches(automaton, probes, min_words, schema)])
 
     own_part = F.array(F.pmod(F.hash("doc_id", "start"), "parts"))
-    parts = F.when(F.col("is_reference"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own_part)
+    all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
+    parts = F.when(F.col("is_reference"), all_parts).otherwise(own_part)
     dealt = passages.withColumn("part", F.explode(parts))
     shard = F.pmod(F.xxhash64("anchor", "part"), F.lit(shards)).alias("shard")
     routed = dealt.select(shard, "is_reference", "doc_id", "start", "text")
@@ -218,11 +226,11 @@ def _automaton(references: Iterable[dict]) -> SuffixAutomaton:
 def _matches(
     automaton: SuffixAutomaton, probes: Iterable[dict], min_words: int, schema: pa.Schema
 ) -> pa.RecordBatch:
-    found = [
-        {"doc_id": probe["doc_id"], "start": probe["start"] + start, "end": probe["start"] + end}
-        for probe in probes
-        for start, end in automaton.maximal_spans(probe["text"].split(" "), probe["doc_id"], min_words)
-    ]
+    found = []
+    for probe in probes:
+        doc_id, shift = probe["doc_id"], probe["start"]
+        for start, end in automaton.maximal_spans(probe["text"].split(" "), doc_id, min_words):
+            found.append({"doc_id": doc_id, "start": shift + start, "end": shift + end})
     return pa.RecordBatch.from_pylist(found, schema)
 
 
