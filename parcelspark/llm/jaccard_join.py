@@ -35,6 +35,8 @@ _SCREENING_MATCHES = 4
 _SCREENING_PERCENT = 5
 _LENGTH_BITS = 7
 _SIZE_STEPS_PER_DOUBLING = 4
+# Saving and shuffling a row takes microseconds, about as long as scanning this many list entries.
+_ROW_COST = 200
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -79,8 +81,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 def cheapest_boundary(sets: DataFrame) -> int:
     """The size below which sets should list pairs, and from which they should scan lists.
 
-    A pair costs its own row and the sets expected under it if its shingles were independent. A
-    scan costs the lengths of the lists. Only a few sums per step of size are collected.
+    Either way a set pays for the rows that it shuffles and for the lengths of the lists they are in.
+    For a pair that length is estimated as if its shingles were independent. Only a few sums per step
+    of size are collected.
     """
     holders = F.slice("holders", 1, F.col("prefix"))
     scanned = F.aggregate(holders, F.lit(0.0), lambda total, n: total + n)
@@ -88,14 +91,14 @@ def cheapest_boundary(sets: DataFrame) -> int:
     costs = sets.withColumn("scanned", scanned).groupBy(step).agg(
         F.max("size").alias("largest"),
         F.count("*").alias("sets"),
-        F.sum((F.col("prefix") + 1) / 2 * F.col("prefix")).alias("pairs"),
+        F.sum((F.col("prefix") - 1) / 2 * F.col("prefix")).alias("more_rows"),
         F.sum(F.col("scanned") ** 2 / 2).alias("meetings"),
         F.sum("scanned").alias("scanned"),
     )
     steps = sorted(costs.collect())
     total, saving, best = sum(step.sets for step in steps), 0.0, (0.0, 0)
     for step in steps:
-        saving += step.scanned - step.pairs - step.meetings / total
+        saving += step.scanned - step.meetings / total - _ROW_COST * step.more_rows
         best = max(best, (saving, step.largest + 1))
     return best[1]
 
