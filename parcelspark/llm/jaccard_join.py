@@ -81,9 +81,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 def cheapest_boundary(sets: DataFrame) -> int:
     """The size below which sets should list pairs, and from which they should scan lists.
 
-    Either way a set pays for the rows that it shuffles and for the lengths of the lists they are in.
-    For a pair that length is estimated as if its shingles were independent. Only a few sums per step
-    of size are collected.
+    Either way a set pays for the rows that it shuffles and for the lengths of their lists. For a
+    pair that length is estimated as if its shingles were independent. Only a few sums per step of
+    size are collected.
     """
     holders = F.slice("holders", 1, F.col("prefix"))
     scanned = F.aggregate(holders, F.lit(0.0), lambda total, n: total + n)
@@ -178,9 +178,8 @@ def _ordered_sets(texts: DataFrame, shingle_words: int, min_percent: int) -> Dat
     in_order = F.sort_array(F.collect_set(F.struct("holders", "shingle")))
     ordered = shared.groupBy("doc_id", "size").agg(in_order.alias("shared"))
     prefix = (F.size("shared") - _least_overlap(min_percent) + 1).cast("int")
-    return ordered.select(
-        "doc_id", "size", F.col("shared.shingle").alias("shingles"), "shared.holders", prefix.alias("prefix")
-    ).where("prefix > 0")
+    hopeful = ordered.withColumn("prefix", prefix).where("prefix > 0")
+    return hopeful.selectExpr("* EXCEPT (shared)", "shared.shingle AS shingles", "shared.holders")
 
 
 def _entries(sets: DataFrame, min_percent: int, boundary: int) -> DataFrame:
@@ -206,7 +205,8 @@ def _entries(sets: DataFrame, min_percent: int, boundary: int) -> DataFrame:
         F.when(size * 100 >= boundary * min_percent, singles).otherwise(F.array()),
     )
     centrality = F.aggregate("holders", F.lit(0.0), lambda total, n: total + n) / size
-    listed = sets.withColumn("centrality", centrality).select("doc_id", "size", "centrality", F.inline(both))
+    rated = sets.withColumn("centrality", centrality)
+    listed = rated.select("doc_id", "size", "centrality", F.inline(both))
     reach = F.expr(f"overlap * {100 + min_percent:d} DIV {min_percent:d} - size")
     return listed.withColumn("reach", reach).drop("overlap")
 
@@ -245,15 +245,16 @@ def _components(sets: DataFrame, min_percent: int) -> DataFrame:
     placed = blocks.join(components, "doc_id", "left")
     placed = save(placed.withColumn("component", F.coalesce("component", "doc_id")))
     sizes = placed.groupBy("leader", "component").count().groupBy("leader")
-    divided = sizes.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("parts"))
-    divided = save(divided.where("parts > 1"))
+    main = F.max(F.struct("count", "component"))["component"]
+    divided = save(sizes.agg(main.alias("main"), F.count("*").alias("parts")).where("parts > 1"))
     if not divided.isEmpty():
         unsettled = save(placed.join(divided, "leader"))
         more = _links(unsettled.where("component <> main"), unsettled, sets, min_percent)
-        components = connected_components(components.toDF("a", "b").union(more)).frame.toDF("doc_id", "component")
+        links = components.toDF("a", "b").union(more)
+        components = connected_components(links).frame.toDF("doc_id", "component")
 
     smallest = save(components.groupBy("component").agg(F.min("doc_id").alias("smallest")))
-    return components.join(smallest, "component").select("doc_id", F.col("smallest").alias("component"))
+    return components.join(smallest, "component").selectExpr("doc_id", "smallest AS component")
 
 
 def _links(probes: DataFrame, members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
