@@ -36,15 +36,20 @@ class AreaRegistry:
             lambda df: df.withColumns(keys).drop("district")
         )
         self.active = self.areas.narrowed(active_rows)
-        self.names = self.areas.narrowed(lambda df: distinct_keys(df, NAME))
 
     def key(self, name: Column) -> Column:
         """The form in which this registry compares a name."""
         return name if self._exact else czech_key(name)
 
-    def mark_known_key(self, rows: DataFrame, column: str = "area_key") -> DataFrame:
-        """Add ``known``: whether any area, retired or not, has the name in ``column``."""
-        marks = self.names.narrowed(lambda df: df.withColumn("known", F.lit(True)))
+    def mark_known_key(
+        self, rows: DataFrame, column: str = "area_key", among: Column | str = "true"
+    ) -> DataFrame:
+        """Add ``known``: whether any area, retired or not, has the name in ``column``.
+
+        ``among`` narrows down the areas if the caller knows which of them can match.
+        """
+        names = self.areas.narrowed(lambda df: distinct_keys(df.where(among), NAME))
+        marks = names.narrowed(lambda df: df.withColumn("known", F.lit(True)))
         marked = lookup_join(rows.withColumn(NAME, self.key(F.col(column))), marks, [NAME])
         return marked.select(*rows.columns, F.col("known").isNotNull().alias("known"))
 
@@ -56,8 +61,11 @@ class AreaRegistry:
         """
         stripped = rows.withColumn("area_key", strip_last_suffix(F.col("area_text")))
         key = F.col("area_key")
+        # Most keys have no hyphen left to strip at, and need no lookup.
+        doubtful = stripped.withColumn("_doubtful", F.when(key.contains("-"), key))
+        marked = self.mark_known_key(doubtful, "_doubtful", among=F.col("area_name").contains("-"))
         resolved = F.when(F.col("known"), key).otherwise(strip_last_suffix(key))
-        return self.mark_known_key(stripped).withColumn("area_key", resolved).drop("known")
+        return marked.withColumn("area_key", resolved).drop("known", "_doubtful")
 
     def fill_area_key(self, rows: DataFrame) -> DataFrame:
         """Derive ``area_key`` for the rows that have none, such as those just delivered."""
