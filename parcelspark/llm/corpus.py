@@ -29,7 +29,7 @@ class Corpus:
 
     @property
     def labels(self) -> DataFrame:
-        """Verdicts on some documents: ``quality`` is 1 for good text, ``toxic`` 1 for abuse."""
+        """Labels of some documents: ``quality`` is 1 for good text, ``toxic`` 1 for abuse."""
         return self._scan("labels", LABELS)
 
     @property

@@ -1,4 +1,4 @@
-"""Judging documents by readable rules on their statistics, learnt from labelled examples."""
+"""Assessing documents by readable rules on their statistics, learnt from labelled examples."""
 
 from collections.abc import Iterator
 
@@ -63,7 +63,7 @@ def learn_quality_rules(
     return learn_rules(values, table["is_bad"].to_numpy(), min_precision, min_cover)
 
 
-def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+def assess(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add each text's ``COUNTS``, ``base_failed``, ``kept`` and ``rule``. Nothing is shuffled.
 
     Words are the runs between ASCII white space. ``n_dup_lines`` counts the lines with a word that
@@ -72,21 +72,21 @@ def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     ``MAX_REPEATED_PERCENT`` of them repeat. Otherwise it is kept unless a learnt ``rule`` holds.
 
     A null or empty text has no words and fails. Texts of any length count in full. Every row is
-    judged on its own, whatever its id. Columns with the name of a result are replaced.
+    assessed on its own, whatever its id. Columns with the name of a result are replaced.
     """
     name = unused_name(docs, "counts")
     counts = F.col(name)
     failed = _fails_base(counts)
     rule = F.when(~failed, first_match(rules, _statistics(counts)))
-    verdict = {"base_failed": failed, "kept": ~failed & rule.isNull(), "rule": rule}
+    decision = {"base_failed": failed, "kept": ~failed & rule.isNull(), "rule": rule}
     counted = docs.withColumn(name, _counts_of(F.col("text")))
-    return counted.withColumns({count: counts[count] for count in COUNTS} | verdict).drop(name)
+    return counted.withColumns({count: counts[count] for count in COUNTS} | decision).drop(name)
 
 
 def keep_good(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """The rows that ``judge`` keeps, with their columns as they are."""
-    judged = judge(docs.select(F.struct("*").alias("row"), "text"), rules)
-    return judged.where("kept").select("row.*")
+    """The rows that ``assess`` keeps, with their columns as they are."""
+    assessed = assess(docs.select(F.struct("*").alias("row"), "text"), rules)
+    return assessed.where("kept").select("row.*")
 
 
 def _fails_base(counts: Column) -> Column:

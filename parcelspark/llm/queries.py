@@ -105,13 +105,13 @@ def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
     return resample(importance_weights(corpus.documents, target), 1.0 if share is None else share)
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's statistics, and the verdict of rules that are learnt from the labels."""
+def quality_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and the decision of rules that are learnt from the labels."""
     corpus = Corpus(spark, folder)
     rules = quality_rules.learn_quality_rules(corpus.documents, corpus.labels)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    judged = quality_rules.judge(corpus.documents, rules)
-    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+    assessed = quality_rules.assess(corpus.documents, rules)
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

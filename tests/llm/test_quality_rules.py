@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from parcelspark.llm import queries
 from parcelspark.llm.corpus import Corpus
 from parcelspark.llm.decision_list import Condition, Rule, first_match, learn_rules
-from parcelspark.llm.quality_rules import judge, keep_good, learn_quality_rules
+from parcelspark.llm.quality_rules import assess, keep_good, learn_quality_rules
 from tests.llm.support import documents, prose, words
 from tests.support import frame, rows
 
@@ -32,7 +32,7 @@ def test_counts_of_odd_rows_equal_brute_force(spark):
     given_rows += [given_rows[0], (None, "a"), (-1, None), (-2, "")]
     given_rows += [(-3, " ".join(prose(rng, 400_000, 90)))]
     expected = [(doc_id, *base_counts(text)) for doc_id, text in given_rows]
-    assert rows(judge(documents(spark, given_rows), []).select("doc_id", *BASE)) == rows(expected)
+    assert rows(assess(documents(spark, given_rows), []).select("doc_id", *BASE)) == rows(expected)
 
 
 def test_covering_recovers_a_conjunction_and_a_threshold_despite_noise():
@@ -66,21 +66,21 @@ def test_learning_from_odd_labels_and_filtering(spark):
 
     for few in (labels.limit(0), labels.where("quality = 0"), labels.where("quality = 1")):
         assert learn_quality_rules(docs, few) == []
-    assert rows(judge(docs.limit(0), learn_quality_rules(docs.limit(0), labels))) == []
+    assert rows(assess(docs.limit(0), learn_quality_rules(docs.limit(0), labels))) == []
 
 
 def test_held_out_labels_agree_with_the_rules(spark, data_root, corpus_quality):
     corpus = Corpus(spark, str(data_root / "sf0.1"))
     rules = learn_quality_rules(corpus.documents, corpus.labels.where("doc_id % 2 = 0"))
-    judged = judge(corpus.documents, rules).where("doc_id % 2 = 1 AND NOT base_failed")
-    kept = dict(rows(judged.select("doc_id", "kept")))
+    assessed = assess(corpus.documents, rules).where("doc_id % 2 = 1 AND NOT base_failed")
+    kept = dict(rows(assessed.select("doc_id", "kept")))
     for quality in (0, 1):
         held_out = [doc_id for doc_id in kept if corpus_quality.get(doc_id) == quality]
         assert np.mean([kept[doc_id] == quality for doc_id in held_out]) > 0.97
 
 
 def test_the_query_equals_brute_force(spark, corpus_dir, corpus_texts):
-    result = queries.quality_verdicts(spark, corpus_dir)
+    result = queries.quality_decisions(spark, corpus_dir)
     expected = [(doc_id, *base_counts(text)) for doc_id, text in corpus_texts.items()]
     assert rows(result.select("doc_id", *BASE)) == rows(expected)
     assert result.where("base_failed AND kept").isEmpty()
