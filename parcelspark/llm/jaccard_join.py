@@ -264,20 +264,13 @@ def _links(probes: DataFrame, members: DataFrame, sets: DataFrame, min_percent:
         members.select("leader", "doc_id", F.lit(False))
     )
     sides = save(sides.join(sets.select("doc_id", "size"), "doc_id"))
-
-    # A few probes are cheap to copy, so their members are spread over more and smaller tiles.
-    is_probe, limit = F.col("is_probe"), TILE_SHINGLES.get(spark)
-    probed, held = (F.sum(F.when(side, F.col("size"))) for side in (is_probe, ~is_probe))
-    member_limit = F.least(F.greatest(4 * probed, F.lit(limit / 50)), F.lit(limit))
-    tiling = sides.groupBy("leader").agg(
-        F.ceil(probed / limit).alias("rows"), F.ceil(held / member_limit).alias("columns")
-    )
+    is_probe = F.col("is_probe")
     rows, columns, spot = F.col("rows"), F.col("columns"), F.xxhash64("doc_id")
     row_start = F.pmod(spot, rows) * columns
     tiles = F.when(is_probe, F.sequence(row_start, row_start + columns - 1)).otherwise(
         F.sequence(F.pmod(spot, columns), rows * columns - 1, columns)
     )
-    filled = sides.join(save(tiling), "leader").join(sets, ["doc_id", "size"])
+    filled = sides.join(save(_tiling(sides)), "leader").join(sets, ["doc_id", "size"])
     tiled = filled.select(*sides.columns, "shingles", F.explode(tiles).alias("tile"))
 
     def link(tile: pa.Table) -> pa.Table:
@@ -287,6 +280,20 @@ def _links(probes: DataFrame, members: DataFrame, sets: DataFrame, min_percent:
     return save(spread.groupBy("leader", "tile").applyInArrow(link, _LINKS))
 
 
+def _tiling(sides: DataFrame) -> DataFrame:
+    """The ``rows`` of tiles over which each block's probes are dealt, and the members' ``columns``.
+
+    A block gets about one square tile per task, within bounds on a tile's size. A tile is also a
+    few times as large as a probe, so that copying the probes costs less than sending the members.
+    """
+    limit, tasks = TILE_SHINGLES.get(sides.sparkSession), parallelism(sides.sparkSession)
+    probe, member = (F.when(F.col("is_probe") == side, F.col("size")) for side in (True, False))
+    even_share = F.sqrt(F.sum(probe) / tasks * F.sum(member))
+    shingles = F.least(F.greatest(even_share, 4 * F.max(probe), F.lit(limit / 50)), F.lit(limit))
+    rows, columns = (F.least(F.ceil(F.sum(n) / shingles), F.count(n)) for n in (probe, member))
+    return sides.groupBy("leader").agg(rows.alias("rows"), columns.alias("columns"))
+
+
 def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     """Count each probe's overlaps by scanning the members' inverted lists, and merge the linked."""
     sizes, is_probe = tile["size"].to_numpy(), tile["is_probe"].to_numpy()
