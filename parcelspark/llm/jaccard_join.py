@@ -9,11 +9,13 @@ Sets that meet are compared in tiles of bounded size, which give only enough lin
 groups connected. A group of copies or near copies thus never becomes all its pairs.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from parcelspark.llm import arrays
@@ -28,6 +30,7 @@ TILE_SHINGLES = Threshold("spark.parcelspark.tileShingles", 500_000)
 
 _PROFILES = "doc_id long, size long, fingerprint binary, longest array<long>"
 _LINKS = "a long, b long"
+_MEASURED_LINKS = f"{_LINKS}, intersection long, union long"
 
 # A set is only looked at in full if other sets have enough of its longest shingles: this many, and
 # this share of its size more, because long texts also agree more often by chance.
@@ -51,19 +54,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 8
     count in full. Repeated rows count as one document and get the same result. Rows without an id
     take no part and have a null component. Other columns are ignored.
     """
-    if shingle_words < 1 or not 50 < min_percent <= 100:
-        raise ValueError("shingles need a word, and the similarity must be above 50 percent")
-    texts = texts_of(docs)
-    profiles = save(_profiles(texts, shingle_words, min_percent))
-    equal_sets = profiles.where("size > 0 AND doc_id IS NOT NULL").groupBy("fingerprint")
-    originals = save(equal_sets.agg(F.min("doc_id").alias("doc_id")))
-    distinct = profiles.join(measure(originals.select("doc_id")).for_join, "doc_id", "semi")
-
-    contenders = measure(save(_screen(distinct, min_percent))).for_join
-    sets = save(_ordered_sets(texts.join(contenders, "doc_id", "semi"), shingle_words, min_percent))
-    components = _components(sets, min_percent)
-
-    linked = originals.join(components, "doc_id", "left")
+    profiles, originals, sets = _prepare(docs, shingle_words, min_percent)
+    linked = originals.join(_components(sets, min_percent), "doc_id", "left")
     labels = save(linked.select("fingerprint", F.coalesce("component", "doc_id").alias("label")))
     label = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id"))
     return profiles.join(labels, "fingerprint", "left").select(
@@ -71,6 +63,32 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 8
     )
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind ``similar_groups``, and which documents each end of a link stands for.
+
+    Documents with equal sets are represented by the smallest id among them. The first table has
+    every link ``a`` < ``b`` between representatives, with its ``intersection`` and ``union``. The
+    second has the ``doc_id`` and ``representative`` of every row with an id and a word.
+
+    A group of near copies has quadratically many links, so ask for them only if they are needed.
+    """
+    profiles, originals, sets = _prepare(docs, shingle_words, min_percent)
+    blocks = _blocks(sets, min_percent)
+    everyone = blocks.union(_leaders(blocks))
+
+    def link(tile: pa.Table) -> pa.Table:
+        ids, found = tile["doc_id"].to_numpy(), [np.zeros((4, 0), np.int64)]
+        for probe, members, intersections, unions in _scan_tile(tile, min_percent):
+            found.append([np.full(len(members), ids[probe]), ids[members], intersections, unions])
+        return pa.table(list(np.concatenate(found, axis=1)), ["a", "b", "intersection", "union"])
+
+    links = _tiles(everyone, everyone, sets).applyInArrow(link, _MEASURED_LINKS)
+    members = profiles.join(originals.withColumnRenamed("doc_id", "representative"), "fingerprint")
+    return links.where("a < b").distinct(), members.select("doc_id", "representative").dropna()
+
+
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """The rows, with all columns, of the first document of each group of ``similar_groups``."""
     groups, name = similar_groups(docs, shingle_words, min_percent), unused_name(docs, "copy")
@@ -103,6 +121,21 @@ def cheapest_boundary(sets: DataFrame) -> int:
     return best[1]
 
 
+def _prepare(docs: DataFrame, shingle_words: int, min_percent: int) -> tuple[DataFrame, ...]:
+    """Every row's profile, the first id of each distinct set, and the sets that may have links."""
+    if shingle_words < 1 or not 50 < min_percent <= 100:
+        raise ValueError("shingles need a word, and the similarity must be above 50 percent")
+    texts = texts_of(docs)
+    profiles = save(_profiles(texts, shingle_words, min_percent))
+    equal_sets = profiles.where("size > 0 AND doc_id IS NOT NULL").groupBy("fingerprint")
+    originals = save(equal_sets.agg(F.min("doc_id").alias("doc_id")))
+    distinct = profiles.join(measure(originals.select("doc_id")).for_join, "doc_id", "semi")
+
+    contenders = measure(save(_screen(distinct, min_percent))).for_join
+    sets = _ordered_sets(texts.join(contenders, "doc_id", "semi"), shingle_words, min_percent)
+    return profiles, originals, save(sets)
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """Each text's sorted shingle hashes. Long shingles, which tend to be rare, come first."""
     words, offsets = arrays.split_words(pc.ascii_lower(texts))
@@ -231,6 +264,10 @@ def _blocks(sets: DataFrame, min_percent: int) -> DataFrame:
     return save(hopeful.select("leader", "doc_id").distinct())
 
 
+def _leaders(blocks: DataFrame) -> DataFrame:
+    return blocks.select("leader", F.col("leader").alias("doc_id")).distinct()
+
+
 def _components(sets: DataFrame, min_percent: int) -> DataFrame:
     """The ``component`` of each linked ``doc_id``, named after its smallest member.
 
@@ -238,8 +275,7 @@ def _components(sets: DataFrame, min_percent: int) -> DataFrame:
     largest component are then compared with the rest, since no other link could change a group.
     """
     blocks = _blocks(sets, min_percent)
-    leaders = blocks.select("leader", F.col("leader").alias("doc_id")).distinct()
-    links = _links(leaders, blocks, sets, min_percent)
+    links = _links(_leaders(blocks), blocks, sets, min_percent)
     components = connected_components(links).frame.toDF("doc_id", "component")
 
     placed = blocks.join(components, "doc_id", "left")
@@ -258,8 +294,22 @@ def _components(sets: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _links(probes: DataFrame, members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Compare the probes of each block with its members, in tiles, and give spanning links."""
-    spark = sets.sparkSession
+    """Compare each block's probes with its members, and give enough links to connect them."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        ids, nodes = np.unique(tile["doc_id"].to_numpy(), return_inverse=True)
+        groups = np.arange(len(ids))
+        for probe, linked, _, _ in _scan_tile(tile, min_percent):
+            merged = groups[nodes[np.append(linked, probe)]]
+            groups[np.isin(groups, merged)] = merged.min()
+        moved = groups != np.arange(len(ids))
+        return pa.table({"a": ids[groups[moved]], "b": ids[moved]})
+
+    return save(_tiles(probes, members, sets).applyInArrow(link, _LINKS))
+
+
+def _tiles(probes: DataFrame, members: DataFrame, sets: DataFrame) -> GroupedData:
+    """The sets in tiles, such that each probe meets each member of its block in exactly one."""
     sides = probes.select("leader", "doc_id", F.lit(True).alias("is_probe")).union(
         members.select("leader", "doc_id", F.lit(False))
     )
@@ -272,12 +322,8 @@ def _links(probes: DataFrame, members: DataFrame, sets: DataFrame, min_percent:
     )
     filled = sides.join(save(_tiling(sides)), "leader").join(sets, ["doc_id", "size"])
     tiled = filled.select(*sides.columns, "shingles", F.explode(tiles).alias("tile"))
-
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, min_percent)
-
-    spread = tiled.repartition(parallelism(spark), "leader", "tile")
-    return save(spread.groupBy("leader", "tile").applyInArrow(link, _LINKS))
+    spread = tiled.repartition(parallelism(sets.sparkSession), "leader", "tile")
+    return spread.groupBy("leader", "tile")
 
 
 def _tiling(sides: DataFrame) -> DataFrame:
@@ -294,24 +340,22 @@ def _tiling(sides: DataFrame) -> DataFrame:
     return sides.groupBy("leader").agg(rows.alias("rows"), columns.alias("columns"))
 
 
-def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
-    """Count each probe's overlaps by scanning the members' inverted lists, and merge the linked."""
+def _scan_tile(tile: pa.Table, min_percent: int) -> Iterator[tuple]:
+    """Each probe's row, the rows of the members it links with, and their intersections and unions.
+
+    Intersections are counted by scanning the members' inverted lists.
+    """
     sizes, is_probe = tile["size"].to_numpy(), tile["is_probe"].to_numpy()
-    ids, nodes = np.unique(tile["doc_id"].to_numpy(), return_inverse=True)
     shingles, offsets = arrays.from_lists(tile["shingles"])
     holders = arrays.owners(offsets)
     posted = np.flatnonzero(~is_probe[holders])
     posted = posted[np.argsort(shingles[posted])]
     index, holders = shingles[posted], holders[posted]
 
-    groups = np.arange(len(ids))
     for probe in np.flatnonzero(is_probe):
         own = shingles[offsets[probe] : offsets[probe + 1]]
         starts, ends = np.searchsorted(index, own), np.searchsorted(index, own, "right")
         overlaps = np.bincount(holders[arrays.ranges(starts, ends - starts)], minlength=len(sizes))
-        is_linked = 100 * overlaps >= min_percent * (sizes + sizes[probe] - overlaps)
-        is_linked[probe] = True
-        merged = groups[nodes[is_linked]]
-        groups[np.isin(groups, merged)] = merged.min()
-    moved = groups != np.arange(len(ids))
-    return pa.table({"a": ids[groups[moved]], "b": ids[moved]})
+        unions = sizes + sizes[probe] - overlaps
+        linked = np.flatnonzero(100 * overlaps >= min_percent * unions)
+        yield probe, linked, overlaps[linked], unions[linked]

@@ -1,19 +1,21 @@
 import random
 import re
+from itertools import combinations
 
 import pytest
 
 from parcelspark.llm import jaccard_join, queries
 from parcelspark.llm.jaccard_join import TILE_SHINGLES, cheapest_boundary, similar_groups
 from tests.llm.support import documents, prose, words
-from tests.support import configured, frame, groups_of, rows
+from tests.support import configured, groups_of, rows
 
 
-def groups_by_all_pairs(texts, n, percent):
-    def shingles(text):
-        own = words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text))
-        return {tuple(own[i : i + n]) for i in range(max(len(own) - n + 1, bool(own)))}
+def shingles(text, n):
+    own = words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text))
+    return frozenset(tuple(own[i : i + n]) for i in range(max(len(own) - n + 1, bool(own))))
+
 
+def groups_by_all_pairs(texts, n, percent):
     def linked(a, b):
         small, large = sorted((len(sets[a]), len(sets[b])))
         if small == 0 or 100 * small < percent * large:
@@ -21,7 +23,7 @@ def groups_by_all_pairs(texts, n, percent):
         common = len(sets[a] & sets[b])
         return 100 * common >= percent * (small + large - common)
 
-    sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
+    sets = {doc_id: shingles(text, n) for doc_id, text in texts.items()}
     groups = groups_of(list(texts), linked)
     return sorted((doc_id, len(sets[doc_id]), min(group)) for group in groups for doc_id in group)
 
@@ -55,12 +57,25 @@ def test_groups_equal_brute_force(spark, monkeypatch, n, percent, boundary, tile
     assert result == groups_by_all_pairs(texts, n, percent)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    texts, first = families(7), {}
+    sets = {doc_id: shingles(text, 2) for doc_id, text in texts.items() if words(text)}
+    membership = [(doc_id, first.setdefault(own, doc_id)) for doc_id, own in sets.items()]
+    pairs = [(first[a], first[b], len(a & b), len(a | b)) for a, b in combinations(first, 2)]
+    docs = documents(spark, [*texts.items(), (None, texts[0]), (1000, None)])
+    with configured(spark, {TILE_SHINGLES.key: 400}):
+        links, members = map(rows, jaccard_join.similar_pairs(docs, 2, 80))
+    assert links == [pair for pair in pairs if 100 * pair[2] >= 80 * pair[3]]
+    assert members == membership
+
+
 def test_the_boundary_follows_the_cost_of_scanning(spark):
     def boundary(holders):
-        sets = [(size, [holders] * size, size // 10 + 1) for size in (10, 100, 1000)] * 300
-        return cheapest_boundary(frame(spark, "size long, holders array<long>, prefix int", sets))
+        size, prefix = "bigint(pow(10, 1 + id % 3)) AS size", "int(size / 10 + 1) AS prefix"
+        lists = f"array_repeat({holders}L, prefix) AS holders"
+        return cheapest_boundary(spark.range(90_000).selectExpr(size, prefix, lists))
 
-    assert [boundary(1), boundary(3), boundary(20)] == [0, 11, 101]
+    assert [boundary(2), boundary(300), boundary(2000)] == [0, 11, 101]
 
 
 def test_a_large_group_of_near_copies_is_compared_with_few_probes(spark, monkeypatch):
