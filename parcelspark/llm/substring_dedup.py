@@ -43,6 +43,9 @@ _RESULT = (
 # The lengths of anchor phrases that are tried in turn, as shares of a window.
 _ANCHOR_SHARES = (0.2, 0.8, 1)
 
+# Shards go to tasks by a hash, which is even only if each task gets several.
+_SHARDS_PER_TASK = 16
+
 # A pickled automaton takes more bytes than this for each word of its shard.
 _MIN_BYTES_PER_WORD = 32
 
@@ -213,10 +216,11 @@ def _match_by_shuffle(passages: DataFrame, shards: int, min_words: int) -> DataF
     all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
     parts = F.when(F.col("is_reference"), all_parts).otherwise(own_part)
     dealt = passages.withColumn("part", F.explode(parts))
-    shard = F.pmod(F.xxhash64("anchor", "part"), F.lit(shards)).alias("shard")
-    routed = dealt.select(shard, "is_reference", "doc_id", "start", "text")
-    spread = routed.repartition(parallelism(passages.sparkSession), "shard")
-    return spread.groupBy("shard").applyInArrow(build_and_stream, _MATCHES)
+    tasks = parallelism(passages.sparkSession)
+    shard = F.pmod(F.xxhash64("anchor", "part"), F.lit(max(shards, _SHARDS_PER_TASK * tasks)))
+    routed = dealt.select(shard.alias("shard"), "is_reference", "doc_id", "start", "text")
+    by_shard = routed.repartition(tasks, "shard").groupBy("shard")
+    return by_shard.applyInArrow(build_and_stream, _MATCHES)
 
 
 def _automaton(references: Iterable[dict]) -> SuffixAutomaton:
