@@ -56,8 +56,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     tokenizer = BpeTokenizer.from_file(TOKENIZER_FILE)
     pieces = packing.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    packed = packing.pack(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
-    return packed.select(
+    return packing.pack(pieces, SEQUENCE_TOKENS).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 

@@ -1,21 +1,18 @@
 """Packing tokenised documents into training sequences of a fixed length, with little padding."""
 
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelspark.llm.arrays import arrow_schema, from_lists, map_texts, offsets_of, owners
+from parcelspark.llm.arrays import from_lists, map_texts, offsets_of, owners
 from parcelspark.llm.bpe import ENCODING_SLICE_BYTES, BpeTokenizer
-from parcelspark.llm.packing_plan import Pack, plan_packs
+from parcelspark.llm.packing_plan import Slot, plan_slots
 from parcelspark.llm.tables import texts_of, unused_name
 from parcelspark.operators.ranking import number_rows
 from parcelspark.operators.sizing import save
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SLOTS = "length long, first_rank long, pieces long, times long, first_sequence long, at long"
 _ID = np.dtype("<u4")
 
 
@@ -24,10 +21,10 @@ def cut_into_pieces(
 ) -> DataFrame:
     """Encode each text, append ``end_id``, and cut what is longer than a window.
 
-    A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
-    its ``ids`` as little-endian unsigned 32-bit integers. A long text gives full windows and a
-    rest; no other text is cut. A null or empty text gives just the end id. Repeated rows and rows
-    without an id give pieces like any other. Other columns are ignored.
+    A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``,
+    its ``ids`` as little-endian unsigned 32-bit integers, and their ``ids_crc32``. A long text
+    gives full windows and a rest; no other text is cut. A null or empty text gives just the end id.
+    Repeated rows and rows without an id give pieces like any other. Other columns are ignored.
     """
 
     def cut(batch: pa.RecordBatch) -> list:
@@ -42,39 +39,49 @@ def cut_into_pieces(
         piece_ids = pa.Array.from_buffers(pa.binary(), len(doc), buffers)
         return [batch["doc_id"].take(doc), start, length, doc_tokens[doc], piece_ids]
 
-    return map_texts(texts_of(docs), cut, _PIECES, ENCODING_SLICE_BYTES)
+    pieces = map_texts(texts_of(docs), cut, _PIECES, ENCODING_SLICE_BYTES)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def pack(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
+def pack(pieces: DataFrame, window: int, depth: int = 3, max_padding: float = 0.01) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, without gaps from 0.
 
-    Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``window``; any other length raises
-    ``ValueError``. Other columns are kept, unless they have the name of a result. Pieces of equal
-    length fill their places in order of ``doc_id`` and ``start``, and repeated rows each get a
-    place of their own. No pieces give no sequences.
+    Pieces are those of ``cut_into_pieces``; a ``length`` that is not from 1 to ``window`` raises
+    ``ValueError``. They stay whole unless more than the share ``max_padding`` of all sequences
+    would then be padding, as with texts of just over half a window. In that case some are cut
+    further, and each part is a row. Other columns are kept, unless they have the name of a result.
+
+    Pieces of equal length fill their places in order of ``doc_id`` and ``start``, and repeated
+    rows each get a place of their own. No pieces give no sequences.
 
     Only the histogram of lengths is collected, and the plan that is broadcast is bounded by the
     window too. See ``plan_packs`` for the method and ``depth``.
     """
-    spark, number = pieces.sparkSession, unused_name(pieces, "piece")
+    number, place = unused_name(pieces, "piece"), unused_name(pieces, "place")
     pieces = pieces.drop("sequence_id", "offset")
     pieces = save(pieces.withColumn(number, F.monotonically_increasing_id()))
     valid_length = F.when(F.col("length").between(1, window), F.col("length"))
     histogram = dict(pieces.groupBy(valid_length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {window}")
-    slots = _slots(plan_packs(histogram, window, depth), histogram)
+    plan = plan_slots(histogram, window, depth, max_padding)
+    slots = pa.table(list(np.array(plan, np.int64).reshape(-1, len(Slot._fields)).T), Slot._fields)
 
     order = ["length", "doc_id", "start", number]
     ranked = number_rows(pieces.select(*order), order, "rank")
     nth = F.col("rank") - F.col("first_rank")
-    slotted = ranked.join(F.broadcast(spark.createDataFrame(slots, _SLOTS)), "length")
+    sequence_id = (F.col("first_sequence") + F.floor(nth / F.col("times"))).alias("sequence_id")
+    offset = (F.col("at") + nth % F.col("times") * F.col("take")).alias("offset")
+    slotted = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(slots)), "length")
     places = slotted.where((nth >= 0) & (nth < F.col("pieces"))).select(
-        number,
-        (F.col("first_sequence") + F.floor(nth / F.col("times"))).alias("sequence_id"),
-        (F.col("at") + nth % F.col("times") * F.col("length")).alias("offset"),
+        number, F.struct(sequence_id, offset, "skip", "take").alias(place)
     )
-    return pieces.join(places, number).drop(number)
+
+    results = {name: F.col(place)[name] for name in ("sequence_id", "offset")}
+    # Without cuts, a reader who only wants the checksums does not have the ids shuffled.
+    if any(slot.skip for slot in plan):
+        results |= _part(F.col(place)["skip"], F.col(place)["take"])
+    return pieces.join(places, number).withColumns(results).drop(number, place)
 
 
 def assemble(packed: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -97,16 +104,8 @@ def assemble(packed: DataFrame, window: int, pad_id: int) -> DataFrame:
     )
 
 
-def _slots(packs: list[Pack], histogram: dict[int, int]) -> pa.Table:
-    """Deal out the pieces, ranked by length, to the places that the packs have for each length."""
-    lengths = sorted(histogram)
-    next_rank = dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=0)))
-    slots, sequence = [], 0
-    for contents, repeats in packs:
-        offset = 0
-        for length, times in contents:
-            slots.append((length, next_rank[length], times * repeats, times, sequence, offset))
-            next_rank[length] += times * repeats
-            offset += length * times
-        sequence += repeats
-    return pa.table(list(np.array(slots, np.int64).reshape(-1, 6).T), schema=arrow_schema(_SLOTS))
+def _part(skip: Column, take: Column) -> dict[str, Column]:
+    """The columns of a piece that change when only some of its tokens are taken."""
+    first_byte, n_bytes = ((n * _ID.itemsize).cast("int") for n in (skip, take))
+    ids = F.substring("ids", first_byte + 1, n_bytes)
+    return {"start": F.col("start") + skip, "length": take, "ids": ids, "ids_crc32": F.crc32(ids)}

@@ -3,13 +3,15 @@
 Combinations of a few lengths that fill a window are listed, and non-negative least squares finds
 how often to repeat each so that together they match the histogram (Krell et al., "Efficient
 sequence packing without cross-contamination", 2021). The repeats are rounded, and what is left is
-packed greedily. The work and the plan's size depend on the window, not on the number of pieces.
+packed greedily. If the lengths do not combine well, the emptiest sequences are cut up to fill the
+others. The work and the plan's size depend on the window, not on the number of pieces.
 """
 
 import bisect
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +31,69 @@ class Pack(NamedTuple):
         return sum(length * times for length, times in self.contents)
 
 
+class Slot(NamedTuple):
+    """A place in consecutive sequences for ``pieces`` pieces of one length and consecutive ranks.
+
+    Each sequence gets ``times`` of them from offset ``at`` on: of each piece the ``take`` tokens
+    after its first ``skip``. A piece that is cut thus has several slots.
+    """
+
+    length: int
+    first_rank: int
+    pieces: int
+    times: int
+    first_sequence: int
+    at: int
+    skip: int
+    take: int
+
+
+class _Gaps(NamedTuple):
+    """``sequences`` consecutive sequences that each have ``room`` for more tokens."""
+
+    room: int
+    first_sequence: int
+    sequences: int
+
+
+class _Loose(NamedTuple):
+    """``pieces`` pieces of consecutive ranks whose last ``rest`` tokens have no place yet."""
+
+    rest: int
+    length: int
+    first_rank: int
+    pieces: int
+
+
+def plan_slots(
+    histogram: Mapping[int, int], window: int, depth: int = 3, max_padding: float = 0.01
+) -> list[Slot]:
+    """Places for all tokens of the pieces, which are ranked by length, following ``plan_packs``.
+
+    If those packs leave more than the share ``max_padding`` empty, just enough of the emptiest
+    sequences are given up to get within it, or down to the fewest that can hold all tokens.
+    """
+    if not 0 <= max_padding < 1:
+        raise ValueError("the share of padding must be at least 0 and below 1")
+    tokens = sum(length * count for length, count in histogram.items())
+    allowed = max(-(-tokens // window), int(tokens / (1 - max_padding)) // window)
+    lengths = sorted(histogram)
+    next_rank = dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=0)))
+
+    slots, gaps, loose, sequence = [], [], [], 0
+    for pack in sorted(plan_packs(histogram, window, depth), key=lambda pack: -pack.tokens):
+        kept, at = min(pack.repeats, allowed - sequence), 0
+        for length, times in pack.contents:
+            rank, placed = next_rank[length], times * kept
+            slots.append(Slot(length, rank, placed, times, sequence, at, 0, length))
+            loose.append(_Loose(length, length, rank + placed, times * pack.repeats - placed))
+            next_rank[length] += times * pack.repeats
+            at += length * times
+        gaps.append(_Gaps(window - at, sequence, kept))
+        sequence += kept
+    return [slot for slot in slots if slot.pieces] + list(_fill_gaps(gaps, loose, window))
+
+
 def plan_packs(histogram: Mapping[int, int], window: int, depth: int = 3) -> list[Pack]:
     """Packs that together hold exactly the pieces of a histogram of lengths up to ``window``.
 
@@ -119,3 +184,25 @@ def _best_fit(packs: list[Pack], left: Counter, window: int) -> list[Pack]:
                 bisect.insort(by_room, (room, Pack(pack.contents, pack.repeats - filled.repeats)))
             count -= times * filled.repeats
     return [pack for _, pack in by_room]
+
+
+def _fill_gaps(gaps: list[_Gaps], loose: list[_Loose], window: int) -> Iterator[Slot]:
+    """Put the longest loose pieces into the widest gaps, and cut off what does not fit."""
+    gaps = sorted(gap for gap in gaps if gap.room and gap.sequences)
+    loose = sorted(run for run in loose if run.pieces)
+    while loose:
+        (rest, length, rank, pieces), (room, sequence, sequences) = loose.pop(), gaps.pop()
+        take = min(rest, room)
+        times = min(room // take, pieces)
+        filled = min(sequences, pieces // times)
+        placed = times * filled
+        yield Slot(length, rank, placed, times, sequence, window - room, length - rest, take)
+
+        if take < rest:
+            bisect.insort(loose, _Loose(rest - take, length, rank, placed))
+        if placed < pieces:
+            bisect.insort(loose, _Loose(rest, length, rank + placed, pieces - placed))
+        if take * times < room:
+            bisect.insort(gaps, _Gaps(room - take * times, sequence, filled))
+        if filled < sequences:
+            bisect.insort(gaps, _Gaps(room, sequence + filled, sequences - filled))

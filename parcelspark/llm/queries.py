@@ -118,5 +118,6 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     tokenizer, docs = bpe.BpeTokenizer.from_file(TOKENIZER_FILE), Corpus(spark, folder).documents
     pieces = packing.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    columns = "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    return packing.pack(pieces.select(*columns), SEQUENCE_TOKENS)
+    return packing.pack(pieces, SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )

@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -8,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from parcelspark.llm import packing, queries
-from parcelspark.llm.packing_plan import non_negative_least_squares, plan_packs
-from tests.llm.support import documents
+from parcelspark.llm.packing_plan import non_negative_least_squares, plan_packs, plan_slots
+from tests.llm.support import documents, prose
 from tests.llm.test_bpe import library_ids
 from tests.support import frame, rows
 
@@ -64,6 +65,49 @@ def test_least_squares_finds_full_sequences_that_greedy_packing_misses():
     assert sum(pack.repeats for pack in plan_packs(histogram, 100, depth=1)) == 1167
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.sampled_from([1, 7, 64, 2048]), st.sampled_from([0, 0.01, 0.2]), st.data())
+def test_slots_place_every_token_once_within_the_padding_allowed(window, max_padding, data):
+    histogram = data.draw(st.dictionaries(st.integers(1, window), st.integers(1, 60), max_size=12))
+    parts = [
+        (slot.first_rank + n, slot.first_sequence + n // slot.times, n % slot.times, slot)
+        for slot in plan_slots(histogram, window, max_padding=max_padding)
+        for n in range(slot.pieces)
+    ]
+    placed, filled = Counter(), Counter()
+    for rank, _, _, slot in sorted(parts, key=lambda part: part[3].skip):
+        assert placed[rank] == slot.skip
+        placed[rank] += slot.take
+    for _, sequence, nth, slot in sorted(parts, key=lambda part: part[3].at):
+        assert filled[sequence] == slot.at + nth * slot.take <= window - slot.take
+        filled[sequence] += slot.take
+
+    assert dict(placed) == dict(enumerate(sorted(Counter(histogram).elements())))
+    assert sorted(filled) == list(range(len(filled)))
+    padding = len(filled) * window - filled.total()
+    assert padding < window or padding <= max_padding * len(filled) * window
+
+
+def test_the_plan_stays_small_when_trillions_of_pieces_are_cut():
+    rng = random.Random(4)
+    slots = plan_slots({n: rng.randrange(1, 10**10) for n in range(1025, 2049)}, 2048)
+    assert any(slot.skip for slot in slots) and len(slots) < 20_000
+
+
+@pytest.mark.parametrize(("max_padding", "sequences"), [(0.01, 22), (0.5, 40)])
+def test_texts_of_just_over_half_a_window(spark, word_tokenizers, max_padding, sequences):
+    rng = random.Random(3)
+    texts = {doc_id: " ".join(prose(rng, 33 + doc_id % 3, 16)) for doc_id in range(40)}
+    pieces = packing.cut_into_pieces(documents(spark, texts.items()), word_tokenizers[0], 64, 1)
+    extras = dict.fromkeys(["place", "skip", "take"], F.lit("extra"))
+    packed = packing.pack(pieces.withColumns(extras), 64, max_padding=max_padding).collect()
+    assert_pieces_cover(packed, texts, word_tokenizers[1])
+    assert all(zlib.crc32(piece.ids) == piece.ids_crc32 for piece in packed)
+    assert {piece[name] for piece in packed for name in extras} == {"extra"}
+    assert len(filled_lengths(packed, 64)) == sequences
+    assert sum(piece.length == piece.doc_tokens for piece in packed) == sequences
+
+
 def test_odd_rows_become_padded_sequences(spark, word_tokenizers):
     given_rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "c"), (4, "d " * 100_000)]
     given_rows += [(5, "e " * 23), *[(6 + i, "f " * 15) for i in range(5)], (20, "g " * 22)]
