@@ -16,6 +16,8 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a file open for each of the two datasets, buildings are written without being sorted.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
 
