@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before
 folder of the corpus. All but the last return the columns they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from parcelspark.llm.bpe import BpeTokenizer
 from parcelspark.llm.corpus import Corpus
 from parcelspark.llm.expressions import WORD
 from parcelspark.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER_FILE
-from parcelspark.llm.tables import with_new_text
-from parcelspark.operators.sizing import save
+from parcelspark.llm.tables import save_once, with_new_text
+from parcelspark.session import scratch_folder
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +72,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents, handing each result on as Parquet."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the corpus's documents, handing each result on as Parquet.
+
+    These tables go to ``work_dir``, by default a new folder under ``spark.checkpoint.dir``. A run
+    that is started again with the same folder goes on after its last complete stage, so new inputs
+    need a new folder.
+    """
     *cleaning, (_, last) = STAGES
-    docs = Corpus(spark, sf_dir).documents
-    for _, stage in cleaning:
-        docs = save(stage(spark, docs, sf_dir))
+    docs, work_dir = Corpus(spark, sf_dir).documents, work_dir or scratch_folder(spark)
+    for name, stage in cleaning:
+        docs = save_once(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return last(spark, docs, sf_dir)

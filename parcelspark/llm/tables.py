@@ -1,11 +1,13 @@
 """Steps on whole tables that several operators share."""
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.operators.columns import quote_name
+from parcelspark.sources.filesystem import MARK_SUCCESS, escape_glob, find
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -14,6 +16,23 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
+def text_version() -> Column:
+    """Tells different texts under one id apart, so that none is cut at the other's positions."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
+def save_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that is complete in the folder, built and written first if there is none yet.
+
+    Each attempt writes to a subfolder of its own, so what a failed one left is never read.
+    """
+    if not find(spark, folder, "*/_SUCCESS"):
+        attempt = f"{folder}/{uuid.uuid4().hex}"
+        build().write.options(**MARK_SUCCESS).parquet(attempt, compression="zstd")
+    complete = find(spark, folder, "*/_SUCCESS")[0].removesuffix("/_SUCCESS")
+    return spark.read.parquet(escape_glob(complete))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in df.columns}

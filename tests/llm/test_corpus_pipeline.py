@@ -48,6 +48,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, word_token
     assert filled_lengths(pieces, 2048)
 
 
+def test_a_restart_goes_on_after_the_last_complete_stage(spark, corpus_dir, tmp_path, monkeypatch):
+    started, work_dir = [], str(tmp_path / "work [1]")
+
+    def run_with(**conditions):
+        def stage_of(name):
+            def stage(spark, docs, sf_dir):
+                started.append(name)
+                return docs.where(conditions[name])
+
+            return name, stage
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage_of, conditions)))
+        return corpus_pipeline.run(spark, corpus_dir, work_dir)
+
+    with pytest.raises(Exception, match="stopped"):
+        run_with(first="doc_id < 9", second="assert_true(doc_id < 5, 'stopped') IS NULL", last="")
+    result = run_with(first="false", second="doc_id > 5", last="doc_id <> 7")
+    assert rows(result.select("doc_id")) == [(6,), (8,)]
+    assert started == ["first", "second", "second", "last"]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, corpus_dir, corpus_texts, name, stage):
     long_text = max(corpus_texts.values(), key=lambda text: len(text) * text[:200].count(" of "))
