@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.llm.expressions import WORD, elements, index_range, let
-from parcelspark.llm.tables import texts_of, unused_name
+from parcelspark.llm.tables import text_version, texts_of, unused_name
 from parcelspark.operators.sizing import save
 
 _HASH = ["high", "low"]
@@ -23,19 +23,20 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
     A null text stays null and has no lines. A text with fewer lines than a window stays whole, and
     one that is repeated throughout becomes empty. Repeated rows count as one document and get the
-    same result. Rows without an id take no part and stay as they are.
+    same result. Different texts under one id are separate documents, in the order of their hashes.
+    Rows without an id take no part and stay as they are.
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
     windows = save(_windows(texts_of(docs).dropna(), window_lines))
-    place = F.struct("doc_id", "line")
+    place = F.struct("doc_id", "version", "line")
     firsts = windows.groupBy(*_HASH).agg(F.min(place).alias("first"), F.count("*").alias("n"))
     repeated = save(firsts.where("n > 1").drop("n"))
     later = windows.join(repeated, _HASH).where(place > F.col("first"))
 
     name = unused_name(docs, "covered")
     starts = F.sort_array(F.collect_set("line"))
-    covered = later.groupBy("doc_id").agg(
+    covered = later.groupBy("doc_id", "version").agg(
         let(starts, lambda bound: _merge_covered(bound, window_lines)).alias(name)
     )
     removed, lines = F.coalesce(name, F.array()), F.split("text", "\n")
@@ -46,7 +47,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         "n_removed": F.aggregate(removed, F.lit(0), lambda n, r: n + r.end - r.start).cast("long"),
         "removed_lines": removed,
     }
-    marked = docs.join(covered, docs["doc_id"] == covered["doc_id"], "left").drop(covered["doc_id"])
+    is_own = (docs["doc_id"] == covered["doc_id"]) & (text_version() == covered["version"])
+    marked = docs.join(covered, is_own, "left").drop(covered["doc_id"], covered["version"])
     return marked.withColumns(results).drop(name)
 
 
@@ -63,7 +65,8 @@ def _windows(texts: DataFrame, window_lines: int) -> DataFrame:
         firsts = index_range(F.lit(0), F.size(lines) - window_lines + 1)
         return F.array_compact(F.transform(firsts, lambda first: hashed(lines, first)))
 
-    return texts.select("doc_id", F.inline(let(F.split("text", "\n"), of_lines)))
+    versions = texts.withColumn("version", text_version())
+    return versions.select("doc_id", "version", F.inline(let(F.split("text", "\n"), of_lines)))
 
 
 def _merge_covered(starts: Column, window_lines: int) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from parcelspark.llm import arrays
 from parcelspark.llm.expressions import elements, let, words_of
 from parcelspark.llm.suffix_automaton import SuffixAutomaton
-from parcelspark.llm.tables import texts_of
+from parcelspark.llm.tables import text_version, texts_of
 from parcelspark.operators.columns import union_sources
 from parcelspark.operators.sizing import measure, save
 from parcelspark.settings import BROADCAST_BYTES, Threshold, parallelism
@@ -33,8 +33,10 @@ SHARD_WORDS = Threshold("spark.parcelspark.shardWords", 20_000)
 # No anchor brings more than about this many different references, or probes, into one shard.
 ANCHOR_PASSAGES = Threshold("spark.parcelspark.anchorPassages", 500)
 
-_CUTS = "doc_id long, start int, length int, anchor long, wording long"
-_MATCHES = "doc_id long, start int, end int"
+_DOCUMENT = ["doc_id", "version"]
+_PLACE = [*_DOCUMENT, "start", "length"]
+_CUTS = "doc_id long, version long, start int, length int, anchor long, wording long"
+_MATCHES = "doc_id long, version long, start int, end int"
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
     "removed array<struct<start: int, end: int>>"
@@ -58,12 +60,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     as it was, ``n_removed`` and ``removed``, the word ranges ``start`` to ``end`` (exclusive).
 
     A null text counts as empty. Repeats within one document stay, however long it is. Repeated
-    rows count as one document and get the same result. Rows without an id take no part and keep
-    their text. Other columns are ignored.
+    rows count as one document and get the same result. Different texts under one id take nothing
+    from each other. Rows without an id take no part and keep their text. Other columns are ignored.
     """
     if min_words < 1:
         raise ValueError("a passage needs at least one word")
-    texts = texts_of(docs)
+    texts = texts_of(docs).withColumn("version", text_version())
     requests = save(_requests(_shared_passages(texts, min_words)))
 
     totals = dict(requests.groupBy("is_reference").sum("length").collect())
@@ -76,9 +78,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if matches is None:
         matches = _match_by_shuffle(passages, shards, min_words)
 
-    spans = matches.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    spans = matches.groupBy(_DOCUMENT).agg(F.collect_list(F.array("start", "end")).alias("spans"))
     bounds = F.coalesce(F.flatten("spans"), F.array()).alias("bounds")
-    marked = texts.join(spans, "doc_id", "left").select("doc_id", "text", bounds)
+    marked = texts.join(spans, _DOCUMENT, "left").select("doc_id", "text", bounds)
     return arrays.map_texts(marked, _remove, _RESULT)
 
 
@@ -99,7 +101,7 @@ def _shared_passages(texts: DataFrame, min_words: int) -> DataFrame:
         if crowded is None or crowded.isEmpty():
             break
         settled.append(shared.join(crowded, "anchor", "anti"))
-        passages = save(shared.join(crowded, "anchor", "semi").select("doc_id", "start", "length"))
+        passages = save(shared.join(crowded, "anchor", "semi").select(_PLACE))
         concerned = measure(passages.select("doc_id")).for_join
         uncut = _with_text(passages, texts.join(concerned, "doc_id", "semi"))
     return union_sources(*settled, shared)
@@ -123,8 +125,8 @@ def _cut(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
         lengths = np.diff(firsts, append=len(windows)) + min_words - 1
         begins, rows = windows[firsts], rows[firsts]
         starts = begins - offsets[rows] + batch["start"].to_numpy()[rows]
-        wordings = hash_of(begins, lengths)
-        return [batch["doc_id"].take(rows), starts, lengths, anchors[firsts], wordings]
+        documents, wordings = batch.select(_DOCUMENT).take(rows), hash_of(begins, lengths)
+        return [*documents.columns, starts, lengths, anchors[firsts], wordings]
 
     return save(arrays.map_texts(texts, cut, _CUTS))
 
@@ -153,18 +155,18 @@ def _requests(shared: DataFrame) -> DataFrame:
     The probes of a frequent anchor are dealt into ``parts``, which each get all its references.
     """
     parts = F.ceil(F.col("n") / ANCHOR_PASSAGES.get(shared.sparkSession)).cast("int")
-    shared, place = shared.withColumn("parts", parts), ("doc_id", "start", "length")
+    shared = shared.withColumn("parts", parts)
     wordings = shared.where("doc_id < last_doc").groupBy("anchor", "parts", "wording")
-    references = wordings.agg(F.min(F.struct(*place)).alias("first"))
+    references = wordings.agg(F.min(F.struct(*_PLACE)).alias("first"))
     references = references.select("anchor", "parts", "first.*", F.lit(True).alias("is_reference"))
-    probes = shared.where("doc_id > first_doc").select("anchor", "parts", *place, F.lit(False))
+    probes = shared.where("doc_id > first_doc").select("anchor", "parts", *_PLACE, F.lit(False))
     return references.union(probes)
 
 
 def _with_text(passages: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each passage's ``text``, its words between single spaces."""
-    details = F.struct(*passages.drop("doc_id").columns)
-    per_doc = passages.groupBy("doc_id").agg(F.collect_list(details).alias("passages"))
+    details = F.struct(*passages.drop(*_DOCUMENT).columns)
+    per_doc = passages.groupBy(_DOCUMENT).agg(F.collect_list(details).alias("passages"))
 
     def excerpts(words: Column) -> Column:
         def with_text(passage: Column) -> Column:
@@ -174,7 +176,7 @@ def _with_text(passages: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("passages", with_text)
 
     found = F.inline(let(words_of(F.col("text")), excerpts))
-    return texts.join(per_doc, "doc_id", "left").select("doc_id", found)
+    return texts.join(per_doc, _DOCUMENT, "left").select(*_DOCUMENT, found)
 
 
 def _match_by_broadcast(passages: DataFrame, shards: int, min_words: int) -> DataFrame | None:
@@ -207,7 +209,7 @@ def _match_by_shuffle(passages: DataFrame, shards: int, min_words: int) -> DataF
     schema = arrays.arrow_schema(_MATCHES)
 
     def build_and_stream(shard: pa.Table) -> pa.Table:
-        rows = shard.select(["is_reference", "doc_id", "start", "text"]).to_pylist()
+        rows = shard.select(["is_reference", *_DOCUMENT, "start", "text"]).to_pylist()
         automaton = _automaton(row for row in rows if row["is_reference"])
         probes = (row for row in rows if not row["is_reference"])
         return pa.Table.from_batches([_matches(automaton, probes, min_words, schema)])
@@ -218,7 +220,7 @@ def _match_by_shuffle(passages: DataFrame, shards: int, min_words: int) -> DataF
     dealt = passages.withColumn("part", F.explode(parts))
     tasks = parallelism(passages.sparkSession)
     shard = F.pmod(F.xxhash64("anchor", "part"), F.lit(max(shards, _SHARDS_PER_TASK * tasks)))
-    routed = dealt.select(shard.alias("shard"), "is_reference", "doc_id", "start", "text")
+    routed = dealt.select(shard.alias("shard"), "is_reference", *_DOCUMENT, "start", "text")
     by_shard = routed.repartition(tasks, "shard").groupBy("shard")
     return by_shard.applyInArrow(build_and_stream, _MATCHES)
 
@@ -234,7 +236,7 @@ def _matches(
     for probe in probes:
         doc_id, shift = probe["doc_id"], probe["start"]
         for start, end in automaton.maximal_spans(probe["text"].split(" "), doc_id, min_words):
-            found.append({"doc_id": doc_id, "start": shift + start, "end": shift + end})
+            found.append(probe | {"start": shift + start, "end": shift + end})
     return pa.RecordBatch.from_pylist(found, schema)
 
 

@@ -14,6 +14,7 @@ from tests.support import frame
 CLASHING_NAMES = (
     *("start", "end", "length", "size", "count", "counts", "key", "rank", "kept", "ids", "spans"),
     *("terms", "covered", "copy", "row", "others", "n_words", "n_removed", "piece", "a.b"),
+    "version",
 )
 
 

@@ -57,5 +57,14 @@ def test_odd_rows(spark):
     assert rows(remove_repeated_lines(documents(spark, []))) == []
 
 
+def test_different_texts_under_one_id_lose_only_their_own_repeats(spark):
+    given_rows = [(1, "abc"), (2, "abcd"), (2, "wxyz"), (3, "klm1"), (3, "klm2")]
+    docs = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in given_rows])
+    result = remove_repeated_lines(docs)
+    assert result.columns[: len(docs.columns)] == docs.columns
+    assert rows(result.where("doc_id = 2").select("text")) == [("d",), ("w\nx\ny\nz",)]
+    assert rows(result.where("doc_id = 3").select("n_removed")) == [(0,), (3,)]
+
+
 def test_the_query_equals_brute_force(spark, corpus_dir, corpus_texts):
     assert rows(queries.repeated_lines(spark, corpus_dir)) == list(deduplicated(corpus_texts))

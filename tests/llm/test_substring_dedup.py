@@ -72,6 +72,9 @@ def test_odd_rows(spark):
         (7, f"{long_text} more", "more"),
         (8, monotone, monotone),
         (9, monotone, ""),
+        (10, "a b c p q r", "p q r"),
+        (10, "p q r s t u", "p q r s t u"),
+        (11, "s t u v", "v"),
     ]
     result = remove_repeated_passages(documents(spark, [case[:2] for case in cases]), min_words=3)
     assert rows(result.select("doc_id", "text")) == rows(case[::2] for case in cases)
