@@ -117,3 +117,10 @@ def test_the_query_lists_all_base_spans_and_leaves_clean_texts(spark, corpus_dir
         assert digest == sha256(",".join(expected))
         assert [span for span in spans.split(",") if span.split(":")[0] in PLAIN_RULES] == expected
         assert bool(spans) == bool(expected)
+
+
+def test_a_long_list_of_contacts_does_not_pair_every_term_with_every_entity(spark):
+    contacts = "\n".join(f"Zyxt user{number}@example.org" for number in range(30_000))
+    docs = documents(spark, [(1, contacts), (2, "nothing personal")])
+    texts = dict(rows(pii.sanitise(docs).select("doc_id", "text")))
+    assert texts == {1: "\n".join(["[REMOVED] [EMAIL]"] * 30_000), 2: "nothing personal"}
