@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelspark.llm import arrays
 from parcelspark.llm.expressions import index_range
-from parcelspark.llm.tables import texts_of, unused_name
+from parcelspark.llm.tables import text_version, texts_of, unused_name
 from parcelspark.operators.graphs import connected_components
 from parcelspark.operators.sizing import measure, save
 from parcelspark.settings import Threshold, parallelism
@@ -28,7 +28,8 @@ from parcelspark.settings import Threshold, parallelism
 # Each side of a tile holds about this many shingles at most.
 TILE_SHINGLES = Threshold("spark.parcelspark.tileShingles", 500_000)
 
-_PROFILES = "doc_id long, size long, fingerprint binary, longest array<long>"
+_DOCUMENT = ["doc_id", "version"]
+_PROFILES = "doc_id long, version long, size long, fingerprint binary, longest array<long>"
 _LINKS = "a long, b long"
 _MEASURED_LINKS = f"{_LINKS}, intersection long, union long"
 
@@ -51,16 +52,11 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 8
     above 50. Components follow links through any number of documents.
 
     A null text, or one without words, has no shingles and links with nothing. Texts of any length
-    count in full. Repeated rows count as one document and get the same result. Rows without an id
-    take no part and have a null component. Other columns are ignored.
+    count in full. Repeated rows count as one document and get the same result. Different texts
+    under one id are separate documents. Rows without an id take no part and have a null component.
+    Other columns are ignored.
     """
-    profiles, originals, sets = _prepare(docs, shingle_words, min_percent)
-    linked = originals.join(_components(sets, min_percent), "doc_id", "left")
-    labels = save(linked.select("fingerprint", F.coalesce("component", "doc_id").alias("label")))
-    label = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id"))
-    return profiles.join(labels, "fingerprint", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), label.alias("component_id")
-    )
+    return _groups(docs, shingle_words, min_percent).drop("version")
 
 
 def similar_pairs(
@@ -70,7 +66,8 @@ def similar_pairs(
 
     Documents with equal sets are represented by the smallest id among them. The first table has
     every link ``a`` < ``b`` between representatives, with its ``intersection`` and ``union``. The
-    second has the ``doc_id`` and ``representative`` of every row with an id and a word.
+    second has the ``doc_id`` and ``representative`` of every row with an id and a word. An id that
+    represents different texts has the links of each, but none with itself.
 
     A group of near copies has quadratically many links, so ask for them only if they are needed.
     """
@@ -79,21 +76,26 @@ def similar_pairs(
     everyone = blocks.union(_leaders(blocks))
 
     def link(tile: pa.Table) -> pa.Table:
-        ids, found = tile["doc_id"].to_numpy(), [np.zeros((4, 0), np.int64)]
+        ids, found = tile["set_id"].to_numpy(), [np.zeros((4, 0), np.int64)]
         for probe, members, intersections, unions in _scan_tile(tile, min_percent):
             found.append([np.full(len(members), ids[probe]), ids[members], intersections, unions])
         return pa.table(list(np.concatenate(found, axis=1)), ["a", "b", "intersection", "union"])
 
     links = _tiles(everyone, everyone, sets).applyInArrow(link, _MEASURED_LINKS)
-    members = profiles.join(originals.withColumnRenamed("doc_id", "representative"), "fingerprint")
+    for end in ("a", "b"):
+        named = links.join(originals.select(F.col("set_id").alias(end), "representative"), end)
+        links = named.withColumn(end, F.col("representative")).select(*links.columns)
+    members = profiles.join(originals, "fingerprint")
     return links.where("a < b").distinct(), members.select("doc_id", "representative").dropna()
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """The rows, with all columns, of the first document of each group of ``similar_groups``."""
-    groups, name = similar_groups(docs, shingle_words, min_percent), unused_name(docs, "copy")
-    copies = save(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(name)))
-    return docs.join(measure(copies).for_join, F.col("doc_id") == F.col(name), "anti")
+    later = _groups(docs, shingle_words, min_percent).where("doc_id <> component_id")
+    copy, version = unused_name(docs, "copy"), unused_name(docs, "version")
+    copies = measure(save(later.select(_DOCUMENT)).toDF(copy, version))
+    is_copy = (F.col("doc_id") == F.col(copy)) & (text_version() == F.col(version))
+    return docs.join(copies.for_join, is_copy, "anti")
 
 
 def cheapest_boundary(sets: DataFrame) -> int:
@@ -121,19 +123,40 @@ def cheapest_boundary(sets: DataFrame) -> int:
     return best[1]
 
 
+def _groups(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """The result of ``similar_groups``, with the ``version`` of each row's text."""
+    profiles, originals, sets = _prepare(docs, shingle_words, min_percent)
+    linked = save(originals.join(_components(sets, min_percent), "set_id"))
+    smallest = save(linked.groupBy("component").agg(F.min("representative").alias("smallest")))
+    renamed = linked.join(smallest, "component").select("set_id", "smallest")
+    labels = originals.join(renamed, "set_id", "left").select(
+        "fingerprint", F.coalesce("smallest", "representative").alias("label")
+    )
+    label = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id"))
+    return profiles.join(save(labels), "fingerprint", "left").select(
+        *_DOCUMENT, F.col("size").alias("n_shingles"), label.alias("component_id")
+    )
+
+
 def _prepare(docs: DataFrame, shingle_words: int, min_percent: int) -> tuple[DataFrame, ...]:
-    """Every row's profile, the first id of each distinct set, and the sets that may have links."""
+    """Every row's profile, each distinct set's ``representative``, and the sets that may link.
+
+    A distinct set goes by its ``set_id``, the number of one of the saved profiles that have it.
+    """
     if shingle_words < 1 or not 50 < min_percent <= 100:
         raise ValueError("shingles need a word, and the similarity must be above 50 percent")
-    texts = texts_of(docs)
-    profiles = save(_profiles(texts, shingle_words, min_percent))
+    texts = texts_of(docs).withColumn("version", text_version())
+    profiles = _profiles(texts, shingle_words, min_percent)
+    profiles = save(profiles.withColumn("set_id", F.monotonically_increasing_id()))
     equal_sets = profiles.where("size > 0 AND doc_id IS NOT NULL").groupBy("fingerprint")
-    originals = save(equal_sets.agg(F.min("doc_id").alias("doc_id")))
-    distinct = profiles.join(measure(originals.select("doc_id")).for_join, "doc_id", "semi")
+    originals = save(
+        equal_sets.agg(F.min("doc_id").alias("representative"), F.min("set_id").alias("set_id"))
+    )
+    distinct = profiles.join(measure(originals.select("set_id")).for_join, "set_id", "semi")
 
     contenders = measure(save(_screen(distinct, min_percent))).for_join
-    sets = _ordered_sets(texts.join(contenders, "doc_id", "semi"), shingle_words, min_percent)
-    return profiles, originals, save(sets)
+    contending = texts.join(contenders, _DOCUMENT).select("set_id", "text")
+    return profiles, originals, save(_ordered_sets(contending, shingle_words, min_percent))
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -169,7 +192,8 @@ def _profiles(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFra
         sets = _shingle_sets(batch["text"], shingle_words)
         longest = list(map(longest_of, sets))
         fingerprints = list(map(xxhash.xxh3_128_digest, sets))
-        return [batch["doc_id"], list(map(len, sets)), fingerprints, _as_lists(longest)]
+        sizes = list(map(len, sets))
+        return [*batch.select(_DOCUMENT).columns, sizes, fingerprints, _as_lists(longest)]
 
     return arrays.map_texts(texts, profile, _PROFILES)
 
@@ -191,9 +215,9 @@ def _screen(distinct: DataFrame, min_percent: int) -> DataFrame:
     """
     overlap = _least_overlap(min_percent)
     needed = F.least(overlap, F.floor(overlap * _SCREENING_PERCENT / 100) + _SCREENING_MATCHES)
-    shared = _held_by_several(distinct.select("doc_id", F.explode("longest").alias("shingle")))
-    matches = shared.groupBy("doc_id").count().join(distinct.select("doc_id", "size"), "doc_id")
-    return matches.where(F.col("count") >= needed).select("doc_id")
+    shared = _held_by_several(distinct.select("set_id", F.explode("longest").alias("shingle")))
+    matches = shared.groupBy("set_id").count().join(distinct, "set_id")
+    return matches.where(F.col("count") >= needed).select("set_id", *_DOCUMENT)
 
 
 def _ordered_sets(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -203,13 +227,13 @@ def _ordered_sets(texts: DataFrame, shingle_words: int, min_percent: int) -> Dat
     """
 
     def shingled(batch: pa.RecordBatch) -> list:
-        return [batch["doc_id"], _as_lists(_shingle_sets(batch["text"], shingle_words))]
+        return [batch["set_id"], _as_lists(_shingle_sets(batch["text"], shingle_words))]
 
-    sets = save(arrays.map_texts(texts, shingled, "doc_id long, shingles array<long>"))
+    sets = save(arrays.map_texts(texts, shingled, "set_id long, shingles array<long>"))
     sets = sets.withColumn("size", F.size("shingles").cast("long"))
-    shared = _held_by_several(sets.select("doc_id", "size", F.explode("shingles").alias("shingle")))
+    shared = _held_by_several(sets.select("set_id", "size", F.explode("shingles").alias("shingle")))
     in_order = F.sort_array(F.collect_set(F.struct("holders", "shingle")))
-    ordered = shared.groupBy("doc_id", "size").agg(in_order.alias("shared"))
+    ordered = shared.groupBy("set_id", "size").agg(in_order.alias("shared"))
     prefix = (F.size("shared") - _least_overlap(min_percent) + 1).cast("int")
     hopeful = ordered.withColumn("prefix", prefix).where("prefix > 0")
     return hopeful.selectExpr("* EXCEPT (shared)", "shared.shingle AS shingles", "shared.holders")
@@ -239,7 +263,7 @@ def _entries(sets: DataFrame, min_percent: int, boundary: int) -> DataFrame:
     )
     centrality = F.aggregate("holders", F.lit(0.0), lambda total, n: total + n) / size
     rated = sets.withColumn("centrality", centrality)
-    listed = rated.select("doc_id", "size", "centrality", F.inline(both))
+    listed = rated.select("set_id", "size", "centrality", F.inline(both))
     reach = F.expr(f"overlap * {100 + min_percent:d} DIV {min_percent:d} - size")
     return listed.withColumn("reach", reach).drop("overlap")
 
@@ -252,7 +276,7 @@ def _blocks(sets: DataFrame, min_percent: int) -> DataFrame:
     boundary = cheapest_boundary(sets)
     entries = save(_entries(sets, min_percent, boundary))
     lists = entries.groupBy("key", "is_pair").agg(
-        F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("leader"),
+        F.max(F.struct("centrality", "set_id"))["set_id"].alias("leader"),
         F.count("*").alias("sets"),
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
@@ -260,26 +284,26 @@ def _blocks(sets: DataFrame, min_percent: int) -> DataFrame:
     )
     useful = lists.where((F.col("sets") > 1) & (F.col("is_pair") | (F.col("largest") >= boundary)))
     listed = entries.join(save(useful), ["key", "is_pair"])
-    hopeful = listed.where("doc_id <> leader AND reach >= smallest AND size <= widest")
-    return save(hopeful.select("leader", "doc_id").distinct())
+    hopeful = listed.where("set_id <> leader AND reach >= smallest AND size <= widest")
+    return save(hopeful.select("leader", "set_id").distinct())
 
 
 def _leaders(blocks: DataFrame) -> DataFrame:
-    return blocks.select("leader", F.col("leader").alias("doc_id")).distinct()
+    return blocks.select("leader", F.col("leader").alias("set_id")).distinct()
 
 
 def _components(sets: DataFrame, min_percent: int) -> DataFrame:
-    """The ``component`` of each linked ``doc_id``, named after its smallest member.
+    """The ``component`` of each linked ``set_id``, named after one of its members.
 
     Comparing each block with its leader connects most of it. Only the sets outside the block's
     largest component are then compared with the rest, since no other link could change a group.
     """
     blocks = _blocks(sets, min_percent)
     links = _links(_leaders(blocks), blocks, sets, min_percent)
-    components = connected_components(links).frame.toDF("doc_id", "component")
+    components = connected_components(links).frame.toDF("set_id", "component")
 
-    placed = blocks.join(components, "doc_id", "left")
-    placed = save(placed.withColumn("component", F.coalesce("component", "doc_id")))
+    placed = blocks.join(components, "set_id", "left")
+    placed = save(placed.withColumn("component", F.coalesce("component", "set_id")))
     sizes = placed.groupBy("leader", "component").count().groupBy("leader")
     main = F.max(F.struct("count", "component"))["component"]
     divided = save(sizes.agg(main.alias("main"), F.count("*").alias("parts")).where("parts > 1"))
@@ -287,17 +311,15 @@ def _components(sets: DataFrame, min_percent: int) -> DataFrame:
         unsettled = save(placed.join(divided, "leader"))
         more = _links(unsettled.where("component <> main"), unsettled, sets, min_percent)
         links = components.toDF("a", "b").union(more)
-        components = connected_components(links).frame.toDF("doc_id", "component")
-
-    smallest = save(components.groupBy("component").agg(F.min("doc_id").alias("smallest")))
-    return components.join(smallest, "component").selectExpr("doc_id", "smallest AS component")
+        components = connected_components(links).frame.toDF("set_id", "component")
+    return components
 
 
 def _links(probes: DataFrame, members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Compare each block's probes with its members, and give enough links to connect them."""
 
     def link(tile: pa.Table) -> pa.Table:
-        ids, nodes = np.unique(tile["doc_id"].to_numpy(), return_inverse=True)
+        ids, nodes = np.unique(tile["set_id"].to_numpy(), return_inverse=True)
         groups = np.arange(len(ids))
         for probe, linked, _, _ in _scan_tile(tile, min_percent):
             merged = groups[nodes[np.append(linked, probe)]]
@@ -310,17 +332,17 @@ def _links(probes: DataFrame, members: DataFrame, sets: DataFrame, min_percent:
 
 def _tiles(probes: DataFrame, members: DataFrame, sets: DataFrame) -> GroupedData:
     """The sets in tiles, such that each probe meets each member of its block in exactly one."""
-    sides = probes.select("leader", "doc_id", F.lit(True).alias("is_probe")).union(
-        members.select("leader", "doc_id", F.lit(False))
+    sides = probes.select("leader", "set_id", F.lit(True).alias("is_probe")).union(
+        members.select("leader", "set_id", F.lit(False))
     )
-    sides = save(sides.join(sets.select("doc_id", "size"), "doc_id"))
+    sides = save(sides.join(sets.select("set_id", "size"), "set_id"))
     is_probe = F.col("is_probe")
-    rows, columns, spot = F.col("rows"), F.col("columns"), F.xxhash64("doc_id")
+    rows, columns, spot = F.col("rows"), F.col("columns"), F.xxhash64("set_id")
     row_start = F.pmod(spot, rows) * columns
     tiles = F.when(is_probe, F.sequence(row_start, row_start + columns - 1)).otherwise(
         F.sequence(F.pmod(spot, columns), rows * columns - 1, columns)
     )
-    filled = sides.join(save(_tiling(sides)), "leader").join(sets, ["doc_id", "size"])
+    filled = sides.join(save(_tiling(sides)), "leader").join(sets, ["set_id", "size"])
     tiled = filled.select(*sides.columns, "shingles", F.explode(tiles).alias("tile"))
     spread = tiled.repartition(parallelism(sets.sparkSession), "leader", "tile")
     return spread.groupBy("leader", "tile")

@@ -116,6 +116,21 @@ def test_odd_rows(spark):
     assert rows(similar_groups(documents(spark, []))) == []
 
 
+def test_different_texts_under_one_id_are_separate_documents(spark):
+    first, second, third = (" ".join(prose(random.Random(seed), 100)) for seed in range(3))
+    cases = [
+        (1, first, 98, 1),
+        (2, second, 98, 2),
+        (3, f"{first} more", 99, 1),
+        (3, f"{second} more", 99, 2),
+        (3, third, 98, 3),
+    ]
+    docs = documents(spark, [case[:2] for case in cases])
+    assert rows(similar_groups(docs, 3, 90)) == rows((case[0], *case[2:]) for case in cases)
+    kept = jaccard_join.drop_near_copies(docs, 3, 90).select("doc_id", "text")
+    assert rows(kept) == [(1, first), (2, second), (3, third)]
+
+
 def test_the_query_equals_brute_force(spark, corpus_dir, corpus_texts):
     expected = groups_by_all_pairs(corpus_texts, 3, 90)
     assert rows(queries.near_copy_groups(spark, corpus_dir)) == expected
