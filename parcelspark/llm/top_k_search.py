@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from parcelspark.llm import arrays
 from parcelspark.llm.tables import hash_sample
+from parcelspark.operators.joins import lookup_join
 from parcelspark.operators.ranking import top_per_group
-from parcelspark.operators.sizing import save
+from parcelspark.operators.sizing import materialize, save
 from parcelspark.settings import Threshold, parallelism
 
 # One task compares about this many queries with about this many rows at a time.
@@ -66,19 +67,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
     nearest_pivot = top_per_group(_with_cell(rows, pivots), ["cell"], ["distance", "id"], k + 1)
     summaries = _matrix(nearest_pivot.select("vector").toArrow()["vector"], width)
     queries = save(_with_cell(queries, pivots, summaries, k))
-    tile_rows, cores = TILE_VECTORS.get(spark), spark.sparkContext.defaultParallelism
-    cells = _QueryCells.of(queries, pivots, tile_rows)
-
-    parts = max(math.ceil(n_rows / tile_rows), math.ceil(cores / max(cells.groups, 1)))
-    asking = queries.select(
-        "id",
-        "vector",
-        cells.group_of_query().alias("group"),
-        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
-        F.lit(True).alias("is_query"),
-    )
-    needed = rows.mapInArrow(cells.replicate, f"{_VECTORS}, group long")
-    tiles = asking.union(needed.select("*", F.pmod(F.xxhash64("id"), F.lit(parts)), F.lit(False)))
+    tiles = _tiles(queries, rows, _QueryCells.of(queries, pivots, TILE_VECTORS.get(spark)))
 
     def solve(tile: pa.Table) -> pa.Table:
         return _solve_tile(tile, width, k)
@@ -122,6 +111,20 @@ class _QueryCells:
 
     def replicate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Repeat each row for every ``group`` with a query that it might be among the best of."""
+        for batch, is_needed in self._needs(batches):
+            row, group = np.nonzero(is_needed)
+            yield batch.take(row).append_column("group", pa.array(group))
+
+    def count_needed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many of a task's rows, ``n``, ``replicate`` gives to each ``group``."""
+        counts = np.zeros(self.groups, np.int64)
+        for _, is_needed in self._needs(batches):
+            counts += is_needed.sum(axis=0)
+        groups = np.flatnonzero(counts)
+        yield pa.record_batch([groups, counts[groups]], ["group", "n"])
+
+    def _needs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Slices of rows, each with a matrix that tells which groups need which of them."""
         group_starts = np.arange(self.groups) * self.group_size
         first_cells = np.searchsorted(self.offsets, group_starts, "right") - 1
         end_cells = np.searchsorted(self.offsets[:-1], group_starts + self.group_size)
@@ -133,8 +136,30 @@ class _QueryCells:
             margin = _MARGIN * (reach + np.sqrt(squares) + np.sqrt(_squares(self.pivots)))
             is_near = _distances(vectors, self.pivots) <= reach + margin
             near_before = np.pad(is_near.cumsum(axis=1), ((0, 0), (1, 0)))
-            row, group = np.nonzero(near_before[:, end_cells] > near_before[:, first_cells])
-            yield batch.take(row).append_column("group", pa.array(group))
+            yield batch, near_before[:, end_cells] > near_before[:, first_cells]
+
+
+def _tiles(queries: DataFrame, rows: DataFrame, cells: _QueryCells) -> DataFrame:
+    """The rows that each ``group`` needs, cut into parts, and its queries in every ``part``.
+
+    The parts follow the number of those rows, so the bounds also spare copies of the queries.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = math.ceil(cores / max(cells.groups, 1))
+    enough = F.greatest(F.ceil(F.sum("n") / cells.group_size), F.lit(for_all_cores))
+    demand = rows.mapInArrow(cells.count_needed, "group long, n long")
+    parts = materialize(demand.groupBy("group").agg(enough.alias("parts")))
+
+    def dealt(vectors: DataFrame, part: Column, is_query: bool) -> DataFrame:
+        return lookup_join(vectors, parts, ["group"], "inner").select(
+            "id", "vector", "group", part.alias("part"), F.lit(is_query).alias("is_query")
+        )
+
+    asking = queries.select("id", "vector", cells.group_of_query().alias("group"))
+    needed = rows.mapInArrow(cells.replicate, f"{_VECTORS}, group long")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    own_part = F.pmod(F.xxhash64("id"), "parts")
+    return dealt(asking, every_part, True).union(dealt(needed, own_part, False))
 
 
 def _long_array(values: np.ndarray) -> Column:

@@ -63,7 +63,22 @@ def test_clustered_rows_are_copied_to_few_groups(spark, monkeypatch):
     assert copies < 3 * 900
 
 
-def test_odd_rows(spark):
+def test_clustered_queries_are_copied_to_few_tiles(spark, monkeypatch):
+    made, tiles = [], top_k_search._tiles
+    vectors = clustered(np.random.default_rng(2)).astype(int).tolist()
+    table = frame(spark, VECTORS, enumerate(vectors))
+
+    def remembering(*arguments):
+        made.append(tiles(*arguments))
+        return made[0]
+
+    monkeypatch.setattr(top_k_search, "_tiles", remembering)
+    with configured(spark, {TILE_VECTORS.key: 75}):
+        top_k(table, table, k=5)
+    assert made[0].where("is_query").count() < 4 * 900
+
+
+def test_odd_rows(spark, any_size):
     given_rows = [(0, [1.0, 1.0]), (0, [1.0, 1.0]), (1, [-0.0001]), (2, []), (3, [0.5, 0.0, 9.0])]
     given_rows += [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [-math.inf]), (None, [2.0])]
     table = frame(spark, "vec_id long, embedding array<float>", given_rows)
