@@ -16,6 +16,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def exists(spark: SparkSession, name: str) -> bool:
+    """Whether there is a file or folder at a path. Nothing is listed."""
+    file_system, path = _locate(spark, name)
+    return file_system.exists(path)
+
+
 def absolute(spark: SparkSession, folder: str) -> str:
     """The full form of a path, which means the same to readers, writers and the catalog."""
     file_system, path = _locate(spark, folder)

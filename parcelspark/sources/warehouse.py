@@ -25,6 +25,8 @@ CHANGES = "changes-"
 
 _VERSION_FOLDER = re.compile(r".*/v(?P<number>[0-9]+)-(?P<label>[^/]*)")
 _DESCRIPTION_FILE = "_table.json"
+# Holds an empty folder for each version number that a writer of the table has taken.
+_NUMBERS_FOLDER = "_numbers"
 _REMEMBERED_VERSIONS = 64
 
 
@@ -61,6 +63,7 @@ class Warehouse:
         self.spark = spark
         self.folder = filesystem.absolute(spark, str(folder))
         self.database = database
+        self._listed: dict[str, list[Version]] = {}
         # A version never changes, so its files need not be listed again for every batch.
         self._open = lru_cache(_REMEMBERED_VERSIONS)(self._open)
         self.size = lru_cache(_REMEMBERED_VERSIONS)(self.size)
@@ -72,16 +75,18 @@ class Warehouse:
 
     def versions(self, name: str, label: str | None = None) -> list[Version]:
         """The complete versions of a table, or those with one label, oldest first."""
-        marks = find(self.spark, f"{self.folder}/{name}", f"v*{escape_glob(label or '')}/_SUCCESS")
-        found = [_version(mark.removesuffix("/_SUCCESS")) for mark in marks]
-        return sorted(version for version in found if label in (None, version.label))
+        if label is None:
+            marks = find(self.spark, f"{self.folder}/{name}", "v*/_SUCCESS")
+            return sorted(_version(mark.removesuffix("/_SUCCESS")) for mark in marks)
+        labelled = [version for version in self._folders(name) if version.label == label]
+        return list(filter(self._is_complete, labelled))
 
     def current(self, name: str) -> list[Version]:
         """The newest full version, followed by the newest changes to it if there are any."""
         changes = []
         for version in reversed(self._folders(name)):
             is_full = not version.label.startswith(CHANGES)
-            if (is_full or not changes) and find(self.spark, version.path, "_SUCCESS"):
+            if (is_full or not changes) and self._is_complete(version):
                 if is_full:
                     return [version, *changes]
                 changes.append(version)
@@ -116,9 +121,15 @@ class Warehouse:
         return self.scan(self._existing(name, self.versions(name)))
 
     def next_version(self, name: str, label: str) -> Version:
-        """Where the next version is to be written. Folders of failed writes keep their numbers."""
-        number = max((version.number for version in self._folders(name)), default=0) + 1
-        return Version(number, label, f"{self.folder}/{name}/v{number:06d}-{label}")
+        """Take the place for the next version. No number is used again, even if its write fails."""
+        folders = self._folders(name)
+        number = folders[-1].number + 1 if folders else 1
+        while self._is_taken(name, number):
+            number += 1
+        filesystem.make_folder(self.spark, f"{self.folder}/{name}/{_NUMBERS_FOLDER}/{number}")
+        version = Version(number, label, f"{self.folder}/{name}/v{number:06d}-{label}")
+        self._listed[name] = [*folders, version]
+        return version
 
     def save(self, name: str, rows: DataFrame, label: str, layout: Layout = Layout()) -> Version:
         """Add a version without announcing it in the catalog."""
@@ -193,7 +204,18 @@ class Warehouse:
         return f"{quote_name(self.database)}.{quote_name(name)}"
 
     def _folders(self, name: str) -> list[Version]:
-        return sorted(map(_version, find(self.spark, f"{self.folder}/{name}", "v*")))
+        """A stream adds one per batch, so they are listed again only if someone else added any."""
+        folders = self._listed.get(name)
+        if not folders or self._is_taken(name, folders[-1].number + 1):
+            folders = sorted(map(_version, find(self.spark, f"{self.folder}/{name}", "v*")))
+            self._listed[name] = folders
+        return folders
+
+    def _is_taken(self, name: str, number: int) -> bool:
+        return filesystem.exists(self.spark, f"{self.folder}/{name}/{_NUMBERS_FOLDER}/{number}")
+
+    def _is_complete(self, version: Version) -> bool:
+        return filesystem.exists(self.spark, f"{version.path}/_SUCCESS")
 
     def _existing(self, name: str, versions: list[Version]) -> list[Version]:
         if not versions:

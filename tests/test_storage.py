@@ -14,6 +14,7 @@ from parcelspark import session
 from parcelspark.jobs import publishing
 from parcelspark.queries import warehouse as warehouse_queries
 from parcelspark.schemas import AREAS, BUILDINGS, OFFICES
+from parcelspark.sources import filesystem
 from parcelspark.sources.database import Database
 from parcelspark.sources.spreadsheet_csv import read_exported_lines, write_spreadsheet_csv
 from parcelspark.sources.warehouse import Warehouse
@@ -35,6 +36,27 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert first.count() == 3
 
 
+def test_versions_are_listed_again_only_after_another_writer(spark, tmp_path, monkeypatch):
+    ours, theirs, listings = Warehouse(spark, tmp_path), Warehouse(spark, tmp_path), []
+
+    def find(spark, folder, pattern):
+        listings.extend([pattern] if "*" in pattern else [])
+        return filesystem.find(spark, folder, pattern)
+
+    ours.save("numbers", spark.range(1), "first")
+    monkeypatch.setattr("parcelspark.sources.warehouse.find", find)
+    for label in ("batch-0", "batch-1", "batch-1"):
+        saved = ours.save_once("numbers", label, lambda: spark.range(2))
+        assert ours.current("numbers") == [saved]
+    assert (saved.number, listings) == (3, [])
+
+    theirs.next_version("numbers", "never written")
+    assert ours.current("numbers") == [saved]
+    newest = Warehouse(spark, tmp_path).save("numbers", spark.range(3), "other")
+    assert ours.current("numbers") == theirs.versions("numbers", "other") == [newest]
+    assert newest.number == 5
+
+
 def test_a_filter_on_the_dataset_prunes_the_building_table(spark, new_run):
     run = new_run(database="partitioned")
     run.write_buildings(run.inputs.buildings.limit(0))
