@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.jobs.run import Run
@@ -50,6 +50,7 @@ _ANSWERED_ROW = (
     "dataset string, row_id bigint, query_text string, "
     f"response_id bigint, lat {COORDINATE}, lon {COORDINATE}"
 )
+_STORED_EVENT = f"event_id string, at timestamp, {_ANSWERED_ROW}"
 
 
 def route_to_offices(run: Run) -> Stream:
@@ -142,18 +143,26 @@ def pair_with_geocoder_answers(run: Run, patience: timedelta = timedelta(hours=2
     """Give each row that arrives without coordinates the first hit that follows its export.
 
     Either side may be late by any amount, which a join of two streams could only allow by keeping
-    both in its state for ever. They are kept in a table instead, and each batch revises just the
-    rows whose address and time it touches.
+    both in its state for ever. They are kept in a table by day instead, and each batch reads just
+    the days around its own, to revise the rows whose address and time it touches.
     """
-    events = BatchTable(run.warehouse, "geocode_events")
+    no_events, at = partial(empty_table, run.spark, _STORED_EVENT), F.col("at")
+    events = KeyedTable(run.warehouse, "geocode_days", ["event_id"], no_events, locality=_day(at))
     answered = KeyedTable(
         run.warehouse, "answered_rows", _FEED_ROW, lambda: empty_table(run.spark, _ANSWERED_ROW)
     )
 
+    def revised(arrived: DataFrame) -> DataFrame:
+        margin = F.lit(2 * patience)
+        days = F.explode(F.sequence(_day(at - margin), _day(at + margin))).alias("day")
+        history = events.read_near(arrived.select(days), F.col("day"))
+        return _revised_answers(arrived, history, patience)
+
     def take_batch(rows: DataFrame, batch_id: int) -> None:
-        arrived = events.save(batch_id, lambda: rows)
-        revised = partial(_revised_answers, arrived, events.all_rows(), patience)
-        answered.merge(f"batch-{batch_id}", revised)
+        event_id = F.concat_ws("-", *_FEED_ROW, "response_id")
+        arrived = checkpoint(rows.distinct().withColumn("event_id", event_id))
+        events.merge(f"batch-{batch_id}", lambda: arrived)
+        answered.merge(f"batch-{batch_id}", lambda: revised(arrived))
 
     feeds = deliveries.with_coordinates(deliveries.clean(run.inputs.stream_feeds()))
     responses = run.inputs.stream_table(GEOCODE_RESPONSES)
@@ -175,11 +184,7 @@ def _revised_answers(arrived: DataFrame, events: DataFrame, patience: timedelta)
         .groupBy("query_text", (period + F.col("shift")).alias("period"))
         .agg((F.min("shift") <= 0).alias("revise"))
     )
-    # The range of times lets the scan skip the files of older batches.
-    margin = F.lit(2 * patience)
-    span = arrived.agg(F.unix_micros(F.min("at") - margin), F.unix_micros(F.max("at") + margin))
-    first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span.first())
-    history = events.where(F.col("at").between(first, last)).withColumn("period", period)
+    history = events.withColumn("period", period)
     nearby = checkpoint(lookup_join(history, touched, ["query_text", "period"], "inner"))
     asked = nearby.where("revise AND row_id IS NOT NULL").select(*_EVENT, *_FEED_ROW)
     hits = nearby.where("response_id IS NOT NULL").select(*_EVENT, *_ANSWER)
@@ -187,6 +192,10 @@ def _revised_answers(arrived: DataFrame, events: DataFrame, patience: timedelta)
     return paired.select(*_FEED_ROW, "query_text", *[f"event.{name}" for name in _ANSWER])
 
 
+def _day(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / timedelta(days=1).total_seconds())
+
+
 def _around(table: KeyedTable, points: DataFrame) -> DataFrame:
     """The part of a table by region that can lie within the service radius of some points."""
     return table.read_near(_REGIONS.cover(points, SERVICE_RADIUS_KM), F.col(CELL))

@@ -96,6 +96,7 @@ def test_a_keyed_table_shows_its_changes_to_all_readers_and_ignores_a_replay(spa
         (ingest.upsert_buildings, "buildings"),
         (enrichment.count_for_new_houses, "amenities_by_region"),
         (enrichment.track_amenity_counts, "live_amenity_counts"),
+        (enrichment.pair_with_geocoder_answers, "geocode_days"),
     ],
 )
 def test_a_small_batch_reads_only_the_buckets_it_touches(
