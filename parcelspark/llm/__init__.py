@@ -1,7 +1,7 @@
 """Preparing text corpora for language-model training: filtering, deduplication and packing.
 
-Operators take a DataFrame with ``doc_id`` and ``text``. An id names one text, so rows that share
-an id are expected to be copies. Other columns may have any name.
+Operators take a DataFrame with ``doc_id`` and ``text``. Rows that share an id are usually copies,
+but each keeps its own text if they differ. Other columns may have any name.
 """
 
 import sys

@@ -126,9 +126,10 @@ def cheapest_boundary(sets: DataFrame) -> int:
 def _groups(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """The result of ``similar_groups``, with the ``version`` of each row's text."""
     profiles, originals, sets = _prepare(docs, shingle_words, min_percent)
-    linked = save(originals.join(_components(sets, min_percent), "set_id"))
-    smallest = save(linked.groupBy("component").agg(F.min("representative").alias("smallest")))
-    renamed = linked.join(smallest, "component").select("set_id", "smallest")
+    components = _components(sets, min_percent)
+    linked = originals.join(components, "set_id").groupBy("component")
+    smallest = save(linked.agg(F.min("representative").alias("smallest")))
+    renamed = components.join(smallest, "component").select("set_id", "smallest")
     labels = originals.join(renamed, "set_id", "left").select(
         "fingerprint", F.coalesce("smallest", "representative").alias("label")
     )

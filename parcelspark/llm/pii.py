@@ -231,9 +231,9 @@ def _term_spans(private: DataFrame, disclosing: DataFrame) -> DataFrame:
     hits = save(terms.withColumn("form", F.explode(forms)).join(disclosing, "form", "semi"))
 
     # A text asks once per form: in a list of contacts, one term stands beside every entity.
-    disclosed = save(hits.select("key", "form").distinct()).join(disclosing, "form")
+    disclosed = hits.select("key", "form").distinct().join(disclosing, "form")
     own_forms = disclosed.join(exposed, ["key", "entity"], "semi").select("key", "form")
-    own_hits = hits.join(save(own_forms.distinct()), ["key", "form"], "semi")
+    own_hits = hits.join(own_forms, ["key", "form"], "semi")
     places = own_hits.groupBy("key", "shift", "start", "end", "value").agg(
         F.bool_or(F.col("form").endswith("*")).alias("stem_discloses")
     )
