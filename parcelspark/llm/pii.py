@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelspark.llm.expressions import elements, find_all, gaps_around, let, replace_spans
+from parcelspark.llm.expressions import find_all, gaps_around, let, replace_spans
 from parcelspark.llm.tables import unused_name
+from parcelspark.operators.joins import pair_join
 from parcelspark.operators.sizing import save
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -95,17 +96,15 @@ def entity_spans(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), found).otherwise(F.array())
 
 
-def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.9, context_terms: int = 10, min_texts: int = 1
-) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 1) -> DataFrame:
     """Mask personal data and, in the documents that hold it, the terms that disclose it.
 
-    A term goes with an entity in a document if it stands within ``context_terms`` terms of it,
-    with no other entity between. It discloses the entity if that happens in at least ``min_texts``
-    different texts and its disclosure, counted over all documents, exceeds ``max_disclosure``. It
-    is then generalised to its first three characters, anywhere in the document, or removed if even
-    those disclose the entity. Documents without personal data never change. By default one text is
-    enough, so a surname that the corpus has only beside one address is masked with it.
+    A term goes with every entity of its document, however far apart they stand. It discloses an
+    entity if that happens in at least ``min_texts`` different texts and its disclosure, counted
+    over all documents, exceeds ``max_disclosure``. It is then generalised to its first three
+    characters, or removed if even those disclose the entity. Documents without personal data never
+    change. By default one text is enough, so a surname that the corpus has only once is masked with
+    the address in its text, and so is any other word that rare. ``min_texts=2`` leaves them all.
 
     Returns all rows and columns with the sanitised ``text`` and the ``spans`` of the original one,
     in place of any column of that name. The spans are those of ``entity_spans`` and those of kind
@@ -115,18 +114,21 @@ def sanitise(
     Repeated rows count as often as they occur and get the same result; a null id is like any other.
     """
     text = F.col("text").cast("string")
-    key, entities = F.xxhash64("doc_id", text), entity_spans(text)
+    key, entities = F.xxhash64(text), entity_spans(text)
     marked = docs.select(key.alias("key"), text.alias("text"), entities.alias("spans"))
+    copies = marked.where(F.size("spans") > 0).groupBy("key")
+    texts = copies.agg(
+        F.count("*").alias("copies"), F.first("text").alias("text"), F.first("spans").alias("spans")
+    )
     private = save(
-        marked.where(F.size("spans") > 0).select(
+        texts.select(
             "key",
-            F.xxhash64("text").alias("wording"),
+            "copies",
             F.transform("spans", lambda span: F.xxhash64(span.kind, span.value)).alias("entities"),
             gaps_around(F.col("text"), F.col("spans")).alias("gaps"),
         )
     )
-    scores = _disclosures(marked, private, context_terms, min_texts)
-    disclosing = save(scores.where(F.col("disclosure") > max_disclosure).select("entity", "form"))
+    disclosing = save(_disclosing_forms(marked, private, max_disclosure, min_texts))
 
     # Only the documents with personal data pass through the join.
     names = unused_name(docs, "key"), unused_name(docs, "terms")
@@ -172,69 +174,92 @@ def _forms(terms: Column) -> Column:
     return let(lowered, with_generalisations)
 
 
-def _disclosures(
-    marked: DataFrame, private: DataFrame, context_terms: int, min_texts: int
-) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``form`` that goes with it often enough."""
-
-    def contexts(terms: Column) -> Column:
-        def pairs(entity: Column, i: Column) -> Column:
-            before = elements(terms[i], F.size(terms[i]) - context_terms, F.size(terms[i]))
-            after = elements(terms[i + 1], F.lit(0), F.lit(context_terms))
-            return F.transform(
-                _forms(F.concat(before, after)),
-                lambda form: F.struct(entity.alias("entity"), form.alias("form")),
-            )
-
-        return _distinct(F.flatten(F.transform("entities", pairs)))
-
-    near = let(F.transform("gaps", lambda gap: _terms(gap.text)), contexts)
-    together = (
-        private.select("wording", F.inline(near))
-        .groupBy("entity", "form")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("wording").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+def _mentions(private: DataFrame) -> DataFrame:
+    """The ``key`` of each text with each ``group`` of entities in it.
+
+    Entities that occur in just the same texts score alike, so they form one group. It is in
+    ``with_entity`` documents with ``n_texts`` different texts, of which one is the ``longest``.
+    """
+    length = F.aggregate("gaps", F.lit(0), lambda total, gap: total + F.length(gap.text))
+    mentioned = private.withColumn("length", length).select(
+        "key", "copies", "length", F.explode(F.array_distinct("entities")).alias("entity")
+    )
+    per_entity = mentioned.groupBy("entity").agg(
+        F.bit_xor("key").alias("group"),
+        F.sum("copies").alias("with_entity"),
+        F.count("*").alias("n_texts"),
+        F.max(F.struct("length", "key")).key.alias("longest"),
     )
-    mentioned = private.select(F.explode(F.array_distinct("entities")).alias("entity"))
-    per_entity = mentioned.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    counted = mentioned.select("key", "entity").join(save(per_entity), "entity")
+    return counted.drop("entity").distinct()
+
 
+def _counted_forms(marked: DataFrame, private: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each ``form`` of each private text, and the number of documents ``with_form``.
+
+    Also gives the count of the text's ``rarest`` entity, and whether it ``shares`` any entity.
+    """
     between = F.array_join(gaps_around(F.col("text"), F.col("spans")).text, " ")
     visible = F.when(F.size("spans") > 0, between).otherwise(F.col("text"))
     forms = marked.select(F.explode(_forms(_terms(visible))).alias("form"))
     per_form = forms.groupBy("form").agg(F.count("*").alias("with_form"))
-    per_form = per_form.where(F.col("with_form") >= min_texts)
 
-    counts = save(together).join(save(per_entity), "entity").join(save(per_form), "form")
-    information = F.log(marked.count() / F.col("with_entity"))
-    mutual_information = F.log(F.col("with_both") / F.col("with_form")) + information
-    return counts.withColumn("disclosure", F.try_divide(mutual_information, information))
+    per_text = mentions.groupBy("key").agg(
+        F.min("with_entity").alias("rarest"), (F.max("n_texts") > 1).alias("shares")
+    )
+    form = F.explode(_forms(_terms(F.array_join("gaps.text", " ")))).alias("form")
+    own = private.join(per_text, "key").select("key", "copies", "rarest", "shares", form)
+    return own.join(save(per_form), "form")
 
 
-def _distinct(structs: Column) -> Column:
-    """By sorting, since ``array_distinct`` compares every struct with every other."""
+def _disclosing_forms(
+    marked: DataFrame, private: DataFrame, max_disclosure: float, min_texts: int
+) -> DataFrame:
+    """The ``key`` of each text with each ``form`` that discloses one of its entities.
 
-    def firsts(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, i: ~item.eqNullSafe(F.get(ordered, i - 1)))
+    Every form is judged against every entity of its text, yet a list of contacts need not spell
+    out those pairs: they either meet in another text too, or its rarest entity stands for them.
+    """
+    n_documents = marked.count()
+
+    def discloses(with_both: Column, with_entity: str = "with_entity") -> Column:
+        information = F.log(n_documents / F.col(with_entity))
+        mutual_information = F.log(with_both / F.col("with_form")) + information
+        return F.try_divide(mutual_information, information) > max_disclosure
+
+    mentions = save(_mentions(private))
+    forms = save(_counted_forms(marked, private, mentions))
+
+    # A pair that meets in several texts is found without the entity's longest one, where the form
+    # is then only looked up. No pair meets more often than the rarer of the two occurs.
+    shared = forms.where("shares").select("key", "copies", "form", "with_form")
+    pairs = pair_join(mentions.where("key <> longest").drop("n_texts"), shared, ["key"])
+    pairs = save(pairs.where(discloses(F.least("with_entity", "with_form"))))
+    counts = pairs.groupBy("group", "form", "longest", "with_entity", "with_form").agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("texts")
+    )
+    in_longest = shared.selectExpr("key AS longest", "form", "copies AS more")
+    counts = save(counts).join(in_longest, ["longest", "form"], "left")
+    with_both, texts = F.expr("copies + nvl(more, 0)"), F.expr("texts + nvl2(more, 1, 0)")
+    telling = save(counts.where(discloses(with_both) & (texts >= min_texts)))
+    found = pairs.join(telling, ["group", "form"], "semi").select("key", "form")
+    found = found.union(telling.where("more IS NOT NULL").select("longest", "form"))
 
-    return let(F.sort_array(structs), firsts)
+    # Of the pairs that meet in one text only, that with the rarest entity scores highest.
+    if min_texts <= 1:
+        found = found.union(forms.where(discloses(F.col("copies"), "rarest")).select("key", "form"))
+    return found.distinct()
 
 
 def _term_spans(private: DataFrame, disclosing: DataFrame) -> DataFrame:
-    """For each document's ``key``, the spans of the terms that disclose one of its entities."""
-    mentions = private.select("key", F.explode(F.array_distinct("entities")).alias("entity"))
-    exposed = save(mentions.join(save(disclosing.select("entity").distinct()), "entity"))
-    gaps = private.join(exposed, "key", "semi").select("key", F.explode("gaps").alias("gap"))
+    """For each text's ``key``, the spans of the terms that disclose one of its entities."""
+    gaps = private.select("key", F.explode("gaps").alias("gap"))
     terms = gaps.select(
         "key", F.col("gap.start").alias("shift"), F.inline(find_all(F.col("gap.text"), _TERM))
     )
     forms = F.array_compact(F.array(F.lower("value"), _generalised(F.lower("value"))))
-    hits = save(terms.withColumn("form", F.explode(forms)).join(disclosing, "form", "semi"))
-
-    # A text asks once per form: in a list of contacts, one term stands beside every entity.
-    disclosed = hits.select("key", "form").distinct().join(disclosing, "form")
-    own_forms = disclosed.join(exposed, ["key", "entity"], "semi").select("key", "form")
-    own_hits = hits.join(own_forms, ["key", "form"], "semi")
-    places = own_hits.groupBy("key", "shift", "start", "end", "value").agg(
+    hits = terms.withColumn("form", F.explode(forms)).join(disclosing, ["key", "form"], "semi")
+    places = hits.groupBy("key", "shift", "start", "end", "value").agg(
         F.bool_or(F.col("form").endswith("*")).alias("stem_discloses")
     )
 

@@ -7,6 +7,7 @@ from parcelspark.llm.corpus import DOCUMENTS, LABELS
 from parcelspark.operators.sizing import save
 from tests.llm.support import documents, prose
 from tests.llm.test_packing import assert_pieces_cover, filled_lengths
+from tests.llm.test_pii import plainly_sanitised
 from tests.support import frame, rows
 
 
@@ -40,7 +41,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, word_token
         assert docs.dtypes == before.dtypes and docs.where("n_chars <> length(text)").isEmpty()
         gone.append([row[0] for row in rows(before.join(docs, "doc_id", "anti"))])
     assert gone == [[*junk, 60, 61], [62], [64], []]
-    expected = clean | {63: own_line, 65: f"{contact} [REMOVED] [EMAIL]"}
+    masked = plainly_sanitised(clean | {63: own_line, 65: texts[65]})[65]
+    assert masked.endswith(" ".join([*contact.split()[-10:], "[REMOVED] [EMAIL]"]))
+    expected = clean | {63: own_line, 65: masked}
     assert dict(rows(docs.select("doc_id", "text"))) == expected
 
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()

@@ -1,8 +1,11 @@
 """All names, addresses and numbers here are made up for the tests."""
 
+import math
 import random
 import re
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelspark.llm import pii, queries
@@ -37,6 +40,39 @@ def base_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def plainly_sanitised(texts, max_disclosure=0.9, min_texts=1):
+    """Score every term against every address of its text. Knows only e-mail addresses."""
+    token, holders = r"\w+@[\w.]+|\w+", defaultdict(set)
+
+    def forms(term):
+        return [term, f"{term[:3]}*"] if len(term) > 3 and "@" not in term else [term]
+
+    for doc_id, text in texts.items():
+        for term in re.findall(token, text.lower()):
+            for form in forms(term):
+                holders[form].add(doc_id)
+
+    def discloses(form, entity):
+        both = holders[form] & holders[entity]
+        information = math.log(len(texts) / len(holders[entity]))
+        share = (math.log(len(both) / len(holders[form])) + information) / information
+        return share > max_disclosure and len({texts[doc_id] for doc_id in both}) >= min_texts
+
+    def mask(match):
+        if "@" in match[0]:
+            return "[EMAIL]"
+        entities = [term for term in re.findall(token, match.string.lower()) if "@" in term]
+        telling = [any(discloses(form, e) for e in entities) for form in forms(match[0].lower())]
+        return "[REMOVED]" if telling[-1] else forms(match[0])[telling[0]]
+
+    return {doc_id: re.sub(token, mask, text) for doc_id, text in texts.items()}
+
+
+def sanitised(spark, texts, **options):
+    result = pii.sanitise(documents(spark, enumerate(texts)), **options)
+    return dict(rows(result.select("doc_id", "text")))
+
+
 def found_spans(docs):
     found = docs.select("doc_id", pii.entity_spans(F.col("text")))
     return {doc_id: [(s.kind, s.start, s.end) for s in spans] for doc_id, spans in found.collect()}
@@ -88,6 +124,45 @@ def test_the_threshold_applies_to_the_share_of_information_disclosed(spark):
         assert (result[0], result[2]) == (first, "Oslo")
 
 
+def test_terms_count_wherever_they_stand_in_the_document(spark):
+    filler = "the " * 30
+    cases = [
+        (f"Zyxt {filler}a@example.org", f"[REMOVED] {filler}[EMAIL]"),
+        # The name tells little about the shared address, but gives away the number behind it.
+        ("Qwop, desk@example.org, +1 202 555 0100", "[REMOVED], [EMAIL], [PHONE]"),
+        *[("Qwop, +1 202 555 0100", "[REMOVED], [PHONE]")] * 2,
+        *[("desk@example.org", "[EMAIL]")] * 20,
+        ("Vurk b@example.org", "[REMOVED] [EMAIL]"),
+        *[(f"Vurk {filler}b@example.org", f"[REMOVED] {filler}[EMAIL]")] * 9,
+        *[(filler, filler)] * 100,
+    ]
+    texts, expected = zip(*cases)
+    assert sanitised(spark, texts) == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize(("max_disclosure", "min_texts"), [(0.9, 1), (0.6, 2)])
+def test_masks_equal_those_of_scoring_every_pair(spark, any_size, max_disclosure, min_texts):
+    rng = random.Random(4)
+    names, texts = prose(rng, 60), []
+    for _ in range(200):
+        terms = prose(rng, rng.randrange(40), vocabulary=900)
+        for person in rng.sample(range(60), rng.choice([0, 0, 0, 1, 2, 4])):
+            details = names[person], f"u{person}@example.org", f"w{person}@example.org"
+            terms += [detail for detail in details if rng.random() < 0.8]
+        texts += [" ".join(rng.sample(terms, len(terms)))] * rng.choice([1, 1, 1, 3])
+    options = {"max_disclosure": max_disclosure, "min_texts": min_texts}
+    expected = plainly_sanitised(dict(enumerate(texts)), **options)
+    assert sanitised(spark, texts, **options) == expected
+
+
+def test_contacts_that_also_occur_elsewhere_are_not_all_paired(spark):
+    contacts = [f"name{number} user{number}@example.org" for number in range(20_000)]
+    pages, listed = contacts[:10_000], contacts[10_000:]
+    texts = [*pages, "\n".join(pages), "\n".join(listed), "\n".join(listed[::-1])]
+    expected = [re.sub(".+", "nam* [EMAIL]", text) for text in texts]
+    assert sanitised(spark, texts) == dict(enumerate(expected))
+
+
 def test_odd_rows(spark):
     names = prose(random.Random(2), 5000)
     directory = " ".join(f"{name} é {i}@example.org" for i, name in enumerate(names))
