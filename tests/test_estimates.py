@@ -229,6 +229,29 @@ def test_address_search_falls_back_to_the_street_and_the_town(spark):
     assert {row.query_text: (row.place_id, row.match_level) for row in ranked.collect()} == expected
 
 
+def test_address_search_combines_street_and_town_at_any_distance(spark):
+    """The addresses and the notes within the texts are made up for the test."""
+    addresses = [("Zahradní 5", town) for town in ("Brod", "Týnec", "Újezd", "Lhota")]
+    addresses += [("Lhota 5", "Brod"), ("Lhota 5", "Lhota")]
+    places = frame(
+        spark,
+        "place_id long, street string, town string, postcode string, lat double, lon double",
+        [(n, *address, None, 50.0, 14.0) for n, address in enumerate(addresses, 1)],
+    )
+    note = "u pana Novaka ve druhem patre"
+    expected = {
+        f"Zahradni 5, {note}, Lhota": 4,
+        f"Lhota, {note}, Zahradni 5": 4,
+        "Zahradni 5 " * 3000 + note + " Lhota" * 3000: 4,
+        f"Lhota 5, {note}, Lhota": 6,
+        # One word cannot be both the street and the town.
+        "Lhota 5": 5,
+    }
+    texts = frame(spark, "query_text string", zip(expected))
+    ranked = address_search.rank_candidates(texts, places, k=1)
+    assert {row.query_text: row.place_id for row in ranked.collect()} == expected
+
+
 def test_scored_address_pairs_grow_no_faster_than_the_texts(spark, monkeypatch):
     """All made-up addresses share their street and town, the worst case for a join on words."""
     pairs, score = [], address_search.scored_pairs
