@@ -269,3 +269,24 @@ def test_scored_address_pairs_grow_no_faster_than_the_texts(spark, monkeypatch):
         best = address_search.rank_candidates(texts, places).where("rank = 1")
         assert best.where("query_text = concat(street, ', ', town)").count() == size
     assert pairs[1] <= 10 * pairs[0]
+
+
+def test_address_search_saves_only_the_index_entries_that_texts_ask_for(spark, monkeypatch):
+    places = spark.range(1, 201).selectExpr(
+        "id AS place_id",
+        "concat('Zahradní ', id) AS street",
+        "'Lhota' AS town",
+        "'123 45' AS postcode",
+        "50.0 AS lat",
+        "14.0 AS lon",
+    )
+    looked_up, join = {}, address_search.lookup_join
+
+    def recording(left, table, keys, *how):
+        looked_up[keys[0]] = table
+        return join(left, table, keys, *how)
+
+    monkeypatch.setattr(address_search, "lookup_join", recording)
+    texts = frame(spark, "query_text string", [("Zahradní 7",)])
+    assert address_search.rank_candidates(texts, places, k=1).first().place_id == 7
+    assert sorted(row.key for row in looked_up["key"].collect()) == ["zahradni||7|", "zahradni|||"]

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from parcelspark.operators.joins import lookup_join, pair_join
 from parcelspark.operators.sizing import checkpoint, materialize, measure
-from parcelspark.settings import BROADCAST_BYTES
+from parcelspark.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.support import assert_same_rows, configured, frame
 
 
@@ -72,3 +72,14 @@ def test_the_size_of_a_table_includes_its_text(spark):
         assert not materialize(long).is_small
     assert materialize(long).rows == 2
     assert materialize(long.where("false")).rows == 0
+
+
+@pytest.mark.parametrize("hot_key_rows", [5, 1000])
+def test_a_table_measured_as_large_is_not_broadcast_on_an_estimate(spark, capsys, hot_key_rows):
+    table = spark.range(1).select(F.explode(F.sequence("id", F.lit(4999))).alias("key"))
+    rows = spark.range(100).selectExpr("id % 10 AS key")
+    with configured(spark, {BROADCAST_BYTES.key: 1000, HOT_KEY_ROWS.key: hot_key_rows}):
+        joined = lookup_join(rows, table, ["key"])
+        assert_same_rows(joined, rows)
+        joined.explain()
+    assert "BroadcastHashJoin [key" not in capsys.readouterr().out
