@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from parcelspark.jobs.run import Run
 from parcelspark.operators.columns import union_sources
-from parcelspark.operators.merge import newer_than_stored, stamp_audit
+from parcelspark.operators.merge import keys_of, newer_than_stored, stamp_audit
 from parcelspark.operators.sizing import checkpoint, materialize
 from parcelspark.operators.validation import REASON, accepted_rows, rejected_rows
 from parcelspark.plans import deliveries
-from parcelspark.schemas import CSV_FILES, KEY
+from parcelspark.schemas import BUILDINGS, CSV_FILES, KEY, KEYED_BUILDINGS
 from parcelspark.sources.inputs import empty_table
 from parcelspark.sources.keyed_table import KeyedTable
 from parcelspark.streaming.repeats import first_occurrences
@@ -23,7 +23,8 @@ def upsert_buildings(run: Run) -> Stream:
     """Merge feed rows into the building table as they arrive.
 
     The table ``merged_feed_rows`` remembers the ``row_id`` that each building came from, so a row
-    that is read late cannot undo a newer one.
+    that is read late cannot undo a newer one. A batch with too many keys to broadcast has to
+    shuffle the buildings anyway, so it writes them in full and spares their readers that shuffle.
     """
     no_rows = partial(empty_table, run.spark, "id bigint, dataset string, row_id bigint")
     sources = KeyedTable(run.warehouse, "merged_feed_rows", KEY, no_rows)
@@ -32,14 +33,20 @@ def upsert_buildings(run: Run) -> Stream:
     def merge(rows: DataFrame, label: str) -> None:
         batch = materialize(deliveries.feed_batch(rows))
         newer = materialize(newer_than_stored(sources.read_near(batch.frame), batch, KEY, "row_id"))
+        keys = keys_of(newer, KEY)
+
+        def upserted(stored: DataFrame) -> DataFrame:
+            merged = run.fill_area_keys(deliveries.upsert(stored, newer))
+            return stamp_audit(merged, run.time).select(*KEYED_BUILDINGS.columns)
 
         def changes() -> DataFrame:
-            keys = newer.narrowed(lambda df: df.select(*KEY)).for_join
-            stored = run.buildings.read_near(newer.frame).join(keys, KEY, "semi")
-            return stamp_audit(run.fill_area_keys(deliveries.upsert(stored, newer)), run.time)
+            return upserted(run.buildings.read_near(newer.frame).join(keys.for_join, KEY, "semi"))
 
         # The buildings come first: until the sources are noted, a replay finds the same newer rows.
-        run.buildings.merge(label, changes)
+        if keys.is_small:
+            run.buildings.merge(label, changes)
+        else:
+            run.buildings.overwrite(label, lambda: upserted(run.stored(BUILDINGS)))
         sources.merge(label, lambda: newer.frame)
 
     def take_batch(rows: DataFrame, batch_id: int) -> None:

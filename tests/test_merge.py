@@ -77,3 +77,17 @@ def test_map_columns_copes_with_dots_and_absent_columns(spark):
     }
     with pytest.raises(ValueError, match="Město"):
         map_columns(source, mapping)
+
+
+def test_a_large_upsert_shuffles_each_side_once(stored, batch, as_if_huge, capsys):
+    merge.upsert_preserving(stored, batch, KEY, ["label"]).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_upsert_remembers_stored_values_also_under_null_and_repeated_keys(spark, any_size):
+    before = frame(spark, "id int, value int", [(1, 3), (1, 3), (2, None), (None, 7)])
+    delivered = frame(spark, "id int, value int", [(1, None), (4, 6), (None, 8)])
+    after = merge.upsert_preserving(before, delivered, KEY, [], remembered=["value"])
+    seen = after.select("id", "value", F.col(merge.STORED).cast("string"))
+    kept = [(1, None, "{3}"), (1, None, "{3}"), (2, None, "{null}"), (None, 7, "{7}")]
+    assert rows(seen) == rows([*kept, (4, 6, None), (None, 8, None)])

@@ -129,3 +129,15 @@ def test_state_that_only_grows_is_kept_off_the_heap(spark, new_run, define):
     query.awaitTermination()
     assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_large_batch_reads_and_writes_the_buildings_once(spark, new_run, odd_dir, as_if_huge):
+    run = new_run()
+    with recorded_plans(spark) as plans:
+        result = ingest.upsert_buildings(run).catch_up()
+
+    # The area lookup first counts its hot keys, for which it needs no whole rows.
+    assert ["gps_text" in scan for scan in scans_of(plans, "/buildings")] == [False, True]
+    assert len(run.warehouse.versions("buildings")) == 1
+    expected = sql_result(odd_dir, streams_sql.STREAM_UPSERT_BUILDINGS)
+    assert_same_rows(result.select(*expected.column_names), expected)
