@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from parcelspark.queries import streams_sql
-from parcelspark.settings import BUCKET_BYTES
+from parcelspark.settings import BROADCAST_BYTES, BUCKET_BYTES
 from parcelspark.sources.keyed_table import KeyedTable
 from parcelspark.sources.warehouse import Warehouse
 from parcelspark.streaming import enrichment, ingest, monitoring
@@ -141,3 +141,34 @@ def test_a_large_batch_reads_and_writes_the_buildings_once(spark, new_run, odd_d
     assert len(run.warehouse.versions("buildings")) == 1
     expected = sql_result(odd_dir, streams_sql.STREAM_UPSERT_BUILDINGS)
     assert_same_rows(result.select(*expected.column_names), expected)
+
+
+def test_large_and_small_batches_mix_and_a_replay_writes_no_buildings(
+    spark, new_run, odd_tables, odd_dir, tmp_path
+):
+    inbox, feeds = tmp_path / "inbox", STREAMED[:2]
+    for name in odd_tables.keys() - feeds:
+        write_table(inbox / f"{name}.parquet", name, odd_tables[name])
+
+    def deliver(part: int) -> None:
+        for name in feeds:
+            path = inbox / f"{name}.parquet" / f"delivery-{part}.parquet"
+            write_table(path, name, odd_tables[name][part::DELIVERIES])
+
+    def catch_up(broadcast_bytes: int):
+        with configured(spark, {BROADCAST_BYTES.key: broadcast_bytes}):
+            return ingest.upsert_buildings(new_run(inputs=inbox)).catch_up()
+
+    for part, broadcast_bytes in enumerate([BROADCAST_BYTES.default, 0]):
+        deliver(part)
+        catch_up(broadcast_bytes)
+    commits = tmp_path / "warehouse" / "_streams" / "upsert_buildings" / "commits"
+    (commits / "1").unlink()
+    (commits / ".1.crc").unlink(missing_ok=True)
+    deliver(2)
+    result = catch_up(BROADCAST_BYTES.default)
+
+    labels = [version.label for version in new_run().warehouse.versions("buildings")]
+    assert [label for label in labels if label.endswith("batch-1")] == ["batch-1"]
+    expected = sql_result(odd_dir, streams_sql.STREAM_UPSERT_BUILDINGS)
+    assert_same_rows(result.select(*expected.column_names), expected)
