@@ -290,3 +290,27 @@ def test_address_search_saves_only_the_index_entries_that_texts_ask_for(spark, m
     texts = frame(spark, "query_text string", [("Zahradní 7",)])
     assert address_search.rank_candidates(texts, places, k=1).first().place_id == 7
     assert sorted(row.key for row in looked_up["key"].collect()) == ["zahradni||7|", "zahradni|||"]
+
+
+def test_shortened_names_are_combined_only_where_a_place_has_both(spark, monkeypatch):
+    """Each of 26 made-up streets lies in a town of its own, and the text may mean any of them."""
+    places = spark.range(26).selectExpr(
+        "id AS place_id",
+        "concat('Zahrad', chr(97 + id)) AS street",
+        "concat('Lhot', chr(97 + id)) AS town",
+        "'123 45' AS postcode",
+        "50.0 AS lat",
+        "14.0 AS lon",
+    )
+    counts, read = [], address_search._readings
+
+    def counting(*arguments):
+        readings = read(*arguments)
+        counts.append(readings.count())
+        return readings
+
+    monkeypatch.setattr(address_search, "_readings", counting)
+    texts = frame(spark, "query_text string", [("Zahr., Lho.",)])
+    ranked = address_search.rank_candidates(texts, places).select("rank", "place_id", "score")
+    assert_same_rows(ranked, [(1, 0, 0.75), (2, 1, 0.75), (3, 2, 0.75)])
+    assert counts == [3 * 26]
