@@ -91,3 +91,17 @@ def test_upsert_remembers_stored_values_also_under_null_and_repeated_keys(spark,
     seen = after.select("id", "value", F.col(merge.STORED).cast("string"))
     kept = [(1, None, "{3}"), (1, None, "{3}"), (2, None, "{null}"), (None, 7, "{7}")]
     assert rows(seen) == rows([*kept, (4, 6, None), (None, 8, None)])
+
+
+def test_narrowing_the_remembered_columns_loses_no_change(spark, stored):
+    then, now = datetime(2024, 1, 1), datetime(2025, 1, 1)
+    stamps = ["created_at", "updated_at"]
+    before = stored.withColumns({name: merge.stamp(then) for name in stamps})
+    delivered = frame(spark, stored.schema.toDDL(), [(1, 0, "a"), (2, None, "x"), (4, None, None)])
+    after = merge.upsert_preserving(before, delivered, KEY, stamps, ["value", "label"])
+    narrow = merge.remember_only(after, ["value"])
+    assert "label" not in narrow.schema[merge.STORED].dataType.names
+
+    patch = frame(spark, "id int, value int", [(1, 3), (3, 8)])
+    stamped = merge.stamp_audit(merge.update_from(narrow, patch, KEY), now).select("id", *stamps)
+    assert rows(stamped) == [(1, then, then), (2, then, now), (3, then, now), (4, now, now)]
