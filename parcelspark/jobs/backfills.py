@@ -159,7 +159,11 @@ def _backfill_from_log(run: Run, direction: Direction) -> DataFrame:
 def _write_back(run: Run, look_up: Callable[[], Sized], direction: Direction) -> DataFrame:
     def update() -> DataFrame:
         stored = remember(run.stored(BUILDINGS), GEOCODED_COLUMNS)
-        apply = partial(direction.apply, results=look_up())
+        results = look_up()
+        apply = partial(direction.apply, results=results)
+        if results.is_small:
+            # Without a shuffle to bypass, setting the candidates apart only reads the table twice.
+            return run.update_buildings(apply(stored))
         return run.update_buildings(update_where(stored, direction.is_candidate(), apply))
 
     return run.resume(BUILDINGS.name, update)

@@ -219,3 +219,10 @@ def test_command_line(spark, odd_dir, tmp_path):
     assert max(stamps) == datetime(2030, 1, 2)
     assert warehouse.read("daily_quality").count() > 0
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 4
+
+
+@pytest.mark.parametrize("job", [backfills.backfill_positions, backfills.backfill_addresses])
+def test_few_geocoder_answers_are_written_back_in_one_scan(spark, new_run, job):
+    with recorded_plans(spark) as plans:
+        job(new_run())
+    assert len(scans_of(plans[-1:], "/buildings.parquet")) == 1
