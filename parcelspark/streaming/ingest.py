@@ -23,8 +23,8 @@ def upsert_buildings(run: Run) -> Stream:
     """Merge feed rows into the building table as they arrive.
 
     The table ``merged_feed_rows`` remembers the ``row_id`` that each building came from, so a row
-    that is read late cannot undo a newer one. A batch with too many keys to broadcast has to
-    shuffle the buildings anyway, so it writes them in full and spares their readers that shuffle.
+    that is read late cannot undo a newer one. A batch with too many keys to broadcast writes the
+    buildings in full, as every reader would have to shuffle them to lay such changes over them.
     """
     no_rows = partial(empty_table, run.spark, "id bigint, dataset string, row_id bigint")
     sources = KeyedTable(run.warehouse, "merged_feed_rows", KEY, no_rows)

@@ -154,6 +154,19 @@ def scans_of(plans: list[str], path: str) -> list[str]:
     return [line for line in "\n".join(plans).splitlines() if "FileScan" in line and path in line]
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows went through shuffles when a result was collected."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(collected._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @cache
 def edit_distance(a: str, b: str) -> int:
     if not a or not b:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from parcelspark.operators import merge
 from parcelspark.operators.columns import map_columns
-from tests.support import frame, rows
+from parcelspark.settings import BROADCAST_BYTES, MERGE_TASK_BYTES
+from tests.support import configured, frame, rows, shuffled_rows
 
 KEY = ["id"]
 
@@ -33,6 +34,55 @@ def test_upsert_overwrites_with_null_but_keeps_protected_columns(stored, batch,
     assert rows(merge.upsert_preserving(stored, batch, KEY, ["label"])) == expected
 
 
+def numbered(spark, ids: range, value: int):
+    numbers = spark.range(ids.start, ids.stop, ids.step)
+    return numbers.selectExpr("id", f"{value} AS value", "string(id) AS label")
+
+
+def test_a_large_upsert_leaves_most_undelivered_rows_out_of_its_shuffle(spark):
+    ids = range(0, 22_000, 10)
+    stored, batch = numbered(spark, range(20_000), 0), numbered(spark, ids, 1)
+    with configured(spark, {BROADCAST_BYTES.key: 20_000}):
+        merged = merge.upsert_preserving(stored, batch, KEY, ["label"])
+    expected = [(n, int(n in ids), str(n)) for n in range(20_000)]
+    assert rows(merged.collect()) == expected + [(n, 1, None) for n in ids if n >= 20_000]
+    assert 4200 <= shuffled_rows(merged) < 6000
+
+
+def test_a_large_upsert_takes_more_tasks_rather_than_larger_ones(spark):
+    for size in (4000, 16_000):
+        stored, batch = numbered(spark, range(size), 0), numbered(spark, range(size), 1)
+        with configured(spark, {BROADCAST_BYTES.key: 0, MERGE_TASK_BYTES.key: 25_000}):
+            merged = merge.upsert_preserving(stored, batch, KEY, ["label"])
+        per_task = [n for _, n in rows(merged.groupBy(F.spark_partition_id()).count())]
+        assert sum(per_task) == size and max(per_task) < 700
+
+
+@pytest.mark.parametrize(
+    "stored_type, batch_type, spelling",
+    [
+        ("bigint", "bigint", "{}"),
+        ("int", "bigint", "{}"),
+        ("string collate utf8_lcase", "string collate utf8_lcase", "'k' || {}"),
+    ],
+)
+def test_large_and_small_upserts_agree_on_null_repeated_and_differently_typed_keys(
+    spark, stored_type, batch_type, spelling
+):
+    key = spelling.format("nullif(id % 400, 9)")
+    stored = numbered(spark, range(500), 0).withColumn("id", F.expr(key).cast(stored_type))
+    batch = numbered(spark, range(-30, 600, 3), 1)
+    batch = batch.withColumn("id", F.upper(F.expr(key)).cast(batch_type))
+
+    def upserted(broadcast_bytes: int):
+        with configured(spark, {BROADCAST_BYTES.key: broadcast_bytes}):
+            merged = merge.upsert_preserving(stored, batch, KEY, ["label"], remembered=["value"])
+        old_value = F.col(merge.STORED)["value"].alias("old")
+        return rows(merged.select(F.lower("id"), "value", "label", old_value).collect())
+
+    assert upserted(2000) == upserted(0) == upserted(BROADCAST_BYTES.default)
+
+
 def test_update_never_inserts(stored, batch, any_size):
     assert rows(merge.update_from(stored, batch, KEY)) == [(1, None, "a"), (2, 5, "b"), (3, 7, "c")]
     filled = merge.update_from(stored, batch, KEY, only_null=True)
