@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 
 from parcelspark import cli
 from parcelspark.jobs import backfills, end_to_end, loads, maintenance, publishing
-from parcelspark.plans import report
+from parcelspark.operators.merge import keys_of
+from parcelspark.operators.sizing import measure
+from parcelspark.plans import quality, report
 from parcelspark.queries import geocoding_sql, warehouse_sql
 from parcelspark.queries.common_sql import stamped
 from parcelspark.queries.feeds_sql import BUILDING_VALUES
-from parcelspark.schemas import AREAS, BUILDINGS, KEYED_BUILDINGS, OFFICES, SOURCE_COLUMNS
+from parcelspark.schemas import AREAS, BUILDINGS, KEY, KEYED_BUILDINGS, OFFICES, SOURCE_COLUMNS
+from parcelspark.settings import BROADCAST_BYTES
 from parcelspark.sources.warehouse import Warehouse
 from parcelspark.streaming import ingest
 from tests.support import (
     assert_same_rows,
+    configured,
     recorded_plans,
     rows,
     scans_of,
@@ -148,6 +152,35 @@ def test_the_feed_job_merges_the_stored_buildings_once(spark, new_run, as_if_hug
     assert 0 < len(scans_of(plans, "/buildings.parquet")) <= 2
 
 
+def test_the_counts_and_the_summary_share_one_scan_of_the_buildings(spark, new_run):
+    with recorded_plans(spark) as plans:
+        end_to_end.publish_report(new_run())
+    assert len(scans_of(plans, "/buildings/v")) == 1
+
+
+@pytest.mark.parametrize("kept", ["true", "dataset = 'amenity'", "false"])
+def test_the_counts_and_the_summary_cover_repeated_keys_null_keys_and_no_rows(new_run, kept):
+    run = new_run()
+    stored = run.inputs.buildings.where(kept)
+    copies = stored.where("id < 20")
+    no_key = {"id": F.lit(None).cast("long"), "dataset": F.lit(None).cast("string")}
+    buildings = run.write_buildings(stored.union(copies).union(copies.withColumns(no_key)))
+    published = end_to_end.publish_report(run)
+
+    assert_same_rows(run.warehouse.read("quality_summary"), quality.flag_totals(published))
+    datasets = Counter(row.dataset for row in buildings.collect())
+    expected = [(name, datasets[name]) for name in ("amenity", "apartment")]
+    assert rows(run.warehouse.read("table_counts")) == [*expected, ("areas", 10), ("offices", 10)]
+
+
+def test_an_upsert_does_not_read_its_batch_again_to_measure_the_keys(spark, new_run):
+    batch = loads.feed_batch(new_run())
+    with configured(spark, {BROADCAST_BYTES.key: 0}), recorded_plans(spark) as plans:
+        keys = keys_of(batch, KEY)
+    measured = measure(batch.frame.select(*KEY))
+    assert (plans, keys.rows, keys.bytes) == ([], measured.rows, measured.bytes)
+
+
 def test_rejected_feed_rows_are_kept_exactly_as_delivered(new_run):
     run = new_run()
     faulty = loads.validate_feeds(run).select("dataset", "row_id")
