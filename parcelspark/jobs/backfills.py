feed_to_report: size the batch and answers while writing them

Symptom: Right after writing the feed batch and the geocoder answers, the job read them back only to choose between a broadcast and a shuffle.
Evidence: On 600,000 buildings feed_to_report read 6,900,047 rows in 39 file scans and 75 stages; four scans, two of the batch and one of each answer table, did nothing but add up sizes.
Fix: The same sizes are taken in the pass that writes each table, so the joins are chosen as before; only a restart reads a finished table to size it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3056 -> 1634 s, shuffle 3.59 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.86 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 323 -> 323 MB; at 6 GB of input CPU 10819 -> 6322 s, shuffle 23.63 -> 23.63 GB, spill 0.00 -> 0.00 GB, read 25.58 -> 24.02 GB, longest task 57 -> 19 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 2451 -> 1354 s, shuffle 3.45 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.85 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 323 -> 323 MB.

@@ -52,10 +52,10 @@ def address_from_gazetteer(run: Run) -> DataFrame:
     return results.frame
 
 
-def save_answers(run: Run, direction: Direction) -> DataFrame:
+def save_answers(run: Run, direction: Direction) -> Sized:
     """The newest logged answers, fixed for the whole run even if the log grows before a restart."""
     answers = partial(geocoding.latest_answers, run.inputs.geocode_responses, direction)
-    return run.write_once(f"{direction.name}_answers", answers)
+    return run.write_measured(f"{direction.name}_answers", answers)
 
 
 def write_attempts(

@@ -1,10 +1,11 @@
 """What every job is given: where to read, where to write, and the time to stamp rows with."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelspark.operators.linking import AreaRegistry
 from parcelspark.operators.merge import stamp_audit
+from parcelspark.operators.sizing import Sized, measure, measure_written, with_key_size
 from parcelspark.schemas import AREAS, BUILDINGS, KEY, KEYED_BUILDINGS, Table
 from parcelspark.sources.inputs import Inputs
 from parcelspark.sources.keyed_table import KeyedTable
@@ -138,6 +140,18 @@ class Run:
         """``resume`` for a step that is a single ``write``."""
         return self.resume(table, lambda: self.write(table, rows(), layout))
 
+    def write_measured(
+        self, table: str, rows: Callable[[], DataFrame], keys: Sequence[str] = ()
+    ) -> Sized:
+        """``write_once`` for rows that are joined next, or merged by their ``keys``.
+
+        They are measured as they are written. Only a restart has to read them for that.
+        """
+        if self.written(table):
+            return measure(self.write_once(table, rows))
+        keep = partial(measure_written, write=lambda df: self.write_once(table, lambda: df))
+        return with_key_size(rows(), keys, keep) if keys else keep(rows())
+
     def together(self, *steps: Callable[[], object]) -> list:
         """Run independent steps at the same time, so that small ones leave no executor idle."""
         in_session = inheritable_thread_target(self.spark)

@@ -77,6 +77,13 @@ def measure(df: DataFrame) -> Sized:
     return Sized(df, *df.agg(*_size_of(df)).first())
 
 
+def measure_written(df: DataFrame, write: Callable[[DataFrame], DataFrame]) -> Sized:
+    """Like ``materialize``, for rows that ``write`` stores and returns as stored."""
+    size = Observation()
+    written = write(df.observe(size, *_size_of(df)))
+    return Sized(written, **size.get)
+
+
 def with_key_size(
     df: DataFrame, keys: Sequence[str], keep: Callable[[DataFrame], Sized] = materialize
 ) -> SizedWithKeys:

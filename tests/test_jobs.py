@@ -152,6 +152,15 @@ def test_the_feed_job_merges_the_stored_buildings_once(spark, new_run, as_if_hug
     assert 0 < len(scans_of(plans, "/buildings.parquet")) <= 2
 
 
+def test_the_feed_job_reads_its_batch_and_answers_only_to_join_them(spark, new_run, odd_dir):
+    # The keys of the batch fit into this limit, but its whole rows do not.
+    with configured(spark, {BROADCAST_BYTES.key: 30_000}), recorded_plans(spark) as plans:
+        published = end_to_end.feed_to_report(new_run())
+    for table in ("feed_batch", "forward_answers", "reverse_answers"):
+        assert len([plan for plan in plans if scans_of([plan], f"/{table}/")]) == 1
+    assert_same_rows(published, sql_result(odd_dir, warehouse_sql.FEED_TO_REPORT))
+
+
 def test_the_counts_and_the_summary_share_one_scan_of_the_buildings(spark, new_run):
     with recorded_plans(spark) as plans:
         end_to_end.publish_report(new_run())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelspark.operators import merge
 from parcelspark.operators.columns import map_columns
+from parcelspark.operators.sizing import measure
 from parcelspark.settings import BROADCAST_BYTES, MERGE_TASK_BYTES
 from tests.support import configured, frame, rows, shuffled_rows
 
@@ -83,6 +84,19 @@ def test_large_and_small_upserts_agree_on_null_repeated_and_differently_typed_ke
     assert upserted(2000) == upserted(0) == upserted(BROADCAST_BYTES.default)
 
 
+@pytest.mark.parametrize("values", [[], [(1, "ž"), (1, "ž"), (None, ""), (2, None)]])
+def test_a_batch_has_the_same_size_when_written_and_after_a_restart(spark, new_run, values):
+    delivered = frame(spark, "id int, label string", values)
+    for run in (new_run(), new_run()):
+        written = run.write_measured("batch", lambda: delivered, KEY)
+        assert rows(written.frame) == rows(delivered)
+        assert (written.rows, written.bytes) == (len(values), measure(delivered).bytes)
+        with configured(spark, {BROADCAST_BYTES.key: 0}):
+            for keys in (KEY, ["label"]):
+                assert merge.keys_of(written, keys).bytes == measure(delivered.select(*keys)).bytes
+    assert len(run.warehouse.versions("batch")) == 1
+
+
 def test_update_never_inserts(stored, batch, any_size):
     assert rows(merge.update_from(stored, batch, KEY)) == [(1, None, "a"), (2, 5, "b"), (3, 7, "c")]
     filled = merge.update_from(stored, batch, KEY, only_null=True)
