@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelspark.jobs.run import Run
 from parcelspark.operators.columns import union_sources
 from parcelspark.operators.merge import keys_of, newer_than_stored, stamp_audit
-from parcelspark.operators.sizing import checkpoint, materialize
+from parcelspark.operators.sizing import checkpoint, with_key_size
 from parcelspark.operators.validation import REASON, accepted_rows, rejected_rows
 from parcelspark.plans import deliveries
 from parcelspark.schemas import BUILDINGS, CSV_FILES, KEY, KEYED_BUILDINGS
@@ -18,6 +18,8 @@ from parcelspark.streaming.repeats import first_occurrences
 from parcelspark.streaming.sinks import BatchTable
 from parcelspark.streaming.stream import Stream
 
+_SOURCES = "merged_feed_rows"
+
 
 def upsert_buildings(run: Run) -> Stream:
     """Merge feed rows into the building table as they arrive.
@@ -27,27 +29,30 @@ def upsert_buildings(run: Run) -> Stream:
     buildings in full, as every reader would have to shuffle them to lay such changes over them.
     """
     no_rows = partial(empty_table, run.spark, "id bigint, dataset string, row_id bigint")
-    sources = KeyedTable(run.warehouse, "merged_feed_rows", KEY, no_rows)
+    sources = KeyedTable(run.warehouse, _SOURCES, KEY, no_rows)
     quarantine = BatchTable(run.warehouse, "rejected_live_feed_rows")
 
     def merge(rows: DataFrame, label: str) -> None:
-        batch = materialize(deliveries.feed_batch(rows))
-        newer = materialize(newer_than_stored(sources.read_near(batch.frame), batch, KEY, "row_id"))
+        is_first = not run.warehouse.current(_SOURCES)
+        batch = with_key_size(deliveries.feed_batch(rows), KEY)
+        known = sources.read() if is_first else sources.read_near(batch.frame)
+        newer = with_key_size(newer_than_stored(known, batch, KEY, "row_id"), KEY)
         keys = keys_of(newer, KEY)
 
-        def upserted(stored: DataFrame) -> DataFrame:
-            merged = run.fill_area_keys(deliveries.upsert(stored, newer))
+        def upserted(stored: DataFrame, only_delivered: bool = False) -> DataFrame:
+            merged = run.fill_area_keys(deliveries.upsert(stored, newer, only_delivered))
             return stamp_audit(merged, run.time).select(*KEYED_BUILDINGS.columns)
 
         def changes() -> DataFrame:
-            return upserted(run.buildings.read_near(newer.frame).join(keys.for_join, KEY, "semi"))
+            return upserted(run.buildings.read_near(newer.frame), only_delivered=True)
 
         # The buildings come first: until the sources are noted, a replay finds the same newer rows.
         if keys.is_small:
             run.buildings.merge(label, changes)
         else:
             run.buildings.overwrite(label, lambda: upserted(run.stored(BUILDINGS)))
-        sources.merge(label, lambda: newer.frame)
+        note = sources.overwrite if is_first else sources.merge
+        note(label, lambda: newer.frame.select(*known.columns))
 
     def take_batch(rows: DataFrame, batch_id: int) -> None:
         run.together(

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -157,6 +158,18 @@ def test_upsert_remembers_stored_values_also_under_null_and_repeated_keys(spark,
     assert rows(seen) == rows([*kept, (4, 6, None), (None, 8, None)])
 
 
+@pytest.mark.parametrize("values", [[], [(1, None), (4, 6), (4, 6), (None, 8)]])
+def test_an_upsert_can_leave_out_the_rows_that_were_not_delivered(spark, values, any_size):
+    stored = [(1, 3, "a", 0), (1, 3, "b", 0), (2, None, "c", 0), (None, 7, None, 0)]
+    before = frame(spark, "id int, value int, label string, derived int", stored)
+    delivered = frame(spark, "id int, value int", values)
+    arguments = delivered, KEY, ["label"], ["value"]
+    after = merge.upsert_preserving(before, *arguments, only_delivered=True)
+    expected = merge.upsert_preserving(before.join(delivered, KEY, "semi"), *arguments)
+    assert after.dtypes == expected.dtypes
+    assert Counter(after.collect()) == Counter(expected.collect())
+
+
 def test_narrowing_the_remembered_columns_loses_no_change(spark, stored):
     then, now = datetime(2024, 1, 1), datetime(2025, 1, 1)
     stamps = ["created_at", "updated_at"]

@@ -5,7 +5,9 @@ from random import Random
 
 import pytest
 
+from parcelspark.plans import deliveries
 from parcelspark.queries import streams_sql
+from parcelspark.schemas import BUILDINGS, KEY
 from parcelspark.settings import BROADCAST_BYTES, BUCKET_BYTES
 from parcelspark.sources.keyed_table import KeyedTable
 from parcelspark.sources.warehouse import Warehouse
@@ -143,6 +145,30 @@ def test_a_large_batch_reads_and_writes_the_buildings_once(spark, new_run, odd_d
     assert_same_rows(result.select(*expected.column_names), expected)
 
 
+def test_a_first_small_batch_reads_the_buildings_once_and_no_sources(spark, new_run):
+    run = new_run()
+    run.adopt(BUILDINGS)
+    with recorded_plans(spark) as plans:
+        ingest.upsert_buildings(run).start().awaitTermination()
+
+    assert len(scans_of(plans, "/buildings/v")) == 1
+    assert not scans_of(plans, "/merged_feed_rows/")
+    assert len(run.warehouse.versions("merged_feed_rows")) == 1
+    latest = deliveries.feed_batch(run.inputs.feeds).select(*KEY, "row_id")
+    assert_same_rows(run.warehouse.read("merged_feed_rows"), latest)
+
+
+def test_changes_are_measured_in_one_scan_of_their_keys(spark, tmp_path, any_size):
+    stored = spark.range(1, 1001).selectExpr("id", "md5(string(id)) AS value")
+    table = KeyedTable(Warehouse(spark, tmp_path), "live", ["id"], lambda: stored)
+    changes = [(None, "a"), (1, None)]
+    table.merge("batch-0", lambda: frame(spark, "id long, value string", changes))
+    with recorded_plans(spark) as plans:
+        current = table.read()
+    assert ["value" in scan for scan in scans_of(plans, "/live/")] == [False]
+    assert rows(current) == changes + rows(stored)[1:]
+
+
 def test_large_and_small_batches_mix_and_a_replay_writes_no_buildings(
     spark, new_run, odd_tables, odd_dir, tmp_path
 ):
